@@ -24,6 +24,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def as_vectors(spark):
+    """Makes a DataFrame of rows ``set_id, id, vec``."""
+    return lambda rows: spark.createDataFrame(datasets.as_table("stored_vectors", rows))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -59,11 +59,16 @@ ODD_LINES += ['"Q1","1;2;4"', '"Q,2",3;2;1', '"Q3",9;9;1\r', '"Q4\\",5;5;6', '""
 ODD_LINES += [f"W1,{LARGEST};{SMALLEST};0", "N1,1,2,3", "P1,9;1;5", "P1,9;1;5", "S1,broken", "X1,1;2"]
 
 
+def as_table(name, rows) -> pa.Table:
+    """Tuples as rows of the named input table."""
+    records = [dict(zip(COLUMNS[name], row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(COLUMNS[name]))
+
+
 def write_tables(folder, **rows) -> str:
     """Write every input table into ``folder``, empty unless ``rows`` has tuples for it."""
-    for name, columns in COLUMNS.items():
-        records = [dict(zip(columns, row, strict=True)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), f"{folder}/{name}.parquet")
+    for name in COLUMNS:
+        pq.write_table(as_table(name, rows.get(name, [])), f"{folder}/{name}.parquet")
     return str(folder)
 
 

@@ -1,5 +1,6 @@
 """Jobs that fit something to the stored vectors to make later searches cheaper or truer."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +61,8 @@ def learn_pair_screen(
         n_held_out=F.count_if("held_out"),
     )
     if figures["n_training"]:
-        model = screening.train(pairs)
-        model.save(output.path("model"))
-        pairs = screening.scored(pairs, model)
+        screening.train(pairs).save(output.path("model"))
+        pairs = screening.scored(pairs, PipelineModel.load(output.path("model")))
     else:
         pairs = pairs.withColumn("score", F.lit(0.5))
     held_out = pairs.where("held_out")

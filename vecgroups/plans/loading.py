@@ -116,7 +116,7 @@ def export_vector_files(spark: SparkSession, data_dir: str, output_dir: str | No
     folder = Parts(spark, output.path("files")).publish(lambda path: text_files.write_text(lines, path))
     n_exported = writable.count()
     output.report(folder=folder, n_exported=n_exported, n_skipped=stored.count() - n_exported)
-    read_back = text_files.read_text(spark, folder).where("line != ''")
+    read_back = text_files.read_text(spark, folder).where(F.col("line") != text_files.SPACER_LINE)
     return read_back.select("set_id", F.substring_index("line", ",", 1).alias("id"), "line")
 
 

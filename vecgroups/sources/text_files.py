@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from vecgroups.sources.tables import has_table, read_table
 from vecgroups.sources.workspace import settle
 
+# Readers strip a byte order mark from a file's first record, so a line that really begins with that
+# character is written after a spacer, which holds no vector.
 BYTE_ORDER_MARK = "\ufeff"
+SPACER_LINE = ","
+
 # A long vector written with commas for semicolons exceeds Spark's default, which fails the read.
 MAX_CSV_FIELDS = 2**20
 
@@ -60,11 +64,8 @@ def read_csv_fields(spark: SparkSession, path: str) -> DataFrame:
 
 def write_text(lines: DataFrame, path: str) -> None:
     """Write ``set_id, line`` as UTF-8 files: one for a small set, several for a large one."""
-    # Readers strip a byte order mark from the start of a file, so a line that begins with that
-    # character is kept off the start by an empty line.
-    line = F.col("line")
-    guarded = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
-    by_set = lines.select("set_id", guarded.alias("line")).hint("rebalance", "set_id")
+    spacer = F.when(F.col("line").startswith(BYTE_ORDER_MARK), SPACER_LINE)
+    by_set = lines.select("set_id", F.concat_ws("\n", spacer, "line").alias("line")).hint("rebalance", "set_id")
     by_set.write.partitionBy("set_id").text(path)
 
 
