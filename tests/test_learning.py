@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -110,7 +110,7 @@ def test_the_screen_beats_the_pair_variance_on_held_out_pairs(spark, larger_samp
     assert learned > plain
     (report,) = (json.loads(path.read_text()) for path in tmp_path.glob("report-*.json"))
     assert (report["held_out_auc"], report["pair_variance_auc"]) == pytest.approx((learned, plain), abs=1e-3)
-    assert PipelineModel.load(str(tmp_path / "model")).stages[-1].numFeatures == len(screening.FEATURES)
+    assert LogisticRegressionModel.load(str(tmp_path / "model")).numFeatures == len(screening.FEATURES)
 
 
 @pytest.mark.parametrize(("length", "score"), [(1, 1.0), (200, 0.0)])

@@ -12,6 +12,7 @@ from tests.comparing import assert_same_rows, run_statement
 from tests.datasets import awkward_vectors, random_set
 from vecgroups.functions.countmin import FAMILIES, CountMin
 from vecgroups.operators import sketch_quality
+from vecgroups.operators.counting import count_by_member, count_by_search
 from vecgroups.operators.requests import answer_requests
 from vecgroups.operators.search import (
     HIGH,
@@ -22,8 +23,6 @@ from vecgroups.operators.search import (
     SET_MASS,
     SIDES,
     Search,
-    count_by_member,
-    count_by_search,
     find_triple_sums,
     find_triples,
 )

@@ -32,20 +32,3 @@ def is_quantisable(floats: Column, scale: float) -> Column:
 def quantise(floats: Column, scale: float) -> Column:
     """Each element times ``scale``, taken down to the next integer."""
     return F.transform(floats, lambda element: F.floor(element.cast("double") * scale).cast("int"))
-
-
-def densify(positions: Column, values: Column, length: Column) -> Column:
-    """The vector with ``values`` at the ascending ``positions``, of which there is at least one."""
-
-    def zeros(count: Column) -> Column:
-        return F.array_repeat(F.lit(0).cast("bigint"), count)
-
-    def run_up_to(position: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get(positions, index - 1), F.lit(-1))
-        return F.concat(zeros(position - previous - 1), F.array(values[index]))
-
-    padded = F.concat(
-        F.flatten(F.transform(positions, run_up_to)),
-        zeros(length - F.element_at(positions, -1) - 1),
-    )
-    return F.when(F.size(values) == length, values).otherwise(padded)

@@ -1,6 +1,8 @@
 """Cutting rows into bounded parts, and running NumPy code on such parts through Arrow."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vecgroups.kernels.arrow import Columns, to_batch, to_matrix
+from vecgroups.kernels.arrow import Columns, sparse_to_matrix, to_batch, to_matrix
 
 MATRIX_ELEMENTS = 500_000
 MATRIX_ROWS = 2_000
@@ -63,29 +65,52 @@ def map_vectors(
 ) -> DataFrame:
     """Run ``function`` on small matrices of whole vectors of one length, without a shuffle.
 
-    A row's vector is the element-wise sum of its ``summands``. The result has the columns ``keep``
-    and then those of ``schema``, one row for each vector unless ``function`` yields a ``ROW``.
+    A row's vector is the element-wise sum of its ``summands``, or the sparse vector in its columns
+    ``n, positions, vec``. The result has the columns ``keep`` and then those of ``schema``, with one
+    row for each vector unless ``function`` yields a ``ROW``.
     """
     result = _after(rows, keep, schema)
     arrow_schema = to_arrow_schema(result)
+    shape = shape_columns(rows, summands[0])
+
+    def matrix(batch: pa.RecordBatch) -> np.ndarray:
+        if "positions" in shape:
+            return sparse_to_matrix(batch["vec"], batch["positions"], batch["n"][0].as_py())
+        return reduce(np.add, (to_matrix(batch[name]) for name in summands))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for alike in chain.from_iterable(map(_by_length, batches)):
+            for columns in function(matrix(alike)):
+                kept = alike.select(keep).take(columns[ROW]) if ROW in columns else alike.select(keep)
+                yield to_batch({**dict(zip(keep, kept.columns)), **columns}, arrow_schema)
+
+    return rows.selectExpr(*keep, *summands, *shape).mapInArrow(run, result)
+
+
+def shape_columns(vectors: DataFrame, vec: str = "vec") -> list[str]:
+    """SQL for the length ``n`` of dense or sparse vectors, and for the ``positions`` of sparse ones."""
+    return ["n", "positions"] if "positions" in vectors.columns else [f"size({vec}) AS n"]
+
+
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row for each integer ``key`` in every Arrow batch, without a shuffle.
+
+    A streaming ``dropDuplicates`` has no such step, and would send all copies of a row to one task.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for alike in _by_length(batch, summands[0]):
-                for columns in function(sum(to_matrix(alike[name]) for name in summands)):
-                    kept = alike.select(keep)
-                    kept = kept.take(columns[ROW]) if ROW in columns else kept
-                    yield to_batch({**dict(zip(keep, kept.columns)), **columns}, arrow_schema)
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
-    return rows.select(*keep, *summands).mapInArrow(run, result)
+    return rows.mapInArrow(run, rows.schema)
 
 
 def _after(rows: DataFrame, leading: Sequence[str], schema: str) -> StructType:
     return StructType([*(rows.schema[name] for name in leading), *StructType.fromDDL(schema)])
 
 
-def _by_length(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    lengths = batch[column].value_lengths().to_numpy()
+def _by_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    lengths = batch["n"].to_numpy()
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
         step = min(max(1, MATRIX_ELEMENTS // length), MATRIX_ROWS)

@@ -48,23 +48,30 @@ def disjoint_triples(
 
 def _one_pass(tiling: Tiling, tau: int | float, budget: int) -> DataFrame:
     def offer(tile: Tile) -> Iterator[Columns]:
-        """The tile's first candidates; the last is flagged ``unfinished`` if more would follow."""
+        """The tile's first candidates; the last is flagged ``unfinished`` if more would follow.
+
+        The only tile of a group decides among them itself.
+        """
         weights, quota = tile.variance, max(1, budget // tile.group_tiles)
         triples = first_passing(tile, weights.at_most(as_written(tau)), quota + 1)
-        more, triples = triples.shape[1] > quota, triples[:, :quota]
-        if tile.group_tiles == 1:
+        unfinished, triples = triples.shape[1] > quota, triples[:, :quota]
+        if decided := tile.group_tiles == 1:
             triples = triples[:, _greedy(triples)]
+        elif unfinished:
+            unfinished = np.arange(quota) == quota - 1
         scores = weights.scores(triples)
         yield {
             **tile.named(triples),
             "variance": weights.values(scores),
-            "unfinished": more & (np.arange(len(scores)) == len(scores) - 1),
+            "unfinished": unfinished,
             "order_key": weights.order_keys(scores),
+            "decided": decided,
         }
 
     schema = f"{tiling.id_fields(*TRIPLE)}, variance double, unfinished boolean"
-    offers = tiling.map(offer, f"{schema}, order_key binary")
-    return map_parts(offers, tiling.group, [], _decide, schema)
+    offers = settle(tiling.map(offer, f"{schema}, order_key binary, decided boolean"))
+    picks = map_parts(offers.where("NOT decided"), tiling.group, [], _decide, schema)
+    return picks.unionByName(offers.where("decided").select(picks.columns))
 
 
 def _decide(_: Mapping[str, Any], offers: pa.Table) -> Iterator[Columns]:

@@ -1,7 +1,7 @@
 """The exact distribution of the variances of all triples of each set."""
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -53,16 +53,16 @@ def share_thresholds(
         .withColumn("per_mille", F.explode(F.lit(sorted(set(per_milles)))))
         .selectExpr(
             *keys,
-            "one_tile",
             "per_mille",
             "(cast(n_all AS decimal(20, 0)) * per_mille + 999) DIV 1000 AS rank",
             f"{OPEN_BITS[0]} AS open_bits",
             "0L AS prefix",
             "0L AS n_below",
             "n_all AS n_inside",
+            "n_scattered",
         )
     )
-    is_wide = ~F.col("one_tile") & (F.col("n_inside") > max_ranked)
+    is_wide = F.col("n_scattered") > max_ranked
     for before, after in pairwise(OPEN_BITS):
         targets, figures = settle_and_measure(targets, wide=F.count_if(is_wide))
         if not figures["wide"]:
@@ -103,13 +103,12 @@ def _tile_histogram(tile: Tile) -> Iterator[Columns]:
 
 
 def _as_context(targets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    target = F.struct("per_mille", "rank", "open_bits", "prefix", "n_below")
-    return targets.groupBy(*keys, "one_tile").agg(F.collect_list(target).alias("targets"))
+    target = F.struct("per_mille", "rank", "open_bits", "prefix", "n_below", "n_inside")
+    return targets.groupBy(*keys).agg(F.collect_list(target).alias("targets"))
 
 
-def _coded_scores(tile: Tile) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for scores in all_scores(tile, tile.variance):
-        yield (tile.variance.values(scores) + 1).view(np.int64) - _BITS_OF_ONE, scores
+def _codes(tile: Tile, scores: np.ndarray) -> np.ndarray:
+    return (tile.variance.values(scores) + 1).view(np.int64) - _BITS_OF_ONE
 
 
 def _narrowed(tiling: Tiling, targets: DataFrame, before: int, after: int) -> DataFrame:
@@ -119,10 +118,11 @@ def _narrowed(tiling: Tiling, targets: DataFrame, before: int, after: int) -> Da
     def kernel(tile: Tile) -> Iterator[Columns]:
         prefixes = {target["prefix"] for target in tile.context["targets"].as_py()}
         counts = {prefix: np.zeros(2**step, dtype=np.int64) for prefix in prefixes}
-        for codes, _ in _coded_scores(tile):
+        for scores in all_scores(tile, tile.variance):
+            codes = _codes(tile, scores)
             for prefix in prefixes:
-                digits = (codes[codes >> before == prefix] >> after) - (prefix << step)
-                np.add.at(counts[prefix], digits, 1)
+                inside = codes if before == OPEN_BITS[0] else codes[codes >> before == prefix]
+                np.add.at(counts[prefix], (inside >> after) - (prefix << step), 1)
         for prefix in prefixes:
             digits = np.flatnonzero(counts[prefix])
             yield {"prefix": prefix, "digit": digits, "n_triples": counts[prefix][digits]}
@@ -144,6 +144,7 @@ def _narrowed(tiling: Tiling, targets: DataFrame, before: int, after: int) -> Da
                 "open_bits": F.lit(after),
                 "prefix": F.shiftleft("prefix", step) + F.col("digit"),
                 "n_inside": F.col("n_triples"),
+                "n_scattered": F.col("n_triples"),
             }
         )
         .select(targets.columns)
@@ -151,23 +152,21 @@ def _narrowed(tiling: Tiling, targets: DataFrame, before: int, after: int) -> Da
 
 
 def _values_in_range(tile: Tile) -> Iterator[Columns]:
-    """For each target, how often each variance in its range occurs.
-
-    A tile that has all triples of its set reports just the answer, standing for all values up to it.
-    """
-    context = tile.context.as_py()
-    targets = context["targets"]
-    if context["one_tile"]:
-        scores = np.concatenate(list(all_scores(tile, tile.variance)))
-        places = [target["rank"] - 1 for target in targets]
-        answers = np.partition(scores, places)[places].tolist()
-        tallies = [{answer: np.count_nonzero(scores <= answer)} for answer in answers]
-    else:
-        tallies = [Counter() for _ in targets]
-        for codes, scores in _coded_scores(tile):
-            for target, tally in zip(targets, tallies):
-                tally.update(scores[codes >> target["open_bits"] == target["prefix"]].tolist())
-    for target, tally in zip(targets, tallies):
+    """For each target, the variances in its range that could be the answer, and how often they occur."""
+    targets = tile.context["targets"].as_py()
+    ranges = {(target["open_bits"], target["prefix"]) for target in targets}
+    kept, ties = defaultdict(list), defaultdict(Counter)
+    for scores in all_scores(tile, tile.variance):
+        codes = _codes(tile, scores)
+        for open_bits, prefix in ranges:
+            inside = scores[codes >> open_bits == prefix]
+            if open_bits:
+                kept[open_bits, prefix].append(inside)
+            else:
+                ties[prefix].update(inside.tolist())
+    for target in targets:
+        open_bits, prefix = target["open_bits"], target["prefix"]
+        tally = _near_rank(np.concatenate(kept[open_bits, prefix]), target) if open_bits else ties[prefix]
         distinct = np.array(list(tally), dtype=object)
         yield {
             **target,
@@ -175,3 +174,18 @@ def _values_in_range(tile: Tile) -> Iterator[Columns]:
             "tau": tile.variance.values(distinct),
             "n_equal": list(tally.values()),
         }
+
+
+def _near_rank(scores: np.ndarray, target: Mapping[str, int]) -> Counter:
+    """Tally the scores that the other tiles could still move to the wanted rank.
+
+    The lowest of them also stands for all below it, and those above the highest do not matter.
+    """
+    if not len(scores):
+        return Counter()
+    place = target["rank"] - target["n_below"] - 1
+    places = np.clip([place - (target["n_inside"] - len(scores)) - 1, place], 0, len(scores) - 1)
+    lowest, highest = np.partition(scores, places)[places].tolist()
+    tally = Counter(scores[(scores > lowest) & (scores <= highest)].tolist())
+    tally[lowest] = np.count_nonzero(scores <= lowest)
+    return tally

@@ -14,6 +14,14 @@ def names_three_ids() -> Column:
     return F.expr("id_a != id_b AND id_a != id_c AND id_b != id_c")
 
 
+def all_equal(*columns: Column) -> Column:
+    """Whether the members agree in something.
+
+    Plain equalities would become join keys, and the lookups could no longer share one shuffle.
+    """
+    return F.least(*columns) == F.greatest(*columns)
+
+
 def join_members(
     entries: DataFrame, vectors: DataFrame, places: str = "abc", how: str = "inner"
 ) -> DataFrame:
@@ -28,7 +36,7 @@ def join_members(
 def resolved_entries(entries: DataFrame, vectors: DataFrame) -> DataFrame:
     """The entries that name three different whole vectors of one length, with those vectors."""
     found = join_members(entries.where(names_three_ids()), vectors)
-    return found.where("size(vec_a) = size(vec_b) AND size(vec_a) = size(vec_c)")
+    return found.where(all_equal(*map(F.size, MEMBER_VECTORS)))
 
 
 def evaluate_entries(entries: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """From raw lines ``set_id, line_no, line`` to vectors, with each way of treating a repeated id."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecgroups.functions.text import is_vector, line_fault, line_id, line_list, parse_list
@@ -28,12 +28,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """``set_id, line_no, reason, token_no, line`` for every other line."""
-    return (
-        split_lines(lines)
-        .where("NOT well_formed")
-        .withColumn("fault", line_fault(F.col("line")))
-        .select("set_id", "line_no", "fault.*", "line")
-    )
+    fault = _fields_if(~F.col("well_formed"), line_fault(F.col("line")))
+    return split_lines(lines).select("set_id", "line_no", fault, "line")
 
 
 def first_vectors(lines: DataFrame, count: int) -> DataFrame:
@@ -82,7 +78,16 @@ def summed_vectors(lines: DataFrame) -> DataFrame:
 
 
 def _well_formed(lines: DataFrame) -> DataFrame:
-    return split_lines(lines).where("well_formed").select("set_id", "line_no", "id", "list")
+    fields = _fields_if(F.col("well_formed"), F.struct("id", "list"))
+    return split_lines(lines).select("set_id", "line_no", fields)
+
+
+def _fields_if(condition: Column, fields: Column) -> Column:
+    """The fields of a struct as columns, dropping the rows that fail the condition.
+
+    Spark would move a plain filter back to the scan, and then split every line a second time.
+    """
+    return F.inline(F.when(condition, F.array(fields)))
 
 
 def _parsed(fields: DataFrame) -> DataFrame:

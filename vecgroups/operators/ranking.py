@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecgroups.kernels.arrow import Columns, to_matrix
@@ -19,10 +19,10 @@ from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.triples import all_scores, first_passing
 from vecgroups.kernels.weights import Condition, pair_spreads
 from vecgroups.operators.batches import map_parts, with_shards
-from vecgroups.operators.listed import join_members
+from vecgroups.operators.listed import all_equal, join_members
 from vecgroups.operators.search import TRIPLE
 from vecgroups.operators.tiling import MAX_BLOCK_ELEMENTS, MAX_BLOCK_VECTORS, Tiling
-from vecgroups.sources.workspace import settle
+from vecgroups.sources.workspace import broadcast_if_few, settle, settle_and_measure
 
 
 def lowest_triples(tiling: Tiling, count: int) -> DataFrame:
@@ -69,39 +69,35 @@ def best_thirds(pairs: DataFrame, vectors: DataFrame, block_size: int | None = N
     """``pairs`` with the ``best_id`` to add to ``id_a`` and ``id_b``, and the ``variance`` it gives.
 
     Both are null for a pair that is not two whole vectors of one length, or that has no candidate.
-    Each distinct pair is worked out once. A group's pairs and its candidates are both cut into
-    blocks, and each task compares one block of the former with one of the latter.
+    Each distinct pair is worked out once. A group's pairs are cut into shards and its candidates
+    into blocks, and a task compares one shard with one block at a time.
     """
     group, pair = ["set_id", "n"], ["set_id", "id_1", "id_2"]
     size = block_size or F.least(F.lit(MAX_BLOCK_VECTORS), F.ceil(MAX_BLOCK_ELEMENTS / F.col("n")))
     ordered = pairs.selectExpr("*", "least(id_a, id_b) AS id_1", "greatest(id_a, id_b) AS id_2")
     found = join_members(ordered.select(pair).where("id_1 < id_2").distinct(), vectors, "12")
-    asked = settle(found.where("size(vec_1) = size(vec_2)").withColumn("n", F.size("vec_1")))
-
-    asked = with_shards(asked, group, ["id_1", "id_2"], size)
-    candidates = with_shards(vectors.withColumn("n", F.size("vec")), group, ["id"], size)
-    grid = _meet(asked, "pair_block", candidates, "candidate_block").unionByName(
-        _meet(candidates, "candidate_block", asked, "pair_block"), allowMissingColumns=True
-    )
-    id_type = vectors.schema["id"].dataType.simpleString()
-    schema = f"id_1 {id_type}, id_2 {id_type}, best_id {id_type}, variance double, order_key binary"
+    found = found.where(all_equal(F.size("vec_1"), F.size("vec_2"))).withColumn("n", F.size("vec_1"))
+    asked = with_shards(settle(found), group, ["id_1", "id_2"], size)
+
+    tiling = Tiling(vectors, block_size=size)
+    grid = asked.select(*group, "shards").distinct().join(tiling.groups.select(*group, "blocks"), group)
+    grid, figures = settle_and_measure(grid, n_groups=F.count("*"))
+    grid = broadcast_if_few(grid, figures["n_groups"])
+    pair_rows = asked.drop("shards").join(grid, group).withColumn("block", _each_of("blocks"))
+    candidate_rows = tiling.members().drop("blocks").join(grid, group).withColumn("shard", _each_of("shards"))
+    rows = pair_rows.unionByName(candidate_rows, allowMissingColumns=True)
+
+    schema = f"{tiling.id_fields('id_1', 'id_2', 'best_id')}, variance double, order_key binary"
     best = (
-        map_parts(grid, group, ["pair_block", "candidate_block"], _best_thirds_in_block, schema)
+        map_parts(rows, group, ["shard", "block"], _best_thirds_in_block, schema)
         .groupBy(pair)
         .agg(F.min(F.struct("order_key", "best_id", "variance")).alias("best"))
     )
     return ordered.join(best, pair, "left").select(*pairs.columns, "best.best_id", "best.variance")
 
 
-def _meet(rows: DataFrame, own: str, others: DataFrame, other: str) -> DataFrame:
-    """Copy each sharded row once for every shard that the other side has in its group."""
-    counts = others.groupBy("set_id", "n").agg(F.max("shards").alias("other_shards"))
-    return (
-        rows.join(counts, ["set_id", "n"])
-        .withColumn(other, F.expr("explode(sequence(0, other_shards - 1))"))
-        .withColumnRenamed("shard", own)
-        .drop("shards", "other_shards")
-    )
+def _each_of(count: str) -> Column:
+    return F.expr(f"explode(sequence(0, {count} - 1))")
 
 
 def _best_thirds_in_block(key: Mapping[str, Any], rows: pa.Table) -> Iterator[Columns]:

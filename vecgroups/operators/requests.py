@@ -11,10 +11,9 @@ from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.triples import count_passing
 from vecgroups.operators.batches import with_shards
-from vecgroups.operators.moments import set_masses
 from vecgroups.operators.search import SIDES, Search, conditions_for
 from vecgroups.operators.tiling import Tiling
-from vecgroups.sources.workspace import settle
+from vecgroups.sources.workspace import broadcast_if_few, settle_and_measure
 
 SEARCHES_PER_TILE = 256
 _PARAMETERS = ["side", "tau", "epsilon"]
@@ -47,19 +46,17 @@ def answer_requests(
     """
     requests = validated(requests)
     searches = requests.where("valid").select("set_id", *_PARAMETERS).distinct()
-    shards = settle(
+    shards, figures = settle_and_measure(
         with_shards(searches, ["set_id"], _PARAMETERS, searches_per_tile)
         .groupBy("set_id", "shard")
-        .agg(F.collect_list(F.struct(*_PARAMETERS)).alias("searches"))
+        .agg(F.collect_list(F.struct(*_PARAMETERS)).alias("searches")),
+        n_shards=F.count("*"),
     )
-    sharded = vectors.join(shards.select("set_id", "shard"), "set_id")
+    sharded = vectors.join(broadcast_if_few(shards.select("set_id", "shard"), figures["n_shards"]), "set_id")
+    tiling = Tiling(sharded, ["set_id", "shard"], weigh=True, block_size=block_size)
+    schema = "side string, tau bigint, epsilon double, n_triples bigint"
     counts = (
-        Tiling(sharded, ["set_id", "shard"], block_size=block_size)
-        .map(
-            _count_requested,
-            "side string, tau bigint, epsilon double, n_triples bigint",
-            context=shards.join(set_masses(vectors), "set_id"),
-        )
+        tiling.map(_count_requested, schema, context=shards.join(tiling.set_masses(), tiling.keys))
         .groupBy("set_id", *_PARAMETERS)
         .agg(F.sum("n_triples").alias("n_triples"))
     )

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecgroups.functions.vectors import is_whole
-from vecgroups.operators.search import TRIPLE, Search, count_by_search, find_triples
+from vecgroups.operators.counting import count_by_search
+from vecgroups.operators.search import TRIPLE, Search, find_triples
 from vecgroups.operators.tiling import Tiling
 from vecgroups.sources.workspace import settle
 

@@ -37,7 +37,7 @@ def estimated_percentiles(tiling: Tiling, percents: Sequence[int], rank_error: f
     def kernel(tile: Tile) -> Iterator[Columns]:
         context = tile.context.as_py()
         scores = np.sort(sampled_scores(tile, sample_size / context["n_all"]))
-        steps = np.array([*percents, 100]) if context["one_tile"] else np.arange(1, points + 1)
+        steps = np.arange(1, points + 1) if context["n_scattered"] else np.array([*percents, 100])
         ranks = np.setdiff1d(-(-steps * len(scores) // steps[-1]), [0])
         yield {
             "n_all": context["n_all"],

@@ -4,10 +4,8 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,12 +17,14 @@ from vecgroups.operators.moments import moments
 from vecgroups.operators.pairs import PAIR, pair_batches
 from vecgroups.operators.search import Search, matches
 from vecgroups.operators.tiling import Tiling
+from vecgroups.sources.workspace import settle
 
 FEATURES = ("log_pair_variance", "log_reachable", "log_expected", "log_group_size")
 HELD_OUT_ONE_IN = 5
 
 # A group is summarised by how many of its vectors have each standard deviation, on a log scale.
 DEVIATION_STEPS = 8
+FEATURE_STEPS = 8
 SCORE_STEPS = 100_000
 
 
@@ -87,20 +87,22 @@ def pair_features(tiling: Tiling, tau: int | float) -> DataFrame:
     return tiling.map(kernel, schema, arity=2, context=summaries).drop("n")
 
 
-def train(pairs: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to the labelled pairs that are not held out."""
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(family="binomial", regParam=1e-5, maxIter=30, tol=1e-4),
-    ]
-    examples = pairs.where("NOT held_out").withColumn("label", F.col("completes").cast("double"))
-    return Pipeline(stages=stages).fit(examples)
+def train(pairs: DataFrame) -> LogisticRegressionModel:
+    """Fit a logistic regression to all labelled pairs that are not held out.
+
+    Pairs whose features agree on a fine grid become one weighted example, so the optimiser's many
+    passes go over a small table rather than over the pairs.
+    """
+    on_grid = ((F.rint(F.col(name) * FEATURE_STEPS) / FEATURE_STEPS).alias(name) for name in FEATURES)
+    counted = pairs.where("NOT held_out").groupBy(F.col("completes").cast("double").alias("label"), *on_grid)
+    examples = settle(counted.count()).withColumn("features", array_to_vector(F.array(*FEATURES)))
+    return LogisticRegression(family="binomial", weightCol="count", regParam=1e-5, tol=1e-4).fit(examples)
 
 
-def scored(pairs: DataFrame, model: PipelineModel) -> DataFrame:
-    """The pairs with the model's ``score``, from 0 to 1."""
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(pairs).select(*pairs.columns, score.alias("score"))
+def score(model: LogisticRegressionModel) -> Column:
+    """The model's probability that a pair with the ``FEATURES`` completes."""
+    terms = (weight * F.col(name) for name, weight in zip(FEATURES, model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 
 
 def area_under_roc(pairs: DataFrame, score: Column) -> float | None:

@@ -1,20 +1,18 @@
 """Threshold searches over all triples of every set, exact or from count-min sketches."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vecgroups.functions.countmin import CountMin
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.exact import as_written
 from vecgroups.kernels.tile import Tile
-from vecgroups.kernels.triples import count_passing, passing
+from vecgroups.kernels.triples import passing
 from vecgroups.kernels.weights import Condition, Weights
-from vecgroups.operators.moments import set_masses
 from vecgroups.operators.tiling import MAX_BLOCK_ELEMENTS, Kernel, Tiling
 
 LOW = "low"
@@ -96,8 +94,7 @@ def matches(tile: Tile, search: Search) -> Iterator[np.ndarray]:
 def map_searches(tiling: Tiling, searches: Iterable[Search], kernel: Kernel, schema: str) -> DataFrame:
     """:meth:`Tiling.map` with the context that the searches need."""
     needed = any(search.needs_set_mass for search in searches)
-    context = set_masses(tiling.vectors, tiling.keys) if needed else None
-    return tiling.map(kernel, schema, context=context)
+    return tiling.map(kernel, schema, context=tiling.set_masses() if needed else None)
 
 
 def find_triples(
@@ -169,78 +166,6 @@ def find_triple_sums(tiling: Tiling, search: Search) -> DataFrame:
     return map_searches(tiling, [search], kernel, schema).drop("n")
 
 
-def count_triples(
-    tiling: Tiling,
-    counts: Mapping[str, Search | Sequence[Search]],
-    sets: DataFrame | None = None,
-) -> DataFrame:
-    """One row for each set, with a column for each of the named ``counts``, taken in one pass.
-
-    A count of several searches counts the triples that all of them report. Sets without any triple
-    get a row of zeros if their keys occur in ``sets``, which may repeat them.
-    """
-    names = list(counts)
-    clauses = [[each] if isinstance(each, Search) else list(each) for each in counts.values()]
-    searches = [search for clause in clauses for search in clause]
-
-    def kernel(tile: Tile) -> Iterator[Columns]:
-        conditions = conditions_for(tile, searches)
-        tests = [[conditions[search] for search in clause] for clause in clauses]
-        yield {"counts": count_passing(tile, tests)[None]}
-
-    partial = map_searches(tiling, searches, kernel, "counts array<bigint>")
-    if sets is not None:
-        partial = partial.unionByName(sets.select(tiling.keys), allowMissingColumns=True)
-    totals = (F.expr(f"coalesce(sum(counts[{i}]), 0)").alias(name) for i, name in enumerate(names))
-    return partial.groupBy(tiling.keys).agg(*totals)
-
-
-def count_by_search(
-    tiling: Tiling, searches: Sequence[Search], sets: DataFrame | None = None
-) -> DataFrame:
-    """:func:`count_triples` with a row for each search: ``tau, width, epsilon, n_triples``."""
-    named = {f"count_{index}": search for index, search in enumerate(dict.fromkeys(searches))}
-    return _row_per_search(count_triples(tiling, named, sets), tiling.keys, named)
-
-
-def count_marked(triples: DataFrame, marks: Mapping[str, Search], sets: DataFrame) -> DataFrame:
-    """What :func:`count_by_search` gives, from the marks of triples that were already found."""
-    keys = sets.columns
-    rows = triples.select(*keys, *marks).unionByName(sets, allowMissingColumns=True)
-    counts = rows.groupBy(keys).agg(*(F.count_if(name).alias(name) for name in marks))
-    return _row_per_search(counts, keys, marks)
-
-
-def count_by_member(tiling: Tiling, counts: Mapping[str, Search]) -> DataFrame:
-    """One row for each vector, with the number of each named search's triples that contain it."""
-
-    def kernel(tile: Tile) -> Iterator[Columns]:
-        columns = {name: np.zeros(len(tile), dtype=np.int64) for name in counts}
-        for name, search in counts.items():
-            for triples in matches(tile, search):
-                columns[name] += np.bincount(triples.ravel(), minlength=len(tile))
-        yield {"id": tile.ids, **columns}
-
-    schema = ", ".join([tiling.id_fields("id"), *(f"{name} bigint" for name in counts)])
-    return (
-        map_searches(tiling, counts.values(), kernel, schema)
-        .unionByName(tiling.vectors.select(*tiling.keys, "id"), allowMissingColumns=True)
-        .groupBy(*tiling.keys, "id")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
-    )
-
-
-def describe(search: Search) -> str:
-    """SQL for the columns ``tau``, ``width`` and ``epsilon`` that identify a search in a report."""
-    width, epsilon = (search.sketch.width, search.sketch.epsilon) if search.sketch else ("NULL",) * 2
-    return f"{search.tau} AS tau, int({width}) AS width, double({epsilon}) AS epsilon"
-
-
-def _row_per_search(counts: DataFrame, keys: Sequence[str], named: Mapping[str, Search]) -> DataFrame:
-    rows = ", ".join(f"struct({describe(each)}, {name} AS n_triples)" for name, each in named.items())
-    return counts.selectExpr(*keys, f"inline(array({rows}))")
-
-
 def _estimates(tile: Tile, search: Search, weights: Weights, triples: np.ndarray) -> Columns:
     estimate, cutoff = weights.values(weights.scores(triples)), float(search.cutoff(tile))
     if search.margin == OWN_MASS:

@@ -11,7 +11,8 @@ from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.triples import all_scores
 from vecgroups.kernels.weights import Weights
-from vecgroups.operators.search import Search, count_triples, describe
+from vecgroups.operators.counting import count_clauses, labelled, summed_counts
+from vecgroups.operators.search import Search
 from vecgroups.operators.tiling import Tiling
 
 
@@ -21,17 +22,16 @@ def agreement(tiling: Tiling, searches: Sequence[Search], *, pooled: bool = Fals
     There is a row ``tau, width, epsilon, n_true, n_reported, n_both`` for each search and each set
     with triples, or with ``pooled`` for each search over all sets together.
     """
-    counts, rows = {}, []
-    for index, search in enumerate(dict.fromkeys(searches)):
+    searches = list(dict.fromkeys(searches))
+    lines = []
+    for search in searches:
         exact = Search(search.tau, search.side)
-        clauses = {"n_true": [exact], "n_reported": [search], "n_both": [exact, search]}
-        counts |= {f"{name}_{index}": clause for name, clause in clauses.items()}
-        figures = ", ".join(f"coalesce({name}_{index}, 0) AS {name}" for name in clauses)
-        rows.append(f"struct({describe(search)}, {figures})")
-    table, keys = count_triples(tiling, counts), tiling.keys
+        lines.append({"n_true": [exact], "n_reported": [search], "n_both": [exact, search]})
+    counts = count_clauses(tiling, lines)
     if pooled:
-        table, keys = table.selectExpr(*(f"sum({name}) AS {name}" for name in counts)), []
-    return table.selectExpr(*keys, f"inline(array({', '.join(rows)}))")
+        every_line = counts.sparkSession.range(len(lines), numPartitions=1).selectExpr("int(id) AS line")
+        counts = summed_counts(counts, ["line"], list(lines[0]), every_line)
+    return labelled(counts, searches)
 
 
 def with_rates(agreed: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.exact import quotients
 from vecgroups.operators.batches import map_vectors
-from vecgroups.operators.listed import join_members, names_three_ids
+from vecgroups.operators.listed import all_equal, join_members, names_three_ids
 
 
 def signed_summaries(vectors: DataFrame, size: int, seed: int = 0) -> DataFrame:
@@ -38,7 +39,7 @@ def estimate_entries(entries: DataFrame, summaries: DataFrame) -> DataFrame:
     merged = "transform(summary_a, (value, place) -> value + summary_b[place] + summary_c[place])"
     return (
         join_members(entries.where(names_three_ids()), summaries)
-        .where("n_a = n_b AND n_a = n_c")
+        .where(all_equal(F.col("n_a"), F.col("n_b"), F.col("n_c")))
         .selectExpr(
             "entry_id",
             "n_a AS n",

@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecgroups.functions.moments import combinations
+from vecgroups.functions.moments import combinations, exact_sum
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
-from vecgroups.operators.batches import map_parts
+from vecgroups.operators.batches import map_parts, shape_columns
 from vecgroups.sources.workspace import broadcast_if_few, settle_and_measure
 
 # Blocks grow with their group between these sizes, because larger blocks are copied less often.
@@ -45,6 +45,7 @@ class Tiling:
 
     With ``fresh``, the name of a boolean column, only triples with a fresh member are covered:
     fresh vectors get blocks of their own, and tiles without such a block are left out.
+    With ``weigh``, the count also adds up the elements, which saves sketch searches a scan.
     ``block_size`` replaces the automatic choice of the number of vectors in a block.
     """
 
@@ -54,18 +55,19 @@ class Tiling:
         keys: Sequence[str] = ("set_id",),
         *,
         fresh: str | None = None,
+        weigh: bool = False,
         block_size: int | Column | None = None,
     ):
         self.keys = list(keys)
         self.group = [*keys, "n"]
         self.block_size = block_size
         self.id_type = vectors.schema["id"].dataType.simpleString()
-        shape = ["n", "positions"] if "positions" in vectors.columns else ["size(vec) AS n"]
+        shape = shape_columns(vectors)
         self.vectors = vectors.selectExpr(*keys, "id", "vec", *shape, f"{fresh or 'true'} AS fresh")
         self._unsplit_blocks = 2 if fresh else 1
         self._is_split = F.expr("fresh_blocks > 1 OR blocks > fresh_blocks + 1")
         self.groups, self._figures = settle_and_measure(
-            self._count_blocks(),
+            self._with_blocks(self._weighed_groups() if weigh else self._counted_groups()),
             split_groups=F.count_if(self._is_split),
             most_blocks=F.max("blocks"),
             most_copied=F.max(F.expr(_copied_elements(3))),
@@ -126,36 +128,49 @@ class Tiling:
         return cores * max(1, math.ceil(min(self._figures[f"load_{arity}"], MAX_TASKS) / cores))
 
     def set_sizes(self) -> DataFrame:
-        """For each set that has triples, their number ``n_all`` and whether ``one_tile`` has all."""
+        """``n_all``, each set's number of triples; all but ``n_scattered`` of them lie in one tile."""
         return (
             self.groups.where("n_vectors >= 3")
+            .withColumn("n_triples", combinations(F.col("n_vectors"), 3))
             .groupBy(self.keys)
             .agg(
-                F.sum(combinations(F.col("n_vectors"), 3)).alias("n_all"),
-                (F.sum("blocks") == 1).alias("one_tile"),
+                F.expr("sum(n_triples) AS n_all"),
+                F.expr("sum(n_triples) - max(if(blocks = 1, n_triples, 0)) AS n_scattered"),
             )
         )
 
+    def set_masses(self) -> DataFrame:
+        """Each set's ``n_vectors``, of any length, and the sum of all their elements, ``mass``."""
+        groups = self.groups if "mass" in self.groups.columns else self._weighed_groups()
+        return groups.groupBy(self.keys).agg(*(F.sum(name).alias(name) for name in ("n_vectors", "mass")))
+
     def id_fields(self, *names: str) -> str:
         """Schema text for result columns that hold vector ids."""
         return ", ".join(f"{name} {self.id_type}" for name in names)
 
-    def _count_blocks(self) -> DataFrame:
+    def _counted_groups(self) -> DataFrame:
+        return self.vectors.groupBy(self.group).agg(
+            F.expr("count(*) AS n_vectors"), F.expr("count_if(fresh) AS n_fresh")
+        )
+
+    def _weighed_groups(self) -> DataFrame:
+        elements = self.vectors.selectExpr(*self.group, "fresh", "posexplode(vec) AS (place, element)")
+        return elements.groupBy(self.group).agg(
+            F.expr("count_if(place = 0) AS n_vectors"),
+            F.expr("count_if(place = 0 AND fresh) AS n_fresh"),
+            exact_sum(F.col("element")).alias("mass"),
+        )
+
+    def _with_blocks(self, groups: DataFrame) -> DataFrame:
         automatic = F.expr(
             f"least(greatest(ceil(n_vectors / {PREFERRED_BLOCKS}), {MIN_BLOCK_VECTORS}),"
             f" {MAX_BLOCK_VECTORS}, ceil({MAX_BLOCK_ELEMENTS} / n))"
         )
-        return (
-            self.vectors.groupBy(self.group)
-            .agg(F.count("*").alias("n_vectors"), F.count_if("fresh").alias("n_fresh"))
-            .withColumn("size", automatic if self.block_size is None else F.lit(self.block_size))
-            .selectExpr(
-                *self.group,
-                "n_vectors",
-                "n_fresh",
-                "int(ceil(n_fresh / size)) AS fresh_blocks",
-                "int(ceil(n_fresh / size) + ceil((n_vectors - n_fresh) / size)) AS blocks",
-            )
+        sized = groups.withColumn("size", automatic if self.block_size is None else F.lit(self.block_size))
+        return sized.selectExpr(
+            *groups.columns,
+            "int(ceil(n_fresh / size)) AS fresh_blocks",
+            "int(ceil(n_fresh / size) + ceil((n_vectors - n_fresh) / size)) AS blocks",
         )
 
     def _context_rows(self, context: DataFrame, arity: int) -> DataFrame:
@@ -164,8 +179,8 @@ class Tiling:
         blocks = (
             self.groups.where(F.col("n_vectors") >= arity)
             .join(context.select(*keys, F.struct(*parameters).alias("context")), keys)
-            .selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
-            .drop("n_vectors", "n_fresh")
+            .select(*self.group, "fresh_blocks", "blocks", "context")
+            .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
         )
         return self._deal(blocks, arity).where("block = lowest").drop("lowest")
 

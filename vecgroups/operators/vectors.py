@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecgroups.functions.vectors import densify, has_negative, is_quantisable, is_whole, quantise
+from vecgroups.functions.vectors import has_negative, is_quantisable, is_whole, quantise
+from vecgroups.operators.batches import map_vectors
 
 
 def whole(vectors: DataFrame) -> DataFrame:
@@ -41,5 +42,5 @@ def sparse_from_cells(cells: DataFrame, keys: Sequence[str], *aggregates: Column
 
 def dense(sparse: DataFrame) -> DataFrame:
     """Sparse vectors with all ``n`` elements written out."""
-    vec = densify(F.col("positions"), F.col("vec"), F.col("n"))
-    return sparse.withColumn("vec", vec).drop("positions")
+    others = [column for column in sparse.columns if column not in ("n", "positions", "vec")]
+    return map_vectors(sparse, others, lambda matrix: [{"vec": matrix}], "vec array<bigint>")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from vecgroups import defaults
 from vecgroups.functions.countmin import CountMin
+from vecgroups.operators.counting import count_triples
 from vecgroups.operators.requests import answer_requests
-from vecgroups.operators.search import HIGH, LOW, Search, count_triples
+from vecgroups.operators.search import HIGH, LOW, Search
 from vecgroups.operators.tiling import Tiling
 from vecgroups.plans.inputs import file_vectors, stored_vectors
 from vecgroups.sources.output import Output
@@ -38,7 +39,7 @@ def full_analysis_run(
     if not analyses or not set(analyses) <= set(ANALYSES):
         raise ValueError(f"analyses must be some of {list(ANALYSES)}, not {analyses!r}")
     lines = read_lines(spark, data_dir)
-    tiling = Tiling(file_vectors(lines))
+    tiling = Tiling(file_vectors(lines), weigh=True)
     chosen = {column: search for name in analyses for column, search in ANALYSES[name].items()}
     sizes = tiling.groups.groupBy("set_id").agg(F.sum("n_vectors").alias("n_vectors"))
     figures = (

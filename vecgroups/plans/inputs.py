@@ -1,11 +1,11 @@
-"""The vectors that the jobs start from."""
+"""The inputs that several jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vecgroups.operators.increments import checked
 from vecgroups.operators.parsing import latest_vectors
 from vecgroups.operators.vectors import whole
-from vecgroups.sources.tables import read_table
+from vecgroups.sources.tables import read_table, spread
 from vecgroups.sources.workspace import settle
 
 
@@ -19,6 +19,11 @@ def stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return whole(read_table(spark, data_dir, "stored_vectors"))
 
 
+def listed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed triples. They are small rows that each cause the work of three vectors."""
+    return spread(read_table(spark, data_dir, "listed_triples"))
+
+
 def checked_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed increments, checked against their sets' declared lengths."""
     increments = read_table(spark, data_dir, "vector_increments")

@@ -1,6 +1,5 @@
 """Jobs that fit something to the stored vectors to make later searches cheaper or truer."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +8,8 @@ from vecgroups.functions.countmin import CountMin
 from vecgroups.operators import basis, screening, sketches
 from vecgroups.operators.listed import MEMBER_VECTORS, resolved_entries
 from vecgroups.operators.tiling import Tiling
-from vecgroups.plans.inputs import stored_vectors
+from vecgroups.plans.inputs import listed_entries, stored_vectors
 from vecgroups.sources.output import Output
-from vecgroups.sources.tables import read_table
-from vecgroups.sources.workspace import settle_and_measure
 
 
 def learn_sketch_correction(
@@ -26,7 +23,7 @@ def learn_sketch_correction(
     vectors, sketch = stored_vectors(spark, data_dir), CountMin(epsilon)
     singles = sketches.variance_estimates(vectors, [], [sketch])
     slopes = output.write("slopes", sketches.excess_slopes(singles))
-    resolved = resolved_entries(read_table(spark, data_dir, "listed_triples"), vectors)
+    resolved = resolved_entries(listed_entries(spark, data_dir), vectors)
     estimates = sketches.variance_estimates(resolved, ["entry_id"], [sketch], MEMBER_VECTORS)
     corrected = sketches.corrected_estimates(estimates, slopes)
     return corrected.select("entry_id", "n", "estimate", "slope", "corrected")
@@ -51,24 +48,25 @@ def learn_pair_screen(
 ) -> DataFrame:
     """Score each stored pair by how likely some third vector completes it to a triple up to ``tau``.
 
-    Saves the ``model`` and reports its quality on the held-out pairs, beside that of ranking them by
-    the variance of their own sum. With no pair to learn from, every score is one half.
+    Writes the labelled ``pairs`` and the ``model``, and reports its quality on the held-out pairs beside
+    that of ranking them by the variance of their own sum. With nothing to learn from, all score 0.5.
     """
     output = Output(spark, "learn_pair_screen", output_dir)
-    pairs, figures = settle_and_measure(
+    pairs, figures = output.write_and_measure(
+        "pairs",
         screening.labelled_pairs(Tiling(stored_vectors(spark, data_dir)), tau),
         n_training=F.count_if(~F.col("held_out")),
         n_held_out=F.count_if("held_out"),
     )
+    score = F.lit(0.5)
     if figures["n_training"]:
-        screening.train(pairs).save(output.path("model"))
-        pairs = screening.scored(pairs, PipelineModel.load(output.path("model")))
-    else:
-        pairs = pairs.withColumn("score", F.lit(0.5))
+        model = screening.train(pairs)
+        model.save(output.path("model"))
+        score = screening.score(model)
     held_out = pairs.where("held_out")
     output.report(
         **figures,
-        held_out_auc=screening.area_under_roc(held_out, F.col("score")),
+        held_out_auc=screening.area_under_roc(held_out, score),
         pair_variance_auc=screening.area_under_roc(held_out, F.exp(-F.col("log_pair_variance"))),
     )
-    return pairs.select("set_id", "id1", "id2", "completes", "held_out", "score")
+    return pairs.select("set_id", "id1", "id2", "completes", "held_out", score.alias("score"))

@@ -7,9 +7,9 @@ from vecgroups import defaults
 from vecgroups.functions.countmin import HASH_ROWS, CountMin
 from vecgroups.operators import sketches, summaries
 from vecgroups.operators.listed import MEMBER_VECTORS, evaluate_entries, resolved_entries
-from vecgroups.plans.inputs import stored_vectors
+from vecgroups.plans.inputs import listed_entries, stored_vectors
 from vecgroups.sources.output import Output
-from vecgroups.sources.tables import read_table
+from vecgroups.sources.tables import read_table, spread
 
 # As many numbers as a count-min sketch of the usual accuracy has.
 SUMMARY_SIZE = len(HASH_ROWS) * CountMin(defaults.EPSILON).width
@@ -17,7 +17,7 @@ SUMMARY_SIZE = len(HASH_ROWS) * CountMin(defaults.EPSILON).width
 
 def listed_triple_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean and variance of each listed triple's sum, or the reason why there is none."""
-    entries = read_table(spark, data_dir, "listed_triples")
+    entries = listed_entries(spark, data_dir)
     return evaluate_entries(entries, read_table(spark, data_dir, "stored_vectors"))
 
 
@@ -25,7 +25,7 @@ def merge_listed_sketches(
     spark: SparkSession, data_dir: str, *, epsilon: float = defaults.EPSILON
 ) -> DataFrame:
     """Merge the count-min sketches of each listed triple's members into one."""
-    entries = read_table(spark, data_dir, "listed_triples")
+    entries = listed_entries(spark, data_dir)
     resolved = resolved_entries(entries, stored_vectors(spark, data_dir))
     return sketches.dense_counters(resolved, ["entry_id"], CountMin(epsilon), MEMBER_VECTORS)
 
@@ -40,7 +40,7 @@ def listed_triple_estimates(
 ) -> DataFrame:
     """Judge each listed triple as the sketch searches would: its estimate, margin and verdicts."""
     vectors = stored_vectors(spark, data_dir)
-    resolved = resolved_entries(read_table(spark, data_dir, "listed_triples"), vectors)
+    resolved = resolved_entries(listed_entries(spark, data_dir), vectors)
     estimates = sketches.variance_estimates(
         resolved, ["entry_id", "set_id"], [CountMin(epsilon)], MEMBER_VECTORS
     )
@@ -63,5 +63,6 @@ def compact_variance_estimates(
     true of count-min sketches. Writes ``summaries``, and estimates from that table alone.
     """
     output = Output(spark, "compact_variance_estimates", output_dir)
-    saved = output.write("summaries", summaries.signed_summaries(stored_vectors(spark, data_dir), size))
-    return summaries.estimate_entries(read_table(spark, data_dir, "listed_triples"), saved)
+    vectors = spread(stored_vectors(spark, data_dir))
+    saved = output.write("summaries", summaries.signed_summaries(vectors, size))
+    return summaries.estimate_entries(listed_entries(spark, data_dir), saved)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecgroups import defaults
-from vecgroups.functions.text import format_line, is_writable_id, without_final_return
+from vecgroups.functions.text import format_line, is_writable_id
 from vecgroups.operators import parsing, validation
 from vecgroups.operators.increments import feed_vectors
 from vecgroups.operators.vectors import dense, quantised, whole
@@ -12,7 +12,7 @@ from vecgroups.plans.inputs import checked_increments
 from vecgroups.sources import text_files
 from vecgroups.sources.output import Output
 from vecgroups.sources.parts import Parts
-from vecgroups.sources.tables import has_table, read_table
+from vecgroups.sources.tables import has_table, read_table, spread
 from vecgroups.sources.text_files import read_lines
 
 
@@ -25,7 +25,7 @@ def load_vector_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = Output(spark, "load_vector_csv", output_dir)
     if has_table(spark, data_dir, "vector_lines"):
         lines, files = read_lines(spark, data_dir).dropna(subset="line"), output.path("files")
-        text_files.write_text(lines.withColumn("line", without_final_return(F.col("line"))), files)
+        text_files.write_csv_lines(lines, files)
     else:
         lines, files = text_files.read_text(spark, data_dir), data_dir
     vectors, figures = output.write_and_measure(
@@ -76,7 +76,7 @@ def validate_vector_files(spark: SparkSession, data_dir: str, output_dir: str |
     ``vectors`` of the accepted files.
     """
     output = Output(spark, "validate_vector_files", output_dir)
-    lines = read_table(spark, data_dir, "vector_lines")
+    lines = spread(read_table(spark, data_dir, "vector_lines"))
     verdicts = validation.file_verdicts(lines, read_table(spark, data_dir, "vector_sets"))
     verdicts = output.write("validation", verdicts)
     accepted = lines.join(verdicts.where("accepted"), "set_id", "left_semi")
@@ -112,7 +112,7 @@ def export_vector_files(spark: SparkSession, data_dir: str, output_dir: str | No
     output = Output(spark, "export_vector_files", output_dir)
     stored = read_table(spark, data_dir, "stored_vectors")
     writable = whole(stored).where(is_writable_id(F.col("id")))
-    lines = writable.withColumn("line", format_line(F.col("id"), F.col("vec")))
+    lines = spread(writable).withColumn("line", format_line(F.col("id"), F.col("vec")))
     folder = Parts(spark, output.path("files")).publish(lambda path: text_files.write_text(lines, path))
     n_exported = writable.count()
     output.report(folder=folder, n_exported=n_exported, n_skipped=stored.count() - n_exported)

@@ -8,22 +8,14 @@ from pyspark.sql import functions as F
 from vecgroups import defaults
 from vecgroups.functions.countmin import AFFINE, FAMILIES, HASH_ROWS, CountMin
 from vecgroups.operators import sketch_quality, sketches
+from vecgroups.operators.counting import count_by_search, count_triples
 from vecgroups.operators.pairs import estimated_products
-from vecgroups.operators.search import (
-    HIGH,
-    LOW,
-    NO_MARGIN,
-    OWN_MASS,
-    Search,
-    count_by_search,
-    count_triples,
-    find_triples,
-)
+from vecgroups.operators.search import HIGH, LOW, NO_MARGIN, OWN_MASS, Search, find_triples
 from vecgroups.operators.tiling import Tiling
 from vecgroups.operators.vectors import non_negative
 from vecgroups.plans.inputs import file_vectors, stored_vectors
 from vecgroups.sources.output import Output
-from vecgroups.sources.tables import read_table
+from vecgroups.sources.tables import read_table, spread
 from vecgroups.sources.text_files import read_lines
 
 
@@ -38,7 +30,7 @@ def sketch_low_counts(
     """Count each file's triples with an estimate of at most ``tau`` plus margin, at each accuracy."""
     lines = read_lines(spark, data_dir)
     searches = [Search(tau, LOW, CountMin(epsilon, family)) for epsilon in epsilons]
-    return count_by_search(Tiling(file_vectors(lines)), searches, lines).drop("tau")
+    return count_by_search(Tiling(file_vectors(lines), weigh=True), searches, lines).drop("tau")
 
 
 def sketch_high_triples(
@@ -55,7 +47,7 @@ def sketch_high_triples(
     Writes ``triples`` and reports their number.
     """
     output = Output(spark, "sketch_high_triples", output_dir)
-    tiling = Tiling(file_vectors(read_lines(spark, data_dir)))
+    tiling = Tiling(file_vectors(read_lines(spark, data_dir)), weigh=True)
     found = find_triples(tiling, Search(tau, HIGH, CountMin(epsilon, family)))
     triples, figures = output.write_and_measure("triples", found.drop("variance"), n_triples=F.count("*"))
     output.report(**figures)
@@ -73,7 +65,7 @@ def sketch_high_sweep(
     """Count each file's high-side triples for every threshold and accuracy, all in one pass."""
     lines = read_lines(spark, data_dir)
     searches = [Search(tau, HIGH, CountMin(epsilon, family)) for epsilon in epsilons for tau in taus]
-    counts = count_by_search(Tiling(file_vectors(lines)), searches, lines)
+    counts = count_by_search(Tiling(file_vectors(lines), weigh=True), searches, lines)
     return counts.select("set_id", "width", "tau", "epsilon", "n_triples")
 
 
@@ -135,7 +127,7 @@ def build_sketch_store(
     Writes ``sketches``, with the width and hash parameters in ``_sketch.json`` inside it.
     """
     output, sketch = Output(spark, "build_sketch_store", output_dir), CountMin(epsilon, family)
-    counters = sketches.sparse_counters(stored_vectors(spark, data_dir), ["set_id", "id"], sketch)
+    counters = sketches.sparse_counters(spread(stored_vectors(spark, data_dir)), ["set_id", "id"], sketch)
     counters = output.write("sketches", counters)
     output.write_json(
         "sketches/_sketch.json",
@@ -181,8 +173,8 @@ def sketch_precision_recall(
     """Score the sketch searches against the exact ones over all stored sets together."""
     sides = [(tau, LOW) for tau in low_taus] + [(tau, HIGH) for tau in high_taus]
     searches = [Search(tau, side, CountMin(epsilon)) for tau, side in sides for epsilon in epsilons]
-    agreed = sketch_quality.agreement(Tiling(stored_vectors(spark, data_dir)), searches, pooled=True)
-    return sketch_quality.with_rates(agreed)
+    tiling = Tiling(stored_vectors(spark, data_dir), weigh=True)
+    return sketch_quality.with_rates(sketch_quality.agreement(tiling, searches, pooled=True))
 
 
 def choose_sketch_epsilon(
@@ -195,5 +187,5 @@ def choose_sketch_epsilon(
 ) -> DataFrame:
     """Pick each stored set's smallest sketch with ``percent`` precision and recall on the high side."""
     searches = [Search(tau, HIGH, CountMin(epsilon)) for epsilon in epsilons]
-    agreed = sketch_quality.agreement(Tiling(stored_vectors(spark, data_dir)), searches)
+    agreed = sketch_quality.agreement(Tiling(stored_vectors(spark, data_dir), weigh=True), searches)
     return sketch_quality.coarsest_good_sketch(agreed, ["set_id"], percent)

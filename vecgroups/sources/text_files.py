@@ -7,8 +7,9 @@ A file belongs to the set named by a ``set_id=<number>`` folder above it or by a
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vecgroups.sources.tables import has_table, read_table
-from vecgroups.sources.workspace import settle
+from vecgroups.functions.text import without_final_return
+from vecgroups.sources.tables import has_table, read_table, spread
+from vecgroups.sources.workspace import defaulting, settle
 
 # Readers strip a byte order mark from a file's first record, so a line that really begins with that
 # character is written after a spacer, which holds no vector.
@@ -16,20 +17,21 @@ BYTE_ORDER_MARK = "\ufeff"
 SPACER_LINE = ","
 
 # A long vector written with commas for semicolons exceeds Spark's default, which fails the read.
-MAX_CSV_FIELDS = 2**20
+MAX_CSV_FIELDS = 2**16
+
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``set_id, line_no, line`` from a folder with the table ``vector_lines``, or from text files."""
     if has_table(spark, path, "vector_lines"):
-        return read_table(spark, path, "vector_lines").select("set_id", "line_no", "line")
+        return spread(read_table(spark, path, "vector_lines").select("set_id", "line_no", "line"))
     return read_numbered_text(spark, path)
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """``set_id, line`` for every line of a text file, or of all files in a folder or glob."""
-    files = spark.read.text(path, recursiveFileLookup=True)
-    return files.select(_set_id().alias("set_id"), F.col("value").alias("line"))
+    return _load(spark, path, "text").select(_set_id().alias("set_id"), F.col("value").alias("line"))
 
 
 def read_numbered_text(spark: SparkSession, path: str) -> DataFrame:
@@ -40,7 +42,7 @@ def read_numbered_text(spark: SparkSession, path: str) -> DataFrame:
     """
     split = ["set_id", "file", "offset"]
     lines = settle(
-        spark.read.text(path, recursiveFileLookup=True).select(
+        _load(spark, path, "text").select(
             _set_id().alias("set_id"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("offset"),
@@ -56,9 +58,7 @@ def read_numbered_text(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_fields(spark: SparkSession, path: str) -> DataFrame:
     """``set_id, id, list``: the first two fields of every record of header-less CSV files."""
-    records = spark.read.csv(
-        path, schema="id string, list string", escape='"', maxColumns=MAX_CSV_FIELDS, recursiveFileLookup=True
-    )
+    records = _load(spark, path, "csv", schema="id string, list string", escape='"', maxColumns=MAX_CSV_FIELDS)
     return records.select(_set_id().alias("set_id"), "id", "list")
 
 
@@ -69,6 +69,18 @@ def write_text(lines: DataFrame, path: str) -> None:
     by_set.write.partitionBy("set_id").text(path)
 
 
+def write_csv_lines(lines: DataFrame, path: str) -> None:
+    """Lay raw lines out as CSV files, without any surplus fields that would fail the CSV reader."""
+    line = F.substring_index(without_final_return(F.col("line")), ",", MAX_CSV_FIELDS)
+    write_text(lines.withColumn("line", line), path)
+
+
+def _load(spark: SparkSession, path: str, file_format: str, **options: str | int) -> DataFrame:
+    """Unless told otherwise, Spark would start a task for every folder just to list its files."""
+    with defaulting(spark, {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        return spark.read.load(path, file_format, recursiveFileLookup=True, **options)
+
+
 def _set_id() -> Column:
     path = F.col("_metadata.file_path")
     return F.coalesce(

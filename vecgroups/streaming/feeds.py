@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vecgroups import defaults
 from vecgroups.functions.countmin import CountMin
 from vecgroups.functions.moments import EXACT, mean_of, variance_of
+from vecgroups.operators.batches import thin_out_copies
 from vecgroups.operators.increments import VECTOR, checked, summed_cells
 from vecgroups.operators.listed import names_three_ids
 from vecgroups.operators.sketches import counters_from_cells, merge_counters
@@ -30,7 +31,8 @@ class FeedJob(StreamJob):
         self.catalogue = catalogue
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return checked(stream.dropDuplicates(["increment_id"]), self.catalogue)
+        once = thin_out_copies(stream, "increment_id").dropDuplicates(["increment_id"])
+        return checked(once, self.catalogue)
 
 
 class SketchTracker(FeedJob):

@@ -5,9 +5,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from vecgroups.sources.parts import LoggedTable
+from vecgroups.sources.workspace import defaulting
+
+# State that never expires belongs on the executors' disks, not on their heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -35,17 +43,19 @@ class StreamJob(ABC):
     def current(self) -> DataFrame:
         """The result of all batches so far. Any session can read it, also while the stream runs."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The query, ready to be given a trigger and started. It resumes where it last stopped."""
-        return (
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Start the query where it last stopped, with the arguments of ``DataStreamWriter.trigger``."""
+        writer = (
             self.prepare(stream)
             .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
         )
+        with defaulting(self.spark, STATE_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
-        self.writer(stream).trigger(availableNow=True).start().awaitTermination()
+        self.start(stream, availableNow=True).awaitTermination()
 
     def table(self, name: str, schema: str, merge: Merge | None = None) -> LoggedTable:
         """One of the job's tables."""

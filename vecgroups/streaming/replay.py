@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecgroups.sources import filesystem
+from vecgroups.sources.tables import spread
 from vecgroups.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -16,7 +17,7 @@ def replay(table: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> Da
     have it. As under a scheduler, the stream stops after each and resumes from its checkpoint.
     """
     spark, waiting, inbox = job.spark, f"{job.folder}/waiting", f"{job.folder}/inbox"
-    numbered = table.withColumn("delivery", _delivery(table, deliveries))
+    numbered = spread(table).withColumn("delivery", _delivery(table, deliveries))
     numbered.write.partitionBy("delivery").parquet(waiting)
     for number, folder in enumerate(filesystem.matching(spark, f"{waiting}/delivery=*")):
         filesystem.move(spark, folder, f"{inbox}/{number}")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from vecgroups import defaults
 from vecgroups.operators import revisions
-from vecgroups.operators.search import Search, count_by_search, find_triples
+from vecgroups.operators.counting import count_by_search
+from vecgroups.operators.search import Search, find_triples
 from vecgroups.operators.tiling import Tiling
 from vecgroups.operators.vectors import whole
 from vecgroups.sources.tables import SCHEMAS
