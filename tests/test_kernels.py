@@ -31,7 +31,7 @@ def matrices(draw, min_rows=1):
 def make_tile(vectors, span):
     """A tile of ``span`` blocks, and the exact variance of each triple that it owns."""
     members = range(len(vectors))
-    rows = pa.table({"id": members, "vec": vectors, "block": [k % span for k in members]})
+    rows = pa.record_batch({"id": members, "vec": vectors, "block": [k % span for k in members]})
     owned = {
         triple: brute_force.variance(brute_force.summed(vectors[k] for k in triple))
         for triple in combinations(members, 3)

@@ -26,6 +26,7 @@ from vecgroups.operators.search import (
     find_triple_sums,
     find_triples,
 )
+from vecgroups.operators.sketch_store import SketchStore
 from vecgroups.operators.tiling import Tiling
 from vecgroups.plans.inputs import stored_vectors
 from vecgroups.sources.tables import read_table
@@ -92,6 +93,16 @@ def test_sketch_searches(as_vectors, family, margin, side):
     assert count_by_search(tiling, [search]).first().n_triples == len(expected)
 
 
+@pytest.mark.parametrize(("family", "side"), list(product(FAMILIES, SIDES)))
+def test_saved_sketches_report_what_their_vectors_do(spark, as_vectors, tmp_path, family, side):
+    vectors, sketch = as_vectors([*SIGNED_ROWS, (1, "zeros", [0] * 30)]), CountMin(0.3, family)
+    SketchStore.build(vectors, sketch, f"{tmp_path}/store")
+    found = SketchStore.open(spark, f"{tmp_path}/store").find_triples(200, side, block_size=4)
+    expected = find_triples(Tiling(vectors), Search(200, side, sketch)).drop("variance")
+    assert found.where("id3 = 'zeros'").count() > 0
+    assert_same_rows(found.collect(), expected.collect())
+
+
 def test_estimate_errors_are_pooled_over_tiles_and_lengths(as_vectors):
     expected = []
     for family in FAMILIES:

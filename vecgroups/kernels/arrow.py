@@ -1,13 +1,20 @@
 """Conversions between the Arrow columns that Spark exchanges and NumPy arrays."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from vecgroups.kernels.exact import magnitude, sized_for
 
+BATCH_BYTES = 2**21
+BATCH_RESULTS = 1024
+
 Columns = Mapping[str, Any]
 """Result rows by column name: an array or list for each column, or one value for all its rows."""
 
@@ -29,25 +36,58 @@ def sparse_to_matrix(values: pa.Array, positions: pa.Array, length: int) -> np.n
     return sized_for(matrix, magnitude(listed) * length)
 
 
-def to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    """The record batch of ``schema`` that holds ``columns``; a matrix becomes an array column."""
-    values = [columns[name] for name in schema.names]
-    n_rows = next((len(value) for value in values if _is_column(value)), 1)
-    arrays = [_to_array(value, kind, n_rows) for value, kind in zip(values, schema.types)]
-    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+def runs_of_equal_keys(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[dict[str, Any], pa.RecordBatch]]:
+    """Each value of ``keys`` with all its rows, from batches in which those rows follow each other."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[dict[str, Any], pa.RecordBatch]]:
+        ends = reduce(np.union1d, (pc.run_end_encode(batch[key]).run_ends.to_numpy() for key in keys))
+        values = batch.select(keys).take(ends - 1).to_pylist()
+        return zip(values, (batch[start:end] for start, end in pairwise([0, *ends.tolist()])))
+
+    for value, found in groupby(chain.from_iterable(map(runs, batches)), key=itemgetter(0)):
+        pieces = [rows for _, rows in found]
+        yield value, pieces[0] if len(pieces) == 1 else pa.concat_batches(pieces)
+
+
+def to_batches(results: Iterable[Columns], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Pack results into record batches of about ``BATCH_BYTES``; a matrix becomes an array column."""
+    names, pending, lengths, size = schema.names, [], [], 0
+
+    def packed() -> pa.RecordBatch:
+        columns = [_joined(values, kind, lengths) for values, kind in zip(zip(*pending), schema.types)]
+        return pa.RecordBatch.from_arrays(columns, schema=schema)
+
+    for result in results:
+        values = [result[name] for name in names]
+        pending.append(values)
+        lengths.append(next((len(value) for value in values if _is_column(value)), 1))
+        size += sum(getattr(value, "nbytes", 8 * lengths[-1]) for value in values)
+        if size >= BATCH_BYTES or len(pending) >= BATCH_RESULTS:
+            yield packed()
+            pending, lengths, size = [], [], 0
+    if pending:
+        yield packed()
 
 
 def _is_column(value: Any) -> bool:
     return isinstance(value, (np.ndarray, pa.Array, list))
 
 
-def _to_array(value: Any, kind: pa.DataType, n_rows: int) -> pa.Array:
+def _joined(values: Sequence[Any], kind: pa.DataType, lengths: Sequence[int]) -> pa.Array:
+    if not any(map(_is_column, values)):
+        return pa.array(values, kind).take(np.repeat(np.arange(len(values)), lengths))
+    return pa.concat_arrays([_to_array(value, kind, length) for value, length in zip(values, lengths)])
+
+
+def _to_array(value: Any, kind: pa.DataType, length: int) -> pa.Array:
     if isinstance(value, pa.Array):
         return value
     if not _is_column(value):
-        return pa.repeat(pa.scalar(value, kind), n_rows)
+        return pa.repeat(pa.scalar(value, kind), length)
     if isinstance(value, np.ndarray) and value.ndim == 2:
-        offsets = np.arange(n_rows + 1, dtype=np.int32) * value.shape[1]
+        offsets = np.arange(length + 1, dtype=np.int32) * value.shape[1]
         return pa.ListArray.from_arrays(offsets, pa.array(value.ravel(), kind.value_type), kind)
     if pa.types.is_decimal(kind) and value.dtype != object:
         return pa.array(value).cast(kind)

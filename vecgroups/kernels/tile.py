@@ -13,26 +13,22 @@ from vecgroups.kernels.weights import Weights
 class Tile:
     """One to three blocks of vectors of one set and length, numbered in the order of their ids.
 
-    A tile owns the pairs or triples that have a member in each of its blocks.
+    A tile owns the pairs or triples that have a member in each of its blocks. Its ``rows`` are sorted
+    by id, and may end with one without an id that holds the ``context``, the parameters of its set.
     """
 
-    def __init__(self, rows: pa.Table, n: int, number: int, group_blocks: int):
+    def __init__(self, rows: pa.RecordBatch, n: int, number: int, group_blocks: int):
         self.n = n
         self.number = number
         self.group_blocks = group_blocks
-        self._rows = rows.sort_by("id")
-        self._size = rows.num_rows - rows["id"].null_count
-        self.ids = self._members("id")
-        block_of = self._members("block").to_numpy()
-        self.blocks = [np.flatnonzero(block_of == block) for block in np.unique(block_of)]
+        self.context = rows["context"][-1] if rows["id"].null_count else None
+        self._members = rows if self.context is None else rows[:-1]
+        self.ids = self._members["id"]
+        block_of = self._members["block"].to_numpy()
+        self.blocks = [np.flatnonzero(block_of == block) for block in sorted(set(block_of.tolist()))]
 
     def __len__(self) -> int:
-        return self._size
-
-    @cached_property
-    def context(self) -> pa.StructScalar | None:
-        """The row of parameters that was sent to this tile, if any. Having no id, it sorts last."""
-        return self._rows["context"][self._size] if self._rows.num_rows > self._size else None
+        return len(self.ids)
 
     @property
     def group_tiles(self) -> int:
@@ -42,9 +38,9 @@ class Tile:
     @cached_property
     def matrix(self) -> np.ndarray:
         """The vectors, one in each row."""
-        if "positions" in self._rows.column_names:
-            return sparse_to_matrix(self._members("vec"), self._members("positions"), self.n)
-        return to_matrix(self._members("vec"))
+        if self._members.schema.get_field_index("positions") >= 0:
+            return sparse_to_matrix(self._members["vec"], self._members["positions"], self.n)
+        return to_matrix(self._members["vec"])
 
     @cached_property
     def variance(self) -> Weights:
@@ -54,6 +50,3 @@ class Tile:
     def named(self, members: np.ndarray) -> dict[str, pa.Array]:
         """The columns ``id1``, ``id2``, ... for rows of member numbers."""
         return {f"id{place}": self.ids.take(row) for place, row in enumerate(members, start=1)}
-
-    def _members(self, column: str) -> pa.Array:
-        return self._rows[column].slice(0, self._size).combine_chunks()

@@ -1,8 +1,7 @@
 """Arranging all vectors of each set and length into steady triples, by exchanging members."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from itertools import count
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +11,9 @@ from pyspark.sql import functions as F
 
 from vecgroups.kernels.arrow import Columns, to_matrix
 from vecgroups.kernels.weights import Weights
-from vecgroups.operators.batches import map_parts
+from vecgroups.operators.batches import Key, map_parts
 from vecgroups.operators.tiling import MAX_BLOCK_ELEMENTS, Tiling
-from vecgroups.sources.workspace import settle_and_measure
+from vecgroups.sources.workspace import settle
 
 BLOCK_VECTORS = 1200
 # An exchange is made if it lowers the variance of the triples involved by more than one part in:
@@ -36,8 +35,15 @@ def arrange(vectors: DataFrame, block_size: int | None = None) -> DataFrame:
     result = f"{tiling.id_fields('id', 'triple_id')}, variance double"
 
     def meet(rows: DataFrame, host: Column, schema: str) -> DataFrame:
-        meetings = rows.withColumn("host", host).repartition(tiling.tasks(2), *tiling.group, "host")
-        return map_parts(meetings, tiling.group, ["host", "blocks"], _rearrange, schema)
+        return map_parts(
+            rows.withColumn("host", host),
+            tiling.group,
+            _rearrange,
+            schema,
+            part=["host", "blocks"],
+            order=["triple_id", "block", "id"],
+            shuffle=lambda frame: frame.repartition(tiling.tasks(2), *tiling.group, "host"),
+        )
 
     arranged = meet(seats.where("blocks = 1"), F.col("block"), result)
     if tiling.most_blocks > 1:
@@ -46,21 +52,19 @@ def arrange(vectors: DataFrame, block_size: int | None = None) -> DataFrame:
         seats, quiet_steps = seats.where("blocks > 1"), 0
         for step in count():
             host = F.expr(f"least(block, pmod({step} - block, blocks))")
-            seats, figures = settle_and_measure(meet(seats, host, state), changed=F.count_if("changed"))
-            quiet_steps = 0 if figures["changed"] else quiet_steps + 1
+            seats = settle(meet(seats, host, state))
+            quiet_steps = 0 if seats.where("changed").count() else quiet_steps + 1
             if quiet_steps == tiling.most_blocks:
                 break
         arranged = arranged.unionByName(seats.select(arranged.columns))
     return arranged.drop("n")
 
 
-def _rearrange(key: Mapping[str, Any], rows: pa.Table) -> Iterator[Columns]:
+def _rearrange(key: Key, rows: pa.RecordBatch) -> Iterator[Columns]:
     """Seat the vectors three by three, existing triples first, and exchange them while it pays.
 
     Left-over vectors stay with the host, the lower block, so that they all meet in the end.
     """
-    order = [(column, "ascending") for column in ("triple_id", "block", "id")]
-    (rows,) = rows.sort_by(order).combine_chunks().to_batches()
     weights = Weights.of([to_matrix(rows["vec"])], key["n"])
     seating = _exchange(weights.layers[0])
 

@@ -4,9 +4,8 @@ Each vector has its own mean taken off. The directions are then the leading eige
 group's scatter matrix, the sum of the outer products of its vectors.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from functools import partial, reduce
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +14,15 @@ from pyspark.sql import functions as F
 
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
-from vecgroups.operators.batches import map_parts
+from vecgroups.operators.batches import Key, map_parts
 from vecgroups.operators.tiling import Tiling
 from vecgroups.operators.vectors import sparse_from_cells
-from vecgroups.sources.workspace import broadcast_if_few, settle_and_measure
+from vecgroups.sources.workspace import broadcast_if_few, settle
 
 BLOCK_ELEMENTS = 8_000_000
 # Up to this length the trial space of a large group is the whole space, and one pass is exact.
 FULL_SPACE_LENGTH = 1024
-# Following more directions than are wanted makes the wanted ones settle sooner.
+# Following more directions than are wanted makes the wanted ones converge sooner.
 SPARE_DIRECTIONS = 27
 RESIDUAL_TOLERANCE = 1e-6
 RANK_TOLERANCE = 1e-14
@@ -90,26 +89,26 @@ def _fit_split_groups(tiling: Tiling, count: int, full_space_length: int) -> Dat
     space spans the best directions so far, their residuals and the directions of the pass before.
     """
     group, width = tiling.group, count + SPARE_DIRECTIONS
-    schema = f"{_DIRECTIONS}, settled boolean"
+    schema = f"{_DIRECTIONS}, converged boolean"
 
-    def start(key: Mapping[str, Any], _: pa.Table) -> Iterator[Columns]:
+    def start(key: Key, _: pa.RecordBatch) -> Iterator[Columns]:
         n = key["n"]
         size = n if n <= full_space_length else 3 * width
         yield _trial_space(np.random.default_rng(0).standard_normal((size, n)))
 
-    state = map_parts(tiling.groups.where("blocks > 1"), group, [], start, schema)
+    state = map_parts(tiling.groups.where("blocks > 1"), group, start, schema)
     finished = []
     for _ in range(MAX_PASSES):
-        state, figures = settle_and_measure(state, open=F.expr("count_if(NOT settled AND k = 1)"))
-        finished.append(state.where("settled").drop("settled"))
-        if not figures["open"]:
+        state = settle(state)
+        finished.append(state.where("converged").drop("converged"))
+        trial = state.where("NOT converged")
+        open_groups = trial.where("k = 1").select(group)
+        if not (n_open := open_groups.count()):
             return reduce(DataFrame.unionByName, finished)
-        trial = state.where("NOT settled")
-        open_groups = broadcast_if_few(trial.where("k = 1").select(group), figures["open"])
-        images = _scatter_images(tiling.restricted_to(open_groups), trial)
+        images = _scatter_images(tiling.restricted_to(broadcast_if_few(open_groups, n_open)), trial)
         refine = partial(_refine, count=count, width=width)
-        state = map_parts(trial.join(images, [*group, "k"]), group, [], refine, schema)
-    raise RuntimeError(f"the directions did not settle in {MAX_PASSES} passes")
+        state = map_parts(trial.join(images, [*group, "k"]), group, refine, schema, order=["k"])
+    raise RuntimeError(f"the directions did not converge in {MAX_PASSES} passes")
 
 
 def _scatter_images(tiling: Tiling, trial: DataFrame) -> DataFrame:
@@ -133,18 +132,14 @@ def _scatter_images(tiling: Tiling, trial: DataFrame) -> DataFrame:
     return sparse_from_cells(cells, [*tiling.keys, "k"], F.max("energy").alias("energy"))
 
 
-def _refine(key: Mapping[str, Any], rows: pa.Table, count: int, width: int) -> Iterator[Columns]:
-    rows = rows.sort_by("k")
-    trial, images = (
-        rows[name].combine_chunks().flatten().to_numpy().reshape(-1, key["n"])
-        for name in ("direction", "vec")
-    )
+def _refine(key: Key, rows: pa.RecordBatch, count: int, width: int) -> Iterator[Columns]:
+    trial, images = (rows[name].flatten().to_numpy().reshape(-1, key["n"]) for name in ("direction", "vec"))
     energies, mixes = _eigenpairs(trial @ images.T, width)
     directions = mixes @ trial
     residuals = mixes @ images - energies[:, None] * directions
     if np.linalg.norm(residuals[:count], axis=1).max() <= RESIDUAL_TOLERANCE * energies[0]:
         total = rows["energy"][0].as_py()
-        yield {**_described(energies[:count], directions[:count], total), "settled": True}
+        yield {**_described(energies[:count], directions[:count], total), "converged": True}
     else:
         yield _trial_space(np.vstack([directions, residuals, trial[:width]]))
 
@@ -152,7 +147,7 @@ def _refine(key: Mapping[str, Any], rows: pa.Table, count: int, width: int) -> I
 def _trial_space(spanning: np.ndarray) -> Columns:
     directions = np.linalg.qr(spanning.T).Q.T
     numbers = np.arange(1, len(directions) + 1)
-    return {"k": numbers, "direction": directions, "kept_share": None, "settled": False}
+    return {"k": numbers, "direction": directions, "kept_share": None, "converged": False}
 
 
 def _described(energies: np.ndarray, directions: np.ndarray, total: float) -> Columns:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vecgroups.kernels.arrow import Columns, sparse_to_matrix, to_batch, to_matrix
+from vecgroups.kernels.arrow import Columns, runs_of_equal_keys, sparse_to_matrix, to_batches, to_matrix
 
 MATRIX_ELEMENTS = 500_000
 MATRIX_ROWS = 2_000
@@ -20,10 +20,10 @@ MATRIX_ROWS = 2_000
 ROW = "row"
 """Result column of :func:`map_vectors` that names the matrix row which each result row is about."""
 
+Key = Mapping[str, Any]
 
-def with_shards(
-    rows: DataFrame, keys: Sequence[str], identity: Sequence[str], size: int | Column
-) -> DataFrame:
+
+def with_shards(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], size: int | Column) -> DataFrame:
     """Cut each key's rows into ``shards`` of about ``size`` rows, and give each row its ``shard``.
 
     The ``identity`` columns must tell the rows of one key apart, so that their hash is even.
@@ -36,24 +36,30 @@ def with_shards(
 def map_parts(
     rows: DataFrame,
     keys: Sequence[str],
-    part: Sequence[str],
-    function: Callable[[Mapping[str, Any], pa.Table], Iterable[Columns]],
+    function: Callable[[Key, pa.RecordBatch], Iterable[Columns]],
     schema: str,
+    *,
+    part: Sequence[str] = (),
+    order: Sequence[str] = (),
+    shuffle: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Run ``function`` on the rows of each value of ``keys`` and ``part``, which must be bounded.
 
-    The result has the ``keys`` and then the columns of ``schema``.
+    It gets them sorted by ``order``, nulls last. The result has the ``keys`` and then the columns of
+    ``schema``. ``shuffle`` replaces the hash partitioning, and must keep each part in one partition.
+
+    Most parts are tiny. Unlike ``applyInArrow``, this sends many of them in one Arrow batch.
     """
-    result = _after(rows, keys, schema)
+    result, names = _after(rows, keys, schema), [*part, *keys]
     arrow_schema = to_arrow_schema(result)
-    names = [*keys, *part]
 
-    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        named_key = {name: value.as_py() for name, value in zip(names, key)}
-        for columns in function(named_key, pa.Table.from_batches(batches)):
-            yield to_batch({**named_key, **columns}, arrow_schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = runs_of_equal_keys(batches, names)
+        results = ({**key, **columns} for key, members in parts for columns in function(key, members))
+        return to_batches(results, arrow_schema)
 
-    return rows.groupBy(names).applyInArrow(run, result)
+    shuffled = shuffle(rows) if shuffle else rows.repartition(*names)
+    return shuffled.sortWithinPartitions(*names, *map(F.asc_nulls_last, order)).mapInArrow(run, result)
 
 
 def map_vectors(
@@ -69,20 +75,21 @@ def map_vectors(
     ``n, positions, vec``. The result has the columns ``keep`` and then those of ``schema``, with one
     row for each vector unless ``function`` yields a ``ROW``.
     """
-    result = _after(rows, keep, schema)
+    result, shape = _after(rows, keep, schema), shape_columns(rows, summands[0])
     arrow_schema = to_arrow_schema(result)
-    shape = shape_columns(rows, summands[0])
 
-    def matrix(batch: pa.RecordBatch) -> np.ndarray:
+    def results(alike: pa.RecordBatch) -> Iterator[Columns]:
         if "positions" in shape:
-            return sparse_to_matrix(batch["vec"], batch["positions"], batch["n"][0].as_py())
-        return reduce(np.add, (to_matrix(batch[name]) for name in summands))
+            matrix = sparse_to_matrix(alike["vec"], alike["positions"], alike["n"][0].as_py())
+        else:
+            matrix = reduce(np.add, (to_matrix(alike[name]) for name in summands))
+        for columns in function(matrix):
+            kept = alike.select(keep).take(columns[ROW]) if ROW in columns else alike.select(keep)
+            yield {**dict(zip(keep, kept.columns)), **columns}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for alike in chain.from_iterable(map(_by_length, batches)):
-            for columns in function(matrix(alike)):
-                kept = alike.select(keep).take(columns[ROW]) if ROW in columns else alike.select(keep)
-                yield to_batch({**dict(zip(keep, kept.columns)), **columns}, arrow_schema)
+        alike = chain.from_iterable(map(_by_length, batches))
+        return to_batches(chain.from_iterable(map(results, alike)), arrow_schema)
 
     return rows.selectExpr(*keep, *summands, *shape).mapInArrow(run, result)
 
@@ -92,19 +99,6 @@ def shape_columns(vectors: DataFrame, vec: str = "vec") -> list[str]:
     return ["n", "positions"] if "positions" in vectors.columns else [f"size({vec}) AS n"]
 
 
-def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row for each integer ``key`` in every Arrow batch, without a shuffle.
-
-    A streaming ``dropDuplicates`` has no such step, and would send all copies of a row to one task.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return rows.mapInArrow(run, rows.schema)
-
-
 def _after(rows: DataFrame, leading: Sequence[str], schema: str) -> StructType:
     return StructType([*(rows.schema[name] for name in leading), *StructType.fromDDL(schema)])
 

@@ -1,8 +1,7 @@
 """Greedy choice of low-variance triples that share no vector."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from functools import reduce
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +13,10 @@ from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.exact import as_written
 from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.triples import first_passing
-from vecgroups.operators.batches import map_parts
+from vecgroups.operators.batches import Key, map_parts
 from vecgroups.operators.search import TRIPLE
 from vecgroups.operators.tiling import Tiling
-from vecgroups.sources.workspace import settle, settle_and_measure
+from vecgroups.sources.workspace import broadcast_if_few, settle
 
 CANDIDATES_PER_PASS = 1_000_000
 _SCAN_STEP = 256
@@ -34,15 +33,14 @@ def disjoint_triples(
     """
     chosen = []
     while True:
-        picks, figures = settle_and_measure(
-            _one_pass(tiling, tau, candidates_per_pass), unfinished=F.count_if("unfinished")
-        )
+        picks = settle(_one_pass(tiling, tau, candidates_per_pass))
         chosen.append(picks.select(*tiling.keys, *TRIPLE, "variance"))
-        if not figures["unfinished"]:
+        unfinished = picks.where("unfinished")
+        if not (n_unfinished := unfinished.count()):
             return reduce(DataFrame.unionByName, chosen)
-        taken = picks.where("unfinished").select(*tiling.group, F.explode(F.array(*TRIPLE)).alias("id"))
-        free = tiling.vectors.join(taken.select(tiling.group).distinct(), tiling.group, "left_semi")
-        free = free.join(taken, [*tiling.group, "id"], "left_anti")
+        remaining = tiling.restricted_to(broadcast_if_few(unfinished.select(tiling.group), n_unfinished))
+        taken = unfinished.select(*tiling.group, F.explode(F.array(*TRIPLE)).alias("id"))
+        free = remaining.vectors.join(taken, taken.columns, "left_anti")
         tiling = Tiling(settle(free), tiling.keys, block_size=tiling.block_size)
 
 
@@ -70,20 +68,18 @@ def _one_pass(tiling: Tiling, tau: int | float, budget: int) -> DataFrame:
 
     schema = f"{tiling.id_fields(*TRIPLE)}, variance double, unfinished boolean"
     offers = settle(tiling.map(offer, f"{schema}, order_key binary, decided boolean"))
-    picks = map_parts(offers.where("NOT decided"), tiling.group, [], _decide, schema)
+    picks = map_parts(offers.where("NOT decided"), tiling.group, _decide, schema, order=["order_key", *TRIPLE])
     return picks.unionByName(offers.where("decided").select(picks.columns))
 
 
-def _decide(_: Mapping[str, Any], offers: pa.Table) -> Iterator[Columns]:
+def _decide(_: Key, offers: pa.RecordBatch) -> Iterator[Columns]:
     """Choose among a group's offers as far as no tile has held anything back."""
-    offers = offers.sort_by([(column, "ascending") for column in ("order_key", *TRIPLE)])
     horizon = pc.index(offers["unfinished"], True).as_py()
     if horizon >= 0:
         offers = offers.slice(0, horizon + 1)
-    members = pa.concat_arrays([offers[column].combine_chunks() for column in TRIPLE])
+    members = pa.concat_arrays([offers[column] for column in TRIPLE])
     picks = offers.take(_greedy(members.dictionary_encode().indices.to_numpy().reshape(3, -1)))
-    columns = {column: picks[column].combine_chunks() for column in (*TRIPLE, "variance")}
-    yield {**columns, "unfinished": horizon >= 0}
+    yield {**{column: picks[column] for column in (*TRIPLE, "variance")}, "unfinished": horizon >= 0}
 
 
 def _greedy(triples: np.ndarray) -> np.ndarray:

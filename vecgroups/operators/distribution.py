@@ -12,7 +12,7 @@ from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.triples import all_scores
 from vecgroups.operators.tiling import Tiling
-from vecgroups.sources.workspace import broadcast_if_few, settle_and_measure
+from vecgroups.sources.workspace import broadcast_if_few, settle
 
 # A variance's code is the bit pattern of the double variance + 1 less that of 1. It grows with the
 # variance and has at most 60 bits. These are the bits still undecided after each narrowing pass.
@@ -64,11 +64,11 @@ def share_thresholds(
     )
     is_wide = F.col("n_scattered") > max_ranked
     for before, after in pairwise(OPEN_BITS):
-        targets, figures = settle_and_measure(targets, wide=F.count_if(is_wide))
-        if not figures["wide"]:
-            break
+        targets = settle(targets)
         wide = targets.where(is_wide)
-        wide_sets = tiling.restricted_to(broadcast_if_few(wide.select(keys), figures["wide"]))
+        if not (n_wide := wide.count()):
+            break
+        wide_sets = tiling.restricted_to(broadcast_if_few(wide.select(keys), n_wide))
         targets = targets.where(~is_wide).unionByName(_narrowed(wide_sets, wide, before, after))
 
     schema = "per_mille int, rank bigint, n_below bigint, order_key binary, tau double, n_equal bigint"

@@ -1,7 +1,6 @@
 """Pools: the connected components of the vectors that a search's triples link."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from typing import Any
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
-from vecgroups.operators.batches import map_parts
+from vecgroups.operators.batches import Key, map_parts
 from vecgroups.operators.search import Search, map_searches, matches
 from vecgroups.operators.tiling import Tiling
 from vecgroups.sources.workspace import settle
@@ -39,7 +38,7 @@ def find_pools(tiling: Tiling, search: Search, max_local_blocks: int = MAX_LOCAL
     stars = links.where(blocks == 1).drop("blocks")
     if tiling.most_blocks > 1:
         few = links.where(blocks.between(2, max_local_blocks))
-        stars = stars.unionByName(map_parts(few, group, [], _merge_in_task, schema))
+        stars = stars.unionByName(map_parts(few, group, _merge_in_task, schema))
     if tiling.most_blocks > max_local_blocks:
         many = links.where(blocks > max_local_blocks).drop("blocks")
         stars = stars.unionByName(merge_by_joins(many, group))
@@ -77,8 +76,8 @@ def merge_by_joins(links: DataFrame, group: Sequence[str]) -> DataFrame:
         links = settle(moved.distinct())
 
 
-def _merge_in_task(_: Mapping[str, Any], links: pa.Table) -> Iterator[Columns]:
-    ids = pa.chunked_array([*links["id"].chunks, *links["root"].chunks]).unique().sort()
+def _merge_in_task(_: Key, links: pa.RecordBatch) -> Iterator[Columns]:
+    ids = pa.concat_arrays([links["id"], links["root"]]).unique().sort()
     left, right = (pc.index_in(links[end], ids).to_numpy() for end in ("id", "root"))
     yield _links(ids, _united(np.arange(len(ids)), left, right))
 

@@ -3,8 +3,7 @@
 Every task reports only its own winners, and Spark picks among those by their exact order keys.
 """
 
-from collections.abc import Iterator, Mapping
-from typing import Any
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +17,11 @@ from vecgroups.kernels.fans import each_pair_once
 from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.triples import all_scores, first_passing
 from vecgroups.kernels.weights import Condition, pair_spreads
-from vecgroups.operators.batches import map_parts, with_shards
+from vecgroups.operators.batches import Key, map_parts, with_shards
 from vecgroups.operators.listed import all_equal, join_members
 from vecgroups.operators.search import TRIPLE
 from vecgroups.operators.tiling import MAX_BLOCK_ELEMENTS, MAX_BLOCK_VECTORS, Tiling
-from vecgroups.sources.workspace import broadcast_if_few, settle, settle_and_measure
+from vecgroups.sources.workspace import broadcast_if_few, settle
 
 
 def lowest_triples(tiling: Tiling, count: int) -> DataFrame:
@@ -80,16 +79,15 @@ def best_thirds(pairs: DataFrame, vectors: DataFrame, block_size: int | None = N
     asked = with_shards(settle(found), group, ["id_1", "id_2"], size)
 
     tiling = Tiling(vectors, block_size=size)
-    grid = asked.select(*group, "shards").distinct().join(tiling.groups.select(*group, "blocks"), group)
-    grid, figures = settle_and_measure(grid, n_groups=F.count("*"))
-    grid = broadcast_if_few(grid, figures["n_groups"])
+    grid = settle(asked.join(tiling.groups, group).select(*group, "shards", "blocks").distinct())
+    grid = broadcast_if_few(grid, grid.count())
     pair_rows = asked.drop("shards").join(grid, group).withColumn("block", _each_of("blocks"))
     candidate_rows = tiling.members().drop("blocks").join(grid, group).withColumn("shard", _each_of("shards"))
     rows = pair_rows.unionByName(candidate_rows, allowMissingColumns=True)
 
     schema = f"{tiling.id_fields('id_1', 'id_2', 'best_id')}, variance double, order_key binary"
     best = (
-        map_parts(rows, group, ["shard", "block"], _best_thirds_in_block, schema)
+        map_parts(rows, group, _best_thirds_in_block, schema, part=["shard", "block"], order=["id"])
         .groupBy(pair)
         .agg(F.min(F.struct("order_key", "best_id", "variance")).alias("best"))
     )
@@ -100,12 +98,11 @@ def _each_of(count: str) -> Column:
     return F.expr(f"explode(sequence(0, {count} - 1))")
 
 
-def _best_thirds_in_block(key: Mapping[str, Any], rows: pa.Table) -> Iterator[Columns]:
-    asked = rows.filter(pc.is_null(rows["id"])).combine_chunks()
-    candidates = rows.filter(pc.is_valid(rows["id"])).sort_by("id").combine_chunks()
+def _best_thirds_in_block(key: Key, rows: pa.RecordBatch) -> Iterator[Columns]:
+    n_candidates = rows.num_rows - rows["id"].null_count
+    candidates, asked = rows[:n_candidates], rows[n_candidates:]
     if not (asked.num_rows and candidates.num_rows):
         return
-    (asked,), (candidates,) = asked.to_batches(), candidates.to_batches()
     spreads = pair_spreads(
         to_matrix(asked["vec_1"]) + to_matrix(asked["vec_2"]), to_matrix(candidates["vec"])
     )

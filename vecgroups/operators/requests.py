@@ -13,7 +13,7 @@ from vecgroups.kernels.triples import count_passing
 from vecgroups.operators.batches import with_shards
 from vecgroups.operators.search import SIDES, Search, conditions_for
 from vecgroups.operators.tiling import Tiling
-from vecgroups.sources.workspace import broadcast_if_few, settle_and_measure
+from vecgroups.sources.workspace import broadcast_if_few, settle
 
 SEARCHES_PER_TILE = 256
 _PARAMETERS = ["side", "tau", "epsilon"]
@@ -46,13 +46,12 @@ def answer_requests(
     """
     requests = validated(requests)
     searches = requests.where("valid").select("set_id", *_PARAMETERS).distinct()
-    shards, figures = settle_and_measure(
+    shards = settle(
         with_shards(searches, ["set_id"], _PARAMETERS, searches_per_tile)
         .groupBy("set_id", "shard")
-        .agg(F.collect_list(F.struct(*_PARAMETERS)).alias("searches")),
-        n_shards=F.count("*"),
+        .agg(F.collect_list(F.struct(*_PARAMETERS)).alias("searches"))
     )
-    sharded = vectors.join(broadcast_if_few(shards.select("set_id", "shard"), figures["n_shards"]), "set_id")
+    sharded = vectors.join(broadcast_if_few(shards.select("set_id", "shard"), shards.count()), "set_id")
     tiling = Tiling(sharded, ["set_id", "shard"], weigh=True, block_size=block_size)
     schema = "side string, tau bigint, epsilon double, n_triples bigint"
     counts = (

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vecgroups.functions.countmin import CountMin
@@ -53,15 +54,18 @@ class Search:
         """Whether tiles need their set's ``mass`` and ``n_vectors`` in their context."""
         return self.sketch is not None and self.margin == SET_MASS
 
-    def cutoff(self, tile: Tile) -> Fraction:
-        """``tau`` plus the part of the margin that all the tile's triples share."""
+    def cutoff(self, n: int, context: pa.StructScalar | None) -> Fraction:
+        """``tau`` plus the part of the margin that all of a set's triples of length ``n`` share."""
         cutoff = as_written(self.tau)
         if self.needs_set_mass:
-            context = tile.context
             mean_mass = Fraction(int(context["mass"].as_py()), context["n_vectors"].as_py())
-            cutoff += as_written(self.sketch.epsilon) * (3 * mean_mass) ** 2 / tile.n
+            cutoff += as_written(self.sketch.epsilon) * (3 * mean_mass) ** 2 / n
         return cutoff
 
+    def condition(self, weights: Weights, cutoff: Fraction) -> Condition:
+        """The test of this search's side."""
+        return weights.at_most(cutoff) if self.side == LOW else weights.at_least(cutoff)
+
     def measure(self, n: int) -> tuple[CountMin, Fraction] | None:
         """The sketch and own-mass discount to compare by, or None for the exact variance."""
         if self.sketch is not None and self.margin == OWN_MASS:
@@ -81,8 +85,7 @@ def conditions_for(tile: Tile, searches: Iterable[Search]) -> dict[Search, Condi
         elif measure not in weights:
             sketch, discount = measure
             weights[measure] = Weights.of(sketch.images(tile.matrix), tile.n, discount)
-        compare = weights[measure].at_most if search.side == LOW else weights[measure].at_least
-        conditions[search] = compare(search.cutoff(tile))
+        conditions[search] = search.condition(weights[measure], search.cutoff(tile.n, tile.context))
     return conditions
 
 
@@ -167,7 +170,7 @@ def find_triple_sums(tiling: Tiling, search: Search) -> DataFrame:
 
 
 def _estimates(tile: Tile, search: Search, weights: Weights, triples: np.ndarray) -> Columns:
-    estimate, cutoff = weights.values(weights.scores(triples)), float(search.cutoff(tile))
+    estimate, cutoff = weights.values(weights.scores(triples)), float(search.cutoff(tile.n, tile.context))
     if search.margin == OWN_MASS:
         mass = tile.matrix.sum(axis=1).astype(np.float64)[triples].sum(axis=0)
         margin = search.sketch.epsilon * mass**2 / tile.n

@@ -20,20 +20,27 @@ from vecgroups.operators.moments import set_masses
 
 
 def sparse_counters(vectors: DataFrame, keys: Sequence[str], sketch: CountMin) -> DataFrame:
-    """``hash_row, bucket, counter`` for every counter that is not 0."""
+    """``n, hash_row, bucket, counter`` for every counter that is not 0.
+
+    A vector with no such counter in its first row keeps a 0 there, so that it is not forgotten.
+    """
 
     def count(matrix: np.ndarray) -> Iterator[Columns]:
         for hash_row in range(len(HASH_ROWS)):
             buckets, counters = sketch.counters(hash_row, matrix)
-            row, used = np.nonzero(counters)
+            kept = counters != 0
+            if hash_row == 0:
+                kept[:, 0] |= ~kept.any(axis=1)
+            row, used = np.nonzero(kept)
             yield {
                 ROW: row,
+                "n": matrix.shape[1],
                 "hash_row": hash_row,
                 "bucket": buckets[used],
                 "counter": counters[row, used],
             }
 
-    return map_vectors(vectors, keys, count, "hash_row int, bucket int, counter bigint")
+    return map_vectors(vectors, keys, count, "n int, hash_row int, bucket int, counter bigint")
 
 
 def dense_counters(
@@ -52,7 +59,7 @@ def dense_counters(
 
 
 def counters_from_cells(cells: DataFrame, keys: Sequence[str], sketch: CountMin) -> DataFrame:
-    """:func:`sparse_counters` from additions ``pos, amount``, without building any vector."""
+    """``hash_row, bucket, counter`` from additions ``pos, amount``, without building any vector."""
     position = F.col("pos").cast("bigint")
     buckets = F.array(*(sketch.bucket(row, position).cast("int") for row in range(len(HASH_ROWS))))
     added = cells.select(

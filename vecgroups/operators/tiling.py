@@ -8,8 +8,7 @@ a small group travels once and a hot group is spread over as many tasks as it ha
 
 import copy
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from typing import Any
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,14 +17,14 @@ from pyspark.sql import functions as F
 from vecgroups.functions.moments import combinations, exact_sum
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
-from vecgroups.operators.batches import map_parts, shape_columns
-from vecgroups.sources.workspace import broadcast_if_few, settle_and_measure
+from vecgroups.operators.batches import Key, map_parts, shape_columns
+from vecgroups.sources.workspace import broadcast_if_few, measure, settle
 
 # Blocks grow with their group between these sizes, because larger blocks are copied less often.
 MIN_BLOCK_VECTORS = 256
 MAX_BLOCK_VECTORS = 1024
 PREFERRED_BLOCKS = 8
-MAX_BLOCK_ELEMENTS = 2_000_000
+MAX_BLOCK_ELEMENTS = 4_000_000
 
 # Each of these amounts keeps one task busy for some seconds.
 TASK_COMBINATIONS = 2e9
@@ -66,8 +65,9 @@ class Tiling:
         self.vectors = vectors.selectExpr(*keys, "id", "vec", *shape, f"{fresh or 'true'} AS fresh")
         self._unsplit_blocks = 2 if fresh else 1
         self._is_split = F.expr("fresh_blocks > 1 OR blocks > fresh_blocks + 1")
-        self.groups, self._figures = settle_and_measure(
-            self._with_blocks(self._weighed_groups() if weigh else self._counted_groups()),
+        self.groups = settle(self._with_blocks(self._weighed_groups() if weigh else self._counted_groups()))
+        self._figures = measure(
+            self.groups,
             split_groups=F.count_if(self._is_split),
             most_blocks=F.max("blocks"),
             most_copied=F.max(F.expr(_copied_elements(3))),
@@ -214,12 +214,14 @@ def map_tiles(
 ) -> DataFrame:
     """Run ``kernel`` on the rows of :meth:`Tiling.tiles`, dealing the tiles to the tasks in turn."""
 
-    def run(key: Mapping[str, Any], members: pa.Table) -> Iterable[Columns]:
+    def run(key: Key, members: pa.RecordBatch) -> Iterable[Columns]:
         tile = Tile(members, key["n"], key["tile"], key["blocks"])
         return kernel(tile) if len(tile) >= arity and len(tile.blocks) == key["span"] else ()
 
-    dealt = rows.withColumn("task", F.expr(f"int(tile % {tasks})")).repartitionById(tasks, "task")
-    return map_parts(dealt, group, ["tile", "span", "blocks", "task"], run, schema)
+    def in_turn(frame: DataFrame) -> DataFrame:
+        return frame.repartitionById(tasks, F.expr(f"int(tile % {tasks})"))
+
+    return map_parts(rows, group, run, schema, part=["tile", "span", "blocks"], order=["id"], shuffle=in_turn)
 
 
 def _copied_elements(arity: int) -> str:

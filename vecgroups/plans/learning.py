@@ -10,6 +10,7 @@ from vecgroups.operators.listed import MEMBER_VECTORS, resolved_entries
 from vecgroups.operators.tiling import Tiling
 from vecgroups.plans.inputs import listed_entries, stored_vectors
 from vecgroups.sources.output import Output
+from vecgroups.sources.workspace import measure
 
 
 def learn_sketch_correction(
@@ -52,12 +53,8 @@ def learn_pair_screen(
     that of ranking them by the variance of their own sum. With nothing to learn from, all score 0.5.
     """
     output = Output(spark, "learn_pair_screen", output_dir)
-    pairs, figures = output.write_and_measure(
-        "pairs",
-        screening.labelled_pairs(Tiling(stored_vectors(spark, data_dir)), tau),
-        n_training=F.count_if(~F.col("held_out")),
-        n_held_out=F.count_if("held_out"),
-    )
+    pairs = output.write("pairs", screening.labelled_pairs(Tiling(stored_vectors(spark, data_dir)), tau))
+    figures = measure(pairs, n_training=F.count_if(~F.col("held_out")), n_held_out=F.count_if("held_out"))
     score = F.lit(0.5)
     if figures["n_training"]:
         model = screening.train(pairs)

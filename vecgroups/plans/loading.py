@@ -14,6 +14,7 @@ from vecgroups.sources.output import Output
 from vecgroups.sources.parts import Parts
 from vecgroups.sources.tables import has_table, read_table, spread
 from vecgroups.sources.text_files import read_lines
+from vecgroups.sources.workspace import measure
 
 
 def load_vector_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,10 +29,9 @@ def load_vector_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
         text_files.write_csv_lines(lines, files)
     else:
         lines, files = text_files.read_text(spark, data_dir), data_dir
-    vectors, figures = output.write_and_measure(
-        "vectors", parsing.parse_fields(text_files.read_csv_fields(spark, files)), n_vectors=F.count("*")
-    )
-    output.report(**figures, n_rejected=lines.count() - figures["n_vectors"])
+    vectors = output.write("vectors", parsing.parse_fields(text_files.read_csv_fields(spark, files)))
+    n_vectors = vectors.count()
+    output.report(n_vectors=n_vectors, n_rejected=lines.count() - n_vectors)
     return vectors
 
 
@@ -42,9 +42,8 @@ def load_vector_lines(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output = Output(spark, "load_vector_lines", output_dir)
     lines = read_lines(spark, data_dir)
-    vectors, figures = output.write_and_measure(
-        "vectors", parsing.latest_vectors(lines), n_vectors=F.count("*"), n_read=F.sum("n_versions")
-    )
+    vectors = output.write("vectors", parsing.latest_vectors(lines))
+    figures = measure(vectors, n_vectors=F.count("*"), n_read=F.sum("n_versions"))
     output.report(
         n_vectors=figures["n_vectors"],
         n_superseded=figures["n_read"] - figures["n_vectors"],
@@ -60,12 +59,12 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     output = Output(spark, "quarantine_bad_lines", output_dir)
     lines = read_lines(spark, data_dir)
-    rejected, refused = output.write_and_measure("quarantine", parsing.rejected_lines(lines), n=F.count("*"))
-    _, accepted = output.write_and_measure("vectors", parsing.parse_lines(lines), n=F.count("*"))
-    n_lines = lines.count()
-    if accepted["n"] + refused["n"] != n_lines:
-        raise RuntimeError(f"{accepted['n']} accepted and {refused['n']} rejected of {n_lines} lines")
-    output.report(n_lines=n_lines, n_accepted=accepted["n"], n_rejected=refused["n"])
+    rejected = output.write("quarantine", parsing.rejected_lines(lines))
+    accepted = output.write("vectors", parsing.parse_lines(lines))
+    n_lines, n_accepted, n_rejected = lines.count(), accepted.count(), rejected.count()
+    if n_accepted + n_rejected != n_lines:
+        raise RuntimeError(f"{n_accepted} accepted and {n_rejected} rejected of {n_lines} lines")
+    output.report(n_lines=n_lines, n_accepted=n_accepted, n_rejected=n_rejected)
     return rejected
 
 
@@ -145,8 +144,7 @@ def quantise_embeddings(
     """
     output = Output(spark, "quantise_embeddings", output_dir)
     embeddings = read_table(spark, data_dir, "embeddings")
-    vectors, figures = output.write_and_measure(
-        "vectors", quantised(embeddings, scale), n_vectors=F.count("*")
-    )
-    output.report(**figures, n_skipped=embeddings.count() - figures["n_vectors"])
+    vectors = output.write("vectors", quantised(embeddings, scale))
+    n_vectors = vectors.count()
+    output.report(n_vectors=n_vectors, n_skipped=embeddings.count() - n_vectors)
     return vectors

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vecgroups import defaults
 from vecgroups.functions.countmin import AFFINE, FAMILIES, HASH_ROWS, CountMin
@@ -11,6 +10,7 @@ from vecgroups.operators import sketch_quality, sketches
 from vecgroups.operators.counting import count_by_search, count_triples
 from vecgroups.operators.pairs import estimated_products
 from vecgroups.operators.search import HIGH, LOW, NO_MARGIN, OWN_MASS, Search, find_triples
+from vecgroups.operators.sketch_store import SketchStore
 from vecgroups.operators.tiling import Tiling
 from vecgroups.operators.vectors import non_negative
 from vecgroups.plans.inputs import file_vectors, stored_vectors
@@ -49,8 +49,8 @@ def sketch_high_triples(
     output = Output(spark, "sketch_high_triples", output_dir)
     tiling = Tiling(file_vectors(read_lines(spark, data_dir)), weigh=True)
     found = find_triples(tiling, Search(tau, HIGH, CountMin(epsilon, family)))
-    triples, figures = output.write_and_measure("triples", found.drop("variance"), n_triples=F.count("*"))
-    output.report(**figures)
+    triples = output.write("triples", found.drop("variance"))
+    output.report(n_triples=triples.count())
     return triples
 
 
@@ -126,14 +126,30 @@ def build_sketch_store(
 
     Writes ``sketches``, with the width and hash parameters in ``_sketch.json`` inside it.
     """
-    output, sketch = Output(spark, "build_sketch_store", output_dir), CountMin(epsilon, family)
-    counters = sketches.sparse_counters(spread(stored_vectors(spark, data_dir)), ["set_id", "id"], sketch)
-    counters = output.write("sketches", counters)
-    output.write_json(
-        "sketches/_sketch.json",
-        {"epsilon": epsilon, "width": sketch.width, "family": family, "hash_rows": HASH_ROWS},
-    )
-    return counters
+    path = Output(spark, "build_sketch_store", output_dir).path("sketches")
+    store = SketchStore.build(spread(stored_vectors(spark, data_dir)), CountMin(epsilon, family), path)
+    return store.counters.where("counter != 0").drop("n")
+
+
+def search_sketch_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    store_dir: str | None = None,
+    tau: int = defaults.HIGH_TAU,
+    side: str = HIGH,
+) -> DataFrame:
+    """List the stored triples that a sketch search reports, from the saved sketches alone.
+
+    ``store_dir`` is a ``sketches`` folder that was built earlier; without one, the stored vectors are
+    sketched first. Writes ``triples``.
+    """
+    output = Output(spark, "search_sketch_store", output_dir)
+    if store_dir is None:
+        build_sketch_store(spark, data_dir, output.folder)
+    store = SketchStore.open(spark, store_dir or output.path("sketches"))
+    return output.write("triples", store.find_triples(tau, side))
 
 
 def sketch_vector_variance(

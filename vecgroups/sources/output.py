@@ -4,10 +4,10 @@ import logging
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from vecgroups.sources import filesystem
-from vecgroups.sources.workspace import measured, new_folder, observe
+from vecgroups.sources.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -33,18 +33,8 @@ class Output:
         frame.write.parquet(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
-    def write_and_measure(
-        self, name: str, frame: DataFrame, **aggregates: Column
-    ) -> tuple[DataFrame, dict[str, Any]]:
-        """Like :meth:`write`, and take some aggregates of the rows as they are written."""
-        observed, observation = observe(frame, aggregates)
-        return self.write(name, observed), measured(observation, aggregates)
-
-    def write_json(self, name: str, content: Any) -> None:
-        """Write a small JSON file."""
-        filesystem.write_json(self.spark, self.path(name), content)
-
     def report(self, **figures: Any) -> None:
         """Log the run's figures and save them beside its tables, as ``report-<time>.json``."""
         logger.info("%s: %s", self.job, figures)
-        self.write_json(f"report-{datetime.now(UTC):%Y%m%dT%H%M%S%f}.json", figures)
+        name = f"report-{datetime.now(UTC):%Y%m%dT%H%M%S%f}.json"
+        filesystem.write_json(self.spark, self.path(name), figures)

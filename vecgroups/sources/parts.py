@@ -117,5 +117,5 @@ def read_folders(spark: SparkSession, schema: str, folders: Iterable[str]) -> Da
     """The rows of any number of Parquet folders, also of none."""
     folders = list(folders)
     if not folders:
-        return spark.createDataFrame([], schema).limit(0)
+        return spark.createDataFrame([], schema).where("false")
     return spark.read.schema(schema).parquet(*folders)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -53,10 +53,10 @@ def settle(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def settle_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`settle`, and take some aggregates on the way. Those without a value give 0."""
-    observed, observation = observe(frame, aggregates)
-    return settle(observed), measured(observation, aggregates)
+def measure(frame: DataFrame, **aggregates: Column) -> dict[str, Any]:
+    """Some aggregates of a whole frame by name, with 0 for those that have no rows to work on."""
+    row = frame.agg(*aggregates.values()).first()
+    return {name: value or 0 for name, value in zip(aggregates, row)}
 
 
 def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
@@ -65,23 +65,10 @@ def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
     It is broadcast if it is small and shuffled otherwise; if it is empty Spark drops the join.
     """
     if n_rows == 0:
-        return frame.limit(0)
+        return frame.where(F.lit(False))
     return F.broadcast(frame) if n_rows <= MAX_BROADCAST_ROWS else frame
 
 
-def observe(frame: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    """Have the next action on the returned frame take the named aggregates."""
-    observation = Observation()
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return frame.observe(observation, *named), observation
-
-
-def measured(observation: Observation, aggregates: dict[str, Column]) -> dict[str, Any]:
-    """The observed aggregates by name, with 0 for those that had no rows to work on."""
-    values = observation.get
-    return {name: values.get(name) or 0 for name in aggregates}
-
-
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     """This process's own temporary folder, which goes away when the process ends."""

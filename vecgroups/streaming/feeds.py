@@ -1,10 +1,9 @@
 """Figures of feed vectors, kept current from a stream of increments.
 
-A repeat may come at any later time, so Spark's state remembers every ``increment_id``. All figures
-are kept as sums, to which a batch adds its own share.
+All figures are kept as sums, to which a batch adds its own share.
 """
 
-from collections.abc import Sequence
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,27 +11,38 @@ from pyspark.sql import functions as F
 from vecgroups import defaults
 from vecgroups.functions.countmin import CountMin
 from vecgroups.functions.moments import EXACT, mean_of, variance_of
-from vecgroups.operators.batches import thin_out_copies
 from vecgroups.operators.increments import VECTOR, checked, summed_cells
 from vecgroups.operators.listed import names_three_ids
 from vecgroups.operators.sketches import counters_from_cells, merge_counters
 from vecgroups.sources.tables import SCHEMAS
-from vecgroups.streaming.job import StreamJob, adding_up
+from vecgroups.sources.workspace import settle
+from vecgroups.streaming.job import StreamJob, adding_up, in_range, related
 
 _CELL_SCHEMA = "set_id bigint, id string, n int, pos int, amount bigint, n_increments bigint"
 _GROWTH = f"sum(cast(amount AS {EXACT}) * old_plus_new) AS sum_squares"
 
 
 class FeedJob(StreamJob):
-    """A job whose batches hold each increment once, checked against the ``catalogue`` of sets."""
+    """A job that sees each increment once, checked against the ``catalogue`` of sets.
+
+    A repeat may come at any later time, so no watermark could ever expire an id. The ids are therefore
+    kept in a table, which takes far less room and time than a state store that only grows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, catalogue: DataFrame):
         super().__init__(spark, folder)
         self.catalogue = catalogue
+        self.seen = self.table("seen", "increment_id bigint", lambda ids: ids.orderBy("increment_id"))
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        seen = in_range(self.seen.log(before=number), batch, ["increment_id"])
+        new = settle(batch.dropDuplicates(["increment_id"]).join(seen, "increment_id", "left_anti"))
+        self.seen.append(number, new.select("increment_id"))
+        self.add(checked(new, self.catalogue), number)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        once = thin_out_copies(stream, "increment_id").dropDuplicates(["increment_id"])
-        return checked(once, self.catalogue)
+    @abstractmethod
+    def add(self, increments: DataFrame, number: int) -> None:
+        """Save the effect of the increments that batch ``number`` is the first to bring."""
 
 
 class SketchTracker(FeedJob):
@@ -49,8 +59,8 @@ class SketchTracker(FeedJob):
             lambda counters: merge_counters(counters, VECTOR),
         )
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        valid = batch.where("fault IS NULL")
+    def add(self, increments: DataFrame, number: int) -> None:
+        valid = increments.where("fault IS NULL")
         self.counters.append(number, counters_from_cells(valid, VECTOR, self.sketch))
 
     def current(self) -> DataFrame:
@@ -69,11 +79,11 @@ class MomentTracker(FeedJob):
             adding_up([*VECTOR, "n"]),
         )
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        added = self.cells.append(number, summed_cells(batch.where("fault IS NULL")))
-        cells = _with_old_plus_new(added, self.cells.log(before=number), VECTOR)
-        growth = cells.groupBy(*VECTOR, "n").agg(F.sum("amount").alias("total"), F.expr(_GROWTH))
-        self.moments.append(number, growth)
+    def add(self, increments: DataFrame, number: int) -> None:
+        added = self.cells.append(number, summed_cells(increments.where("fault IS NULL")))
+        cells = _with_old_plus_new(added, related(self.cells.log(before=number), added, ["set_id"]))
+        growth = cells.where("amount IS NOT NULL").groupBy(*VECTOR, "n")
+        self.moments.append(number, growth.agg(F.sum("amount").alias("total"), F.expr(_GROWTH)))
 
     def current(self) -> DataFrame:
         n, total = F.col("n"), F.col("total")
@@ -105,73 +115,68 @@ class DailyTripleWatch(FeedJob):
         max_delay_hours: int = 24,
     ):
         super().__init__(spark, folder, catalogue)
+        self.entries = entries.where(names_three_ids())
         self.max_delay_hours = max_delay_hours
-        members = "explode(array(id_a, id_b, id_c))"
-        self.entry_pairs = (
-            entries.where(names_three_ids())
-            .selectExpr("*", f"{members} AS id")
-            .selectExpr("entry_id", "set_id", "id", f"{members} AS other")
-        )
         self.set_aside = self.table("set_aside", f"{SCHEMAS['vector_increments']}, fault string")
         self.cells = self.table(
             "cells", f"{_CELL_SCHEMA}, event_day date", adding_up([*VECTOR, "n", "pos", "event_day"])
         )
         self.days = self.table(
             "days",
-            "entry_id bigint, event_day date, n int, n_increments bigint, total bigint, "
-            f"sum_squares {EXACT}",
+            f"entry_id bigint, event_day date, n int, n_increments bigint, total bigint, sum_squares {EXACT}",
             adding_up(["entry_id", "event_day", "n"]),
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def add(self, increments: DataFrame, number: int) -> None:
         fault = f"""
             CASE
                 WHEN fault IS NOT NULL THEN fault
                 WHEN event_time IS NULL THEN 'no_event_time'
                 WHEN received_at - event_time > INTERVAL {self.max_delay_hours:d} HOURS THEN 'late'
             END"""
-        return super().prepare(stream).withColumn("fault", F.expr(fault))
+        judged = increments.withColumn("fault", F.expr(fault))
+        self.set_aside.append(number, judged.where("fault IS NOT NULL").drop("n"))
+        used = judged.where("fault IS NULL").withColumn("event_day", F.col("event_time").cast("date"))
+        added = self.cells.append(number, summed_cells(used, [*VECTOR, "event_day"]))
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        used = batch.where("fault IS NULL").withColumn("event_day", F.col("event_time").cast("date"))
-        batch.persist()
-        try:
-            self.set_aside.append(number, batch.where("fault IS NOT NULL").drop("n"))
-            added = self.cells.append(number, summed_cells(used, [*VECTOR, "event_day"]))
-        finally:
-            batch.unpersist()
-        by_entry = self._pair_growth(added, number).join(self.entry_pairs, [*VECTOR, "other"])
-        self.days.append(number, self.days.merge(by_entry.drop(*VECTOR, "other")))
+        members = "explode(array(id_a, id_b, id_c))"
+        entry_pairs = (
+            self.entries.join(added.select("set_id").distinct(), "set_id", "left_semi")
+            .selectExpr("*", f"{members} AS id")
+            .selectExpr("entry_id", *VECTOR, f"{members} AS other")
+        )
+        old = related(self.cells.log(before=number), added, ["set_id", "event_day"])
+        by_pair = _pair_growth(added, old, entry_pairs.drop("entry_id").distinct())
+        by_entry = by_pair.join(entry_pairs, [*VECTOR, "other"]).drop(*VECTOR, "other")
+        self.days.append(number, self.days.merge(by_entry))
 
     def current(self) -> DataFrame:
         variance = variance_of(F.col("total"), F.col("sum_squares"), F.col("n"))
         return self.days.read().select("entry_id", "event_day", "n_increments", variance.alias("variance"))
 
-    def _pair_growth(self, added: DataFrame, number: int) -> DataFrame:
-        """Each watched pair's share of the batch. A vector's pair with itself carries its totals."""
-        place = ["event_day", "pos"]
-        others = _with_old_plus_new(added, self.cells.log(before=number), ["set_id", "event_day"])
-        others = others.selectExpr("set_id", "id AS other", *place, "old_plus_new")
-        return (
-            added.join(self.entry_pairs.drop("entry_id").distinct(), list(VECTOR))
-            .join(others, ["set_id", "other", *place])
-            .groupBy(*VECTOR, "other", "event_day", "n")
-            .agg(
-                F.expr("sum(if(id = other, n_increments, 0)) AS n_increments"),
-                F.expr("sum(if(id = other, amount, 0)) AS total"),
-                F.expr(_GROWTH),
-            )
+
+def _pair_growth(added: DataFrame, old: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each watched pair's share of the batch. A vector's pair with itself carries its totals."""
+    place = ["event_day", "pos"]
+    others = _with_old_plus_new(added, old).selectExpr("set_id", "id AS other", *place, "old_plus_new")
+    return (
+        added.join(pairs, list(VECTOR))
+        .join(others, ["set_id", "other", *place])
+        .groupBy(*VECTOR, "other", "event_day", "n")
+        .agg(
+            F.expr("sum(if(id = other, n_increments, 0)) AS n_increments"),
+            F.expr("sum(if(id = other, amount, 0)) AS total"),
+            F.expr(_GROWTH),
         )
+    )
 
 
-def _with_old_plus_new(added: DataFrame, history: DataFrame, touched_by: Sequence[str]) -> DataFrame:
-    """The added cells and their neighbours, with the sum of their values before and after the batch.
+def _with_old_plus_new(added: DataFrame, old: DataFrame) -> DataFrame:
+    """Each cell with the sum of its values before and after the batch, and the added ``amount``, if any.
 
     A square grows by the added amount times that sum: ``new^2 - old^2 = (new - old) (old + new)``.
-    Neighbours agree with an added cell in ``touched_by``; their own ``amount`` is null.
     """
     cell = [column for column in added.columns if column not in ("amount", "n_increments")]
-    old = history.join(added.select(*touched_by).distinct(), list(touched_by), "left_semi")
     both = added.withColumn("old_plus_new", F.col("amount")).unionByName(
         old.selectExpr(*cell, "2 * amount AS old_plus_new"), allowMissingColumns=True
     )

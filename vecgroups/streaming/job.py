@@ -8,14 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vecgroups.sources.parts import LoggedTable
-from vecgroups.sources.workspace import defaulting
-
-# State that never expires belongs on the executors' disks, not on their heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -31,13 +23,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs inside the streaming query, with Spark's own state."""
-        return stream
-
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Save the effect of a prepared batch. Numbers start at 1; 0 is for an initial state."""
+        """Save the effect of a batch. Numbers start at 1; 0 is for an initial state."""
 
     @abstractmethod
     def current(self) -> DataFrame:
@@ -45,13 +33,10 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the query where it last stopped, with the arguments of ``DataStreamWriter.trigger``."""
-        writer = (
-            self.prepare(stream)
-            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
-        )
-        with defaulting(self.spark, STATE_SETTINGS):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = stream.writeStream.foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
+        if trigger:
+            writer = writer.trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
@@ -62,6 +47,22 @@ class StreamJob(ABC):
         return LoggedTable(self.spark, f"{self.folder}/{name}", schema, merge)
 
 
+def in_range(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``history`` whose ``keys`` lie between their least and greatest values in ``batch``.
+
+    Where keys grow with time, as ids and days tend to, the scan then skips all but the recent files.
+    """
+    bounds = batch.agg(*(extreme(key) for key in keys for extreme in (F.min, F.max))).first()
+    for key, least, greatest in zip(keys, bounds[::2], bounds[1::2]):
+        history = history.where(F.col(key).between(least, greatest))
+    return history
+
+
+def related(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``history`` that agree with some row of ``batch`` in the ``keys``."""
+    return in_range(history, batch, keys).join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def adding_up(keys: Sequence[str]) -> Merge:
     """The merge that sums all other columns for each value of ``keys``."""
 

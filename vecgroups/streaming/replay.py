@@ -8,6 +8,8 @@ from vecgroups.sources.tables import spread
 from vecgroups.streaming.job import StreamJob
 
 DELIVERIES = 3
+# Small files let all cores share a delivery, even if few input splits hold its rows.
+FILE_ROWS = 250_000
 
 
 def replay(table: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
@@ -18,7 +20,7 @@ def replay(table: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> Da
     """
     spark, waiting, inbox = job.spark, f"{job.folder}/waiting", f"{job.folder}/inbox"
     numbered = spread(table).withColumn("delivery", _delivery(table, deliveries))
-    numbered.write.partitionBy("delivery").parquet(waiting)
+    numbered.write.partitionBy("delivery").option("maxRecordsPerFile", FILE_ROWS).parquet(waiting)
     for number, folder in enumerate(filesystem.matching(spark, f"{waiting}/delivery=*")):
         filesystem.move(spark, folder, f"{inbox}/{number}")
         job.catch_up(spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True))

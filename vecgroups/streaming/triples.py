@@ -15,7 +15,7 @@ from vecgroups.operators.search import Search, find_triples
 from vecgroups.operators.tiling import Tiling
 from vecgroups.operators.vectors import whole
 from vecgroups.sources.tables import SCHEMAS
-from vecgroups.streaming.job import StreamJob, adding_up
+from vecgroups.streaming.job import StreamJob, adding_up, related
 
 
 class TripleReporter(StreamJob):
@@ -34,8 +34,7 @@ class TripleReporter(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         new = self.vectors.append(number, whole(batch))
-        touched = new.select("set_id").distinct()
-        old = self.vectors.log(before=number).join(touched, "set_id", "left_semi")
+        old = related(self.vectors.log(before=number), new, ["set_id"])
         both = new.withColumn("new", F.lit(True)).unionByName(old.withColumn("new", F.lit(False)))
         self.triples.append(number, find_triples(Tiling(both, fresh="new"), self.search))
 
