@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from vecgroups import defaults
-from vecgroups.functions.countmin import AFFINE, FAMILIES, HASH_ROWS, CountMin
+from vecgroups.functions.countmin import AFFINE, FAMILIES, CountMin
 from vecgroups.operators import sketch_quality, sketches
 from vecgroups.operators.counting import count_by_search, count_triples
 from vecgroups.operators.pairs import estimated_products
