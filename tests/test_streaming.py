@@ -12,7 +12,9 @@ from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.datasets import START, as_table, random_set
 from vecgroups import streaming
-from vecgroups.sources.tables import SCHEMAS
+from vecgroups.operators.parsing import latest_vectors
+from vecgroups.sources.tables import SCHEMAS, read_table
+from vecgroups.streaming.replay import replay
 
 HOUR = timedelta(hours=1)
 
@@ -85,6 +87,21 @@ def test_a_batch_that_fails_after_saving_counts_once(spark, tmp_path, deliver, c
     assert deliver(job, "vector_increments", repeats) == [(1, "a", 2, 6, 3.0, 9.0)]
 
 
+@pytest.mark.parametrize("failing_batch", [2, 3])
+def test_an_interrupted_replay_goes_on_where_it_was(spark, tmp_path, awkward_dir, failing_batch):
+    class Failing(streaming.LineLoader):
+        def apply(self, batch, number):
+            if number == failing_batch:
+                raise RuntimeError("stopped before the batch was saved")
+            super().apply(batch, number)
+
+    lines = read_table(spark, awkward_dir, "vector_lines")
+    with pytest.raises(StreamingQueryException):
+        replay(lines, Failing(spark, str(tmp_path)))
+    resumed = replay(lines, streaming.LineLoader(spark, str(tmp_path)))
+    assert_same_rows(resumed.collect(), latest_vectors(lines).collect())
+
+
 def test_counters_that_cancel_across_batches_disappear(spark, tmp_path, deliver, catalogue):
     job = streaming.SketchTracker(spark, str(tmp_path), catalogue)
     assert [row[-1] for row in deliver(job, "vector_increments", [increment(1, "a", 1, 7)] * 2)] == [7, 7, 7]

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_same_rows
-from tests.datasets import awkward_vectors, random_set
+from tests.datasets import as_table, awkward_vectors, random_set
 from vecgroups.operators import tiling as tiling_module
+from vecgroups.operators.listed import map_listed_sums
 from vecgroups.operators.pairs import variance_terms
 from vecgroups.operators.search import Search, find_triples
 from vecgroups.operators.tiling import MIN_BLOCK_VECTORS, Tiling
@@ -66,6 +67,26 @@ def test_a_hot_set_is_spread_evenly_in_bounded_tiles(as_vectors):
     assert max(per_task.values()) - min(per_task.values()) <= 1
 
 
+def test_listed_triples_are_summed_in_bounded_shards(spark, as_vectors):
+    sums = list(brute_force.sums(ROWS).items())
+    sums += sums[:1] * 500
+    entries = [(number, *triple) for number, (triple, _) in enumerate(sums)]
+    found = map_listed_sums(
+        spark.createDataFrame(as_table("listed_triples", entries)),
+        as_vectors(ROWS),
+        lambda matrix: [{"summed": matrix, "together": len(matrix)}],
+        "summed array<bigint>, together int",
+        entries_per_shard=50,
+    ).collect()
+    assert_same_rows([(row.entry_id, row.summed) for row in found], enumerate(vec for _, vec in sums))
+    assert max(row.together for row in found) < 100
+
+
+def test_float_vectors_are_refused(spark):
+    with pytest.raises(TypeError, match="quantise"):
+        Tiling(spark.sql("SELECT 1 AS set_id, 'a' AS id, array(0.5D) AS vec"))
+
+
 def test_a_search_is_one_shuffle_without_any_product(as_vectors, capsys):
     find_triples(Tiling(as_vectors(ROWS), block_size=4), Search(20)).explain()
     plan = capsys.readouterr().out

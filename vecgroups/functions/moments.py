@@ -18,7 +18,7 @@ def exact_sum(element: Column) -> Column:
 
 
 def exact_sum_of_squares(element: Column) -> Column:
-    """The aggregate sum of squares of 32-bit integers or sums of a few of them, as a decimal."""
+    """The aggregate sum of squares of 32-bit integers, as a decimal."""
     high, low = _halves(element)
     return (_sum(high * high) * 2**_LOW_BITS + _sum(high * low) * 2) * 2**_LOW_BITS + _sum(low * low)
 

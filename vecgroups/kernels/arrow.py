@@ -20,20 +20,24 @@ Columns = Mapping[str, Any]
 
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:
-    """Integer vectors of one length as matrix rows, in a type in which a row can be summed."""
+    """Vectors of one length as matrix rows; integers get a type in which rows can be summed."""
     matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    if matrix.dtype.kind == "f":
+        return matrix
     if matrix.itemsize <= 4:
         return matrix.astype(np.int64)
     return sized_for(matrix, magnitude(matrix) * matrix.shape[1])
 
 
-def sparse_to_matrix(values: pa.Array, positions: pa.Array, length: int) -> np.ndarray:
-    """Like :func:`to_matrix`, for vectors that list only some positions and are 0 elsewhere."""
-    listed = values.flatten().to_numpy()
-    rows = np.repeat(np.arange(len(values)), values.value_lengths().to_numpy())
-    matrix = np.zeros((len(values), length), dtype=np.int64)
-    matrix[rows, positions.flatten().to_numpy()] = listed
-    return sized_for(matrix, magnitude(listed) * length)
+def matrix_of(rows: pa.RecordBatch, length: int) -> np.ndarray:
+    """:func:`to_matrix` for the column ``vec``, whose vectors are sparse if the rows have ``positions``."""
+    if rows.schema.get_field_index("positions") < 0:
+        return to_matrix(rows["vec"])
+    values = rows["vec"].flatten().to_numpy()
+    owners = np.repeat(np.arange(len(rows)), rows["vec"].value_lengths().to_numpy())
+    matrix = np.zeros((len(rows), length), dtype=np.int64)
+    matrix[owners, rows["positions"].flatten().to_numpy()] = values
+    return sized_for(matrix, magnitude(values) * length)
 
 
 def runs_of_equal_keys(

@@ -63,6 +63,13 @@ def quotients(numerators: np.ndarray, denominator: int) -> np.ndarray:
     return (numerators / denominator).astype(np.float64, copy=False)
 
 
+def variances(totals: np.ndarray, squares: np.ndarray, n: int) -> np.ndarray:
+    """The population variances of vectors of length ``n``, from their sums and sums of squares."""
+    bound = n * magnitude(squares) + magnitude(totals) ** 2
+    totals, squares = sized_for(totals, bound), sized_for(squares, bound)
+    return quotients(n * squares - totals * totals, n * n)
+
+
 def order_keys(numerators: np.ndarray, denominator: int) -> list[bytes]:
     """Byte strings that compare exactly as the non-negative fractions do, whatever the denominator.
 

@@ -6,7 +6,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 
-from vecgroups.kernels.arrow import sparse_to_matrix, to_matrix
+from vecgroups.kernels.arrow import matrix_of
 from vecgroups.kernels.weights import Weights
 
 
@@ -38,9 +38,7 @@ class Tile:
     @cached_property
     def matrix(self) -> np.ndarray:
         """The vectors, one in each row."""
-        if self._members.schema.get_field_index("positions") >= 0:
-            return sparse_to_matrix(self._members["vec"], self._members["positions"], self.n)
-        return to_matrix(self._members["vec"])
+        return matrix_of(self._members, self.n)
 
     @cached_property
     def variance(self) -> Weights:

@@ -1,7 +1,6 @@
 """Cutting rows into bounded parts, and running NumPy code on such parts through Arrow."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import reduce
 from itertools import chain
 from typing import Any
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vecgroups.kernels.arrow import Columns, runs_of_equal_keys, sparse_to_matrix, to_batches, to_matrix
+from vecgroups.kernels.arrow import Columns, matrix_of, runs_of_equal_keys, to_batches
 
 MATRIX_ELEMENTS = 500_000
 MATRIX_ROWS = 2_000
@@ -21,6 +20,7 @@ ROW = "row"
 """Result column of :func:`map_vectors` that names the matrix row which each result row is about."""
 
 Key = Mapping[str, Any]
+MatrixFunction = Callable[[np.ndarray], Iterable[Columns]]
 
 
 def with_shards(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], size: int | Column) -> DataFrame:
@@ -62,51 +62,40 @@ def map_parts(
     return shuffled.sortWithinPartitions(*names, *map(F.asc_nulls_last, order)).mapInArrow(run, result)
 
 
-def map_vectors(
-    rows: DataFrame,
-    keep: Sequence[str],
-    function: Callable[[np.ndarray], Iterable[Columns]],
-    schema: str,
-    summands: Sequence[str] = ("vec",),
-) -> DataFrame:
-    """Run ``function`` on small matrices of whole vectors of one length, without a shuffle.
+def map_vectors(vectors: DataFrame, keep: Sequence[str], function: MatrixFunction, schema: str) -> DataFrame:
+    """Run ``function`` on small matrices of whole or sparse vectors of one length, without a shuffle.
 
-    A row's vector is the element-wise sum of its ``summands``, or the sparse vector in its columns
-    ``n, positions, vec``. The result has the columns ``keep`` and then those of ``schema``, with one
+    The result has the columns ``keep``, the length ``n`` and then the columns of ``schema``, with one
     row for each vector unless ``function`` yields a ``ROW``.
     """
-    result, shape = _after(rows, keep, schema), shape_columns(rows, summands[0])
+    vectors, keep = vectors.selectExpr(*keep, "vec", *shape_columns(vectors)), [*keep, "n"]
+    result = _after(vectors, keep, schema)
     arrow_schema = to_arrow_schema(result)
 
-    def results(alike: pa.RecordBatch) -> Iterator[Columns]:
-        if "positions" in shape:
-            matrix = sparse_to_matrix(alike["vec"], alike["positions"], alike["n"][0].as_py())
-        else:
-            matrix = reduce(np.add, (to_matrix(alike[name]) for name in summands))
-        for columns in function(matrix):
-            kept = alike.select(keep).take(columns[ROW]) if ROW in columns else alike.select(keep)
-            yield {**dict(zip(keep, kept.columns)), **columns}
+    def results(batch: pa.RecordBatch) -> Iterator[Columns]:
+        lengths = batch["n"].to_numpy()
+        for n in np.unique(lengths).tolist():
+            for alike in map(batch.take, in_small_steps(np.flatnonzero(lengths == n), n)):
+                for columns in function(matrix_of(alike, n)):
+                    kept = alike.select(keep).take(columns[ROW]) if ROW in columns else alike.select(keep)
+                    yield {**dict(zip(keep, kept.columns)), **columns}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alike = chain.from_iterable(map(_by_length, batches))
-        return to_batches(chain.from_iterable(map(results, alike)), arrow_schema)
+        return to_batches(chain.from_iterable(map(results, batches)), arrow_schema)
 
-    return rows.selectExpr(*keep, *summands, *shape).mapInArrow(run, result)
+    return vectors.mapInArrow(run, result)
 
 
-def shape_columns(vectors: DataFrame, vec: str = "vec") -> list[str]:
+def shape_columns(vectors: DataFrame) -> list[str]:
     """SQL for the length ``n`` of dense or sparse vectors, and for the ``positions`` of sparse ones."""
-    return ["n", "positions"] if "positions" in vectors.columns else [f"size({vec}) AS n"]
+    return ["n", "positions"] if "positions" in vectors.columns else ["size(vec) AS n"]
 
 
-def _after(rows: DataFrame, leading: Sequence[str], schema: str) -> StructType:
-    return StructType([*(rows.schema[name] for name in leading), *StructType.fromDDL(schema)])
+def in_small_steps(rows: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """Row numbers in pieces for which vectors of ``length`` make a small matrix."""
+    step = min(max(1, MATRIX_ELEMENTS // length), MATRIX_ROWS)
+    return (rows[start : start + step] for start in range(0, len(rows), step))
 
 
-def _by_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    lengths = batch["n"].to_numpy()
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        step = min(max(1, MATRIX_ELEMENTS // length), MATRIX_ROWS)
-        for start in range(0, len(rows), step):
-            yield batch.take(rows[start : start + step])
+def _after(rows: DataFrame, leading: Sequence[str], schema: str) -> StructType:
+    return StructType([*(rows.schema[name] for name in leading), *StructType.fromDDL(schema)])

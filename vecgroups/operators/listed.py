@@ -1,12 +1,21 @@
 """Triples that users name themselves, as entries ``entry_id, set_id, id_a, id_b, id_c``."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecgroups.functions.vectors import is_whole
-from vecgroups.operators.moments import element_moments
+from vecgroups.kernels.arrow import Columns, runs_of_equal_keys, to_matrix
+from vecgroups.kernels.exact import quotients, sums_of_squares, variances
+from vecgroups.operators.batches import Key, MatrixFunction, in_small_steps, map_parts, with_shards
+from vecgroups.operators.vectors import whole
 
-MEMBER_VECTORS = ("vec_a", "vec_b", "vec_c")
+MEMBERS = ("id_a", "id_b", "id_c")
+ENTRIES_PER_SHARD = 400
 
 
 def names_three_ids() -> Column:
@@ -14,50 +23,72 @@ def names_three_ids() -> Column:
     return F.expr("id_a != id_b AND id_a != id_c AND id_b != id_c")
 
 
-def all_equal(*columns: Column) -> Column:
-    """Whether the members agree in something.
+def evaluate_entries(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each entry's ``status``, and if that is ``ok`` the ``mean`` and ``variance`` of its sum."""
 
-    Plain equalities would become join keys, and the lookups could no longer share one shuffle.
-    """
-    return F.least(*columns) == F.greatest(*columns)
+    def describe(sums: np.ndarray) -> Iterator[Columns]:
+        totals, n = sums.sum(axis=1), sums.shape[1]
+        yield {"status": "ok", "mean": quotients(totals, n), "variance": variances(totals, sums_of_squares(sums), n)}
+
+    evaluated = map_listed_sums(entries, whole(stored), describe, "status string, mean double, variance double")
+    return evaluated.drop("set_id", "n").unionByName(faulty_entries(entries, stored), allowMissingColumns=True)
+
+
+def faulty_entries(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """``entry_id, status`` for the entries that have no sum, with the first reason that applies."""
+    lengths = stored.select("set_id", "id", F.when(is_whole(F.col("vec")), F.size("vec")).otherwise(0).alias("n"))
+    status = """
+        CASE
+            WHEN count(id) < 3 THEN 'incomplete'
+            WHEN NOT different THEN 'repeated'
+            WHEN count(n) < 3 THEN 'unknown'
+            WHEN min(n) = 0 THEN 'broken'
+            WHEN min(n) < max(n) THEN 'uneven'
+        END AS status"""
+    return (
+        entries.select("entry_id", "set_id", names_three_ids().alias("different"), _each_member())
+        .join(lengths, ["set_id", "id"], "left")
+        .groupBy("entry_id", "different")
+        .agg(F.expr(status))
+        .where("status IS NOT NULL")
+        .drop("different")
+    )
 
 
-def join_members(
-    entries: DataFrame, vectors: DataFrame, places: str = "abc", how: str = "inner"
+def map_listed_sums(
+    entries: DataFrame,
+    vectors: DataFrame,
+    function: MatrixFunction,
+    schema: str,
+    entries_per_shard: int = ENTRIES_PER_SHARD,
 ) -> DataFrame:
-    """Look up ``id_a`` and so on in ``vectors``, whose other columns get the same suffixes."""
-    columns = [column for column in vectors.columns if column != "set_id"]
-    for place in places:
-        member = vectors.selectExpr("set_id", *(f"{name} AS {name}_{place}" for name in columns))
-        entries = entries.join(member, ["set_id", f"id_{place}"], how)
-    return entries
+    """Run ``function`` on the sums of the entries that name three different whole vectors of one length.
 
+    The result has ``set_id, entry_id, n`` and then the columns of ``schema``. The length ``n`` is that
+    of ``vec``, unless ``vectors`` has a column of that name.
 
-def resolved_entries(entries: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The entries that name three different whole vectors of one length, with those vectors."""
-    found = join_members(entries.where(names_three_ids()), vectors)
-    return found.where(all_equal(*map(F.size, MEMBER_VECTORS)))
+    A set's entries are cut into shards, and a shard gets each vector that it names once. Vectors are
+    thus not copied for every entry, and neither a hot set nor a hot vector falls to one task.
+    """
+    if "n" not in vectors.columns:
+        vectors = vectors.withColumn("n", F.size("vec"))
+    asked = entries.where(names_three_ids()).select("set_id", "entry_id", *MEMBERS)
+    asked = with_shards(asked, ["set_id"], ["entry_id"], entries_per_shard).drop("shards")
+    named = asked.select("set_id", "shard", _each_member()).distinct()
+    members = vectors.select("set_id", "id", "n", "vec").join(named, ["set_id", "id"])
 
+    def run(_: Key, rows: pa.RecordBatch) -> Iterator[Columns]:
+        *by_length, (_, listed) = runs_of_equal_keys([rows], ["n"])
+        for length, alike in by_length:
+            places = np.array([pc.index_in(listed[name], alike["id"]).fill_null(-1) for name in MEMBERS])
+            matrix = to_matrix(alike["vec"])
+            for found in in_small_steps(np.flatnonzero(places.min(axis=0) >= 0), matrix.shape[1]):
+                for columns in function(matrix[places[:, found]].sum(axis=0)):
+                    yield {**columns, **length, "entry_id": listed["entry_id"].take(found)}
 
-def evaluate_entries(entries: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each entry's ``status``, and if that is ``ok`` the ``mean`` and ``variance`` of its sum."""
-    vec = F.col("vec")
-    members = stored.select(
-        "set_id", "id", F.lit(True).alias("known"), F.when(is_whole(vec), vec).alias("vec")
-    )
-    status = """
-        CASE
-            WHEN id_a IS NULL OR id_b IS NULL OR id_c IS NULL THEN 'incomplete'
-            WHEN id_a = id_b OR id_a = id_c OR id_b = id_c THEN 'repeated'
-            WHEN known_a IS NULL OR known_b IS NULL OR known_c IS NULL THEN 'unknown'
-            WHEN vec_a IS NULL OR vec_b IS NULL OR vec_c IS NULL THEN 'broken'
-            WHEN size(vec_a) != size(vec_b) OR size(vec_a) != size(vec_c) THEN 'uneven'
-            ELSE 'ok'
-        END"""
-    elements = (
-        join_members(entries, members, how="left")
-        .withColumn("status", F.expr(status))
-        .selectExpr("*", "posexplode_outer(if(status = 'ok', vec_a, NULL)) AS (pos, first)")
-        .selectExpr("entry_id", "status", "bigint(first) + vec_b[pos] + vec_c[pos] AS element")
-    )
-    return element_moments(elements, ["entry_id", "status"]).drop("n", "total", "sum_squares")
+    rows = members.unionByName(asked, allowMissingColumns=True)
+    return map_parts(rows, ["set_id"], run, f"entry_id bigint, n int, {schema}", part=["shard"], order=["n"])
+
+
+def _each_member() -> Column:
+    return F.explode(F.array(*MEMBERS)).alias("id")

@@ -19,30 +19,21 @@ from vecgroups.functions.moments import (
 from vecgroups.functions.vectors import has_negative, is_whole
 
 
-def element_moments(elements: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``n, total, sum_squares, mean, variance`` of the column ``element``, for each key.
-
-    A key whose only element is null has ``n`` 0 and no other figure.
-    """
+def moments(vectors: DataFrame, keys: Sequence[str] = ("set_id", "id")) -> DataFrame:
+    """``n, total, sum_squares, mean, variance`` of each whole vector; ``keys`` must identify the vectors."""
     element, n, total = F.col("element"), F.col("n"), F.col("total")
-    sums = elements.groupBy(*keys).agg(
-        F.count(element).cast("int").alias("n"),
-        F.sum(element).alias("total"),
-        exact_sum_of_squares(element).alias("sum_squares"),
-    )
-    return sums.withColumns(
-        {
-            "mean": F.when(n > 0, mean_of(total, n)),
-            "variance": F.when(n > 0, variance_of(total, F.col("sum_squares"), n)),
-        }
+    return (
+        vectors.select(*keys, F.explode("vec").alias("element"))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").cast("int").alias("n"),
+            F.sum(element).alias("total"),
+            exact_sum_of_squares(element).alias("sum_squares"),
+        )
+        .withColumns({"mean": mean_of(total, n), "variance": variance_of(total, F.col("sum_squares"), n)})
     )
 
 
-def moments(vectors: DataFrame, keys: Sequence[str] = ("set_id", "id")) -> DataFrame:
-    """:func:`element_moments` of each whole vector; ``keys`` must identify the vectors."""
-    return element_moments(vectors.select(*keys, F.explode("vec").alias("element")), keys)
-
-
 def set_masses(vectors: DataFrame, keys: Sequence[str] = ("set_id",)) -> DataFrame:
     """Each set's number of whole vectors, ``n_vectors``, and the sum of all their elements, ``mass``."""
     return (

@@ -18,7 +18,6 @@ from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.triples import all_scores, first_passing
 from vecgroups.kernels.weights import Condition, pair_spreads
 from vecgroups.operators.batches import Key, map_parts, with_shards
-from vecgroups.operators.listed import all_equal, join_members
 from vecgroups.operators.search import TRIPLE
 from vecgroups.operators.tiling import MAX_BLOCK_ELEMENTS, MAX_BLOCK_VECTORS, Tiling
 from vecgroups.sources.workspace import broadcast_if_few, settle
@@ -74,8 +73,7 @@ def best_thirds(pairs: DataFrame, vectors: DataFrame, block_size: int | None = N
     group, pair = ["set_id", "n"], ["set_id", "id_1", "id_2"]
     size = block_size or F.least(F.lit(MAX_BLOCK_VECTORS), F.ceil(MAX_BLOCK_ELEMENTS / F.col("n")))
     ordered = pairs.selectExpr("*", "least(id_a, id_b) AS id_1", "greatest(id_a, id_b) AS id_2")
-    found = join_members(ordered.select(pair).where("id_1 < id_2").distinct(), vectors, "12")
-    found = found.where(all_equal(F.size("vec_1"), F.size("vec_2"))).withColumn("n", F.size("vec_1"))
+    found = _with_both_vectors(ordered.select(pair).where("id_1 < id_2").distinct(), vectors)
     asked = with_shards(settle(found), group, ["id_1", "id_2"], size)
 
     tiling = Tiling(vectors, block_size=size)
@@ -94,6 +92,14 @@ def best_thirds(pairs: DataFrame, vectors: DataFrame, block_size: int | None = N
     return ordered.join(best, pair, "left").select(*pairs.columns, "best.best_id", "best.variance")
 
 
+def _with_both_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    for place in (1, 2):
+        members = vectors.selectExpr("set_id", f"id AS id_{place}", f"vec AS vec_{place}")
+        pairs = pairs.join(members, ["set_id", f"id_{place}"])
+    # An equality of the lengths would become a join key, and the lookups could not share one shuffle.
+    return pairs.where("size(vec_1) - size(vec_2) = 0").withColumn("n", F.size("vec_1"))
+
+
 def _each_of(count: str) -> Column:
     return F.expr(f"explode(sequence(0, {count} - 1))")
 

@@ -1,11 +1,10 @@
-"""Count-min sketches of single vectors and of sums of vectors, and the estimates they give.
+"""Count-min sketches of single vectors and of listed triples, and the estimates they give.
 
-Sketching is linear: the merged sketch of several vectors is the sketch of their sum. Each function
-therefore takes the ``summands`` of a row, the columns of the whole vectors to merge.
+Sketching is linear: the merged sketch of several vectors is the sketch of their sum.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,10 +13,15 @@ from pyspark.sql import functions as F
 from vecgroups.functions.countmin import HASH_ROWS, CountMin
 from vecgroups.functions.moments import EXACT
 from vecgroups.kernels.arrow import Columns
-from vecgroups.kernels.exact import magnitude, quotients, sized_for, sums_of_squares
+from vecgroups.kernels.exact import quotients, sums_of_squares, variances
 from vecgroups.operators.batches import ROW, map_vectors
+from vecgroups.operators.listed import map_listed_sums
 from vecgroups.operators.moments import set_masses
 
+_ESTIMATES = (
+    f"width int, epsilon double, self_product {EXACT}, estimate double, variance double, mean double, excess double"
+)
+
 
 def sparse_counters(vectors: DataFrame, keys: Sequence[str], sketch: CountMin) -> DataFrame:
     """``n, hash_row, bucket, counter`` for every counter that is not 0.
@@ -34,19 +38,16 @@ def sparse_counters(vectors: DataFrame, keys: Sequence[str], sketch: CountMin) -
             row, used = np.nonzero(kept)
             yield {
                 ROW: row,
-                "n": matrix.shape[1],
                 "hash_row": hash_row,
                 "bucket": buckets[used],
                 "counter": counters[row, used],
             }
 
-    return map_vectors(vectors, keys, count, "n int, hash_row int, bucket int, counter bigint")
+    return map_vectors(vectors, keys, count, "hash_row int, bucket int, counter bigint")
 
 
-def dense_counters(
-    rows: DataFrame, keys: Sequence[str], sketch: CountMin, summands: Sequence[str] = ("vec",)
-) -> DataFrame:
-    """``hash_row, counters``: each row of the sketch in full."""
+def merged_sketches(entries: DataFrame, vectors: DataFrame, sketch: CountMin) -> DataFrame:
+    """``entry_id, hash_row, counters``: each row, in full, of the merged sketch of an entry's members."""
 
     def count(matrix: np.ndarray) -> Iterator[Columns]:
         for hash_row in range(len(HASH_ROWS)):
@@ -55,7 +56,7 @@ def dense_counters(
             counters[:, buckets] = used
             yield {"hash_row": hash_row, "counters": counters}
 
-    return map_vectors(rows, keys, count, "hash_row int, counters array<bigint>", summands)
+    return map_listed_sums(entries, vectors, count, "hash_row int, counters array<bigint>").drop("set_id", "n")
 
 
 def counters_from_cells(cells: DataFrame, keys: Sequence[str], sketch: CountMin) -> DataFrame:
@@ -74,38 +75,18 @@ def merge_counters(counters: DataFrame, keys: Sequence[str]) -> DataFrame:
     return merged.where("counter != 0")
 
 
-def variance_estimates(
-    rows: DataFrame,
-    keys: Sequence[str],
-    sketches: Sequence[CountMin],
-    summands: Sequence[str] = ("vec",),
-) -> DataFrame:
-    """For each row and sketch, the variance ``estimate`` beside the true ``mean`` and ``variance``.
+def variance_estimates(vectors: DataFrame, keys: Sequence[str], sketches: Sequence[CountMin]) -> DataFrame:
+    """For each vector and sketch, the variance ``estimate`` beside the true ``mean`` and ``variance``.
 
     The estimate takes ``self_product``, the least sum of squared counters of any sketch row, for
     the vector's sum of squares. ``excess`` is the estimate less the true variance.
     """
+    return map_vectors(vectors, keys, partial(_estimate, sketches), _ESTIMATES)
 
-    def estimate(matrix: np.ndarray) -> Iterator[Columns]:
-        n = matrix.shape[1]
-        totals, squares = matrix.sum(axis=1), sums_of_squares(matrix)
-        true = {"n": n, "mean": quotients(totals, n), "variance": _variances(totals, squares, n)}
-        for sketch in sketches:
-            product = reduce(np.minimum, map(sums_of_squares, sketch.images(matrix)))
-            yield {
-                **true,
-                "width": sketch.width,
-                "epsilon": sketch.epsilon,
-                "self_product": product,
-                "estimate": _variances(totals, product, n),
-                "excess": quotients(product - squares, n),
-            }
 
-    schema = (
-        f"n int, width int, epsilon double, self_product {EXACT}, estimate double, "
-        "variance double, mean double, excess double"
-    )
-    return map_vectors(rows, keys, estimate, schema, summands)
+def listed_estimates(entries: DataFrame, vectors: DataFrame, sketch: CountMin) -> DataFrame:
+    """:func:`variance_estimates` for the sum of each listed triple."""
+    return map_listed_sums(entries, vectors, partial(_estimate, [sketch]), _ESTIMATES)
 
 
 def with_margin(estimates: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -131,7 +112,17 @@ def corrected_estimates(estimates: DataFrame, slopes: DataFrame) -> DataFrame:
     return joined.withColumn("corrected", F.expr("estimate - slope * mean * mean"))
 
 
-def _variances(totals: np.ndarray, squares: np.ndarray, n: int) -> np.ndarray:
-    bound = n * magnitude(squares) + magnitude(totals) ** 2
-    totals, squares = sized_for(totals, bound), sized_for(squares, bound)
-    return quotients(n * squares - totals * totals, n * n)
+def _estimate(sketches: Sequence[CountMin], matrix: np.ndarray) -> Iterator[Columns]:
+    n = matrix.shape[1]
+    totals, squares = matrix.sum(axis=1), sums_of_squares(matrix)
+    true = {"mean": quotients(totals, n), "variance": variances(totals, squares, n)}
+    for sketch in sketches:
+        product = reduce(np.minimum, map(sums_of_squares, sketch.images(matrix)))
+        yield {
+            **true,
+            "width": sketch.width,
+            "epsilon": sketch.epsilon,
+            "self_product": product,
+            "estimate": variances(totals, product, n),
+            "excess": quotients(product - squares, n),
+        }

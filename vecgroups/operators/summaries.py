@@ -10,12 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.exact import quotients
 from vecgroups.operators.batches import map_vectors
-from vecgroups.operators.listed import all_equal, join_members, names_three_ids
+from vecgroups.operators.listed import map_listed_sums
 
 
 def signed_summaries(vectors: DataFrame, size: int, seed: int = 0) -> DataFrame:
@@ -29,20 +28,16 @@ def signed_summaries(vectors: DataFrame, size: int, seed: int = 0) -> DataFrame:
             random = np.random.RandomState([seed, n])
             shuffled = summary.take(random.permutation(n), axis=1) * random.choice([-1.0, 1.0], n)
             summary = np.add.reduceat(shuffled, np.arange(size) * n // size, axis=1)
-        yield {"n": n, "summary": summary}
+        yield {"summary": summary}
 
-    return map_vectors(vectors, ["set_id", "id"], summarise, "n int, summary array<double>")
+    return map_vectors(vectors, ["set_id", "id"], summarise, "summary array<double>")
 
 
 def estimate_entries(entries: DataFrame, summaries: DataFrame) -> DataFrame:
     """``entry_id, n, estimate`` for each entry that names three summarised vectors of one length."""
-    merged = "transform(summary_a, (value, place) -> value + summary_b[place] + summary_c[place])"
-    return (
-        join_members(entries.where(names_three_ids()), summaries)
-        .where(all_equal(F.col("n_a"), F.col("n_b"), F.col("n_c")))
-        .selectExpr(
-            "entry_id",
-            "n_a AS n",
-            f"aggregate({merged}, 0D, (squares, value) -> squares + value * value) / n_a AS estimate",
-        )
-    )
+
+    def square(merged: np.ndarray) -> Iterator[Columns]:
+        yield {"sum_squares": np.einsum("ij,ij->i", merged, merged)}
+
+    squared = map_listed_sums(entries, summaries.withColumnRenamed("summary", "vec"), square, "sum_squares double")
+    return squared.selectExpr("entry_id", "n", "sum_squares / n AS estimate")

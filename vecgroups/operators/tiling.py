@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from vecgroups.functions.moments import combinations, exact_sum
 from vecgroups.kernels.arrow import Columns
@@ -57,6 +58,8 @@ class Tiling:
         weigh: bool = False,
         block_size: int | Column | None = None,
     ):
+        if not isinstance(vectors.schema["vec"].dataType.elementType, IntegralType):
+            raise TypeError("the searches need integer vectors; quantise float vectors first")
         self.keys = list(keys)
         self.group = [*keys, "n"]
         self.block_size = block_size

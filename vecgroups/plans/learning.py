@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from vecgroups import defaults
 from vecgroups.functions.countmin import CountMin
 from vecgroups.operators import basis, screening, sketches
-from vecgroups.operators.listed import MEMBER_VECTORS, resolved_entries
 from vecgroups.operators.tiling import Tiling
-from vecgroups.plans.inputs import listed_entries, stored_vectors
+from vecgroups.plans.inputs import stored_vectors
 from vecgroups.sources.output import Output
+from vecgroups.sources.tables import read_table
 from vecgroups.sources.workspace import measure
 
 
@@ -24,8 +24,7 @@ def learn_sketch_correction(
     vectors, sketch = stored_vectors(spark, data_dir), CountMin(epsilon)
     singles = sketches.variance_estimates(vectors, [], [sketch])
     slopes = output.write("slopes", sketches.excess_slopes(singles))
-    resolved = resolved_entries(listed_entries(spark, data_dir), vectors)
-    estimates = sketches.variance_estimates(resolved, ["entry_id"], [sketch], MEMBER_VECTORS)
+    estimates = sketches.listed_estimates(read_table(spark, data_dir, "listed_triples"), vectors, sketch)
     corrected = sketches.corrected_estimates(estimates, slopes)
     return corrected.select("entry_id", "n", "estimate", "slope", "corrected")
 

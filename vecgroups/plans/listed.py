@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from vecgroups import defaults
 from vecgroups.functions.countmin import HASH_ROWS, CountMin
 from vecgroups.operators import sketches, summaries
-from vecgroups.operators.listed import MEMBER_VECTORS, evaluate_entries, resolved_entries
-from vecgroups.plans.inputs import listed_entries, stored_vectors
+from vecgroups.operators.listed import evaluate_entries
+from vecgroups.plans.inputs import stored_vectors
 from vecgroups.sources.output import Output
 from vecgroups.sources.tables import read_table, spread
 
@@ -17,7 +17,7 @@ SUMMARY_SIZE = len(HASH_ROWS) * CountMin(defaults.EPSILON).width
 
 def listed_triple_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean and variance of each listed triple's sum, or the reason why there is none."""
-    entries = listed_entries(spark, data_dir)
+    entries = read_table(spark, data_dir, "listed_triples")
     return evaluate_entries(entries, read_table(spark, data_dir, "stored_vectors"))
 
 
@@ -25,9 +25,8 @@ def merge_listed_sketches(
     spark: SparkSession, data_dir: str, *, epsilon: float = defaults.EPSILON
 ) -> DataFrame:
     """Merge the count-min sketches of each listed triple's members into one."""
-    entries = listed_entries(spark, data_dir)
-    resolved = resolved_entries(entries, stored_vectors(spark, data_dir))
-    return sketches.dense_counters(resolved, ["entry_id"], CountMin(epsilon), MEMBER_VECTORS)
+    entries = read_table(spark, data_dir, "listed_triples")
+    return sketches.merged_sketches(entries, stored_vectors(spark, data_dir), CountMin(epsilon))
 
 
 def listed_triple_estimates(
@@ -40,10 +39,7 @@ def listed_triple_estimates(
 ) -> DataFrame:
     """Judge each listed triple as the sketch searches would: its estimate, margin and verdicts."""
     vectors = stored_vectors(spark, data_dir)
-    resolved = resolved_entries(listed_entries(spark, data_dir), vectors)
-    estimates = sketches.variance_estimates(
-        resolved, ["entry_id", "set_id"], [CountMin(epsilon)], MEMBER_VECTORS
-    )
+    estimates = sketches.listed_estimates(read_table(spark, data_dir, "listed_triples"), vectors, CountMin(epsilon))
     estimate, margin = F.col("estimate"), F.col("margin")
     return sketches.with_margin(estimates, vectors).select(
         "entry_id",
@@ -65,4 +61,4 @@ def compact_variance_estimates(
     output = Output(spark, "compact_variance_estimates", output_dir)
     vectors = spread(stored_vectors(spark, data_dir))
     saved = output.write("summaries", summaries.signed_summaries(vectors, size))
-    return summaries.estimate_entries(listed_entries(spark, data_dir), saved)
+    return summaries.estimate_entries(read_table(spark, data_dir, "listed_triples"), saved)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecgroups.sources import filesystem
+from vecgroups.sources.parts import Parts
 from vecgroups.sources.tables import spread
 from vecgroups.streaming.job import StreamJob
 
@@ -16,14 +17,25 @@ def replay(table: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> Da
     """Feed all rows of ``table`` to ``job`` as a file stream, and return the job's result.
 
     The rows reach the job's inbox in several deliveries, in the order of ``received_at`` if they
-    have it. As under a scheduler, the stream stops after each and resumes from its checkpoint.
+    have it. As under a scheduler, the stream stops after each and resumes from its checkpoint. A replay
+    that was interrupted goes on where it was when it is started again on the same folder.
     """
-    spark, waiting, inbox = job.spark, f"{job.folder}/waiting", f"{job.folder}/inbox"
-    numbered = spread(table).withColumn("delivery", _delivery(table, deliveries))
-    numbered.write.partitionBy("delivery").option("maxRecordsPerFile", FILE_ROWS).parquet(waiting)
-    for number, folder in enumerate(filesystem.matching(spark, f"{waiting}/delivery=*")):
-        filesystem.move(spark, folder, f"{inbox}/{number}")
+    spark, inbox = job.spark, f"{job.folder}/inbox"
+
+    def divide(folder: str) -> None:
+        numbered = spread(table).withColumn("delivery", _delivery(table, deliveries))
+        numbered.write.partitionBy("delivery").option("maxRecordsPerFile", FILE_ROWS).parquet(folder)
+
+    def catch_up() -> None:
         job.catch_up(spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True))
+
+    waiting = Parts(spark, f"{job.folder}/waiting")
+    folder = waiting.latest() or waiting.publish(divide)
+    if filesystem.matching(spark, inbox):
+        catch_up()
+    for delivery in filesystem.matching(spark, f"{folder}/delivery=*"):
+        filesystem.move(spark, delivery, f"{inbox}/{delivery.rpartition('=')[2]}")
+        catch_up()
     return job.current()
 
 
