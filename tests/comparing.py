@@ -10,10 +10,14 @@ from vecgroups.sources.tables import SCHEMAS, table_path
 
 
 def run_statement(name: str, data_dir: str) -> pa.Table:
+    return run_sql(sql.statement(name), data_dir)
+
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
-        return pa.table(connection.sql(sql.statement(name)))
+        return pa.table(connection.sql(statement))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

@@ -14,7 +14,7 @@ from tests import brute_force
 from vecgroups.functions.countmin import FAMILIES, HASH_ROWS, CountMin
 from vecgroups.kernels import exact
 from vecgroups.kernels.tile import Tile
-from vecgroups.kernels.triples import all_scores, count_passing, first_passing, passing, sampled_scores
+from vecgroups.kernels.triples import all_scores, count_each, count_passing, first_passing, passing, sampled_scores
 
 settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
 settings.load_profile("repeatable")
@@ -76,6 +76,16 @@ def test_listing_and_counting_agree_with_the_definition(vectors, span, data):
     assert listed([first_passing(tile, low, 4)]) == sorted(below, key=owned.get)[:4]
 
 
+@given(matrices(min_rows=3), st.integers(1, 3))
+def test_many_conditions_are_counted_by_sorting(vectors, span):
+    tile, owned = make_tile(vectors, span)
+    cutoffs = [*owned.values(), *map(Fraction, [*range(40), 10**60, -(10**60)])]
+    conditions = [*map(tile.variance.at_most, cutoffs), *map(tile.variance.at_least, cutoffs)]
+    below = [sum(value <= cutoff for value in owned.values()) for cutoff in cutoffs]
+    above = [sum(value >= cutoff for value in owned.values()) for cutoff in cutoffs]
+    assert count_each(tile, conditions).tolist() == below + above
+
+
 @pytest.mark.parametrize("span", [1, 2, 3])
 def test_tiles_larger_than_a_chunk_cover_each_triple_once(span):
     tile, owned = make_tile(np.random.default_rng(span).integers(0, 30, (90, 3)).tolist(), span)

@@ -112,6 +112,14 @@ def test_the_sketch_store_records_its_shape(spark, awkward_dir, output_dir):
     assert {row["bucket"] for row in written(output_dir, "sketches")} == set(range(6))
 
 
+def test_a_saved_store_is_searched_without_the_vectors(spark, tmp_path, empty_dir):
+    rows = [(1, "a", [0, 2000]), (1, "b", [0, 0]), (1, "c", [0, 0]), (1, "d", [0, 0])]
+    for name, data_dir, n_triples in (("some", write_tables(tmp_path, stored_vectors=rows), 3), ("none", empty_dir, 0)):
+        sketching.build_sketch_store(spark, data_dir, f"{tmp_path}/{name}")
+        found = sketching.search_sketch_store(spark, f"{tmp_path}/{name}").select("estimate", "cutoff")
+        assert found.collect() == [(1_000_000, 211_250)] * n_triples
+
+
 def test_screening_writes_the_confirmed_triples(spark, awkward_dir, output_dir):
     candidates = sketching.sketch_screen_then_verify(spark, awkward_dir, output_dir).collect()
     assert 0 < len(written(output_dir, "confirmed")) == sum(row.confirmed for row in candidates) < len(candidates)

@@ -16,6 +16,6 @@ def test_job_matches_its_statement(spark, request, name, tables):
     assert_same_table(jobs()[name](spark, data_dir).toArrow(), expected)
 
 
-@pytest.mark.parametrize("name", sorted(set(jobs()) - set(sql.names())))
+@pytest.mark.parametrize("name", sorted(set(jobs()) - {*sql.names(), "search_sketch_store"}))
 def test_job_without_statement_accepts_empty_tables(spark, empty_dir, name):
     assert jobs()[name](spark, empty_dir).count() == 0

@@ -1,9 +1,20 @@
-"""Find the triples of vectors whose element-wise sum is steady, or swings, on Apache Spark."""
+"""Find the triples of vectors whose element-wise sum is steady, or swings, on Apache Spark.
+
+The names here are enough for a search of one's own; complete jobs are in :mod:`vecgroups.plans`.
+"""
 
 import sys
 
 from pyspark import cloudpickle
 
+from vecgroups.functions.countmin import CountMin
+from vecgroups.operators.counting import count_by_search
+from vecgroups.operators.search import HIGH, LOW, Search, find_triples
+from vecgroups.operators.tiling import Tiling
+from vecgroups.operators.vectors import whole
+from vecgroups.plans.inputs import read_vectors
+
+__all__ = ["HIGH", "LOW", "CountMin", "Search", "Tiling", "count_by_search", "find_triples", "read_vectors", "whole"]
 __version__ = "0.1.0"
 
 # Task functions travel with the job, so executors need NumPy and PyArrow but not this package.

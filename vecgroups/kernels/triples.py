@@ -8,11 +8,14 @@ from functools import reduce
 
 import numpy as np
 
+from vecgroups.kernels.exact import magnitude, sized_for
 from vecgroups.kernels.fans import each_pair_once, each_triple_once
 from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.weights import Condition, Weights
 
 BATCH_TRIPLES = 2**14
+# Sorting scores costs about as much as comparing them with this many limits.
+SORT_FROM_CONDITIONS = 64
 
 
 def passing(tile: Tile, condition: Condition) -> Iterator[np.ndarray]:
@@ -102,6 +105,21 @@ def count_passing(tile: Tile, clauses: Sequence[Sequence[Condition]]) -> np.ndar
     return counts
 
 
+def count_each(tile: Tile, conditions: Sequence[Condition]) -> np.ndarray:
+    """For each of any number of conditions on the same weights, the number of triples that meet it."""
+    if len(conditions) < SORT_FROM_CONDITIONS:
+        return count_passing(tile, [[condition] for condition in conditions])
+    weights, low = conditions[0].weights, np.array([condition.low for condition in conditions])
+    reach = 3 * max(map(magnitude, weights.layers)) + 1
+    last_below = np.array([each.limit if each.low else each.limit - 1 for each in conditions], dtype=object)
+    last_below = sized_for(last_below.clip(-reach, reach), reach)
+    counts = np.zeros(len(conditions), dtype=np.int64)
+    for scores in all_scores(tile, weights):
+        below = np.searchsorted(np.sort(scores), last_below, side="right")
+        counts += np.where(low, below, len(scores) - below)
+    return counts
+
+
 def all_scores(tile: Tile, weights: Weights) -> Iterator[np.ndarray]:
     """The score of every triple, in chunks and in an order that all weights share."""
     for fan in each_triple_once(tile.blocks):

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from vecgroups.functions.countmin import CountMin
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
-from vecgroups.kernels.triples import count_passing
+from vecgroups.kernels.triples import count_each
 from vecgroups.operators.batches import with_shards
 from vecgroups.operators.search import SIDES, Search, conditions_for
 from vecgroups.operators.tiling import Tiling
 from vecgroups.sources.workspace import broadcast_if_few, settle
 
-SEARCHES_PER_TILE = 256
+SEARCHES_PER_TILE = 4096
 _PARAMETERS = ["side", "tau", "epsilon"]
 
 
@@ -77,5 +77,5 @@ def _count_requested(tile: Tile) -> Iterator[Columns]:
             "side": [search.side for search in searches],
             "tau": [search.tau for search in searches],
             "epsilon": [search.sketch.epsilon if search.sketch else 0.0 for search in searches],
-            "n_triples": count_passing(tile, [[conditions[search]] for search in searches]),
+            "n_triples": count_each(tile, [conditions[search] for search in searches]),
         }

@@ -3,11 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vecgroups.operators.increments import checked
-from vecgroups.operators.parsing import latest_vectors
+from vecgroups.operators.parsing import latest_vectors, rejected_lines, summed_vectors
 from vecgroups.operators.vectors import whole
 from vecgroups.sources.tables import read_table
+from vecgroups.sources.text_files import read_lines
 from vecgroups.sources.workspace import settle
 
+REPEAT_RULES = ("last", "sum", "fail")
+
+
+def read_vectors(spark: SparkSession, path: str, *, repeated: str = "last", strict: bool = False) -> DataFrame:
+    """``set_id, id, vec`` from vector files or landed lines, ready to be searched.
+
+    Of the lines of one id the ``last`` wins, or they are added up (``sum``), or they ``fail`` the read.
+    Unreadable lines are skipped, or fail the read if it is ``strict``.
+    """
+    if repeated not in REPEAT_RULES:
+        raise ValueError(f"repeated must be one of {REPEAT_RULES}, not {repeated!r}")
+    lines = read_lines(spark, path)
+    if strict and (bad := rejected_lines(lines).first()):
+        raise ValueError(f"line {bad.line_no} of set {bad.set_id} is unreadable: {bad.reason}")
+    if repeated == "fail" and (again := latest_vectors(lines).where("n_versions > 1").first()):
+        raise ValueError(f"set {again.set_id} has the id {again.id!r} on {again.n_versions} lines")
+    return settle(summed_vectors(lines).select("set_id", "id", "vec")) if repeated == "sum" else file_vectors(lines)
+
 
 def file_vectors(lines: DataFrame) -> DataFrame:
     """The last well-formed line of each id, parsed once for all the steps that follow."""

@@ -133,23 +133,18 @@ def build_sketch_store(
 
 def search_sketch_store(
     spark: SparkSession,
-    data_dir: str,
+    store_dir: str,
     output_dir: str | None = None,
     *,
-    store_dir: str | None = None,
     tau: int = defaults.HIGH_TAU,
     side: str = HIGH,
 ) -> DataFrame:
-    """List the stored triples that a sketch search reports, from the saved sketches alone.
+    """List the triples that a sketch search reports, from saved sketches alone.
 
-    ``store_dir`` is a ``sketches`` folder that was built earlier; without one, the stored vectors are
-    sketched first. Writes ``triples``.
+    Its input is the output folder of ``build_sketch_store``. Writes ``triples``.
     """
-    output = Output(spark, "search_sketch_store", output_dir)
-    if store_dir is None:
-        build_sketch_store(spark, data_dir, output.folder)
-    store = SketchStore.open(spark, store_dir or output.path("sketches"))
-    return output.write("triples", store.find_triples(tau, side))
+    triples = SketchStore.open(spark, f"{store_dir}/sketches").find_triples(tau, side)
+    return Output(spark, "search_sketch_store", output_dir).write("triples", triples)
 
 
 def sketch_vector_variance(

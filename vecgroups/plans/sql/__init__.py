@@ -18,8 +18,13 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """A job's complete statement, with the shared relations that it needs in front."""
-    query, shared, needed = _texts("")[name], _texts("shared"), {}
+    """A job's complete statement."""
+    return completed(_texts("")[name])
+
+
+def completed(query: str) -> str:
+    """The query with the shared relations that it needs in front."""
+    shared, needed = _texts("shared"), {}
     if source := re.search(r"^-- vectors: (\w+)", query, re.MULTILINE):
         shared["vectors"] = f"SELECT * FROM {source[1]}\n"
 

@@ -18,6 +18,8 @@ SPACER_LINE = ","
 
 # A long vector written with commas for semicolons exceeds Spark's default, which fails the read.
 MAX_CSV_FIELDS = 2**16
+# Only a doubled quote is an escape. The default escape of the escape would swallow NUL characters.
+CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n", "maxColumns": MAX_CSV_FIELDS}
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -58,7 +60,7 @@ def read_numbered_text(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_fields(spark: SparkSession, path: str) -> DataFrame:
     """``set_id, id, list``: the first two fields of every record of header-less CSV files."""
-    records = _load(spark, path, "csv", schema="id string, list string", escape='"', maxColumns=MAX_CSV_FIELDS)
+    records = _load(spark, path, "csv", schema="id string, list string", **CSV_OPTIONS)
     return records.select(_set_id().alias("set_id"), "id", "list")
 
 
