@@ -79,6 +79,17 @@ def random_set(set_id, count, length, low=1, high=99, prefix="v"):
     return [(set_id, f"{prefix}{number}", vec) for number, vec in enumerate(vectors)]
 
 
+def chain(set_id, links, length):
+    """Vectors in which each triple with a constant sum shares one member with the next, under shuffled ids."""
+    rng = random.Random(set_id)
+    vectors = [[rng.randint(-999, 999) for _ in range(length)]]
+    for _ in range(links):
+        partner = [rng.randint(-999, 999) for _ in range(length)]
+        vectors += [partner, [-x - y for x, y in zip(vectors[-1], partner)]]
+    rng.shuffle(vectors)
+    return [(set_id, f"c{number}", vec) for number, vec in enumerate(vectors)]
+
+
 def awkward_vectors():
     """Whole vectors with ties, variances on thresholds, shared counters and extreme elements."""
     rng = random.Random(1)

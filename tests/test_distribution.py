@@ -3,7 +3,7 @@
 import math
 from bisect import bisect_right
 from collections import defaultdict
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
@@ -83,6 +83,21 @@ def test_estimated_counts_keep_their_error(spark, sampled_sets):
     assert rows == sorted(rows, key=lambda row: (row.set_id, row.n_estimated))
 
 
+def test_cohorts_of_a_large_group_keep_the_errors(as_vectors):
+    # A triple of the large group has the variance (10 k)^2, where k of its members swing.
+    kinds = {(0, 0): 500, (0, 20): 2500}
+    rows = [(1, f"{vec}/{number}", list(vec)) for vec, count in kinds.items() for number in range(count)]
+    rows += [(1, f"short{number}", [number]) for number in range(1200)]
+    counts = [math.comb(2500, k) * math.comb(500, 3 - k) for k in range(4)]
+    counts[0] += math.comb(1200, 3)
+    tiling, up_to = Tiling(as_vectors(rows)), dict(zip([0, 100, 400, 900], accumulate(counts)))
+
+    estimates = sampling.estimated_counts(tiling, list(up_to), 0.1, 0.0005, cohort_size=1200).collect()
+    assert {row.tau: row.n_estimated for row in estimates} == pytest.approx(up_to, rel=0.02)
+    percentiles = sampling.estimated_percentiles(tiling, [5, 10, 25, 50], 0.005, cohort_size=1200).collect()
+    assert {row.pct: row.tau for row in percentiles} == {5: 0, 10: 100, 25: 400, 50: 900}
+
+
 def test_samples_do_not_depend_on_the_order_of_the_rows(as_vectors):
     rows = random_set(1, 60, 4)
     first, second = (

@@ -8,7 +8,7 @@ import pytest
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.datasets import awkward_vectors
-from vecgroups.operators import ranking
+from vecgroups.operators import completion, ranking
 from vecgroups.operators.tiling import Tiling
 
 ROWS = awkward_vectors()
@@ -34,7 +34,8 @@ def test_best_partners(as_vectors, block_size):
     assert_same_rows(ranking.best_partners(Tiling(as_vectors(ROWS), block_size=block_size)).collect(), expected)
 
 
-def test_best_thirds(spark, as_vectors):
+def test_best_thirds(spark, as_vectors, monkeypatch):
+    monkeypatch.setattr(completion, "MAX_BLOCK_VECTORS", 7)
     options = defaultdict(list)
     for value, (set_id, *names) in STEADIEST_FIRST:
         for pair in combinations(names, 2):
@@ -46,4 +47,4 @@ def test_best_thirds(spark, as_vectors):
     expected += [(*pair, None, None) for pair in unanswerable]
 
     pairs = spark.createDataFrame([row[:3] for row in expected], "set_id bigint, id_a string, id_b string")
-    assert_same_rows(ranking.best_thirds(pairs, as_vectors(ROWS), block_size=3).collect(), expected)
+    assert_same_rows(completion.best_thirds(pairs, Tiling(as_vectors(ROWS), block_size=3)).collect(), expected)

@@ -9,9 +9,10 @@ import pytest
 
 from tests import brute_force
 from tests.comparing import assert_same_rows, run_statement
-from tests.datasets import awkward_vectors, random_set
+from tests.datasets import awkward_vectors, chain, random_set
 from vecgroups.functions.countmin import FAMILIES, CountMin
 from vecgroups.operators import sketch_quality
+from vecgroups.operators.completion import find_rare_triples
 from vecgroups.operators.counting import count_by_member, count_by_search
 from vecgroups.operators.requests import answer_requests
 from vecgroups.operators.search import (
@@ -64,6 +65,14 @@ def test_shifting_or_negating_vectors_changes_nothing(as_vectors):
     assert found and sorted(found) == sorted(found_after)
 
 
+@pytest.mark.parametrize("tau", [0, 50])
+def test_large_groups_with_few_light_pairs_give_the_same_triples(as_vectors, tau):
+    rows = ROWS + chain(60, 5, length=40) + random_set(60, 25, 40, -999, 999)
+    found = find_rare_triples(Tiling(as_vectors(rows), block_size=3), tau, large_group=7).collect()
+    assert_same_rows(found, brute_force.low_triples(rows, tau))
+    assert sum(row.set_id == 60 for row in found) == 5
+
+
 def test_sums_and_member_counts(tiling):
     sums, variances = brute_force.sums(ROWS), brute_force.variances(ROWS)
     high = [triple for triple, value in variances.items() if value >= 10**6]

@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.comparing import assert_same_rows
-from tests.datasets import awkward_vectors, random_set
+from tests.datasets import awkward_vectors, chain, random_set
 from vecgroups.operators.arrangement import arrange
 from vecgroups.operators.disjoint import disjoint_triples
 from vecgroups.operators.pools import find_pools, merge_by_joins
@@ -18,20 +18,9 @@ from vecgroups.operators.tiling import Tiling
 ROWS = awkward_vectors() + random_set(50, 32, 5)
 
 
-def chain(set_id, links):
-    """Vectors in which each steady triple shares one member with the next, under shuffled ids."""
-    rng = random.Random(set_id)
-    vectors = [[rng.randint(-999, 999) for _ in range(6)]]
-    for _ in range(links):
-        partner = [rng.randint(-999, 999) for _ in range(6)]
-        vectors += [partner, [-x - y for x, y in zip(vectors[-1], partner)]]
-    rng.shuffle(vectors)
-    return [(set_id, f"c{number}", vec) for number, vec in enumerate(vectors)]
-
-
 @pytest.mark.parametrize("max_local_blocks", [1, 3, 100])
 def test_pools(as_vectors, max_local_blocks):
-    rows = ROWS + chain(60, 18)
+    rows = ROWS + chain(60, 18, length=6)
     pools = {(set_id, name): {name} for set_id, name, _ in rows}
     for set_id, *names, _ in brute_force.low_triples(rows, 50):
         merged = set().union(*(pools[set_id, name] for name in names))

@@ -1,4 +1,4 @@
-"""Searches without a threshold: the steadiest triples of a set, of a vector or of a pair.
+"""Searches without a threshold: the steadiest triples of a set or of a vector.
 
 Every task reports only its own winners, and Spark picks among those by their exact order keys.
 """
@@ -6,21 +6,16 @@ Every task reports only its own winners, and Spark picks among those by their ex
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vecgroups.kernels.arrow import Columns, to_matrix
-from vecgroups.kernels.exact import order_keys, quotients
+from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.fans import each_pair_once
 from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.triples import all_scores, first_passing
-from vecgroups.kernels.weights import Condition, pair_spreads
-from vecgroups.operators.batches import Key, map_parts, with_shards
+from vecgroups.kernels.weights import Condition
 from vecgroups.operators.search import TRIPLE
-from vecgroups.operators.tiling import MAX_BLOCK_ELEMENTS, MAX_BLOCK_VECTORS, Tiling
-from vecgroups.sources.workspace import broadcast_if_few, settle
+from vecgroups.operators.tiling import Tiling
 
 
 def lowest_triples(tiling: Tiling, count: int) -> DataFrame:
@@ -63,70 +58,6 @@ def best_partners(tiling: Tiling) -> DataFrame:
     )
 
 
-def best_thirds(pairs: DataFrame, vectors: DataFrame, block_size: int | None = None) -> DataFrame:
-    """``pairs`` with the ``best_id`` to add to ``id_a`` and ``id_b``, and the ``variance`` it gives.
-
-    Both are null for a pair that is not two whole vectors of one length, or that has no candidate.
-    Each distinct pair is worked out once. A group's pairs are cut into shards and its candidates
-    into blocks, and a task compares one shard with one block at a time.
-    """
-    group, pair = ["set_id", "n"], ["set_id", "id_1", "id_2"]
-    size = block_size or F.least(F.lit(MAX_BLOCK_VECTORS), F.ceil(MAX_BLOCK_ELEMENTS / F.col("n")))
-    ordered = pairs.selectExpr("*", "least(id_a, id_b) AS id_1", "greatest(id_a, id_b) AS id_2")
-    found = _with_both_vectors(ordered.select(pair).where("id_1 < id_2").distinct(), vectors)
-    asked = with_shards(settle(found), group, ["id_1", "id_2"], size)
-
-    tiling = Tiling(vectors, block_size=size)
-    grid = settle(asked.join(tiling.groups, group).select(*group, "shards", "blocks").distinct())
-    grid = broadcast_if_few(grid, grid.count())
-    pair_rows = asked.drop("shards").join(grid, group).withColumn("block", _each_of("blocks"))
-    candidate_rows = tiling.members().drop("blocks").join(grid, group).withColumn("shard", _each_of("shards"))
-    rows = pair_rows.unionByName(candidate_rows, allowMissingColumns=True)
-
-    schema = f"{tiling.id_fields('id_1', 'id_2', 'best_id')}, variance double, order_key binary"
-    best = (
-        map_parts(rows, group, _best_thirds_in_block, schema, part=["shard", "block"], order=["id"])
-        .groupBy(pair)
-        .agg(F.min(F.struct("order_key", "best_id", "variance")).alias("best"))
-    )
-    return ordered.join(best, pair, "left").select(*pairs.columns, "best.best_id", "best.variance")
-
-
-def _with_both_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    for place in (1, 2):
-        members = vectors.selectExpr("set_id", f"id AS id_{place}", f"vec AS vec_{place}")
-        pairs = pairs.join(members, ["set_id", f"id_{place}"])
-    # An equality of the lengths would become a join key, and the lookups could not share one shuffle.
-    return pairs.where("size(vec_1) - size(vec_2) = 0").withColumn("n", F.size("vec_1"))
-
-
-def _each_of(count: str) -> Column:
-    return F.expr(f"explode(sequence(0, {count} - 1))")
-
-
-def _best_thirds_in_block(key: Key, rows: pa.RecordBatch) -> Iterator[Columns]:
-    n_candidates = rows.num_rows - rows["id"].null_count
-    candidates, asked = rows[:n_candidates], rows[n_candidates:]
-    if not (asked.num_rows and candidates.num_rows):
-        return
-    spreads = pair_spreads(
-        to_matrix(asked["vec_1"]) + to_matrix(asked["vec_2"]), to_matrix(candidates["vec"])
-    )
-    excluded = spreads.max() + 1
-    for member in ("id_1", "id_2"):
-        places = pc.index_in(asked[member], candidates["id"]).fill_null(-1).to_numpy()
-        spreads[places >= 0, places[places >= 0]] = excluded
-    least = spreads.min(axis=1)
-    answered = np.flatnonzero(least < excluded)
-    yield {
-        "id_1": asked["id_1"].take(answered),
-        "id_2": asked["id_2"].take(answered),
-        "best_id": candidates["id"].take(spreads.argmin(axis=1)[answered]),
-        "variance": quotients(least[answered], key["n"] ** 2),
-        "order_key": order_keys(least[answered], key["n"] ** 2),
-    }
-
-
 def _best_partners_in_tile(tile: Tile) -> Iterator[Columns]:
     """Complete every pair with its best third; a vector's best triple is that of one of its pairs."""
     layer = tile.variance.layers[0].copy()

@@ -2,6 +2,9 @@
 
 The sample size follows from the allowed error, not from the size of the set. Every triple has the
 same chance, sets with fewer triples are covered in full, and the same input gives the same sample.
+
+A very large group is first split at random into cohorts of some thousand vectors, and triples are drawn
+within cohorts. Every vector still takes part with equal weight, and the work grows only linearly.
 """
 
 import math
@@ -15,7 +18,8 @@ from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.exact import as_written
 from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.triples import sampled_scores
-from vecgroups.operators.tiling import Tiling
+from vecgroups.operators.tiling import LARGE_GROUP, Kernel, Tiling
+from vecgroups.sources.workspace import broadcast_if_few
 
 # The chance that one estimate misses its allowed error.
 FAILURE_CHANCE = 1e-9
@@ -23,7 +27,9 @@ FAILURE_CHANCE = 1e-9
 SUMMARY_SHARE = 0.2
 
 
-def estimated_percentiles(tiling: Tiling, percents: Sequence[int], rank_error: float) -> DataFrame:
+def estimated_percentiles(
+    tiling: Tiling, percents: Sequence[int], rank_error: float, cohort_size: int = LARGE_GROUP
+) -> DataFrame:
     """``pct, n_all, tau``: percentiles whose rank is off by at most ``rank_error`` of all triples.
 
     The sample size is that of the Dvoretzky-Kiefer-Wolfowitz inequality. Each tile condenses its
@@ -36,7 +42,7 @@ def estimated_percentiles(tiling: Tiling, percents: Sequence[int], rank_error: f
 
     def kernel(tile: Tile) -> Iterator[Columns]:
         context = tile.context.as_py()
-        scores = np.sort(sampled_scores(tile, sample_size / context["n_all"]))
+        scores = np.sort(sampled_scores(tile, context["rate"]))
         steps = np.arange(1, points + 1) if context["n_scattered"] else np.array([*percents, 100])
         ranks = np.setdiff1d(-(-steps * len(scores) // steps[-1]), [0])
         yield {
@@ -47,7 +53,7 @@ def estimated_percentiles(tiling: Tiling, percents: Sequence[int], rank_error: f
 
     whole_set = Window.partitionBy(tiling.keys)
     return (
-        tiling.map(kernel, "n_all bigint, variance double, weight bigint", context=tiling.set_sizes())
+        _map_samples(tiling, sample_size, cohort_size, kernel, "n_all bigint, variance double, weight bigint")
         .withColumn("so_far", F.sum("weight").over(whole_set.orderBy("variance")))
         .withColumn("sampled", F.sum("weight").over(whole_set))
         .withColumn("pct", F.explode(F.lit(percents)))
@@ -58,7 +64,7 @@ def estimated_percentiles(tiling: Tiling, percents: Sequence[int], rank_error: f
 
 
 def estimated_counts(
-    tiling: Tiling, taus: Sequence[int], relative_error: float, share_error: float
+    tiling: Tiling, taus: Sequence[int], relative_error: float, share_error: float, cohort_size: int = LARGE_GROUP
 ) -> DataFrame:
     """``tau, n_all, n_estimated``: about how many triples have a variance of at most each ``tau``.
 
@@ -70,15 +76,32 @@ def estimated_counts(
     taus = sorted(set(taus))
 
     def kernel(tile: Tile) -> Iterator[Columns]:
-        n_all = tile.context["n_all"].as_py()
-        scores = sampled_scores(tile, sample_size / n_all)
+        context = tile.context.as_py()
+        scores = sampled_scores(tile, context["rate"])
         passed = (tile.variance.at_most(as_written(tau)).accepts(scores) for tau in taus)
         hits = [np.count_nonzero(each) for each in passed]
-        yield {"tau": taus, "n_all": n_all, "sampled": len(scores), "hits": hits}
+        yield {"tau": taus, "n_all": context["n_all"], "sampled": len(scores), "hits": hits}
 
     schema = "tau int, n_all bigint, sampled bigint, hits bigint"
     return (
-        tiling.map(kernel, schema, context=tiling.set_sizes())
+        _map_samples(tiling, sample_size, cohort_size, kernel, schema)
         .groupBy(*tiling.keys, "tau", "n_all")
         .agg(F.expr("least(bigint(rint(sum(hits) / sum(sampled) * n_all)), n_all) AS n_estimated"))
     )
+
+
+def _map_samples(tiling: Tiling, sample_size: float, cohort_size: int, kernel: Kernel, schema: str) -> DataFrame:
+    """:meth:`Tiling.map` with the set's sizes and the tile's sampling ``rate`` as the context."""
+    context = tiling.set_sizes().withColumn("rate", sample_size / F.col("n_all"))
+    if tiling.most_vectors <= cohort_size:
+        return tiling.map(kernel, schema, context=context)
+
+    groups = tiling.groups.selectExpr(*tiling.group, "n_vectors AS n_group")
+    large = groups.where(F.col("n_group") > cohort_size)
+    vectors = tiling.vectors.join(broadcast_if_few(large, large.count()), tiling.group, "left")
+    cohort = F.expr(f"coalesce(pmod(hash(id), ceil(n_group / {cohort_size})), 0)")
+    cohorts = Tiling(vectors.withColumn("cohort", cohort), [*tiling.keys, "cohort"], block_size=tiling.block_size)
+    # The rate rises by the factor by which a cohort lowers the number of each vector's triples.
+    rate = "rate * (n_group - 1) / (n_vectors - 1) * (n_group - 2) / (n_vectors - 2) AS rate"
+    context = cohorts.groups.where("n_vectors >= 3").join(groups, tiling.group).join(context, tiling.keys)
+    return cohorts.map(kernel, schema, context=context.selectExpr(*cohorts.group, "n_all", "n_scattered", rate))

@@ -26,6 +26,8 @@ MIN_BLOCK_VECTORS = 256
 MAX_BLOCK_VECTORS = 1024
 PREFERRED_BLOCKS = 8
 MAX_BLOCK_ELEMENTS = 4_000_000
+# Beyond this many vectors, the number of a group's tiles grows with the cube of its size.
+LARGE_GROUP = PREFERRED_BLOCKS * MAX_BLOCK_VECTORS
 
 # Each of these amounts keeps one task busy for some seconds.
 TASK_COMBINATIONS = 2e9
@@ -72,11 +74,17 @@ class Tiling:
         self._figures = measure(
             self.groups,
             split_groups=F.count_if(self._is_split),
+            most_vectors=F.max("n_vectors"),
             most_blocks=F.max("blocks"),
             most_copied=F.max(F.expr(_copied_elements(3))),
             **{f"load_{arity}": F.sum(F.expr(_load(arity))) for arity in (1, 2, 3)},
         )
 
+    @property
+    def most_vectors(self) -> int:
+        """The number of vectors of the largest group."""
+        return self._figures["most_vectors"]
+
     @property
     def most_blocks(self) -> int:
         """The number of blocks of the group that has the most."""
@@ -84,9 +92,11 @@ class Tiling:
 
     def restricted_to(self, wanted: DataFrame) -> "Tiling":
         """The same layout for only the sets or groups whose keys are the rows of ``wanted``."""
-        restricted = copy.copy(self)
-        restricted.vectors = self.vectors.join(wanted, wanted.columns, "left_semi")
-        return restricted
+        return self._filtered(wanted, "left_semi")
+
+    def without(self, unwanted: DataFrame) -> "Tiling":
+        """The same layout for all but the sets or groups whose keys are the rows of ``unwanted``."""
+        return self._filtered(unwanted, "left_anti")
 
     def map(
         self, kernel: Kernel, schema: str, *, arity: int = 3, context: DataFrame | None = None
@@ -151,6 +161,11 @@ class Tiling:
         """Schema text for result columns that hold vector ids."""
         return ", ".join(f"{name} {self.id_type}" for name in names)
 
+    def _filtered(self, listed: DataFrame, how: str) -> "Tiling":
+        filtered = copy.copy(self)
+        filtered.vectors = self.vectors.join(listed, listed.columns, how)
+        return filtered
+
     def _counted_groups(self) -> DataFrame:
         return self.vectors.groupBy(self.group).agg(
             F.expr("count(*) AS n_vectors"), F.expr("count_if(fresh) AS n_fresh")

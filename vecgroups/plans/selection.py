@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vecgroups import defaults
 from vecgroups.operators import ranking
 from vecgroups.operators.arrangement import arrange
+from vecgroups.operators.completion import best_thirds
 from vecgroups.operators.disjoint import disjoint_triples
 from vecgroups.operators.pools import find_pools
 from vecgroups.operators.search import Search
@@ -26,7 +27,7 @@ def best_triple_per_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_third_for_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each listed entry that lacks a third id with the vector that steadies it most."""
     pairs = read_table(spark, data_dir, "listed_triples").where("id_c IS NULL")
-    completed = ranking.best_thirds(pairs, stored_vectors(spark, data_dir))
+    completed = best_thirds(pairs, Tiling(stored_vectors(spark, data_dir)))
     return completed.select("entry_id", "best_id", "variance")
 
 
