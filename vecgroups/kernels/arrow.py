@@ -29,15 +29,22 @@ def to_matrix(vectors: pa.Array) -> np.ndarray:
     return sized_for(matrix, magnitude(matrix) * matrix.shape[1])
 
 
+def is_sparse(rows: pa.RecordBatch) -> bool:
+    """Whether ``vec`` holds only the elements at the rows' ``positions``, all others being 0."""
+    return rows.schema.get_field_index("positions") >= 0
+
+
 def matrix_of(rows: pa.RecordBatch, length: int) -> np.ndarray:
-    """:func:`to_matrix` for the column ``vec``, whose vectors are sparse if the rows have ``positions``."""
-    if rows.schema.get_field_index("positions") < 0:
+    """:func:`to_matrix` for the dense or sparse vectors of some rows."""
+    if not is_sparse(rows):
         return to_matrix(rows["vec"])
-    values = rows["vec"].flatten().to_numpy()
-    owners = np.repeat(np.arange(len(rows)), rows["vec"].value_lengths().to_numpy())
-    matrix = np.zeros((len(rows), length), dtype=np.int64)
-    matrix[owners, rows["positions"].flatten().to_numpy()] = values
-    return sized_for(matrix, magnitude(values) * length)
+    return _scattered(rows["vec"], rows["positions"].flatten().to_numpy(), length)
+
+
+def used_columns_of(rows: pa.RecordBatch) -> np.ndarray:
+    """The matrix of sparse vectors without the positions that none of them lists."""
+    used, columns = np.unique(rows["positions"].flatten().to_numpy(), return_inverse=True)
+    return _scattered(rows["vec"], columns, len(used))
 
 
 def runs_of_equal_keys(
@@ -75,6 +82,13 @@ def to_batches(results: Iterable[Columns], schema: pa.Schema) -> Iterator[pa.Rec
         yield packed()
 
 
+def _scattered(vectors: pa.Array, columns: np.ndarray, width: int) -> np.ndarray:
+    values = vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), width), dtype=np.int64)
+    matrix[np.repeat(np.arange(len(vectors)), vectors.value_lengths().to_numpy()), columns] = values
+    return sized_for(matrix, magnitude(values) * width)
+
+
 def _is_column(value: Any) -> bool:
     return isinstance(value, (np.ndarray, pa.Array, list))
 

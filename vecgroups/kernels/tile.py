@@ -6,7 +6,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 
-from vecgroups.kernels.arrow import matrix_of
+from vecgroups.kernels.arrow import is_sparse, matrix_of, used_columns_of
 from vecgroups.kernels.weights import Weights
 
 
@@ -43,7 +43,7 @@ class Tile:
     @cached_property
     def variance(self) -> Weights:
         """The pair weights of the exact variance."""
-        return Weights.of([self.matrix], self.n)
+        return Weights.of([used_columns_of(self._members) if is_sparse(self._members) else self.matrix], self.n)
 
     def named(self, members: np.ndarray) -> dict[str, pa.Array]:
         """The columns ``id1``, ``id2``, ... for rows of member numbers."""

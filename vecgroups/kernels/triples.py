@@ -47,6 +47,8 @@ def _from_light_pairs(tile: Tile, condition: Condition) -> Iterator[np.ndarray]:
         return
     for fan in each_pair_once(tile.blocks):
         fan = fan.select(light[fan.first, fan.second])
+        if not len(fan.first):
+            continue
         fan = fan.select(fan.bound(layer, np.minimum) <= limit)
         for chunk, sums in fan.sums(layer):
             hits = np.flatnonzero(sums <= limit)

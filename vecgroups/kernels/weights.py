@@ -16,6 +16,7 @@ from functools import reduce
 import numpy as np
 
 from vecgroups.kernels.exact import (
+    INT64_LIMIT,
     dot_products,
     magnitude,
     order_keys,
@@ -101,15 +102,18 @@ def pair_spreads(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _layer(image: np.ndarray, square_factor: int, sum_factor: int) -> np.ndarray:
-    dots = dot_products(image, image)
-    totals = image.sum(axis=1)
-    bound = square_factor * (magnitude(dots.diagonal()) + 1)
-    bound += sum_factor * (magnitude(totals) ** 2 + 1)
-    dots, totals = sized_for(dots, bound), sized_for(totals, bound)
-    centred = square_factor * dots - np.outer(sum_factor * totals, totals)
-    centred = sized_for(centred, HEADROOM * magnitude(centred))
-    own = centred.diagonal()
-    layer = 4 * centred + own[:, None] + own
+    """The matrix is large, so it turns from dot products into ``C`` and then into ``W`` in place."""
+    layer, totals = dot_products(image, image), image.sum(axis=1)
+    bound = square_factor * (magnitude(layer.diagonal()) + 1) + sum_factor * (magnitude(totals) ** 2 + 1)
+    layer, totals = sized_for(layer, bound), sized_for(totals, bound)
+    layer *= square_factor
+    layer -= np.multiply.outer(sum_factor * totals, totals)
+    if HEADROOM * bound >= INT64_LIMIT:
+        layer = sized_for(layer, HEADROOM * magnitude(layer))
+    own = layer.diagonal().copy()
+    layer *= 4
+    layer += own
+    layer += own[:, None]
     # No triple uses the diagonal. A neighbour's weight there leaves each row's extremes as they are.
     members = np.arange(len(layer))
     layer[members, members] = layer[members, members - 1]
