@@ -27,11 +27,12 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
 
 
 def test_files_without_a_number_are_sets_of_their_own(spark, tmp_path):
-    for name in ("north.csv", "south side.csv"):
-        (tmp_path / name).write_text("a,1\nb,2\n")
-    lines = text_files.read_lines(spark, f"{tmp_path}/*.csv").collect()
-    assert len({row.set_id for row in lines}) == 2
-    assert sorted(row.line_no for row in lines) == [1, 1, 2, 2]
+    names = ["2025.01.csv", "2025.02.csv", "south side.csv"]
+    for name in names:
+        (tmp_path / name).write_text(name)
+    pattern = f"{tmp_path}/*.csv"
+    lines = text_files.read_lines(spark, pattern).join(text_files.file_sets(spark, pattern), "set_id").collect()
+    assert sorted((Path(row.path).name, row.line_no, row.line) for row in lines) == [(name, 1, name) for name in names]
 
 
 def test_working_data_goes_to_the_configured_folder(spark):

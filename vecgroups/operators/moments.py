@@ -6,7 +6,7 @@ the partial aggregation leaves one narrow row for each key to shuffle.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecgroups.functions.moments import (
@@ -34,14 +34,19 @@ def moments(vectors: DataFrame, keys: Sequence[str] = ("set_id", "id")) -> DataF
     )
 
 
-def set_masses(vectors: DataFrame, keys: Sequence[str] = ("set_id",)) -> DataFrame:
-    """Each set's number of whole vectors, ``n_vectors``, and the sum of all their elements, ``mass``."""
+def masses(vectors: DataFrame, keys: Sequence[str], **counted: Column) -> DataFrame:
+    """For each key, the number of whole vectors, ``n_vectors``, and the sum of all their elements, ``mass``.
+
+    Each of the ``counted`` conditions adds the number of vectors that meet it.
+    """
+    is_first = F.col("place") == 0
     return (
-        vectors.select(*keys, F.posexplode("vec").alias("pos", "element"))
+        vectors.select("*", F.posexplode("vec").alias("place", "element"))
         .groupBy(*keys)
         .agg(
-            F.count_if(F.col("pos") == 0).alias("n_vectors"),
+            F.count_if(is_first).alias("n_vectors"),
             exact_sum(F.col("element")).alias("mass"),
+            *(F.count_if(is_first & condition).alias(name) for name, condition in counted.items()),
         )
     )
 

@@ -16,7 +16,7 @@ from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.exact import quotients, sums_of_squares, variances
 from vecgroups.operators.batches import ROW, map_vectors
 from vecgroups.operators.listed import map_listed_sums
-from vecgroups.operators.moments import set_masses
+from vecgroups.operators.moments import masses
 
 _ESTIMATES = (
     f"width int, epsilon double, self_product {EXACT}, estimate double, variance double, mean double, excess double"
@@ -92,7 +92,7 @@ def listed_estimates(entries: DataFrame, vectors: DataFrame, sketch: CountMin) -
 def with_margin(estimates: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add to estimates of triples the error ``margin`` that follows from their set's mean mass."""
     margin = F.expr("epsilon * pow(3 * double(mass) / n_vectors, 2) / n")
-    joined = estimates.join(set_masses(vectors), "set_id")
+    joined = estimates.join(masses(vectors, ["set_id"]), "set_id")
     return joined.withColumn("margin", margin).drop("mass", "n_vectors")
 
 

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from vecgroups.functions.moments import combinations, exact_sum
+from vecgroups.functions.moments import combinations
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
 from vecgroups.operators.batches import Key, map_parts, shape_columns
+from vecgroups.operators.moments import masses
 from vecgroups.sources.workspace import broadcast_if_few, measure, settle
 
 # Blocks grow with their group between these sizes, because larger blocks are copied less often.
@@ -172,12 +173,7 @@ class Tiling:
         )
 
     def _weighed_groups(self) -> DataFrame:
-        elements = self.vectors.selectExpr(*self.group, "fresh", "posexplode(vec) AS (place, element)")
-        return elements.groupBy(self.group).agg(
-            F.expr("count_if(place = 0) AS n_vectors"),
-            F.expr("count_if(place = 0 AND fresh) AS n_fresh"),
-            exact_sum(F.col("element")).alias("mass"),
-        )
+        return masses(self.vectors, self.group, n_fresh=F.col("fresh"))
 
     def _with_blocks(self, groups: DataFrame) -> DataFrame:
         automatic = F.expr(

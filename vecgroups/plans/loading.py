@@ -14,7 +14,7 @@ from vecgroups.sources.output import Output
 from vecgroups.sources.parts import Parts
 from vecgroups.sources.tables import has_table, read_table, spread
 from vecgroups.sources.text_files import read_lines
-from vecgroups.sources.workspace import measure
+from vecgroups.sources.workspace import defaulting, measure
 
 
 def load_vector_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,7 +29,8 @@ def load_vector_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
         text_files.write_csv_lines(lines, files)
     else:
         lines, files = text_files.read_text(spark, data_dir), data_dir
-    vectors = output.write("vectors", parsing.parse_fields(text_files.read_csv_fields(spark, files)))
+    with defaulting(spark, text_files.SMALL_FILE_SETTINGS):
+        vectors = output.write("vectors", parsing.parse_fields(text_files.read_csv_fields(spark, files)))
     n_vectors = vectors.count()
     output.report(n_vectors=n_vectors, n_rejected=lines.count() - n_vectors)
     return vectors

@@ -21,6 +21,8 @@ MAX_CSV_FIELDS = 2**16
 # Only a doubled quote is an escape. The default escape of the escape would swallow NUL characters.
 CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n", "maxColumns": MAX_CSV_FIELDS}
 
+# By default a file counts as 4 MB, which packs the few large ones among many small files into one task.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -31,6 +33,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_numbered_text(spark, path)
 
 
+def file_sets(spark: SparkSession, path: str) -> DataFrame:
+    """``set_id, path``: the set to which each file belongs. The files' contents are not read."""
+    return _load(spark, path, "binaryFile").select(_set_id().alias("set_id"), "path")
+
+
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """``set_id, line`` for every line of a text file, or of all files in a folder or glob."""
     return _load(spark, path, "text").select(_set_id().alias("set_id"), F.col("value").alias("line"))
@@ -86,7 +93,7 @@ def _load(spark: SparkSession, path: str, file_format: str, **options: str | int
 def _set_id() -> Column:
     path = F.col("_metadata.file_path")
     return F.coalesce(
-        F.regexp_extract(path, r"/set_id=(-?\d+)/", 1).try_cast("bigint"),
-        F.regexp_extract(path, r"/(-?\d+)(\.[^/]*)?$", 1).try_cast("bigint"),
+        F.regexp_extract(path, r"^.*/set_id=(-?\d+)/", 1).try_cast("bigint"),
+        F.regexp_extract(path, r"/(-?\d+)(\.[A-Za-z]\w*)*$", 1).try_cast("bigint"),
         F.xxhash64(path),
     )
