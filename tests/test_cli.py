@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from tests.datasets import as_table
 from vecgroups import cli
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -28,6 +29,17 @@ def test_the_result_of_any_other_job_is_saved(vector_file, tmp_path):
     assert {row["width"]: row["n_triples"] for row in counts} == {2719: 1, 6: 4}
 
 
+def test_thresholds_may_be_whole_or_not(vector_file, tmp_path):
+    cli.main(["exact_low_triples", vector_file, f"{tmp_path}/out", "--tau", "12.25", "--tight-tau", "1"])
+    assert sorted(pq.read_table(tmp_path / "out" / "triples")["within_1"].to_pylist()) == [False, True]
+
+
+def test_a_folder_of_other_tables_is_not_read_as_text(tmp_path):
+    pq.write_table(as_table("stored_vectors", []), tmp_path / "stored_vectors.parquet")
+    with pytest.raises(SystemExit, match="does not exist.*vector_lines.parquet"):
+        cli.main(["exact_threshold_counts", str(tmp_path), f"{tmp_path}/out"])
+
+
 @pytest.mark.parametrize("name", cli.jobs())
 def test_every_job_has_help(name, capsys):
     with pytest.raises(SystemExit, match="0"):

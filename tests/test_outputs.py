@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -54,7 +53,7 @@ def test_the_csv_loader_reads_files_and_reports_rejected_lines(spark, vector_fil
 
 def test_results_are_never_overwritten(spark, vector_file, output_dir):
     loading.quarantine_bad_lines(spark, vector_file, output_dir)
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         loading.quarantine_bad_lines(spark, vector_file, output_dir)
     assert [len(written(output_dir, name)) for name in ("vectors", "quarantine")] == [5, 1]
     assert report(output_dir) == {"n_lines": 6, "n_accepted": 5, "n_rejected": 1}

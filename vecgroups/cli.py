@@ -4,8 +4,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from typing import get_args, get_origin
+from typing import Any, get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vecgroups.plans import (
@@ -45,12 +46,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("vecgroups").setLevel(logging.INFO)
 
     spark = SparkSession.builder.appName(f"vecgroups {name}").getOrCreate()
-    job = jobs()[name]
+    try:
+        _run(spark, jobs()[name], data_dir, output_dir, options).show(rows, truncate=60)
+    except (AnalysisException, FileExistsError, ValueError) as error:
+        raise SystemExit(f"vecgroups {name}: error: {error}") from error
+
+
+def number(text: str) -> float:
+    """A whole number stays an integer, because thresholds appear in column names."""
+    return int(text) if text.lstrip("+-").isdigit() else float(text)
+
+
+def _run(spark: SparkSession, job: Job, data_dir: str, output_dir: str, options: dict[str, Any]) -> DataFrame:
     if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, data_dir, output_dir, **options)
-    else:
-        result = Output(spark, name, output_dir).write("result", job(spark, data_dir, **options))
-    result.show(rows, truncate=60)
+        return job(spark, data_dir, output_dir, **options)
+    return Output(spark, job.__name__, output_dir).write("result", job(spark, data_dir, **options))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -70,9 +80,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
+    element = next(iter(get_args(kind)), kind)
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
-        type=next(iter(get_args(kind)), kind),
+        type=number if element is float else element,
         nargs="+" if get_origin(kind) is Sequence else None,
         default=parameter.default,
         help="default: %(default)s",

@@ -49,7 +49,7 @@ def best_thirds(pairs: DataFrame, tiling: Tiling) -> DataFrame:
     return ordered.join(best, key, "left").selectExpr(*pairs.columns, "best.third AS best_id", "best.variance")
 
 
-def find_rare_triples(tiling: Tiling, tau: int | float, large_group: int = LARGE_GROUP) -> DataFrame:
+def find_rare_triples(tiling: Tiling, tau: float, large_group: int = LARGE_GROUP) -> DataFrame:
     """The triples of ``find_triples`` for a tight threshold, in quadratic time where that is possible.
 
     Every such triple has a light pair, whose weight is at most a third of the limit. The light pairs

@@ -23,7 +23,7 @@ _SCAN_STEP = 256
 
 
 def disjoint_triples(
-    tiling: Tiling, tau: int | float, candidates_per_pass: int = CANDIDATES_PER_PASS
+    tiling: Tiling, tau: float, candidates_per_pass: int = CANDIDATES_PER_PASS
 ) -> DataFrame:
     """Go through the triples up to ``tau`` by variance, then ids; take each whose members are free.
 
@@ -44,7 +44,7 @@ def disjoint_triples(
         tiling = Tiling(settle(free), tiling.keys, block_size=tiling.block_size)
 
 
-def _one_pass(tiling: Tiling, tau: int | float, budget: int) -> DataFrame:
+def _one_pass(tiling: Tiling, tau: float, budget: int) -> DataFrame:
     def offer(tile: Tile) -> Iterator[Columns]:
         """The tile's first candidates; the last is flagged ``unfinished`` if more would follow.
 

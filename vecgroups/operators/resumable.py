@@ -25,7 +25,7 @@ class ResumableSearch:
     units. A unit's triples count, and the unit counts as done, once its part is committed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tau: int | float):
+    def __init__(self, spark: SparkSession, folder: str, tau: float):
         self.spark = spark
         self.tau = tau
         self._work = Parts(spark, f"{folder}/work")

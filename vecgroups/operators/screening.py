@@ -28,7 +28,7 @@ FEATURE_STEPS = 8
 SCORE_STEPS = 100_000
 
 
-def labelled_pairs(tiling: Tiling, tau: int | float, seed: int = 0) -> DataFrame:
+def labelled_pairs(tiling: Tiling, tau: float, seed: int = 0) -> DataFrame:
     """Every pair with its ``FEATURES``, its label ``completes`` and whether it is ``held_out``."""
     key = [*tiling.keys, *PAIR]
     held_out = F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(HELD_OUT_ONE_IN)) == 0
@@ -39,7 +39,7 @@ def labelled_pairs(tiling: Tiling, tau: int | float, seed: int = 0) -> DataFrame
     )
 
 
-def completing_pairs(tiling: Tiling, tau: int | float) -> DataFrame:
+def completing_pairs(tiling: Tiling, tau: float) -> DataFrame:
     """The pairs that lie in a triple with a variance of at most ``tau``."""
 
     def kernel(tile: Tile) -> Iterator[Columns]:
@@ -52,7 +52,7 @@ def completing_pairs(tiling: Tiling, tau: int | float) -> DataFrame:
     return tiling.map(kernel, tiling.id_fields(*PAIR)).drop("n").distinct()
 
 
-def pair_features(tiling: Tiling, tau: int | float) -> DataFrame:
+def pair_features(tiling: Tiling, tau: float) -> DataFrame:
     """The ``FEATURES`` of every pair, from its two vectors and a summary of its group.
 
     A third vector of standard deviation ``d`` completes a pair whose sum has ``s`` if their

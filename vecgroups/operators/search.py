@@ -38,7 +38,7 @@ class Search:
     Comparisons are made on exact fractions, and equality passes.
     """
 
-    tau: int | float
+    tau: float
     side: str = LOW
     sketch: CountMin | None = None
     margin: str = SET_MASS

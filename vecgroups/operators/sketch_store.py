@@ -44,7 +44,7 @@ class SketchStore:
         shape = filesystem.read_json(spark, f"{path}/{SHAPE_FILE}")
         return cls(spark.read.parquet(path), CountMin(shape["epsilon"], shape["family"]))
 
-    def find_triples(self, tau: int | float, side: str, block_size: int | None = None) -> DataFrame:
+    def find_triples(self, tau: float, side: str, block_size: int | None = None) -> DataFrame:
         """The triples, with ``estimate`` and ``cutoff``, that a sketch search of the vectors reports."""
         search, tiling = Search(tau, side, self.sketch), self._tiling(block_size)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vecgroups import defaults
 from vecgroups.functions.countmin import CountMin
 from vecgroups.operators.counting import count_triples
+from vecgroups.operators.parsing import line_figures
 from vecgroups.operators.requests import answer_requests
 from vecgroups.operators.search import HIGH, LOW, Search
 from vecgroups.operators.tiling import Tiling
@@ -34,12 +35,14 @@ def full_analysis_run(
     """Load vector files and count each one's triples by the exact and both sketch searches.
 
     All ``analyses`` share one pass over the triples; the columns of those not chosen are null.
-    Writes ``report``.
+    Writes the table ``report``, and logs how many lines were rejected or superseded.
     """
     if not analyses or not set(analyses) <= set(ANALYSES):
         raise ValueError(f"analyses must be some of {list(ANALYSES)}, not {analyses!r}")
+    output = Output(spark, "full_analysis_run", output_dir)
     lines = read_lines(spark, data_dir)
-    tiling = Tiling(file_vectors(lines), weigh=True)
+    vectors = file_vectors(lines)
+    tiling = Tiling(vectors, weigh=True)
     chosen = {column: search for name in analyses for column, search in ANALYSES[name].items()}
     sizes = tiling.groups.groupBy("set_id").agg(F.sum("n_vectors").alias("n_vectors"))
     figures = (
@@ -47,12 +50,14 @@ def full_analysis_run(
         for columns in ANALYSES.values()
         for column in columns
     )
-    report = (
+    counts = (
         count_triples(tiling, chosen, lines)
         .join(sizes, "set_id", "left")
         .select("set_id", F.coalesce("n_vectors", F.lit(0)).alias("n_vectors"), *figures)
     )
-    return Output(spark, "full_analysis_run", output_dir).write("report", report)
+    report = output.write("report", counts)
+    output.report(**line_figures(lines, vectors))
+    return report
 
 
 def run_search_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -25,12 +25,13 @@ def read_vectors(spark: SparkSession, path: str, *, repeated: str = "last", stri
         raise ValueError(f"line {bad.line_no} of set {bad.set_id} is unreadable: {bad.reason}")
     if repeated == "fail" and (again := latest_vectors(lines).where("n_versions > 1").first()):
         raise ValueError(f"set {again.set_id} has the id {again.id!r} on {again.n_versions} lines")
-    return settle(summed_vectors(lines).select("set_id", "id", "vec")) if repeated == "sum" else file_vectors(lines)
+    vectors = settle(summed_vectors(lines)) if repeated == "sum" else file_vectors(lines)
+    return vectors.select("set_id", "id", "vec")
 
 
 def file_vectors(lines: DataFrame) -> DataFrame:
     """The last well-formed line of each id, parsed once for all the steps that follow."""
-    return settle(latest_vectors(lines).select("set_id", "id", "vec"))
+    return settle(latest_vectors(lines))
 
 
 def stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

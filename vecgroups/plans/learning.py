@@ -44,7 +44,7 @@ def learn_set_basis(
 
 
 def learn_pair_screen(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tau: int = defaults.LOW_TAU
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tau: float = defaults.LOW_TAU
 ) -> DataFrame:
     """Score each stored pair by how likely some third vector completes it to a triple up to ``tau``.
 

@@ -33,8 +33,8 @@ def listed_triple_estimates(
     spark: SparkSession,
     data_dir: str,
     *,
-    low_tau: int = defaults.SKETCH_LOW_TAU,
-    high_tau: int = defaults.HIGH_TAU,
+    low_tau: float = defaults.SKETCH_LOW_TAU,
+    high_tau: float = defaults.HIGH_TAU,
     epsilon: float = defaults.EPSILON,
 ) -> DataFrame:
     """Judge each listed triple as the sketch searches would: its estimate, margin and verdicts."""

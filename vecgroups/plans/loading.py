@@ -12,9 +12,9 @@ from vecgroups.plans.inputs import checked_increments
 from vecgroups.sources import text_files
 from vecgroups.sources.output import Output
 from vecgroups.sources.parts import Parts
-from vecgroups.sources.tables import has_table, read_table, spread
+from vecgroups.sources.tables import holds_tables, read_table, spread
 from vecgroups.sources.text_files import read_lines
-from vecgroups.sources.workspace import defaulting, measure
+from vecgroups.sources.workspace import defaulting
 
 
 def load_vector_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def load_vector_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     files again. Writes ``vectors`` and reports how many lines were rejected.
     """
     output = Output(spark, "load_vector_csv", output_dir)
-    if has_table(spark, data_dir, "vector_lines"):
+    if holds_tables(spark, data_dir):
         lines, files = read_lines(spark, data_dir).dropna(subset="line"), output.path("files")
         text_files.write_csv_lines(lines, files)
     else:
@@ -44,12 +44,7 @@ def load_vector_lines(spark: SparkSession, data_dir: str, output_dir: str | None
     output = Output(spark, "load_vector_lines", output_dir)
     lines = read_lines(spark, data_dir)
     vectors = output.write("vectors", parsing.latest_vectors(lines))
-    figures = measure(vectors, n_vectors=F.count("*"), n_read=F.sum("n_versions"))
-    output.report(
-        n_vectors=figures["n_vectors"],
-        n_superseded=figures["n_read"] - figures["n_vectors"],
-        n_rejected=lines.count() - figures["n_read"],
-    )
+    output.report(**parsing.line_figures(lines, vectors))
     return vectors.drop("n_versions")
 
 

@@ -32,13 +32,13 @@ def best_third_for_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def low_triple_components(
-    spark: SparkSession, data_dir: str, *, tau: int = defaults.VERY_LOW_TAU
+    spark: SparkSession, data_dir: str, *, tau: float = defaults.VERY_LOW_TAU
 ) -> DataFrame:
     """Split each stored set into pools of vectors that triples up to ``tau`` chain together."""
     return find_pools(Tiling(stored_vectors(spark, data_dir)), Search(tau))
 
 
-def disjoint_low_triples(spark: SparkSession, data_dir: str, *, tau: int = defaults.LOW_TAU) -> DataFrame:
+def disjoint_low_triples(spark: SparkSession, data_dir: str, *, tau: float = defaults.LOW_TAU) -> DataFrame:
     """Pick stored triples up to ``tau``, steadiest first, so that no vector is used twice."""
     return disjoint_triples(Tiling(stored_vectors(spark, data_dir)), tau)
 

@@ -23,7 +23,7 @@ def sketch_low_counts(
     spark: SparkSession,
     data_dir: str,
     *,
-    tau: int = defaults.SKETCH_LOW_TAU,
+    tau: float = defaults.SKETCH_LOW_TAU,
     epsilons: Sequence[float] = defaults.LOW_EPSILONS,
     family: str = AFFINE,
 ) -> DataFrame:
@@ -38,7 +38,7 @@ def sketch_high_triples(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    tau: int = defaults.HIGH_TAU,
+    tau: float = defaults.HIGH_TAU,
     epsilon: float = defaults.EPSILON,
     family: str = AFFINE,
 ) -> DataFrame:
@@ -73,8 +73,8 @@ def sketch_own_mass_counts(
     spark: SparkSession,
     data_dir: str,
     *,
-    low_tau: int = defaults.SKETCH_LOW_TAU,
-    high_tau: int = defaults.HIGH_TAU,
+    low_tau: float = defaults.SKETCH_LOW_TAU,
+    high_tau: float = defaults.HIGH_TAU,
     epsilon: float = defaults.EPSILON,
 ) -> DataFrame:
     """Count each stored set's reported triples with a margin from each triple's own element sum.
@@ -95,7 +95,7 @@ def sketch_screen_then_verify(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    tau: int = defaults.VERY_HIGH_TAU,
+    tau: float = defaults.VERY_HIGH_TAU,
     epsilon: float = defaults.EPSILON,
 ) -> DataFrame:
     """List the stored triples with an estimate of at least ``tau``, and check each one exactly.
@@ -136,7 +136,7 @@ def search_sketch_store(
     store_dir: str,
     output_dir: str | None = None,
     *,
-    tau: int = defaults.HIGH_TAU,
+    tau: float = defaults.HIGH_TAU,
     side: str = HIGH,
 ) -> DataFrame:
     """List the triples that a sketch search reports, from saved sketches alone.
@@ -192,7 +192,7 @@ def choose_sketch_epsilon(
     spark: SparkSession,
     data_dir: str,
     *,
-    tau: int = defaults.HIGH_TAU,
+    tau: float = defaults.HIGH_TAU,
     epsilons: Sequence[float] = defaults.SWEEP_EPSILONS,
     percent: int = 90,
 ) -> DataFrame:

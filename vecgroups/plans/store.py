@@ -30,7 +30,7 @@ def upsert_vector_store(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def refresh_low_triples(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tau: int = defaults.LOW_TAU
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tau: float = defaults.LOW_TAU
 ) -> DataFrame:
     """Bring the saved triples up to ``tau`` in line with the revisions, and return what changed.
 

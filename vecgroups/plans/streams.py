@@ -21,7 +21,7 @@ def stream_load_lines(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stream_low_triples(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tau: int = defaults.LOW_TAU
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tau: float = defaults.LOW_TAU
 ) -> DataFrame:
     """Report each triple with a variance of at most ``tau`` as soon as its last member arrives."""
     job = streaming.TripleReporter(spark, Output(spark, "stream_low_triples", output_dir).folder, tau)

@@ -30,6 +30,8 @@ class Output:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as read back."""
+        if filesystem.matching(self.spark, self.path(name)):
+            raise FileExistsError(f"{self.path(name)} exists and is kept; choose another output folder")
         frame.write.parquet(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 

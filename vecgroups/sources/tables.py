@@ -33,9 +33,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether a data folder holds the table."""
-    return bool(filesystem.matching(spark, table_path(data_dir, name)))
+def holds_tables(spark: SparkSession, path: str) -> bool:
+    """Whether a path is Parquet data or a folder of tables, and so must not be read as text."""
+    return path.rstrip("/").endswith(".parquet") or bool(filesystem.matching(spark, table_path(path, "*")))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vecgroups.functions.text import without_final_return
-from vecgroups.sources.tables import has_table, read_table, spread
+from vecgroups.sources.tables import holds_tables, read_table, spread
 from vecgroups.sources.workspace import defaulting, settle
 
 # Readers strip a byte order mark from a file's first record, so a line that really begins with that
@@ -28,7 +28,7 @@ LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``set_id, line_no, line`` from a folder with the table ``vector_lines``, or from text files."""
-    if has_table(spark, path, "vector_lines"):
+    if holds_tables(spark, path):
         return spread(read_table(spark, path, "vector_lines").select("set_id", "line_no", "line"))
     return read_numbered_text(spark, path)
 

@@ -24,7 +24,7 @@ class TripleReporter(StreamJob):
     Every vector must arrive once. None ever expires.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tau: int | float = defaults.LOW_TAU):
+    def __init__(self, spark: SparkSession, folder: str, tau: float = defaults.LOW_TAU):
         super().__init__(spark, folder)
         self.search = Search(tau)
         self.vectors = self.table("vectors", SCHEMAS["stored_vectors"], lambda vectors: vectors)
