@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 
 from vecgroups.kernels.arrow import BATCH_RESULTS, to_batches
-from vecgroups.operators.batches import map_parts, with_shards
+from vecgroups.operators.batches import map_parts
+from vecgroups.operators.skew import with_shards
 
 
 def test_a_part_arrives_whole_and_in_order_across_arrow_batches(spark):

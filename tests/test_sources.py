@@ -65,11 +65,24 @@ def test_a_version_counts_only_once_it_is_committed(spark, tmp_path):
     assert table.read().count() == 5
 
 
-def test_a_logged_table_reads_the_same_through_snapshots_and_repeats(spark, tmp_path):
+def test_a_logged_table_reads_the_same_through_runs_and_repeats(spark, tmp_path):
     table = LoggedTable(spark, str(tmp_path), "key int, amount bigint", adding_up(["key"]), compact_every=3)
     assert table.read().count() == 0
     for number in (0, 1, 2, 2, 3, 4, 4, 5, 6):
         table.append(number, spark.sql(f"SELECT 1 AS key, {10**number}L AS amount"))
     assert table.read().collect() == [(1, 1111111)]
-    assert table.log().count() == 2
+    assert sorted(row.amount for row in table.log().collect()) == [111, 111000, 1000000]
     assert table.merge(table.log(before=5)).collect() == [(1, 11111)]
+
+
+def test_runs_merge_into_longer_ones_and_a_missing_run_loses_nothing(spark, tmp_path):
+    def table(merge):
+        return LoggedTable(spark, str(tmp_path), "key int, amount bigint", merge, compact_every=2)
+
+    merging = table(adding_up(["key"]))
+    for number in range(11):
+        # Without a merge no run is written, as if the writer had stopped just before it.
+        writer = table(None) if number in (3, 9) else merging
+        writer.append(number, spark.sql(f"SELECT 1 AS key, {2**number}L AS amount"))
+        assert merging.read().collect() == [(1, 2 ** (number + 1) - 1)]
+    assert sorted(row.amount for row in merging.log().collect()) == [255, 256, 512, 1024]

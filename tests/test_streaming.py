@@ -108,6 +108,14 @@ def test_counters_that_cancel_across_batches_disappear(spark, tmp_path, deliver,
     assert deliver(job, "vector_increments", [increment(2, "a", 1, -7)]) == []
 
 
+def test_tracked_sketches_are_searched_with_the_vectors_that_cancelled(spark, tmp_path, deliver, catalogue):
+    job = streaming.SketchTracker(spark, str(tmp_path), catalogue)
+    deliver(job, "vector_increments", [increment(1, "a", 1, 7), increment(2, "b", 0, 30), increment(3, "c", 1, 10)])
+    deliver(job, "vector_increments", [increment(4, "a", 1, -7)])
+    assert job.store().find_triples(92, "high").collect() == [(1, "a", "b", "c", 100.0, 100.0)]
+    assert job.store().count_triples({"n_low": (91, "low"), "n_high": (92, "high")}).collect() == [(1, 0, 1)]
+
+
 def test_daily_watch_sets_late_increments_aside(spark, tmp_path, deliver, catalogue):
     entries = spark.createDataFrame(as_table("listed_triples", [(8, 1, "c", "a", "b"), (9, 1, "a", "a", "b")]))
     job = streaming.DailyTripleWatch(spark, str(tmp_path), catalogue, entries)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.datasets import as_table, awkward_vectors, random_set
+from vecgroups.operators import skew
 from vecgroups.operators import tiling as tiling_module
 from vecgroups.operators.listed import map_listed_sums
 from vecgroups.operators.pairs import variance_terms
 from vecgroups.operators.search import Search, find_triples
 from vecgroups.operators.tiling import MIN_BLOCK_VECTORS, Tiling
-from vecgroups.sources import workspace
 
 EVERYTHING = Search(10**30)
 ROWS = awkward_vectors()
@@ -47,7 +47,7 @@ def test_only_triples_with_a_fresh_member_are_covered(as_vectors, block_size):
 
 
 def test_the_routes_for_very_large_inputs_give_the_same_triples(as_vectors, monkeypatch):
-    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
     monkeypatch.setattr(tiling_module, "TASK_ELEMENTS", 20_000)
     found = find_triples(Tiling(as_vectors(ROWS), block_size=3), EVERYTHING)
     assert_same_rows(found.collect(), brute_force.low_triples(ROWS, EVERYTHING.tau))

@@ -48,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"vecgroups {name}").getOrCreate()
     try:
         _run(spark, jobs()[name], data_dir, output_dir, options).show(rows, truncate=60)
-    except (AnalysisException, FileExistsError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"vecgroups {name}: error: {error}") from error
 
 

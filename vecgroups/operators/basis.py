@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
 from vecgroups.operators.batches import Key, map_parts
+from vecgroups.operators.skew import broadcast_if_few
 from vecgroups.operators.tiling import Tiling
 from vecgroups.operators.vectors import sparse_from_cells
-from vecgroups.sources.workspace import broadcast_if_few, settle
+from vecgroups.sources.workspace import settle
 
 BLOCK_ELEMENTS = 8_000_000
 # Up to this length the trial space of a large group is the whole space, and one pass is exact.

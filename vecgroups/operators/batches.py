@@ -1,4 +1,4 @@
-"""Cutting rows into bounded parts, and running NumPy code on such parts through Arrow."""
+"""Running NumPy code on bounded parts of a table, through Arrow."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import chain
@@ -6,7 +6,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,16 +23,6 @@ Key = Mapping[str, Any]
 MatrixFunction = Callable[[np.ndarray], Iterable[Columns]]
 
 
-def with_shards(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], size: int | Column) -> DataFrame:
-    """Cut each key's rows into ``shards`` of about ``size`` rows, and give each row its ``shard``.
-
-    The ``identity`` columns must tell the rows of one key apart, so that their hash is even.
-    """
-    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).cast("int").alias("shards"))
-    shard = F.pmod(F.xxhash64(*identity), F.col("shards")).cast("int")
-    return rows.join(counts, list(keys)).withColumn("shard", shard)
-
-
 def map_parts(
     rows: DataFrame,
     keys: Sequence[str],

@@ -17,11 +17,12 @@ from vecgroups.kernels.exact import as_written, order_keys, quotients
 from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.triples import BATCH_TRIPLES
 from vecgroups.kernels.weights import pair_spreads
-from vecgroups.operators.batches import Key, map_parts, with_shards
+from vecgroups.operators.batches import Key, map_parts
 from vecgroups.operators.pairs import PAIR, pair_batches
 from vecgroups.operators.search import TRIPLE, Search, find_triples
+from vecgroups.operators.skew import broadcast_if_few, with_shards
 from vecgroups.operators.tiling import LARGE_GROUP, MAX_BLOCK_ELEMENTS, MAX_BLOCK_VECTORS, Tiling
-from vecgroups.sources.workspace import broadcast_if_few, settle
+from vecgroups.sources.workspace import settle, settle_and_count
 
 # Takes n and each pair's spread with each third, -1 with its own members; yields rows and columns to keep.
 Choice = Callable[[int, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
@@ -74,7 +75,7 @@ def find_rare_triples(tiling: Tiling, tau: float, large_group: int = LARGE_GROUP
     )
     # Up to this many pairs, completing them shuffles fewer elements than the tiles would.
     few = counted.groupBy(group).agg(F.sum("n_light").alias("n_light")).join(large, group)
-    few = broadcast_if_few(settle(few.where("4 * n_light <= n_vectors * blocks").select(group)), n_large)
+    few = broadcast_if_few(*settle_and_count(few.where("4 * n_light <= n_vectors * blocks").select(group)))
 
     sparse = tiling.restricted_to(few)
     pairs = sparse.map(lambda tile: map(tile.named, light_pairs(tile)), tiling.id_fields(*PAIR), arity=2)
@@ -108,8 +109,8 @@ def complete_pairs(pairs: DataFrame, tiling: Tiling, choose: Choice) -> DataFram
     group = tiling.group
     size = F.least(F.lit(MAX_BLOCK_VECTORS), F.ceil(MAX_BLOCK_ELEMENTS / F.col("n")))
     asked = with_shards(settle(_with_vectors(pairs, tiling)), group, PAIR, size)
-    grid = settle(asked.join(tiling.groups, group).select(*group, "shards", "blocks").distinct())
-    grid = broadcast_if_few(grid, grid.count())
+    grid = asked.select(*group, "shards").distinct().join(tiling.groups.select(*group, "blocks"), group)
+    grid = broadcast_if_few(*settle_and_count(grid))
     pair_rows = asked.drop("shards").join(grid, group).withColumn("block", _each_of("blocks"))
     third_rows = tiling.members().drop("blocks").join(grid, group).withColumn("shard", _each_of("shards"))
     rows = pair_rows.unionByName(third_rows, allowMissingColumns=True)

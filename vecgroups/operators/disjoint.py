@@ -15,8 +15,9 @@ from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.triples import first_passing
 from vecgroups.operators.batches import Key, map_parts
 from vecgroups.operators.search import TRIPLE
+from vecgroups.operators.skew import broadcast_if_few
 from vecgroups.operators.tiling import Tiling
-from vecgroups.sources.workspace import broadcast_if_few, settle
+from vecgroups.sources.workspace import settle, settle_and_measure
 
 CANDIDATES_PER_PASS = 1_000_000
 _SCAN_STEP = 256
@@ -33,10 +34,11 @@ def disjoint_triples(
     """
     chosen = []
     while True:
-        picks = settle(_one_pass(tiling, tau, candidates_per_pass))
+        picks = _one_pass(tiling, tau, candidates_per_pass)
+        picks, figures = settle_and_measure(picks, n_unfinished=F.count_if("unfinished"))
         chosen.append(picks.select(*tiling.keys, *TRIPLE, "variance"))
         unfinished = picks.where("unfinished")
-        if not (n_unfinished := unfinished.count()):
+        if not (n_unfinished := figures["n_unfinished"]):
             return reduce(DataFrame.unionByName, chosen)
         remaining = tiling.restricted_to(broadcast_if_few(unfinished.select(tiling.group), n_unfinished))
         taken = unfinished.select(*tiling.group, F.explode(F.array(*TRIPLE)).alias("id"))

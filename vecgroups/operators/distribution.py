@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.triples import all_scores
+from vecgroups.operators.skew import broadcast_if_few
 from vecgroups.operators.tiling import Tiling
-from vecgroups.sources.workspace import broadcast_if_few, settle
+from vecgroups.sources.workspace import settle_and_measure
 
 # A variance's code is the bit pattern of the double variance + 1 less that of 1. It grows with the
 # variance and has at most 60 bits. These are the bits still undecided after each narrowing pass.
@@ -64,9 +65,9 @@ def share_thresholds(
     )
     is_wide = F.col("n_scattered") > max_ranked
     for before, after in pairwise(OPEN_BITS):
-        targets = settle(targets)
+        targets, figures = settle_and_measure(targets, n_wide=F.count_if(is_wide))
         wide = targets.where(is_wide)
-        if not (n_wide := wide.count()):
+        if not (n_wide := figures["n_wide"]):
             break
         wide_sets = tiling.restricted_to(broadcast_if_few(wide.select(keys), n_wide))
         targets = targets.where(~is_wide).unionByName(_narrowed(wide_sets, wide, before, after))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vecgroups.operators.skew import lookup
 from vecgroups.operators.vectors import sparse_from_cells
 
 VECTOR = ("set_id", "id")
@@ -19,7 +20,7 @@ def checked(increments: DataFrame, catalogue: DataFrame) -> DataFrame:
             WHEN pos < 0 OR pos >= n THEN 'out_of_range'
         END"""
     lengths = catalogue.select("set_id", F.col("declared_length").alias("n"))
-    return increments.join(lengths, "set_id", "left").withColumn("fault", F.expr(fault))
+    return lookup(increments, lengths, ["set_id"], "left").withColumn("fault", F.expr(fault))
 
 
 def summed_cells(increments: DataFrame, keys: Sequence[str] = VECTOR) -> DataFrame:
@@ -29,8 +30,12 @@ def summed_cells(increments: DataFrame, keys: Sequence[str] = VECTOR) -> DataFra
     )
 
 
+def valid_once(increments: DataFrame) -> DataFrame:
+    """The valid ones among :func:`checked` increments, without repeated deliveries."""
+    return increments.where("fault IS NULL").select("increment_id", *VECTOR, "n", "pos", "amount").distinct()
+
+
 def feed_vectors(increments: DataFrame) -> DataFrame:
     """Sparse vectors with their ``n_increments`` from checked increments, each counted once."""
-    valid = increments.where("fault IS NULL").select("increment_id", *VECTOR, "n", "pos", "amount")
-    cells = summed_cells(valid.distinct())
+    cells = summed_cells(valid_once(increments))
     return sparse_from_cells(cells, VECTOR, F.sum("n_increments").alias("n_increments"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from vecgroups.functions.vectors import is_whole
 from vecgroups.kernels.arrow import Columns, runs_of_equal_keys, to_matrix
 from vecgroups.kernels.exact import quotients, sums_of_squares, variances
-from vecgroups.operators.batches import Key, MatrixFunction, in_small_steps, map_parts, with_shards
+from vecgroups.operators.batches import Key, MatrixFunction, in_small_steps, map_parts
+from vecgroups.operators.skew import with_shards
 from vecgroups.operators.vectors import whole
 
 MEMBERS = ("id_a", "id_b", "id_c")

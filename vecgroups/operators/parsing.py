@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vecgroups.functions.text import is_vector, line_fault, line_id, line_list, parse_list
 from vecgroups.operators.vectors import sparse_from_cells
-from vecgroups.sources.workspace import measure, settle
+from vecgroups.sources.workspace import Figures, settle
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -56,10 +56,14 @@ def latest_vectors(lines: DataFrame) -> DataFrame:
     return _parsed(latest).select("set_id", "id", "line_no", "vec", "n_versions")
 
 
-def line_figures(lines: DataFrame, latest: DataFrame) -> dict[str, int]:
-    """How many of the lines became the :func:`latest_vectors`, were superseded, or were rejected."""
-    figures = measure(latest, n_vectors=F.count("*"), n_superseded=F.sum(F.col("n_versions") - 1))
-    return {**figures, "n_rejected": lines.count() - sum(figures.values())}
+def line_tallies() -> dict[str, Column]:
+    """Aggregates of :func:`latest_vectors`: how many lines won, and how many were superseded."""
+    return {"n_vectors": F.count("*"), "n_superseded": F.sum(F.col("n_versions") - 1)}
+
+
+def count_rejected(lines: DataFrame, tallies: Figures) -> int:
+    """The number of lines that the :func:`line_tallies` do not account for."""
+    return lines.count() - tallies["n_vectors"] - tallies["n_superseded"]
 
 
 def summed_vectors(lines: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from vecgroups.functions.countmin import CountMin
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.triples import count_each
-from vecgroups.operators.batches import with_shards
 from vecgroups.operators.search import SIDES, Search, conditions_for
+from vecgroups.operators.skew import broadcast_if_few, lookup, with_shards
 from vecgroups.operators.tiling import Tiling
-from vecgroups.sources.workspace import broadcast_if_few, settle
+from vecgroups.sources.workspace import settle_and_count
 
 SEARCHES_PER_TILE = 4096
 _PARAMETERS = ["side", "tau", "epsilon"]
@@ -46,12 +46,12 @@ def answer_requests(
     """
     requests = validated(requests)
     searches = requests.where("valid").select("set_id", *_PARAMETERS).distinct()
-    shards = settle(
+    shards, n_shards = settle_and_count(
         with_shards(searches, ["set_id"], _PARAMETERS, searches_per_tile)
         .groupBy("set_id", "shard")
         .agg(F.collect_list(F.struct(*_PARAMETERS)).alias("searches"))
     )
-    sharded = vectors.join(broadcast_if_few(shards.select("set_id", "shard"), shards.count()), "set_id")
+    sharded = vectors.join(broadcast_if_few(shards.select("set_id", "shard"), n_shards), "set_id")
     tiling = Tiling(sharded, ["set_id", "shard"], weigh=True, block_size=block_size)
     schema = "side string, tau bigint, epsilon double, n_triples bigint"
     counts = (
@@ -59,7 +59,7 @@ def answer_requests(
         .groupBy("set_id", *_PARAMETERS)
         .agg(F.sum("n_triples").alias("n_triples"))
     )
-    return requests.join(counts, ["set_id", *_PARAMETERS], "left").selectExpr(
+    return lookup(requests, counts, ["set_id", *_PARAMETERS], "left").selectExpr(
         "request_id", "valid", "if(valid, coalesce(n_triples, 0), NULL) AS n_triples"
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vecgroups.functions.vectors import is_whole
 from vecgroups.operators.counting import count_by_search
 from vecgroups.operators.search import TRIPLE, Search, find_triples
+from vecgroups.operators.skew import related
 from vecgroups.operators.tiling import Tiling
 from vecgroups.sources.workspace import settle
 
@@ -64,10 +65,8 @@ def affected_tiling(known: DataFrame, arriving: DataFrame, block_size: int | Non
 
     Each touched set appears twice, under the keys ``set_id, revised``: as it was and as it will be.
     """
-    touched = known.join(arriving.select("set_id").distinct(), "set_id", "left_semi")
-    versions = touched.withColumn("known", F.lit(True)).unionByName(
-        arriving.withColumn("known", F.lit(False))
-    )
+    touched = related(known, arriving, ["set_id"])
+    versions = touched.withColumn("known", F.lit(True)).unionByName(arriving.withColumn("known", F.lit(False)))
     vec = F.when(~F.col("deleted") & is_whole(F.col("vec")), F.col("vec"))
     age = F.struct("revised_at", "revision_id")
     states = settle(

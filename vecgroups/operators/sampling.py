@@ -18,8 +18,8 @@ from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.exact import as_written
 from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.triples import sampled_scores
+from vecgroups.operators.skew import broadcast_if_few
 from vecgroups.operators.tiling import LARGE_GROUP, Kernel, Tiling
-from vecgroups.sources.workspace import broadcast_if_few
 
 # The chance that one estimate misses its allowed error.
 FAILURE_CHANCE = 1e-9

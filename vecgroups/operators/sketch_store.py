@@ -1,6 +1,6 @@
 """Saved count-min sketches, and searches that need nothing else."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,11 +11,12 @@ from vecgroups.functions.countmin import HASH_ROWS, CountMin
 from vecgroups.functions.moments import EXACT
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
-from vecgroups.kernels.triples import passing
+from vecgroups.kernels.triples import count_passing, passing
 from vecgroups.kernels.weights import Weights
+from vecgroups.operators.counting import summed_counts
 from vecgroups.operators.search import TRIPLE, Search
 from vecgroups.operators.sketches import sparse_counters
-from vecgroups.operators.tiling import Tiling
+from vecgroups.operators.tiling import Kernel, Tiling
 from vecgroups.operators.vectors import sparse_from_cells
 from vecgroups.sources import filesystem
 from vecgroups.sources.workspace import settle
@@ -25,7 +26,11 @@ SHAPE_FILE = "_sketch.json"
 
 @dataclass(frozen=True)
 class SketchStore:
-    """The ``counters`` of :func:`sparse_counters` for vectors ``set_id, id``, and their ``sketch`` shape."""
+    """A table of ``counters`` and the shape of their ``sketch``.
+
+    Its columns are ``set_id, id, n, hash_row, bucket, counter``. Counters that are missing are 0, but
+    every vector has at least one row.
+    """
 
     counters: DataFrame
     sketch: CountMin
@@ -41,6 +46,8 @@ class SketchStore:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "SketchStore":
         """A store that was built earlier."""
+        if not filesystem.matching(spark, f"{path}/{SHAPE_FILE}"):
+            raise FileNotFoundError(f"{path} holds no complete sketch store")
         shape = filesystem.read_json(spark, f"{path}/{SHAPE_FILE}")
         return cls(spark.read.parquet(path), CountMin(shape["epsilon"], shape["family"]))
 
@@ -49,20 +56,25 @@ class SketchStore:
         search, tiling = Search(tau, side, self.sketch), self._tiling(block_size)
 
         def kernel(tile: Tile) -> Iterator[Columns]:
-            n = tile.context["true_length"].as_py()
-            weights = Weights.of(np.hsplit(tile.matrix, len(HASH_ROWS)), n)
-            cutoff = search.cutoff(n, tile.context)
+            weights, cutoff = _weights(tile), search.cutoff(_true_length(tile), tile.context)
             for triples in passing(tile, search.condition(weights, cutoff)):
                 estimate = weights.values(weights.scores(triples))
                 yield {**tile.named(triples), "estimate": estimate, "cutoff": float(cutoff)}
 
-        # Every sketch row holds the whole mass of its vector.
-        masses = tiling.groups.groupBy("set_id").agg(
-            F.sum("n_vectors").alias("n_vectors"), (F.sum("mass") / len(HASH_ROWS)).cast(EXACT).alias("mass")
-        )
-        context = tiling.groups.selectExpr(*tiling.keys, "length AS true_length").join(masses, "set_id")
-        schema = f"{tiling.id_fields(*TRIPLE)}, estimate double, cutoff double"
-        return tiling.map(kernel, schema, context=context).drop("length", "n")
+        return _map_sketches(tiling, kernel, f"{tiling.id_fields(*TRIPLE)}, estimate double, cutoff double")
+
+    def count_triples(self, thresholds: Mapping[str, tuple[float, str]], block_size: int | None = None) -> DataFrame:
+        """For each set, how many triples are reported at each ``(tau, side)``, in the column of its name."""
+        searches = {name: Search(tau, side, self.sketch) for name, (tau, side) in thresholds.items()}
+        tiling = self._tiling(block_size)
+
+        def kernel(tile: Tile) -> Iterator[Columns]:
+            weights, n = _weights(tile), _true_length(tile)
+            clauses = [[search.condition(weights, search.cutoff(n, tile.context))] for search in searches.values()]
+            yield dict(zip(searches, count_passing(tile, clauses).tolist()))
+
+        by_tile = _map_sketches(tiling, kernel, ", ".join(f"{name} bigint" for name in searches))
+        return summed_counts(by_tile, ["set_id"], list(searches), tiling.groups)
 
     def _tiling(self, block_size: int | None) -> Tiling:
         """Each sketch, its rows laid end to end, takes the place of its vector."""
@@ -76,3 +88,20 @@ class SketchStore:
             "counter AS amount",
         )
         return Tiling(settle(sparse_from_cells(cells, [*keys, "id"])), keys, weigh=True, block_size=block_size)
+
+
+def _map_sketches(tiling: Tiling, kernel: Kernel, schema: str) -> DataFrame:
+    """Gives each tile its vectors' true length and its set's mass, which every sketch row holds in full."""
+    masses = tiling.groups.groupBy("set_id").agg(
+        F.sum("n_vectors").alias("n_vectors"), (F.sum("mass") / len(HASH_ROWS)).cast(EXACT).alias("mass")
+    )
+    context = tiling.groups.selectExpr(*tiling.keys, "length AS true_length").join(masses, "set_id")
+    return tiling.map(kernel, schema, context=context).drop("length", "n")
+
+
+def _true_length(tile: Tile) -> int:
+    return tile.context["true_length"].as_py()
+
+
+def _weights(tile: Tile) -> Weights:
+    return Weights.of(np.hsplit(tile.matrix, len(HASH_ROWS)), _true_length(tile))

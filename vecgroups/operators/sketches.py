@@ -17,6 +17,8 @@ from vecgroups.kernels.exact import quotients, sums_of_squares, variances
 from vecgroups.operators.batches import ROW, map_vectors
 from vecgroups.operators.listed import map_listed_sums
 from vecgroups.operators.moments import masses
+from vecgroups.operators.skew import lookup
+from vecgroups.sources.workspace import settle
 
 _ESTIMATES = (
     f"width int, epsilon double, self_product {EXACT}, estimate double, variance double, mean double, excess double"
@@ -63,16 +65,13 @@ def counters_from_cells(cells: DataFrame, keys: Sequence[str], sketch: CountMin)
     """``hash_row, bucket, counter`` from additions ``pos, amount``, without building any vector."""
     position = F.col("pos").cast("bigint")
     buckets = F.array(*(sketch.bucket(row, position).cast("int") for row in range(len(HASH_ROWS))))
-    added = cells.select(
-        *keys, F.posexplode(buckets).alias("hash_row", "bucket"), F.col("amount").alias("counter")
-    )
+    added = cells.select(*keys, F.posexplode(buckets).alias("hash_row", "bucket"), F.col("amount").alias("counter"))
     return merge_counters(added, keys)
 
 
 def merge_counters(counters: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge all sparse sketches that have the same ``keys``."""
-    merged = counters.groupBy(*keys, "hash_row", "bucket").agg(F.sum("counter").alias("counter"))
-    return merged.where("counter != 0")
+    """Merge all sparse sketches that have the same ``keys``. Counters that cancel stay, as 0."""
+    return counters.groupBy(*keys, "hash_row", "bucket").agg(F.sum("counter").alias("counter"))
 
 
 def variance_estimates(vectors: DataFrame, keys: Sequence[str], sketches: Sequence[CountMin]) -> DataFrame:
@@ -92,7 +91,7 @@ def listed_estimates(entries: DataFrame, vectors: DataFrame, sketch: CountMin) -
 def with_margin(estimates: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add to estimates of triples the error ``margin`` that follows from their set's mean mass."""
     margin = F.expr("epsilon * pow(3 * double(mass) / n_vectors, 2) / n")
-    joined = estimates.join(masses(vectors, ["set_id"]), "set_id")
+    joined = lookup(settle(estimates), masses(vectors, ["set_id"]), ["set_id"])
     return joined.withColumn("margin", margin).drop("mass", "n_vectors")
 
 
@@ -108,7 +107,7 @@ def excess_slopes(estimates: DataFrame) -> DataFrame:
 
 def corrected_estimates(estimates: DataFrame, slopes: DataFrame) -> DataFrame:
     """Add each length's ``slope`` and the estimate ``corrected`` by it."""
-    joined = estimates.join(slopes.select("n", "slope"), "n")
+    joined = lookup(estimates, slopes.select("n", "slope"), ["n"])
     return joined.withColumn("corrected", F.expr("estimate - slope * mean * mean"))
 
 

@@ -20,7 +20,8 @@ from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
 from vecgroups.operators.batches import Key, map_parts, shape_columns
 from vecgroups.operators.moments import masses
-from vecgroups.sources.workspace import broadcast_if_few, measure, settle
+from vecgroups.operators.skew import broadcast_if_few
+from vecgroups.sources.workspace import settle_and_measure
 
 # Blocks grow with their group between these sizes, because larger blocks are copied less often.
 MIN_BLOCK_VECTORS = 256
@@ -71,9 +72,8 @@ class Tiling:
         self.vectors = vectors.selectExpr(*keys, "id", "vec", *shape, f"{fresh or 'true'} AS fresh")
         self._unsplit_blocks = 2 if fresh else 1
         self._is_split = F.expr("fresh_blocks > 1 OR blocks > fresh_blocks + 1")
-        self.groups = settle(self._with_blocks(self._weighed_groups() if weigh else self._counted_groups()))
-        self._figures = measure(
-            self.groups,
+        self.groups, self._figures = settle_and_measure(
+            self._with_blocks(self._weighed_groups() if weigh else self._counted_groups()),
             split_groups=F.count_if(self._is_split),
             most_vectors=F.max("n_vectors"),
             most_blocks=F.max("blocks"),

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from vecgroups import defaults
 from vecgroups.functions.countmin import CountMin
 from vecgroups.operators.counting import count_triples
-from vecgroups.operators.parsing import line_figures
+from vecgroups.operators.parsing import count_rejected, latest_vectors, line_tallies
 from vecgroups.operators.requests import answer_requests
 from vecgroups.operators.search import HIGH, LOW, Search
 from vecgroups.operators.tiling import Tiling
-from vecgroups.plans.inputs import file_vectors, stored_vectors
+from vecgroups.plans.inputs import stored_vectors
 from vecgroups.sources.output import Output
 from vecgroups.sources.tables import read_table
 from vecgroups.sources.text_files import read_lines
+from vecgroups.sources.workspace import settle_and_measure
 
 # The report columns that each analysis fills.
 ANALYSES = {
@@ -41,7 +42,7 @@ def full_analysis_run(
         raise ValueError(f"analyses must be some of {list(ANALYSES)}, not {analyses!r}")
     output = Output(spark, "full_analysis_run", output_dir)
     lines = read_lines(spark, data_dir)
-    vectors = file_vectors(lines)
+    vectors, tallies = settle_and_measure(latest_vectors(lines), **line_tallies())
     tiling = Tiling(vectors, weigh=True)
     chosen = {column: search for name in analyses for column, search in ANALYSES[name].items()}
     sizes = tiling.groups.groupBy("set_id").agg(F.sum("n_vectors").alias("n_vectors"))
@@ -56,7 +57,7 @@ def full_analysis_run(
         .select("set_id", F.coalesce("n_vectors", F.lit(0)).alias("n_vectors"), *figures)
     )
     report = output.write("report", counts)
-    output.report(**line_figures(lines, vectors))
+    output.report(**tallies, n_rejected=count_rejected(lines, tallies))
     return report
 
 

@@ -10,7 +10,6 @@ from vecgroups.operators.tiling import Tiling
 from vecgroups.plans.inputs import stored_vectors
 from vecgroups.sources.output import Output
 from vecgroups.sources.tables import read_table
-from vecgroups.sources.workspace import measure
 
 
 def learn_sketch_correction(
@@ -52,16 +51,19 @@ def learn_pair_screen(
     that of ranking them by the variance of their own sum. With nothing to learn from, all score 0.5.
     """
     output = Output(spark, "learn_pair_screen", output_dir)
-    pairs = output.write("pairs", screening.labelled_pairs(Tiling(stored_vectors(spark, data_dir)), tau))
-    figures = measure(pairs, n_training=F.count_if(~F.col("held_out")), n_held_out=F.count_if("held_out"))
+    pairs = output.write(
+        "pairs",
+        screening.labelled_pairs(Tiling(stored_vectors(spark, data_dir)), tau),
+        n_training=F.count_if(~F.col("held_out")),
+        n_held_out=F.count_if("held_out"),
+    )
     score = F.lit(0.5)
-    if figures["n_training"]:
+    if output.figures["n_training"]:
         model = screening.train(pairs)
         model.save(output.path("model"))
         score = screening.score(model)
     held_out = pairs.where("held_out")
     output.report(
-        **figures,
         held_out_auc=screening.area_under_roc(held_out, score),
         pair_variance_auc=screening.area_under_roc(held_out, F.exp(-F.col("log_pair_variance"))),
     )

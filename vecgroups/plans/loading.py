@@ -7,6 +7,7 @@ from vecgroups import defaults
 from vecgroups.functions.text import format_line, is_writable_id
 from vecgroups.operators import parsing, validation
 from vecgroups.operators.increments import feed_vectors
+from vecgroups.operators.skew import related
 from vecgroups.operators.vectors import dense, quantised, whole
 from vecgroups.plans.inputs import checked_increments
 from vecgroups.sources import text_files
@@ -30,9 +31,9 @@ def load_vector_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     else:
         lines, files = text_files.read_text(spark, data_dir), data_dir
     with defaulting(spark, text_files.SMALL_FILE_SETTINGS):
-        vectors = output.write("vectors", parsing.parse_fields(text_files.read_csv_fields(spark, files)))
-    n_vectors = vectors.count()
-    output.report(n_vectors=n_vectors, n_rejected=lines.count() - n_vectors)
+        fields = text_files.read_csv_fields(spark, files)
+        vectors = output.write("vectors", parsing.parse_fields(fields), n_vectors=F.count("*"))
+    output.report(n_rejected=lines.count() - output.figures["n_vectors"])
     return vectors
 
 
@@ -43,8 +44,8 @@ def load_vector_lines(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output = Output(spark, "load_vector_lines", output_dir)
     lines = read_lines(spark, data_dir)
-    vectors = output.write("vectors", parsing.latest_vectors(lines))
-    output.report(**parsing.line_figures(lines, vectors))
+    vectors = output.write("vectors", parsing.latest_vectors(lines), **parsing.line_tallies())
+    output.report(n_rejected=parsing.count_rejected(lines, output.figures))
     return vectors.drop("n_versions")
 
 
@@ -55,12 +56,12 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     output = Output(spark, "quarantine_bad_lines", output_dir)
     lines = read_lines(spark, data_dir)
-    rejected = output.write("quarantine", parsing.rejected_lines(lines))
-    accepted = output.write("vectors", parsing.parse_lines(lines))
-    n_lines, n_accepted, n_rejected = lines.count(), accepted.count(), rejected.count()
+    rejected = output.write("quarantine", parsing.rejected_lines(lines), n_rejected=F.count("*"))
+    output.write("vectors", parsing.parse_lines(lines), n_accepted=F.count("*"))
+    n_lines, n_accepted, n_rejected = lines.count(), output.figures["n_accepted"], output.figures["n_rejected"]
     if n_accepted + n_rejected != n_lines:
         raise RuntimeError(f"{n_accepted} accepted and {n_rejected} rejected of {n_lines} lines")
-    output.report(n_lines=n_lines, n_accepted=n_accepted, n_rejected=n_rejected)
+    output.report(n_lines=n_lines)
     return rejected
 
 
@@ -74,7 +75,7 @@ def validate_vector_files(spark: SparkSession, data_dir: str, output_dir: str |
     lines = spread(read_table(spark, data_dir, "vector_lines"))
     verdicts = validation.file_verdicts(lines, read_table(spark, data_dir, "vector_sets"))
     verdicts = output.write("validation", verdicts)
-    accepted = lines.join(verdicts.where("accepted"), "set_id", "left_semi")
+    accepted = related(lines, verdicts.where("accepted"), ["set_id"])
     output.write("vectors", parsing.parse_lines(accepted))
     return verdicts
 
@@ -140,7 +141,6 @@ def quantise_embeddings(
     """
     output = Output(spark, "quantise_embeddings", output_dir)
     embeddings = read_table(spark, data_dir, "embeddings")
-    vectors = output.write("vectors", quantised(embeddings, scale))
-    n_vectors = vectors.count()
-    output.report(n_vectors=n_vectors, n_skipped=embeddings.count() - n_vectors)
+    vectors = output.write("vectors", quantised(embeddings, scale), n_vectors=F.count("*"))
+    output.report(n_skipped=embeddings.count() - output.figures["n_vectors"])
     return vectors

@@ -3,17 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vecgroups import defaults
 from vecgroups.functions.countmin import AFFINE, FAMILIES, CountMin
 from vecgroups.operators import sketch_quality, sketches
 from vecgroups.operators.counting import count_by_search, count_triples
+from vecgroups.operators.increments import VECTOR, valid_once
 from vecgroups.operators.pairs import estimated_products
 from vecgroups.operators.search import HIGH, LOW, NO_MARGIN, OWN_MASS, Search, find_triples
 from vecgroups.operators.sketch_store import SketchStore
 from vecgroups.operators.tiling import Tiling
 from vecgroups.operators.vectors import non_negative
-from vecgroups.plans.inputs import file_vectors, stored_vectors
+from vecgroups.plans.inputs import checked_increments, file_vectors, stored_vectors
 from vecgroups.sources.output import Output
 from vecgroups.sources.tables import read_table, spread
 from vecgroups.sources.text_files import read_lines
@@ -49,8 +51,8 @@ def sketch_high_triples(
     output = Output(spark, "sketch_high_triples", output_dir)
     tiling = Tiling(file_vectors(read_lines(spark, data_dir)), weigh=True)
     found = find_triples(tiling, Search(tau, HIGH, CountMin(epsilon, family)))
-    triples = output.write("triples", found.drop("variance"))
-    output.report(n_triples=triples.count())
+    triples = output.write("triples", found.drop("variance"), n_triples=F.count("*"))
+    output.report()
     return triples
 
 
@@ -147,6 +149,25 @@ def search_sketch_store(
     return Output(spark, "search_sketch_store", output_dir).write("triples", triples)
 
 
+def increment_sketch_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    low_tau: float = defaults.SKETCH_LOW_TAU,
+    high_tau: float = defaults.HIGH_TAU,
+    epsilon: float = defaults.EPSILON,
+    family: str = AFFINE,
+) -> DataFrame:
+    """Count each feed's triples that sketches report on the low and on the high side.
+
+    Increments go straight into counters, so no vector is ever built and a feed may have any length.
+    There is a row ``set_id, n_low, n_high`` for each feed with a valid increment.
+    """
+    sketch = CountMin(epsilon, family)
+    counters = sketches.counters_from_cells(valid_once(checked_increments(spark, data_dir)), [*VECTOR, "n"], sketch)
+    return SketchStore(counters, sketch).count_triples({"n_low": (low_tau, LOW), "n_high": (high_tau, HIGH)})
+
+
 def sketch_vector_variance(
     spark: SparkSession, data_dir: str, *, epsilons: Sequence[float] = defaults.SWEEP_EPSILONS
 ) -> DataFrame:

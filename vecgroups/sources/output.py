@@ -4,10 +4,10 @@ import logging
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from vecgroups.sources import filesystem
-from vecgroups.sources.workspace import new_folder
+from vecgroups.sources.workspace import Figures, new_folder, save_and_measure
 
 logger = logging.getLogger(__name__)
 
@@ -22,21 +22,30 @@ class Output:
         self.spark = spark
         self.job = job
         self.folder = folder or new_folder(spark, job)
+        self.figures: Figures = {}
         logger.info("%s writes to %s", job, self.folder)
 
     def path(self, name: str) -> str:
         """Where the named table or file lies."""
         return f"{self.folder}/{name}"
 
-    def write(self, name: str, frame: DataFrame) -> DataFrame:
-        """Write a Parquet table and return it as read back."""
-        if filesystem.matching(self.spark, self.path(name)):
-            raise FileExistsError(f"{self.path(name)} exists and is kept; choose another output folder")
-        frame.write.parquet(self.path(name))
-        return self.spark.read.schema(frame.schema).parquet(self.path(name))
+    def write(self, name: str, frame: DataFrame, **aggregates: Column) -> DataFrame:
+        """Write a Parquet table and return it as read back. Its ``aggregates`` join the run's ``figures``."""
+        path = self.path(name)
+        if filesystem.matching(self.spark, path):
+            raise FileExistsError(f"{path} exists and is kept; choose another output folder")
+
+        def save(rows: DataFrame) -> DataFrame:
+            rows.write.parquet(path)
+            return self.spark.read.schema(rows.schema).parquet(path)
+
+        table, figures = save_and_measure(frame, save, aggregates)
+        self.figures |= figures
+        return table
 
     def report(self, **figures: Any) -> None:
-        """Log the run's figures and save them beside its tables, as ``report-<time>.json``."""
-        logger.info("%s: %s", self.job, figures)
+        """Log the run's figures, these included, and save them beside its tables as ``report-<time>.json``."""
+        self.figures |= figures
+        logger.info("%s: %s", self.job, self.figures)
         name = f"report-{datetime.now(UTC):%Y%m%dT%H%M%S%f}.json"
-        filesystem.write_json(self.spark, self.path(name), figures)
+        filesystem.write_json(self.spark, self.path(name), self.figures)

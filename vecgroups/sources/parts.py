@@ -69,8 +69,10 @@ class LoggedTable:
     """A table that grows by numbered changes, so that an update writes only what is new.
 
     ``merge`` reduces rows to one for each key. It must give the same result however the rows were
-    merged before, as sums and maxima do. Every ``compact_every`` changes the merged table is saved
-    as a snapshot, which bounds what a reader has to merge. A table without ``merge`` only appends.
+    merged before, as sums and maxima do. A table without ``merge`` only appends.
+
+    Every ``compact_every`` changes are merged into one *run*, every so many runs into a longer one,
+    and so on. A reader thus opens few folders, and a row is rewritten only a few times in its life.
     """
 
     def __init__(
@@ -81,18 +83,20 @@ class LoggedTable:
         merge: Callable[[DataFrame], DataFrame] | None = None,
         compact_every: int = 16,
     ):
+        if compact_every < 2:
+            raise ValueError(f"compact_every must be at least 2, not {compact_every}")
         self.spark = spark
         self.schema = schema
         self.merge = merge
         self.compact_every = compact_every
         self._changes = Parts(spark, f"{path}/changes")
-        self._snapshots = Parts(spark, f"{path}/snapshots")
+        self._runs = Parts(spark, f"{path}/runs")
 
     def append(self, number: int, rows: DataFrame) -> DataFrame:
         """Save change ``number`` and return it as read back. A repeated number counts once."""
         folder = self._changes.commit(number, rows.write.parquet)
-        if self.merge and (number + 1) % self.compact_every == 0:
-            self._snapshots.commit(number, self.merge(self.log(before=number + 1)).write.parquet)
+        if self.merge and (length := self._run_length(number)) > 1:
+            self._runs.commit(number, self.merge(self._between(number + 1 - length, number + 1)).write.parquet)
         return read_folders(self.spark, self.schema, [folder])
 
     def has_change(self, number: int) -> bool:
@@ -101,17 +105,28 @@ class LoggedTable:
 
     def log(self, before: float = float("inf")) -> DataFrame:
         """The unmerged rows of all changes with a number below ``before``."""
-        snapshots = {k: folder for k, folder in self._snapshots.folders().items() if k < before}
-        start = max(snapshots, default=-1)
-        folders = [folder for k, folder in self._changes.folders().items() if start < k < before]
-        if snapshots:
-            folders.append(snapshots[start])
-        return read_folders(self.spark, self.schema, folders)
+        return self._between(0, before)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
         return self.merge(self.log()) if self.merge else self.log()
 
+    def _between(self, start: int, end: float) -> DataFrame:
+        """Goes from the newest change back, and takes a run in place of the changes that it covers."""
+        runs, folders = self._runs.folders(), []
+        for number, change in reversed(self._changes.folders().items()):
+            if start <= number < end:
+                folders.append(runs.get(number, change))
+                end = number + 1 - (self._run_length(number) if number in runs else 1)
+        return read_folders(self.spark, self.schema, folders)
+
+    def _run_length(self, number: int) -> int:
+        """How many changes a run that ends with change ``number`` covers."""
+        length = 1
+        while (number + 1) % (length * self.compact_every) == 0:
+            length *= self.compact_every
+        return length
+
 
 def read_folders(spark: SparkSession, schema: str, folders: Iterable[str]) -> DataFrame:
     """The rows of any number of Parquet folders, also of none."""

@@ -2,18 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# This many rows of a few numbers each take some 25 MB.
-MAX_BROADCAST_ROWS = 500_000
+Figures = dict[str, Any]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,20 +52,26 @@ def settle(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def measure(frame: DataFrame, **aggregates: Column) -> dict[str, Any]:
-    """Some aggregates of a whole frame by name, with 0 for those that have no rows to work on."""
-    row = frame.agg(*aggregates.values()).first()
-    return {name: value or 0 for name, value in zip(aggregates, row)}
+def settle_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, Figures]:
+    """:func:`settle`, with some aggregates of the whole frame by name."""
+    return save_and_measure(frame, settle, aggregates)
 
 
-def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
-    """Prepare a frame of a few numeric columns and at most ``n_rows`` rows for use in a join.
+def settle_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`settle`, with the number of rows."""
+    settled, figures = settle_and_measure(frame, n_rows=F.count("*"))
+    return settled, figures["n_rows"]
 
-    It is broadcast if it is small and shuffled otherwise; if it is empty Spark drops the join.
-    """
-    if n_rows == 0:
-        return frame.where(F.lit(False))
-    return F.broadcast(frame) if n_rows <= MAX_BROADCAST_ROWS else frame
+
+def save_and_measure(
+    frame: DataFrame, save: Callable[[DataFrame], DataFrame], aggregates: Mapping[str, Column]
+) -> tuple[DataFrame, Figures]:
+    """Take aggregates in the same pass that saves a frame; those with no rows to work on give 0."""
+    if not aggregates:
+        return save(frame), {}
+    observation = Observation()
+    saved = save(frame.observe(observation, *(column.alias(name) for name, column in aggregates.items())))
+    return saved, {name: value or 0 for name, value in observation.get.items()}
 
 
 @cache

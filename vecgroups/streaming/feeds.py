@@ -13,10 +13,12 @@ from vecgroups.functions.countmin import CountMin
 from vecgroups.functions.moments import EXACT, mean_of, variance_of
 from vecgroups.operators.increments import VECTOR, checked, summed_cells
 from vecgroups.operators.listed import names_three_ids
+from vecgroups.operators.sketch_store import SketchStore
 from vecgroups.operators.sketches import counters_from_cells, merge_counters
+from vecgroups.operators.skew import related
 from vecgroups.sources.tables import SCHEMAS
 from vecgroups.sources.workspace import settle
-from vecgroups.streaming.job import StreamJob, adding_up, in_range, related
+from vecgroups.streaming.job import StreamJob, adding_up
 
 _CELL_SCHEMA = "set_id bigint, id string, n int, pos int, amount bigint, n_increments bigint"
 _GROWTH = f"sum(cast(amount AS {EXACT}) * old_plus_new) AS sum_squares"
@@ -35,7 +37,9 @@ class FeedJob(StreamJob):
         self.seen = self.table("seen", "increment_id bigint", lambda ids: ids.orderBy("increment_id"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        seen = in_range(self.seen.log(before=number), batch, ["increment_id"])
+        # Ids tend to grow with time, so the batch's range of them lets the scan skip all but recent files.
+        least, greatest = batch.agg(F.min("increment_id"), F.max("increment_id")).first()
+        seen = self.seen.log(before=number).where(F.col("increment_id").between(least, greatest))
         new = settle(batch.dropDuplicates(["increment_id"]).join(seen, "increment_id", "left_anti"))
         self.seen.append(number, new.select("increment_id"))
         self.add(checked(new, self.catalogue), number)
@@ -55,16 +59,20 @@ class SketchTracker(FeedJob):
         self.sketch = CountMin(epsilon)
         self.counters = self.table(
             "counters",
-            "set_id bigint, id string, hash_row int, bucket int, counter bigint",
-            lambda counters: merge_counters(counters, VECTOR),
+            "set_id bigint, id string, n int, hash_row int, bucket int, counter bigint",
+            lambda counters: merge_counters(counters, [*VECTOR, "n"]),
         )
 
     def add(self, increments: DataFrame, number: int) -> None:
         valid = increments.where("fault IS NULL")
-        self.counters.append(number, counters_from_cells(valid, VECTOR, self.sketch))
+        self.counters.append(number, counters_from_cells(valid, [*VECTOR, "n"], self.sketch))
 
     def current(self) -> DataFrame:
-        return self.counters.read()
+        return self.counters.read().where("counter != 0").drop("n")
+
+    def store(self) -> SketchStore:
+        """The sketches as they stand, ready to be searched."""
+        return SketchStore(self.counters.read(), self.sketch)
 
 
 class MomentTracker(FeedJob):
@@ -141,7 +149,7 @@ class DailyTripleWatch(FeedJob):
 
         members = "explode(array(id_a, id_b, id_c))"
         entry_pairs = (
-            self.entries.join(added.select("set_id").distinct(), "set_id", "left_semi")
+            related(self.entries, added, ["set_id"])
             .selectExpr("*", f"{members} AS id")
             .selectExpr("entry_id", *VECTOR, f"{members} AS other")
         )

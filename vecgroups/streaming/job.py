@@ -47,22 +47,6 @@ class StreamJob(ABC):
         return LoggedTable(self.spark, f"{self.folder}/{name}", schema, merge)
 
 
-def in_range(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``history`` whose ``keys`` lie between their least and greatest values in ``batch``.
-
-    Where keys grow with time, as ids and days tend to, the scan then skips all but the recent files.
-    """
-    bounds = batch.agg(*(extreme(key) for key in keys for extreme in (F.min, F.max))).first()
-    for key, least, greatest in zip(keys, bounds[::2], bounds[1::2]):
-        history = history.where(F.col(key).between(least, greatest))
-    return history
-
-
-def related(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``history`` that agree with some row of ``batch`` in the ``keys``."""
-    return in_range(history, batch, keys).join(batch.select(*keys).distinct(), list(keys), "left_semi")
-
-
 def adding_up(keys: Sequence[str]) -> Merge:
     """The merge that sums all other columns for each value of ``keys``."""
 

@@ -12,10 +12,11 @@ from vecgroups import defaults
 from vecgroups.operators import revisions
 from vecgroups.operators.counting import count_by_search
 from vecgroups.operators.search import Search, find_triples
+from vecgroups.operators.skew import related
 from vecgroups.operators.tiling import Tiling
 from vecgroups.operators.vectors import whole
 from vecgroups.sources.tables import SCHEMAS
-from vecgroups.streaming.job import StreamJob, adding_up, related
+from vecgroups.streaming.job import StreamJob, adding_up
 
 
 class TripleReporter(StreamJob):
