@@ -5,7 +5,7 @@ from decimal import Decimal
 import numpy as np
 import pyarrow as pa
 
-from vecgroups.kernels.arrow import BATCH_RESULTS, to_batches
+from vecgroups.kernels.arrow import BATCH_RESULTS, read_ahead, to_batches
 from vecgroups.operators.batches import map_parts
 from vecgroups.operators.skew import with_shards
 
@@ -51,3 +51,12 @@ def test_results_of_every_shape_are_packed_into_one_batch():
 def test_many_results_are_passed_on_in_several_batches():
     batches = to_batches(({"number": k} for k in range(BATCH_RESULTS + 5)), pa.schema({"number": pa.int32()}))
     assert [len(batch) for batch in batches] == [BATCH_RESULTS, 5]
+
+
+def test_batches_are_read_ahead_only_up_to_the_limit():
+    batches = [pa.record_batch({"value": np.full(10, number)}) for number in range(6)]
+    source = iter(batches)
+    assert next(read_ahead(source, limit=200)) == batches[0]
+    assert list(source) == batches[3:]
+    for limit in (0, 200, 10**6):
+        assert list(read_ahead(batches, limit)) == batches

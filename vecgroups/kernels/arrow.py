@@ -1,5 +1,6 @@
 """Conversions between the Arrow columns that Spark exchanges and NumPy arrays."""
 
+from collections import deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import chain, groupby, pairwise
@@ -14,6 +15,8 @@ from vecgroups.kernels.exact import magnitude, sized_for
 
 BATCH_BYTES = 2**21
 BATCH_RESULTS = 1024
+# More than the input of a search task of the usual size.
+READ_AHEAD_BYTES = 2**28
 
 Columns = Mapping[str, Any]
 """Result rows by column name: an array or list for each column, or one value for all its rows."""
@@ -47,6 +50,23 @@ def used_columns_of(rows: pa.RecordBatch) -> np.ndarray:
     return _scattered(rows["vec"], columns, len(used))
 
 
+def read_ahead(batches: Iterable[pa.RecordBatch], limit: int = READ_AHEAD_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same batches, received up to ``limit`` bytes before they are handed on.
+
+    A task then has its input before it sends results. Its connection to the executor is thus not
+    full in both directions at once, a state in which a loopback connection can stall.
+    """
+    held, size = deque(), 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.get_total_buffer_size()
+        while size > limit:
+            size -= held[0].get_total_buffer_size()
+            yield held.popleft()
+    while held:
+        yield held.popleft()
+
+
 def runs_of_equal_keys(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[dict[str, Any], pa.RecordBatch]]:
