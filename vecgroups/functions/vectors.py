@@ -1,8 +1,12 @@
 """Expressions on whole vectors."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vecgroups.functions.moments import EXACT
+
 INT32_LIMIT = 2**31
 
 
@@ -19,6 +23,24 @@ def has_negative(vec: Column) -> Column:
     return F.array_min(vec) < 0
 
 
+def added(*vectors: Column) -> Column:
+    """The element-wise sum of vectors of one length, in 64 bits."""
+    return reduce(lambda left, right: F.zip_with(left, right, lambda x, y: x.cast("bigint") + y), vectors)
+
+
+def element_sum(vec: Column) -> Column:
+    """The exact sum of the elements, as a decimal. Decimals are slow, so 64 bits are tried first."""
+    quick = F.aggregate(vec, F.lit(0).cast("bigint"), F.try_add)
+    return F.coalesce(quick, _decimal_sum(vec))
+
+
+def dot_product(left: Column, right: Column) -> Column:
+    """The exact dot product of two vectors of one length, as a decimal; 64 bits are tried first."""
+    quick = F.zip_with(left, right, lambda x, y: F.try_multiply(x.cast("bigint"), y))
+    wide = F.zip_with(left, right, lambda x, y: x.cast(EXACT) * y)
+    return F.coalesce(element_sum(quick), _decimal_sum(wide))
+
+
 def is_quantisable(floats: Column, scale: float) -> Column:
     """Whether every element of a non-empty float vector scales to a 32-bit integer."""
 
@@ -32,3 +54,7 @@ def is_quantisable(floats: Column, scale: float) -> Column:
 def quantise(floats: Column, scale: float) -> Column:
     """Each element times ``scale``, taken down to the next integer."""
     return F.transform(floats, lambda element: F.floor(element.cast("double") * scale).cast("int"))
+
+
+def _decimal_sum(vec: Column) -> Column:
+    return F.aggregate(vec, F.lit(0).cast(EXACT), lambda total, element: total + element)

@@ -140,7 +140,7 @@ def triple_kernel(
             scores = tile.variance.scores(triples)
             columns = {**tile.named(triples), "variance": tile.variance.values(scores)}
             if search.sketch:
-                columns |= _estimates(tile, search, conditions[search].weights, triples)
+                columns |= estimate_columns(tile, search, conditions[search].weights, triples)
             for name, mark in marks.items():
                 weights = conditions[mark].weights
                 marked = scores if weights is tile.variance else weights.scores(triples)
@@ -169,7 +169,8 @@ def find_triple_sums(tiling: Tiling, search: Search) -> DataFrame:
     return map_searches(tiling, [search], kernel, schema).drop("n")
 
 
-def _estimates(tile: Tile, search: Search, weights: Weights, triples: np.ndarray) -> Columns:
+def estimate_columns(tile: Tile, search: Search, weights: Weights, triples: np.ndarray) -> Columns:
+    """The ``estimate`` of each triple under a sketch search, and the ``cutoff`` that it is compared with."""
     estimate, cutoff = weights.values(weights.scores(triples)), float(search.cutoff(tile.n, tile.context))
     if search.margin == OWN_MASS:
         mass = tile.matrix.sum(axis=1).astype(np.float64)[triples].sum(axis=0)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from vecgroups.functions.countmin import CountMin
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
-from vecgroups.kernels.triples import all_scores
+from vecgroups.kernels.triples import all_scores, passing
 from vecgroups.kernels.weights import Weights
 from vecgroups.operators.counting import count_clauses, labelled, summed_counts
-from vecgroups.operators.search import Search
+from vecgroups.operators.search import TRIPLE, Search, conditions_for, estimate_columns, map_searches
 from vecgroups.operators.tiling import Tiling
 
 
@@ -52,6 +52,31 @@ def coarsest_good_sketch(agreed: DataFrame, keys: Sequence[str], percent: int) -
     return chosen.select(*keys, "n_true", "choice.*")
 
 
+def misjudged_triples(tiling: Tiling, search: Search) -> DataFrame:
+    """The triples on which a sketch search and the exact one differ, with ``estimate, cutoff, variance``.
+
+    The ``error`` is ``missed`` if only the exact search reports a triple, and ``false_alarm`` if only the
+    sketch search does. Triples on which they agree never leave their task.
+    """
+    exact = Search(search.tau, search.side)
+
+    def kernel(tile: Tile) -> Iterator[Columns]:
+        conditions = conditions_for(tile, [exact, search])
+        true, reported = conditions[exact], conditions[search]
+        for error, met, unmet in (("missed", true, reported), ("false_alarm", reported, true)):
+            for triples in passing(tile, met):
+                wrong = triples[:, ~unmet.accepts(unmet.weights.scores(triples))]
+                yield {
+                    **tile.named(wrong),
+                    "error": error,
+                    **estimate_columns(tile, search, reported.weights, wrong),
+                    "variance": tile.variance.values(tile.variance.scores(wrong)),
+                }
+
+    schema = f"{tiling.id_fields(*TRIPLE)}, error string, estimate double, cutoff double, variance double"
+    return map_searches(tiling, [search], kernel, schema).drop("n")
+
+
 def estimate_errors(tiling: Tiling, sketches: Sequence[CountMin]) -> DataFrame:
     """For each set and sketch, the mean and the greatest distance between estimate and variance."""
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vecgroups import defaults
 from vecgroups.functions.countmin import HASH_ROWS, CountMin
 from vecgroups.operators import sketches, summaries
+from vecgroups.operators.contributions import member_contributions
 from vecgroups.operators.listed import evaluate_entries
 from vecgroups.plans.inputs import stored_vectors
 from vecgroups.sources.output import Output
@@ -21,6 +22,11 @@ def listed_triple_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_entries(entries, read_table(spark, data_dir, "stored_vectors"))
 
 
+def listed_triple_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each listed triple's variance among its members, to show which one to replace."""
+    return member_contributions(read_table(spark, data_dir, "listed_triples"), stored_vectors(spark, data_dir))
+
+
 def merge_listed_sketches(
     spark: SparkSession, data_dir: str, *, epsilon: float = defaults.EPSILON
 ) -> DataFrame:

@@ -209,6 +209,20 @@ def sketch_precision_recall(
     return sketch_quality.with_rates(sketch_quality.agreement(tiling, searches, pooled=True))
 
 
+def sketch_misjudged_triples(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tau: float = defaults.HIGH_TAU,
+    side: str = HIGH,
+    epsilon: float = defaults.EPSILON,
+    family: str = AFFINE,
+) -> DataFrame:
+    """List the stored triples that a sketch search misses or wrongly reports, to explain a poor score."""
+    tiling = Tiling(stored_vectors(spark, data_dir), weigh=True)
+    return sketch_quality.misjudged_triples(tiling, Search(tau, side, CountMin(epsilon, family)))
+
+
 def choose_sketch_epsilon(
     spark: SparkSession,
     data_dir: str,
