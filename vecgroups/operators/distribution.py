@@ -85,16 +85,17 @@ def share_thresholds(
 
 
 def _tile_histogram(tile: Tile) -> Iterator[Columns]:
+    """In a sorted chunk of scores each bin is one stretch, which its least score and a search delimit."""
     scale = tile.variance.scale
     bins = {}
-    for scores in all_scores(tile, tile.variance):
+    for scores in map(np.sort, all_scores(tile, tile.variance)):
         while len(scores):
-            least = int(scores.min())
+            least = int(scores[0])
             number = (least // scale).bit_length()
-            inside = scores < scale << number
-            binned, scores = scores.compress(inside), scores.compress(~inside)
+            size = int(scores.searchsorted(min((scale << number) - 1, int(scores[-1])), side="right"))
             count, low, high = bins.get(number, (0, least, least))
-            bins[number] = count + len(binned), min(low, least), max(high, int(binned.max()))
+            bins[number] = count + size, min(low, least), max(high, int(scores[size - 1]))
+            scores = scores[size:]
     yield {
         "bin": list(bins),
         "n_triples": [count for count, _, _ in bins.values()],
