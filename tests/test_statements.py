@@ -1,5 +1,7 @@
 """Every job that SQL can state gives the same rows, columns and types as its statement."""
 
+import re
+
 import pytest
 
 from tests.comparing import assert_same_table, run_statement
@@ -7,15 +9,21 @@ from vecgroups.cli import jobs
 from vecgroups.plans import sql
 
 
+def documented_columns(name):
+    return re.split(r",\s+", re.search(r"Returns ``([^`]+)``", jobs()[name].__doc__)[1])
+
+
 @pytest.mark.parametrize("name", sql.names())
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_job_matches_its_statement(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     expected = run_statement(name, data_dir)
     assert expected.num_rows > 0 or tables != "awkward_dir"
+    assert expected.column_names == documented_columns(name)
     assert_same_table(jobs()[name](spark, data_dir).toArrow(), expected)
 
 
 @pytest.mark.parametrize("name", sorted(set(jobs()) - {*sql.names(), "search_sketch_store"}))
 def test_job_without_statement_accepts_empty_tables(spark, empty_dir, name):
-    assert jobs()[name](spark, empty_dir).count() == 0
+    result = jobs()[name](spark, empty_dir)
+    assert (result.columns, result.count()) == (documented_columns(name), 0)

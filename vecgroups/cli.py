@@ -68,7 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
         about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.add_argument("input", help="folder of input tables, or the path of vector files")
         command.add_argument("output", help="folder for the results")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")

@@ -56,9 +56,7 @@ def count_by_member(tiling: Tiling, searches: Mapping[str, Search]) -> DataFrame
     return summed_counts(by_tile, [*tiling.keys, "id"], list(searches), tiling.vectors)
 
 
-def count_clauses(
-    tiling: Tiling, lines: Sequence[Mapping[str, Clause]], sets: DataFrame | None = None
-) -> DataFrame:
+def count_clauses(tiling: Tiling, lines: Sequence[Mapping[str, Clause]], sets: DataFrame | None = None) -> DataFrame:
     """A table of counts for each set: a row for each ``line`` number, a column for each clause name."""
     names = list(lines[0])
     clauses = [line[name] for name in names for line in lines]

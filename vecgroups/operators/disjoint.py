@@ -23,9 +23,7 @@ CANDIDATES_PER_PASS = 1_000_000
 _SCAN_STEP = 256
 
 
-def disjoint_triples(
-    tiling: Tiling, tau: float, candidates_per_pass: int = CANDIDATES_PER_PASS
-) -> DataFrame:
+def disjoint_triples(tiling: Tiling, tau: float, candidates_per_pass: int = CANDIDATES_PER_PASS) -> DataFrame:
     """Go through the triples up to ``tau`` by variance, then ids; take each whose members are free.
 
     A pass brings together only a bounded start of that order for each group, and decides it. Where

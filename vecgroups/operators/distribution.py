@@ -37,9 +37,7 @@ def histogram(tiling: Tiling) -> DataFrame:
     )
 
 
-def share_thresholds(
-    tiling: Tiling, per_milles: Sequence[int], max_ranked: int = MAX_RANKED_TRIPLES
-) -> DataFrame:
+def share_thresholds(tiling: Tiling, per_milles: Sequence[int], max_ranked: int = MAX_RANKED_TRIPLES) -> DataFrame:
     """For each set and share, the least ``tau`` that admits that share of the set's triples.
 
     ``n_admitted`` counts the triples at or below it. The triples are never sorted. Each pass counts

@@ -63,9 +63,7 @@ def mass_profile(stored: DataFrame) -> DataFrame:
             F.count_if(is_first).alias("n_vectors"),
             F.count_if(F.col("pos").isNull()).alias("n_skipped"),
             F.count_if(is_first & F.col("negative")).alias("n_negative"),
-            F.try_divide(exact_sum(F.col("element")).cast("double"), F.count_if(is_first)).alias(
-                "mean_mass"
-            ),
+            F.try_divide(exact_sum(F.col("element")).cast("double"), F.count_if(is_first)).alias("mean_mass"),
         )
     )
 

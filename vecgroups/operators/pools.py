@@ -70,9 +70,7 @@ def merge_by_joins(links: DataFrame, group: Sequence[str]) -> DataFrame:
             .selectExpr(*group, "root AS id", "least(least, id) AS root")
         )
         least = links.groupBy(node).agg(F.min("root").alias("least"))
-        moved = links.join(least, node).selectExpr(
-            *group, "if(root = least, id, root) AS id", "least AS root"
-        )
+        moved = links.join(least, node).selectExpr(*group, "if(root = least, id, root) AS id", "least AS root")
         links = settle(moved.distinct())
 
 

@@ -31,9 +31,7 @@ class ResumableSearch:
         self._work = Parts(spark, f"{folder}/work")
         self._triples = Parts(spark, f"{folder}/triples")
 
-    def run(
-        self, vectors: DataFrame, *, max_units: int | None = None, block_size: int | None = None
-    ) -> int:
+    def run(self, vectors: DataFrame, *, max_units: int | None = None, block_size: int | None = None) -> int:
         """Do the units that are still open, or ``max_units`` of them. Returns how many remain."""
         work = self._work.latest() or self._divide(Tiling(vectors, block_size=block_size))
         plan = self._work.notes(work)

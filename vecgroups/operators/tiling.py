@@ -99,9 +99,7 @@ class Tiling:
         """The same layout for all but the sets or groups whose keys are the rows of ``unwanted``."""
         return self._filtered(unwanted, "left_anti")
 
-    def map(
-        self, kernel: Kernel, schema: str, *, arity: int = 3, context: DataFrame | None = None
-    ) -> DataFrame:
+    def map(self, kernel: Kernel, schema: str, *, arity: int = 3, context: DataFrame | None = None) -> DataFrame:
         """The rows that ``kernel`` yields for each tile, after the keys and ``n`` of its group.
 
         Tiles have up to ``arity`` blocks: 3 to cover triples, 2 for pairs, 1 for single vectors.
@@ -201,7 +199,8 @@ class Tiling:
     def _deal(self, rows: DataFrame, arity: int) -> DataFrame:
         """Copy each row to the tiles that hold its block; ``span`` is a tile's number of blocks.
 
-        A group's tiles are numbered consecutively from a start that depends on the group.
+        A row's ``block`` meets every choice of other blocks ``second <= third``. Equal ones name a
+        tile of two blocks, and its own block twice names the tile of one.
         """
         second = "explode(sequence(0, blocks - 1))" if arity >= 2 else "block"
         third = "explode(sequence(second, blocks - 1))" if arity == 3 else "second"
@@ -215,8 +214,7 @@ class Tiling:
                 "bigint(least(block, second, third)) AS lowest",
                 "bigint(greatest(block, second, third)) AS highest",
                 "if(span = 3, block + second + third - lowest - highest, highest) AS middle",
-                f"shiftrightunsigned(xxhash64({', '.join(self.group)}), 2) + lowest"
-                " + middle * (middle - 1) DIV 2 + highest * (highest * highest + 5) DIV 6 AS tile",
+                f"{_tile_number(self.group)} AS tile",
             )
             .where("lowest < fresh_blocks")
             .drop("second", "third", "middle", "highest", "fresh_blocks")
@@ -238,6 +236,16 @@ def map_tiles(
     return map_parts(rows, group, run, schema, part=["tile", "span", "blocks"], order=["id"], shuffle=in_turn)
 
 
+def _tile_number(group: Sequence[str]) -> str:
+    """A group's tiles are numbered consecutively, so that dealing them out by number is even.
+
+    A tile comes after all tiles of the blocks below its ``highest``; ``h`` blocks have
+    ``C(h, 1) + C(h, 2) + C(h, 3) = h (h^2 + 5) / 6`` of them. Each group starts at a hash of its keys.
+    """
+    start = f"shiftrightunsigned(xxhash64({', '.join(group)}), 2)"
+    return f"{start} + highest * (highest * highest + 5) DIV 6 + middle * (middle - 1) DIV 2 + lowest"
+
+
 def _copied_elements(arity: int) -> str:
     """About how many of a group's elements the shuffle carries."""
     return f"n_vectors * greatest(pow(blocks, {arity - 1}) / {math.factorial(arity - 1)}, 1) * n"

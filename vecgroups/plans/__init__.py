@@ -4,4 +4,9 @@ Every job is a function of a session and a ``data_dir`` with the tables of
 :mod:`vecgroups.sources.tables`, and returns a DataFrame. Jobs that read only raw lines also take
 the path of plain vector files instead. A job that writes takes an ``output_dir``, and without one
 writes to a new folder under ``spark.checkpoint.dir``. Its other parameters are keywords.
+
+A *triple* is three vectors of one set and one length, with ``id1 < id2 < id3``. Its *variance* is the
+population variance of their element-wise sum, and one that equals a threshold passes it. A listed entry
+*has a sum* if it names three different vectors of one length. Broken vectors, those that are null,
+empty or hold a null, take no part in any search.
 """

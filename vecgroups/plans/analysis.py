@@ -37,6 +37,8 @@ def full_analysis_run(
 
     All ``analyses`` share one pass over the triples; the columns of those not chosen are null.
     Writes the table ``report``, and logs how many lines were rejected or superseded.
+
+    Returns ``set_id, n_vectors, exact_20, exact_410, sketch_low, sketch_high`` for every file.
     """
     if not analyses or not set(analyses) <= set(ANALYSES):
         raise ValueError(f"analyses must be some of {list(ANALYSES)}, not {analyses!r}")
@@ -65,6 +67,9 @@ def run_search_requests(spark: SparkSession, data_dir: str, output_dir: str | No
     """Answer a queue of ordered searches on stored sets with the number of triples each one finds.
 
     A request with faulty parameters is marked as not valid and stops nothing. Writes ``results``.
+
+    Returns ``request_id, valid, n_triples`` for every request; the count is null if it is not valid, and 0
+    for an unknown set.
     """
     requests = read_table(spark, data_dir, "search_requests")
     results = answer_requests(requests, stored_vectors(spark, data_dir))

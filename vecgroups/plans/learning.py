@@ -18,6 +18,9 @@ def learn_sketch_correction(
     """Learn from single vectors how much sketches overstate, and correct listed triples' estimates.
 
     Writes the ``slopes``, one for each vector length.
+
+    Returns ``entry_id, n, estimate, slope, corrected`` for every entry that has a sum; the correction is
+    the slope times the squared mean of the sum.
     """
     output = Output(spark, "learn_sketch_correction", output_dir)
     vectors, sketch = stored_vectors(spark, data_dir), CountMin(epsilon)
@@ -28,12 +31,13 @@ def learn_sketch_correction(
     return corrected.select("entry_id", "n", "estimate", "slope", "corrected")
 
 
-def learn_set_basis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, count: int = 5
-) -> DataFrame:
+def learn_set_basis(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, count: int = 5) -> DataFrame:
     """Learn each stored set's ``count`` main patterns, and give the share of variance they keep.
 
     Writes the ``directions`` and each vector's ``coordinates`` along them.
+
+    Returns ``set_id, n, k, n_vectors, kept_share`` for every set, length and number of patterns, unless all
+    its vectors are constant.
     """
     output = Output(spark, "learn_set_basis", output_dir)
     tiling = basis.basis_tiling(stored_vectors(spark, data_dir))
@@ -49,6 +53,8 @@ def learn_pair_screen(
 
     Writes the labelled ``pairs`` and the ``model``, and reports its quality on the held-out pairs beside
     that of ranking them by the variance of their own sum. With nothing to learn from, all score 0.5.
+
+    Returns ``set_id, id1, id2, completes, held_out, score`` for every pair.
     """
     output = Output(spark, "learn_pair_screen", output_dir)
     pairs = output.write(

@@ -17,20 +17,29 @@ SUMMARY_SIZE = len(HASH_ROWS) * CountMin(defaults.EPSILON).width
 
 
 def listed_triple_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean and variance of each listed triple's sum, or the reason why there is none."""
+    """Give the mean and variance of each listed triple's sum, or the reason why there is none.
+
+    Returns ``entry_id, status, mean, variance`` for every entry. The status is the first that applies of
+    incomplete, repeated, unknown, broken, uneven and ok; only the last has figures.
+    """
     entries = read_table(spark, data_dir, "listed_triples")
     return evaluate_entries(entries, read_table(spark, data_dir, "stored_vectors"))
 
 
 def listed_triple_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each listed triple's variance among its members, to show which one to replace."""
+    """Split each listed triple's variance among its members, to show which one to replace.
+
+    Returns ``entry_id, id, contribution, variance`` for each member of every entry that has a sum. The
+    contributions add up to the variance, and a negative one offsets the others.
+    """
     return member_contributions(read_table(spark, data_dir, "listed_triples"), stored_vectors(spark, data_dir))
 
 
-def merge_listed_sketches(
-    spark: SparkSession, data_dir: str, *, epsilon: float = defaults.EPSILON
-) -> DataFrame:
-    """Merge the count-min sketches of each listed triple's members into one."""
+def merge_listed_sketches(spark: SparkSession, data_dir: str, *, epsilon: float = defaults.EPSILON) -> DataFrame:
+    """Merge the count-min sketches of each listed triple's members into one.
+
+    Returns ``entry_id, hash_row, counters`` for each sketch row of every entry that has a sum.
+    """
     entries = read_table(spark, data_dir, "listed_triples")
     return sketches.merged_sketches(entries, stored_vectors(spark, data_dir), CountMin(epsilon))
 
@@ -43,7 +52,10 @@ def listed_triple_estimates(
     high_tau: float = defaults.HIGH_TAU,
     epsilon: float = defaults.EPSILON,
 ) -> DataFrame:
-    """Judge each listed triple as the sketch searches would: its estimate, margin and verdicts."""
+    """Judge each listed triple as the sketch searches would: its estimate, margin and verdicts.
+
+    Returns ``entry_id, estimate, margin, is_low, is_high`` for every entry that has a sum.
+    """
     vectors = stored_vectors(spark, data_dir)
     estimates = sketches.listed_estimates(read_table(spark, data_dir, "listed_triples"), vectors, CountMin(epsilon))
     estimate, margin = F.col("estimate"), F.col("margin")
@@ -63,6 +75,8 @@ def compact_variance_estimates(
 
     Their error is relative to the variance and holds for negative elements too, neither of which is
     true of count-min sketches. Writes ``summaries``, and estimates from that table alone.
+
+    Returns ``entry_id, n, estimate`` for every entry that has a sum.
     """
     output = Output(spark, "compact_variance_estimates", output_dir)
     vectors = spread(stored_vectors(spark, data_dir))

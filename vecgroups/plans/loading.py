@@ -23,6 +23,8 @@ def load_vector_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Quoted fields lose their quotes, and repeated ids all stay. Landed lines are first laid out as
     files again. Writes ``vectors`` and reports how many lines were rejected.
+
+    Returns ``set_id, id, vec`` for every good line, with the id as it was written.
     """
     output = Output(spark, "load_vector_csv", output_dir)
     if holds_tables(spark, data_dir):
@@ -41,6 +43,8 @@ def load_vector_lines(spark: SparkSession, data_dir: str, output_dir: str | None
     """Load raw lines into a table with one vector for each id: that of its last well-formed line.
 
     Writes ``vectors`` and reports how many lines were rejected and how many superseded.
+
+    Returns ``set_id, id, line_no, vec`` for every id, with the number of the line that won.
     """
     output = Output(spark, "load_vector_lines", output_dir)
     lines = read_lines(spark, data_dir)
@@ -53,6 +57,9 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | N
     """Load permissively, and return every unreadable line with the reason, for its sender to repair.
 
     Writes ``quarantine`` and ``vectors``, and fails unless the two account for every line.
+
+    Returns ``set_id, line_no, reason, token_no, line`` for every rejected line. The reason is the first
+    that applies of blank, no_list, no_id, bad_token and out_of_range; the last two name the token, from 0.
     """
     output = Output(spark, "quarantine_bad_lines", output_dir)
     lines = read_lines(spark, data_dir)
@@ -68,8 +75,10 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | N
 def validate_vector_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load strictly: a file is taken whole if it is flawless and as declared, or not at all.
 
-    Writes and returns ``validation``, a row for each file in the catalogue, and writes the
-    ``vectors`` of the accepted files.
+    Writes the ``validation`` and the ``vectors`` of the accepted files.
+
+    Returns ``set_id, n_lines, n_rejected, first_rejected, n_ids, n_repeated_ids, n_lengths, accepted`` for
+    every file in the catalogue.
     """
     output = Output(spark, "validate_vector_files", output_dir)
     lines = spread(read_table(spark, data_dir, "vector_lines"))
@@ -84,18 +93,27 @@ def sum_repeated_ids(spark: SparkSession, data_dir: str, output_dir: str | None
     """Load files in which the lines of one id are shares of one vector, and add the shares up.
 
     Lines of different lengths stay apart. Writes ``vectors``.
+
+    Returns ``set_id, id, n, n_lines, vec`` for every id and length, with 64-bit elements.
     """
     summed = parsing.summed_vectors(read_lines(spark, data_dir))
     return Output(spark, "sum_repeated_ids", output_dir).write("vectors", summed)
 
 
 def preview_vector_files(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """Show the first ``count`` vectors of every file."""
+    """Show the first ``count`` vectors of every file.
+
+    Returns ``set_id, line_no, id, vec`` for those lines; unreadable lines take no place.
+    """
     return parsing.first_vectors(read_lines(spark, data_dir), count)
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each CSV file's field types, to expose files that are not two fields of text."""
+    """Infer each CSV file's field types, to expose files that are not two fields of text.
+
+    Returns ``set_id, field_no, field_type, n_values`` for every field, from 0. The type is the first of
+    int, bigint, double and string that holds all its non-empty values.
+    """
     return validation.field_types(read_lines(spark, data_dir))
 
 
@@ -104,6 +122,8 @@ def export_vector_files(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Broken vectors and ids that would not read back are skipped and counted. Each run publishes a new
     version under ``files``, which takes the place of the one before once it is complete.
+
+    Returns ``set_id, id, line`` as read back from the files.
     """
     output = Output(spark, "export_vector_files", output_dir)
     stored = read_table(spark, data_dir, "stored_vectors")
@@ -120,6 +140,8 @@ def vectors_from_increments(spark: SparkSession, data_dir: str, output_dir: str
     """Add a feed's increments up into dense vectors of the declared length, each increment once.
 
     Writes ``vectors``, and the ``invalid`` increments with their faults.
+
+    Returns ``set_id, id, vec, n_increments`` for every id with a valid increment.
     """
     output = Output(spark, "vectors_from_increments", output_dir)
     increments = checked_increments(spark, data_dir)
@@ -138,6 +160,8 @@ def quantise_embeddings(
     """Turn float embeddings into integer vectors: each element times ``scale``, floored.
 
     Writes ``vectors`` and reports how many rows had no such vector.
+
+    Returns ``vec_id, vec`` for every embedding whose scaled elements all fit 32 bits.
     """
     output = Output(spark, "quantise_embeddings", output_dir)
     embeddings = read_table(spark, data_dir, "embeddings")

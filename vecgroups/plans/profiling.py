@@ -15,17 +15,27 @@ from vecgroups.sources.tables import read_table
 
 
 def vector_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each stored vector's length, exact sum and sum of squares, mean and variance."""
+    """Give each stored vector's length, exact sum and sum of squares, mean and variance.
+
+    Returns ``set_id, id, n, total, sum_squares, mean, variance`` for every vector.
+    """
     return moments(stored_vectors(spark, data_dir))
 
 
 def set_mean_mass(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each stored set's mean element sum, which scales the error margin of its sketches."""
+    """Give each stored set's mean element sum, which scales the error margin of its sketches.
+
+    Returns ``set_id, n_vectors, n_skipped, n_negative, mean_mass`` for every set. Skipped vectors are the
+    broken ones; vectors with a negative element void the error bounds.
+    """
     return mass_profile(read_table(spark, data_dir, "stored_vectors"))
 
 
 def candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the pairs and triples that a search of each stored set and length would cover."""
+    """Count the pairs and triples that a search of each stored set and length would cover.
+
+    Returns ``set_id, n, n_vectors, n_pairs, n_triples`` for every set and length.
+    """
     return group_sizes(stored_vectors(spark, data_dir))
 
 
@@ -33,20 +43,29 @@ def pair_terms(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Tabulate the terms of each stored pair from which the variance of any sum follows.
 
     Writes ``pairs``.
+
+    Returns ``set_id, id1, id2, n, dot, mean_product, cross_term`` for every pair; the cross term is ``2 dot
+    / n``.
     """
     terms = variance_terms(Tiling(stored_vectors(spark, data_dir)))
     return Output(spark, "pair_terms", output_dir).write("pairs", terms)
 
 
 def triple_variance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bin the variances of all triples of each stored set by powers of two."""
+    """Bin the variances of all triples of each stored set by powers of two.
+
+    Returns ``set_id, bin, n_triples, min_variance, max_variance`` for every bin in use. Bin 0 holds
+    variances below 1, and bin k those from 2^(k-1) to below 2^k.
+    """
     return distribution.histogram(Tiling(stored_vectors(spark, data_dir)))
 
 
-def threshold_for_share(
-    spark: SparkSession, data_dir: str, *, per_milles: Sequence[int] = (1, 10, 500)
-) -> DataFrame:
-    """Find the exact threshold that admits each wanted share of a stored set's triples."""
+def threshold_for_share(spark: SparkSession, data_dir: str, *, per_milles: Sequence[int] = (1, 10, 500)) -> DataFrame:
+    """Find the exact threshold that admits each wanted share of a stored set's triples.
+
+    Returns ``set_id, per_mille, tau, n_admitted`` for every share and every set that has a triple; ties can
+    admit more than the share.
+    """
     return distribution.share_thresholds(Tiling(stored_vectors(spark, data_dir)), per_milles)
 
 
@@ -57,7 +76,11 @@ def approx_variance_quantiles(
     percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99),
     rank_error: float = 0.005,
 ) -> DataFrame:
-    """Estimate percentiles of each stored set's triple variances from a sample of its triples."""
+    """Estimate percentiles of each stored set's triple variances from a sample of its triples.
+
+    Returns ``set_id, pct, n_all, tau`` for every percentile and every set that has a triple. The rank of
+    ``tau`` is off by at most ``rank_error`` of all ``n_all`` triples.
+    """
     return sampling.estimated_percentiles(Tiling(stored_vectors(spark, data_dir)), percents, rank_error)
 
 
@@ -69,6 +92,10 @@ def approx_threshold_counts(
     relative_error: float = 0.1,
     share_error: float = 0.0005,
 ) -> DataFrame:
-    """Estimate from a sample how many triples each threshold would return for each stored set."""
+    """Estimate from a sample how many triples each threshold would return for each stored set.
+
+    Returns ``set_id, tau, n_all, n_estimated`` for every set that has a triple. An estimate is off by at
+    most ``relative_error`` of the true count or ``share_error`` of all triples, whichever is more.
+    """
     tiling = Tiling(stored_vectors(spark, data_dir))
     return sampling.estimated_counts(tiling, taus, relative_error, share_error)

@@ -15,34 +15,53 @@ from vecgroups.sources.tables import read_table
 
 
 def lowest_triples_per_set(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """Find each stored set's ``count`` steadiest triples, with no threshold to guess."""
+    """Find each stored set's ``count`` steadiest triples, with no threshold to guess.
+
+    Returns ``set_id, place, id1, id2, id3, variance`` from place 1 on; ties go to the least ids.
+    """
     return ranking.lowest_triples(Tiling(stored_vectors(spark, data_dir)), count)
 
 
 def best_triple_per_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for every stored vector the two partners that offset it best."""
+    """Find for every stored vector the two partners that offset it best.
+
+    Returns ``set_id, id, partner1, partner2, variance`` for every vector that is in a triple; ties go to
+    the least ids.
+    """
     return ranking.best_partners(Tiling(stored_vectors(spark, data_dir)))
 
 
 def best_third_for_pair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete each listed entry that lacks a third id with the vector that steadies it most."""
+    """Complete each listed entry that lacks a third id with the vector that steadies it most.
+
+    Returns ``entry_id, best_id, variance`` for every such entry, with nulls if its pair is faulty or has no
+    candidate; ties go to the least id.
+    """
     pairs = read_table(spark, data_dir, "listed_triples").where("id_c IS NULL")
     completed = best_thirds(pairs, Tiling(stored_vectors(spark, data_dir)))
     return completed.select("entry_id", "best_id", "variance")
 
 
-def low_triple_components(
-    spark: SparkSession, data_dir: str, *, tau: float = defaults.VERY_LOW_TAU
-) -> DataFrame:
-    """Split each stored set into pools of vectors that triples up to ``tau`` chain together."""
+def low_triple_components(spark: SparkSession, data_dir: str, *, tau: float = defaults.VERY_LOW_TAU) -> DataFrame:
+    """Split each stored set into pools of vectors that triples up to ``tau`` chain together.
+
+    Returns ``set_id, id, pool_id, pool_size`` for every vector; a pool is named after its least id.
+    """
     return find_pools(Tiling(stored_vectors(spark, data_dir)), Search(tau))
 
 
 def disjoint_low_triples(spark: SparkSession, data_dir: str, *, tau: float = defaults.LOW_TAU) -> DataFrame:
-    """Pick stored triples up to ``tau``, steadiest first, so that no vector is used twice."""
+    """Pick stored triples up to ``tau``, steadiest first, so that no vector is used twice.
+
+    Returns ``set_id, id1, id2, id3, variance`` for every chosen triple.
+    """
     return disjoint_triples(Tiling(stored_vectors(spark, data_dir)), tau)
 
 
 def partition_into_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrange all stored vectors into triples that no single exchange makes noticeably steadier."""
+    """Arrange all stored vectors into triples that no single exchange makes noticeably steadier.
+
+    Returns ``set_id, id, triple_id, variance`` for every vector. A triple is named after its least id, and
+    a left-over vector has nulls.
+    """
     return arrange(stored_vectors(spark, data_dir))

@@ -29,7 +29,10 @@ def sketch_low_counts(
     epsilons: Sequence[float] = defaults.LOW_EPSILONS,
     family: str = AFFINE,
 ) -> DataFrame:
-    """Count each file's triples with an estimate of at most ``tau`` plus margin, at each accuracy."""
+    """Count each file's triples with an estimate of at most ``tau`` plus margin, at each accuracy.
+
+    Returns ``set_id, width, epsilon, n_triples`` for every file and accuracy, also where the count is 0.
+    """
     lines = read_lines(spark, data_dir)
     searches = [Search(tau, LOW, CountMin(epsilon, family)) for epsilon in epsilons]
     return count_by_search(Tiling(file_vectors(lines), weigh=True), searches, lines).drop("tau")
@@ -47,6 +50,8 @@ def sketch_high_triples(
     """List each file's triples with an estimate of at least ``tau`` plus margin.
 
     Writes ``triples`` and reports their number.
+
+    Returns ``set_id, id1, id2, id3, estimate, cutoff`` for each of them; the cutoff is ``tau`` plus margin.
     """
     output = Output(spark, "sketch_high_triples", output_dir)
     tiling = Tiling(file_vectors(read_lines(spark, data_dir)), weigh=True)
@@ -64,7 +69,10 @@ def sketch_high_sweep(
     epsilons: Sequence[float] = defaults.SWEEP_EPSILONS,
     family: str = AFFINE,
 ) -> DataFrame:
-    """Count each file's high-side triples for every threshold and accuracy, all in one pass."""
+    """Count each file's high-side triples for every threshold and accuracy, all in one pass.
+
+    Returns ``set_id, width, tau, epsilon, n_triples`` for every combination, also where the count is 0.
+    """
     lines = read_lines(spark, data_dir)
     searches = [Search(tau, HIGH, CountMin(epsilon, family)) for epsilon in epsilons for tau in taus]
     counts = count_by_search(Tiling(file_vectors(lines), weigh=True), searches, lines)
@@ -82,6 +90,8 @@ def sketch_own_mass_counts(
     """Count each stored set's reported triples with a margin from each triple's own element sum.
 
     That suits sets whose vectors differ widely in size. Vectors with negative elements are left out.
+
+    Returns ``set_id, n_low, n_high`` for every stored set.
     """
     sketch = CountMin(epsilon)
     counts = {
@@ -104,6 +114,8 @@ def sketch_screen_then_verify(
 
     Only vectors without negative elements take part: their estimates are never too low, so the
     screen misses nothing. Writes the ``confirmed`` triples, and all ``candidates``.
+
+    Returns ``set_id, id1, id2, id3, estimate, variance, confirmed`` for every candidate.
     """
     output = Output(spark, "sketch_screen_then_verify", output_dir)
     screened = find_triples(
@@ -127,6 +139,8 @@ def build_sketch_store(
     """Sketch every stored vector, as a row for each counter that is not 0.
 
     Writes ``sketches``, with the width and hash parameters in ``_sketch.json`` inside it.
+
+    Returns ``set_id, id, hash_row, bucket, counter`` for those counters.
     """
     path = Output(spark, "build_sketch_store", output_dir).path("sketches")
     store = SketchStore.build(spread(stored_vectors(spark, data_dir)), CountMin(epsilon, family), path)
@@ -144,6 +158,8 @@ def search_sketch_store(
     """List the triples that a sketch search reports, from saved sketches alone.
 
     Its input is the output folder of ``build_sketch_store``. Writes ``triples``.
+
+    Returns ``set_id, id1, id2, id3, estimate, cutoff`` for every reported triple.
     """
     triples = SketchStore.open(spark, f"{store_dir}/sketches").find_triples(tau, side)
     return Output(spark, "search_sketch_store", output_dir).write("triples", triples)
@@ -161,7 +177,8 @@ def increment_sketch_counts(
     """Count each feed's triples that sketches report on the low and on the high side.
 
     Increments go straight into counters, so no vector is ever built and a feed may have any length.
-    There is a row ``set_id, n_low, n_high`` for each feed with a valid increment.
+
+    Returns ``set_id, n_low, n_high`` for every feed with a valid increment.
     """
     sketch = CountMin(epsilon, family)
     counters = sketches.counters_from_cells(valid_once(checked_increments(spark, data_dir)), [*VECTOR, "n"], sketch)
@@ -171,24 +188,31 @@ def increment_sketch_counts(
 def sketch_vector_variance(
     spark: SparkSession, data_dir: str, *, epsilons: Sequence[float] = defaults.SWEEP_EPSILONS
 ) -> DataFrame:
-    """Estimate each stored vector's own variance at each accuracy, beside the true one."""
+    """Estimate each stored vector's own variance at each accuracy, beside the true one.
+
+    Returns ``set_id, id, width, epsilon, self_product, estimate, variance`` for every vector and accuracy;
+    the self product is the least sum of squared counters of any sketch row.
+    """
     estimates = sketches.variance_estimates(
         stored_vectors(spark, data_dir), ["set_id", "id"], [CountMin(each) for each in epsilons]
     )
     return estimates.select("set_id", "id", "width", "epsilon", "self_product", "estimate", "variance")
 
 
-def sketch_pair_products(
-    spark: SparkSession, data_dir: str, *, epsilon: float = defaults.EPSILON
-) -> DataFrame:
-    """Estimate the dot product of every pair of non-negative stored vectors, and check its error."""
+def sketch_pair_products(spark: SparkSession, data_dir: str, *, epsilon: float = defaults.EPSILON) -> DataFrame:
+    """Estimate the dot product of every pair of non-negative stored vectors, and check its error.
+
+    Returns ``set_id, id1, id2, dot_estimate, dot, within_bound`` for every pair; the bound is ``epsilon``
+    times the product of the two element sums.
+    """
     return estimated_products(Tiling(non_negative(stored_vectors(spark, data_dir))), CountMin(epsilon))
 
 
-def hash_family_errors(
-    spark: SparkSession, data_dir: str, *, epsilon: float = defaults.EPSILON
-) -> DataFrame:
-    """Measure, for each stored set and hash family, how far estimates lie from true variances."""
+def hash_family_errors(spark: SparkSession, data_dir: str, *, epsilon: float = defaults.EPSILON) -> DataFrame:
+    """Measure, for each stored set and hash family, how far estimates lie from true variances.
+
+    Returns ``set_id, family, n_triples, mean_error, max_error`` for every set that has a triple.
+    """
     families = [CountMin(epsilon, family) for family in FAMILIES]
     errors = sketch_quality.estimate_errors(Tiling(stored_vectors(spark, data_dir)), families)
     return errors.drop("epsilon")
@@ -202,7 +226,11 @@ def sketch_precision_recall(
     high_taus: Sequence[int] = (defaults.HIGH_TAU, defaults.VERY_HIGH_TAU),
     epsilons: Sequence[float] = defaults.SWEEP_EPSILONS,
 ) -> DataFrame:
-    """Score the sketch searches against the exact ones over all stored sets together."""
+    """Score the sketch searches against the exact ones over all stored sets together.
+
+    Returns ``tau, width, epsilon, n_true, n_reported, n_both, precision_rate, recall_rate`` for every
+    threshold and accuracy; a rate is null if its divisor is 0.
+    """
     sides = [(tau, LOW) for tau in low_taus] + [(tau, HIGH) for tau in high_taus]
     searches = [Search(tau, side, CountMin(epsilon)) for tau, side in sides for epsilon in epsilons]
     tiling = Tiling(stored_vectors(spark, data_dir), weigh=True)
@@ -218,7 +246,11 @@ def sketch_misjudged_triples(
     epsilon: float = defaults.EPSILON,
     family: str = AFFINE,
 ) -> DataFrame:
-    """List the stored triples that a sketch search misses or wrongly reports, to explain a poor score."""
+    """List the stored triples that a sketch search misses or wrongly reports, to explain a poor score.
+
+    Returns ``set_id, id1, id2, id3, error, estimate, cutoff, variance`` for each of them; the error is
+    missed or false_alarm.
+    """
     tiling = Tiling(stored_vectors(spark, data_dir), weigh=True)
     return sketch_quality.misjudged_triples(tiling, Search(tau, side, CountMin(epsilon, family)))
 
@@ -231,7 +263,11 @@ def choose_sketch_epsilon(
     epsilons: Sequence[float] = defaults.SWEEP_EPSILONS,
     percent: int = 90,
 ) -> DataFrame:
-    """Pick each stored set's smallest sketch with ``percent`` precision and recall on the high side."""
+    """Pick each stored set's smallest sketch with ``percent`` precision and recall on the high side.
+
+    Returns ``set_id, n_true, epsilon, n_reported`` for every set with a triple from ``tau`` up; the last
+    two are null if no accuracy is good enough.
+    """
     searches = [Search(tau, HIGH, CountMin(epsilon)) for epsilon in epsilons]
     agreed = sketch_quality.agreement(Tiling(stored_vectors(spark, data_dir), weigh=True), searches)
     return sketch_quality.coarsest_good_sketch(agreed, ["set_id"], percent)

@@ -17,6 +17,9 @@ def upsert_vector_store(spark: SparkSession, data_dir: str, output_dir: str | No
 
     The versioned table ``vectors`` starts from the stored vectors; later runs on the same
     ``output_dir`` merge into it as it stands. Revisions with a broken vector go to ``ignored``.
+
+    Returns ``set_id, id, vec, revision_id`` for every vector that remains; the revision is null if it was
+    never revised.
     """
     output = Output(spark, "upsert_vector_store", output_dir)
     target = VersionedTable(spark, output.path("vectors"))
@@ -36,6 +39,9 @@ def refresh_low_triples(
 
     The versioned table ``triples`` gets the result for the stored vectors, and then that result with
     the ``changes`` merged in. Only triples with a revised member are searched again.
+
+    Returns ``set_id, id1, id2, id3, change, old_variance, new_variance`` for every triple that was added,
+    removed or changed.
     """
     output, search = Output(spark, "refresh_low_triples", output_dir), Search(tau)
     stored = read_table(spark, data_dir, "stored_vectors")

@@ -15,7 +15,10 @@ from vecgroups.streaming.replay import replay
 
 
 def stream_load_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each id's latest vector current while the lines of vector files arrive."""
+    """Keep each id's latest vector current while the lines of vector files arrive.
+
+    Returns ``set_id, id, line_no, vec, n_versions`` for every id, from its highest well-formed line.
+    """
     job = streaming.LineLoader(spark, Output(spark, "stream_load_lines", output_dir).folder)
     return replay(read_table(spark, data_dir, "vector_lines"), job)
 
@@ -23,7 +26,10 @@ def stream_load_lines(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_low_triples(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tau: float = defaults.LOW_TAU
 ) -> DataFrame:
-    """Report each triple with a variance of at most ``tau`` as soon as its last member arrives."""
+    """Report each triple with a variance of at most ``tau`` as soon as its last member arrives.
+
+    Returns ``set_id, id1, id2, id3, variance`` for everything that was reported.
+    """
     job = streaming.TripleReporter(spark, Output(spark, "stream_low_triples", output_dir).folder, tau)
     return replay(read_table(spark, data_dir, "stored_vectors"), job)
 
@@ -35,7 +41,10 @@ def stream_revised_counts(
     *,
     taus: Sequence[int] = defaults.EXACT_TAUS,
 ) -> DataFrame:
-    """Keep each stored set's threshold counts current while its vectors are revised."""
+    """Keep each stored set's threshold counts current while its vectors are revised.
+
+    Returns ``set_id, tau, n_triples`` for every threshold and every stored or revised set.
+    """
     job = streaming.CountTracker(spark, Output(spark, "stream_revised_counts", output_dir).folder, taus)
     job.start_from(read_table(spark, data_dir, "stored_vectors"))
     return replay(read_table(spark, data_dir, "vector_revisions"), job)
@@ -44,23 +53,31 @@ def stream_revised_counts(
 def stream_sketch_counters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, epsilon: float = defaults.EPSILON
 ) -> DataFrame:
-    """Keep a count-min sketch of every feed vector straight from its increments."""
+    """Keep a count-min sketch of every feed vector straight from its increments.
+
+    Returns ``set_id, id, hash_row, bucket, counter`` for every counter that is not 0.
+    """
     folder = Output(spark, "stream_sketch_counters", output_dir).folder
     job = streaming.SketchTracker(spark, folder, read_table(spark, data_dir, "vector_sets"), epsilon)
     return replay(read_table(spark, data_dir, "vector_increments"), job)
 
 
 def stream_vector_moments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the exact mean and variance of every feed vector while its increments arrive."""
+    """Keep the exact mean and variance of every feed vector while its increments arrive.
+
+    Returns ``set_id, id, n, total, mean, variance`` for every id with a valid increment.
+    """
     folder = Output(spark, "stream_vector_moments", output_dir).folder
     job = streaming.MomentTracker(spark, folder, read_table(spark, data_dir, "vector_sets"))
     return replay(read_table(spark, data_dir, "vector_increments"), job)
 
 
-def stream_daily_triple_variance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Watch the listed triples of feeds: the variance of what their members add up to each day."""
+def stream_daily_triple_variance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Watch the listed triples of feeds: the variance of what their members add up to each day.
+
+    Returns ``entry_id, event_day, n_increments, variance`` for every entry and day with an increment that
+    was received within 24 hours.
+    """
     job = streaming.DailyTripleWatch(
         spark,
         Output(spark, "stream_daily_triple_variance", output_dir).folder,

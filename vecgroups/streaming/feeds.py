@@ -52,9 +52,7 @@ class FeedJob(StreamJob):
 class SketchTracker(FeedJob):
     """Keeps the count-min counters of every feed vector, without keeping the vectors."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, catalogue: DataFrame, epsilon: float = defaults.EPSILON
-    ):
+    def __init__(self, spark: SparkSession, folder: str, catalogue: DataFrame, epsilon: float = defaults.EPSILON):
         super().__init__(spark, folder, catalogue)
         self.sketch = CountMin(epsilon)
         self.counters = self.table(

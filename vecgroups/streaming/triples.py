@@ -29,9 +29,7 @@ class TripleReporter(StreamJob):
         super().__init__(spark, folder)
         self.search = Search(tau)
         self.vectors = self.table("vectors", SCHEMAS["stored_vectors"], lambda vectors: vectors)
-        self.triples = self.table(
-            "triples", "set_id bigint, id1 string, id2 string, id3 string, variance double"
-        )
+        self.triples = self.table("triples", "set_id bigint, id1 string, id2 string, id3 string, variance double")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         new = self.vectors.append(number, whole(batch))
@@ -51,9 +49,7 @@ class CountTracker(StreamJob):
         self.taus = sorted(set(taus))
         self.searches = [Search(tau) for tau in self.taus]
         self.versions = self.table("versions", revisions.VERSION_SCHEMA, revisions.latest_versions)
-        self.counts = self.table(
-            "counts", "set_id bigint, tau int, n_triples bigint", adding_up(["set_id", "tau"])
-        )
+        self.counts = self.table("counts", "set_id bigint, tau int, n_triples bigint", adding_up(["set_id", "tau"]))
 
     def start_from(self, stored: DataFrame) -> None:
         """Take the stored vectors as the state before the first batch, unless that has been done."""
@@ -66,9 +62,7 @@ class CountTracker(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         arriving = self.versions.append(number, revisions.revised_versions(batch))
         affected = revisions.affected_tiling(self.versions.log(before=number), arriving)
-        named_sets = batch.select(
-            "set_id", F.explode(F.lit(self.taus)).alias("tau"), F.lit(0).alias("n_triples")
-        )
+        named_sets = batch.select("set_id", F.explode(F.lit(self.taus)).alias("tau"), F.lit(0).alias("n_triples"))
         changes = revisions.count_changes(affected, self.searches).unionByName(named_sets)
         self.counts.append(number, self.counts.merge(changes))
 
