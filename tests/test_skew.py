@@ -11,11 +11,15 @@ from vecgroups.operators.increments import checked, valid_once
 JOBS_WITH_LOOKUPS = [
     "best_third_for_pair",
     "learn_sketch_correction",
+    "listed_triple_contributions",
     "listed_triple_estimates",
+    "listed_triple_variance",
+    "low_triple_components",
     "refresh_low_triples",
     "run_search_requests",
     "stream_daily_triple_variance",
     "stream_low_triples",
+    "sum_repeated_ids",
     "validate_vector_files",
     "vectors_from_increments",
 ]
@@ -46,6 +50,13 @@ def test_lookups_equal_plain_joins(large, n_keys):
     assert_same_rows(skew.related(rows, table, ["key"]).collect(), rows.join(table, "key", "left_semi").collect())
 
 
+@pytest.mark.parametrize(("length", "join"), [(4, "BroadcastHashJoin"), (4000, "SortMergeJoin")])
+def test_long_texts_count_towards_the_broadcast_limit(large, capsys, length, join):
+    table = large.range(1).selectExpr("id", f"repeat('x', {length}) AS name")
+    skew.lookup(large.range(3), table, ["id"]).explain()
+    assert join in capsys.readouterr().out
+
+
 def test_exact_copies_of_a_hot_row_are_spread(large):
     rows = large.range(0, 6000, 1, 40).selectExpr("if(id % 2 = 0, 0, id) AS key")
     assert largest_share(skew.lookup(rows, large.range(6000).toDF("key"), ["key"])) < 0.25

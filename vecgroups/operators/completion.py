@@ -20,7 +20,7 @@ from vecgroups.kernels.weights import pair_spreads
 from vecgroups.operators.batches import Key, map_parts
 from vecgroups.operators.pairs import PAIR, pair_batches
 from vecgroups.operators.search import TRIPLE, Search, find_triples
-from vecgroups.operators.skew import broadcast_if_few, with_shards
+from vecgroups.operators.skew import broadcast_if_few, lookup, salted_join, with_shards
 from vecgroups.operators.tiling import LARGE_GROUP, MAX_BLOCK_ELEMENTS, MAX_BLOCK_VECTORS, Tiling
 from vecgroups.sources.workspace import settle, settle_and_count
 
@@ -47,7 +47,7 @@ def best_thirds(pairs: DataFrame, tiling: Tiling) -> DataFrame:
         .groupBy(key)
         .agg(F.min(F.struct("order_key", "third", "variance")).alias("best"))
     )
-    return ordered.join(best, key, "left").selectExpr(*pairs.columns, "best.third AS best_id", "best.variance")
+    return lookup(ordered, best, key, "left").selectExpr(*pairs.columns, "best.third AS best_id", "best.variance")
 
 
 def find_rare_triples(tiling: Tiling, tau: float, large_group: int = LARGE_GROUP) -> DataFrame:
@@ -80,7 +80,7 @@ def find_rare_triples(tiling: Tiling, tau: float, large_group: int = LARGE_GROUP
     sparse = tiling.restricted_to(few)
     pairs = sparse.map(lambda tile: map(tile.named, light_pairs(tile)), tiling.id_fields(*PAIR), arity=2)
     in_order = F.sort_array(F.array(*PAIR, "third"))
-    completed = complete_pairs(pairs.drop("n"), sparse, within_tau).select(
+    completed = complete_pairs(settle(pairs.drop("n")), sparse, within_tau).select(
         *tiling.keys, *(in_order[place].alias(name) for place, name in enumerate(TRIPLE)), "variance"
     )
     return completed.distinct().unionByName(find_triples(tiling.without(few), Search(tau)))
@@ -119,11 +119,15 @@ def complete_pairs(pairs: DataFrame, tiling: Tiling, choose: Choice) -> DataFram
 
 
 def _with_vectors(pairs: DataFrame, tiling: Tiling) -> DataFrame:
-    for place in (1, 2):
-        members = tiling.vectors.selectExpr(*tiling.keys, f"id AS id{place}", f"vec AS vec{place}")
-        pairs = pairs.join(members, [*tiling.keys, f"id{place}"])
-    # An equality of the lengths would become a join key, and the lookups could not share one shuffle.
-    return pairs.where("size(vec1) - size(vec2) = 0").withColumn("n", F.size("vec1"))
+    """The pairs of two vectors of one length ``n``, with those vectors, in either order, as ``vec1, vec2``."""
+    members = pairs.withColumn("id", F.explode(F.array(*PAIR)))
+    return (
+        salted_join(members, tiling.vectors, [*tiling.keys, "id"])
+        .groupBy(*tiling.group, *PAIR)
+        .agg(F.collect_list("vec").alias("vectors"))
+        .where("size(vectors) = 2")
+        .selectExpr(*tiling.group, *PAIR, "vectors[0] AS vec1", "vectors[1] AS vec2")
+    )
 
 
 def _each_of(count: str) -> Column:

@@ -4,11 +4,12 @@ For ``z = a + b + c``, ``variance(z) = cov(a, z) + cov(b, z) + cov(c, z)``. A me
 with the sum is negative offsets the others; the one with the greatest is the first to replace.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecgroups.functions.vectors import added, dot_product, element_sum
-from vecgroups.operators.listed import MEMBERS, names_three_ids
+from vecgroups.operators.listed import each_member, names_three_ids
+from vecgroups.operators.skew import salted_join
 
 
 def member_contributions(entries: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -16,18 +17,21 @@ def member_contributions(entries: DataFrame, vectors: DataFrame) -> DataFrame:
 
     An entry's contributions add up to its ``variance``. All is exact up to the final division.
     """
-    n, summed = F.col("n"), F.col("summed")
-    # A spread is a covariance times the squared length, which makes it an integer.
-    spreads = (
-        n * dot_product(F.col(_vec(member)), summed) - element_sum(F.col(_vec(member))) * F.col("total")
-        for member in MEMBERS
-    )
+
+    def spread(vec: Column) -> Column:
+        """The covariance with the sum times the squared length, which makes it an integer."""
+        return F.col("n") * dot_product(vec, F.col("summed")) - element_sum(vec) * F.col("total")
+
+    named = entries.where(names_three_ids()).select("entry_id", "set_id", each_member())
     return (
-        _with_member_vectors(entries, vectors)
-        .withColumn("summed", added(*(F.col(_vec(member)) for member in MEMBERS)))
-        .withColumns({"n": F.size(summed), "total": element_sum(summed)})
-        .select("entry_id", n, F.array(*MEMBERS).alias("ids"), F.array(*spreads).alias("spreads"))
-        .select("entry_id", n, "spreads", F.posexplode("ids").alias("place", "id"))
+        salted_join(named, vectors, ["set_id", "id"])
+        .groupBy("entry_id", F.size("vec").alias("n"))
+        .agg(F.collect_list(F.struct("id", "vec")).alias("members"))
+        .where("size(members) = 3")
+        .withColumn("summed", added(*(F.col("members")[place]["vec"] for place in range(3))))
+        .withColumn("total", element_sum(F.col("summed")))
+        .withColumn("spreads", F.transform("members.vec", spread))
+        .select("entry_id", "n", "spreads", F.posexplode("members.id").alias("place", "id"))
         .selectExpr(
             "entry_id",
             "id",
@@ -35,18 +39,3 @@ def member_contributions(entries: DataFrame, vectors: DataFrame) -> DataFrame:
             "double(spreads[0] + spreads[1] + spreads[2]) / pow(n, 2) AS variance",
         )
     )
-
-
-def _with_member_vectors(entries: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The three joins share one shuffle of the vectors, and adaptive execution splits a hot vector."""
-    joined = entries.where(names_three_ids())
-    for member in MEMBERS:
-        # Vectors compress so well that their size on disk is no bound for a broadcast.
-        named = vectors.selectExpr("set_id", f"id AS {member}", f"vec AS {_vec(member)}").hint("merge")
-        joined = joined.join(named, ["set_id", member])
-    lengths = [F.size(_vec(member)) for member in MEMBERS]
-    return joined.where(F.least(*lengths) == F.greatest(*lengths))
-
-
-def _vec(member: str) -> str:
-    return f"vec_of_{member}"

@@ -12,7 +12,7 @@ from vecgroups.functions.vectors import is_whole
 from vecgroups.kernels.arrow import Columns, runs_of_equal_keys, to_matrix
 from vecgroups.kernels.exact import quotients, sums_of_squares, variances
 from vecgroups.operators.batches import Key, MatrixFunction, in_small_steps, map_parts
-from vecgroups.operators.skew import with_shards
+from vecgroups.operators.skew import broadcast_if_small, lookup, with_shards
 from vecgroups.operators.vectors import whole
 
 MEMBERS = ("id_a", "id_b", "id_c")
@@ -24,6 +24,11 @@ def names_three_ids() -> Column:
     return F.expr("id_a != id_b AND id_a != id_c AND id_b != id_c")
 
 
+def each_member() -> Column:
+    """Turns an entry into three rows, one for the ``id`` of each member."""
+    return F.explode(F.array(*MEMBERS)).alias("id")
+
+
 def evaluate_entries(entries: DataFrame, stored: DataFrame) -> DataFrame:
     """Each entry's ``status``, and if that is ``ok`` the ``mean`` and ``variance`` of its sum."""
 
@@ -46,9 +51,9 @@ def faulty_entries(entries: DataFrame, stored: DataFrame) -> DataFrame:
             WHEN min(n) = 0 THEN 'broken'
             WHEN min(n) < max(n) THEN 'uneven'
         END AS status"""
+    members = entries.select("entry_id", "set_id", names_three_ids().alias("different"), each_member())
     return (
-        entries.select("entry_id", "set_id", names_three_ids().alias("different"), _each_member())
-        .join(lengths, ["set_id", "id"], "left")
+        lookup(members, lengths, ["set_id", "id"], "left")
         .groupBy("entry_id", "different")
         .agg(F.expr(status))
         .where("status IS NOT NULL")
@@ -75,8 +80,8 @@ def map_listed_sums(
         vectors = vectors.withColumn("n", F.size("vec"))
     asked = entries.where(names_three_ids()).select("set_id", "entry_id", *MEMBERS)
     asked = with_shards(asked, ["set_id"], ["entry_id"], entries_per_shard).drop("shards")
-    named = asked.select("set_id", "shard", _each_member()).distinct()
-    members = vectors.select("set_id", "id", "n", "vec").join(named, ["set_id", "id"])
+    named = asked.select("set_id", "shard", each_member()).distinct()
+    members = vectors.select("set_id", "id", "n", "vec").join(broadcast_if_small(named), ["set_id", "id"])
 
     def run(_: Key, rows: pa.RecordBatch) -> Iterator[Columns]:
         *by_length, (_, listed) = runs_of_equal_keys([rows], ["n"])
@@ -89,7 +94,3 @@ def map_listed_sums(
 
     rows = members.unionByName(asked, allowMissingColumns=True)
     return map_parts(rows, ["set_id"], run, f"entry_id bigint, n int, {schema}", part=["shard"], order=["n"])
-
-
-def _each_member() -> Column:
-    return F.explode(F.array(*MEMBERS)).alias("id")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecgroups.functions.text import is_vector, line_fault, line_id, line_list, parse_list
+from vecgroups.operators.skew import lookup
 from vecgroups.operators.vectors import sparse_from_cells
 from vecgroups.sources.workspace import Figures, settle
 
@@ -73,12 +74,10 @@ def summed_vectors(lines: DataFrame) -> DataFrame:
     """
     key = ["set_id", "id", "n"]
     shares = settle(parse_lines(lines).selectExpr("set_id", "id", "size(vec) AS n", "vec"))
-    repeated = shares.groupBy(key).count().where("count > 1")
-    single = shares.join(repeated, key, "left_anti").selectExpr(
-        *key, "1L AS n_lines", "cast(vec AS array<bigint>) AS vec"
-    )
+    shares = lookup(shares, shares.groupBy(key).count().where("count > 1"), key, "left")
+    single = shares.where("count IS NULL").selectExpr(*key, "1L AS n_lines", "cast(vec AS array<bigint>) AS vec")
     cells = (
-        shares.join(repeated, key, "left_semi")
+        shares.where("count IS NOT NULL")
         .select(*key, F.posexplode("vec").alias("pos", "amount"))
         .groupBy(*key, "pos")
         .agg(F.sum("amount").alias("amount"), F.count("*").alias("n_lines"))

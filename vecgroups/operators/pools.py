@@ -12,6 +12,7 @@ from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
 from vecgroups.operators.batches import Key, map_parts
 from vecgroups.operators.search import Search, map_searches, matches
+from vecgroups.operators.skew import lookup
 from vecgroups.operators.tiling import Tiling
 from vecgroups.sources.workspace import settle
 
@@ -43,13 +44,11 @@ def find_pools(tiling: Tiling, search: Search, max_local_blocks: int = MAX_LOCAL
         many = links.where(blocks > max_local_blocks).drop("blocks")
         stars = stars.unionByName(merge_by_joins(many, group))
 
-    sizes = stars.groupBy(*group, F.col("root").alias("pool_id")).count()
-    return (
-        tiling.vectors.join(stars, [*group, "id"], "left")
-        .withColumn("pool_id", F.coalesce("root", "id"))
-        .join(sizes, [*group, "pool_id"], "left")
-        .selectExpr(*tiling.keys, "id", "pool_id", "coalesce(count, 0) + 1 AS pool_size")
-    )
+    members = tiling.vectors.join(stars, [*group, "id"], "left")
+    members = settle(members.select(*tiling.keys, "id", F.coalesce("root", "id").alias("pool_id")))
+    pool = [*tiling.keys, "pool_id"]
+    sizes = members.groupBy(pool).count().where("count > 1")
+    return lookup(members, sizes, pool, "left").selectExpr(*members.columns, "coalesce(count, 1) AS pool_size")
 
 
 def merge_by_joins(links: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -14,8 +14,9 @@ from vecgroups.kernels.exact import quotients
 from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.weights import pair_spreads
 from vecgroups.operators.moments import moments
-from vecgroups.operators.pairs import PAIR, pair_batches
+from vecgroups.operators.pairs import BATCH_PAIRS, PAIR, pair_batches
 from vecgroups.operators.search import Search, matches
+from vecgroups.operators.skew import broadcast_if_small
 from vecgroups.operators.tiling import Tiling
 from vecgroups.sources.workspace import settle
 
@@ -29,64 +30,35 @@ SCORE_STEPS = 100_000
 
 
 def labelled_pairs(tiling: Tiling, tau: float, seed: int = 0) -> DataFrame:
-    """Every pair with its ``FEATURES``, its label ``completes`` and whether it is ``held_out``."""
-    key = [*tiling.keys, *PAIR]
-    held_out = F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(HELD_OUT_ONE_IN)) == 0
-    return (
-        pair_features(tiling, tau)
-        .join(completing_pairs(tiling, tau).withColumn("completes", F.lit(True)), key, "left")
-        .withColumns({"completes": F.col("completes").isNotNull(), "held_out": held_out})
+    """Every pair with its ``FEATURES``, its label ``completes`` and whether it is ``held_out``.
+
+    The pairs of a group that is one tile are labelled in that tile. Only those of split groups,
+    whose thirds lie in other tiles, are shuffled to meet their labels.
+    """
+    key, summaries = [*tiling.keys, *PAIR], settle(_group_summaries(tiling))
+    split_groups = broadcast_if_small(tiling.groups.where("blocks > 1").select(tiling.group))
+    split = tiling.restricted_to(split_groups)
+    joined = (
+        _described_pairs(split, summaries, tau)
+        .drop("completes")
+        .join(completing_pairs(split, tau).withColumn("completes", F.lit(True)), key, "left")
+        .fillna({"completes": False})
     )
+    pairs = _described_pairs(tiling.without(split_groups), summaries, tau).unionByName(joined)
+    return pairs.withColumn("held_out", F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(HELD_OUT_ONE_IN)) == 0)
 
 
 def completing_pairs(tiling: Tiling, tau: float) -> DataFrame:
     """The pairs that lie in a triple with a variance of at most ``tau``."""
 
     def kernel(tile: Tile) -> Iterator[Columns]:
-        completes = np.zeros((len(tile), len(tile)), dtype=bool)
-        for i, j, k in matches(tile, Search(tau)):
-            completes[i, j] = completes[i, k] = completes[j, k] = True
-        for pairs in np.array_split(np.argwhere(completes), len(tile) // 256 + 1):
-            yield tile.named(pairs.T)
+        pairs = np.argwhere(_completions(tile, tau))
+        for batch in np.array_split(pairs, len(pairs) // BATCH_PAIRS + 1):
+            yield tile.named(batch.T)
 
     return tiling.map(kernel, tiling.id_fields(*PAIR)).drop("n").distinct()
 
 
-def pair_features(tiling: Tiling, tau: float) -> DataFrame:
-    """The ``FEATURES`` of every pair, from its two vectors and a summary of its group.
-
-    A third vector of standard deviation ``d`` completes a pair whose sum has ``s`` if their
-    correlation is at most ``(tau - s^2 - d^2) / (2 s d)``. It is *reachable* if that is above -1,
-    and the *expected* number of completions takes the correlation to be that of random vectors.
-    """
-    step = F.rint(F.log1p(F.sqrt("variance")) * DEVIATION_STEPS)
-    summaries = (
-        moments(tiling.vectors, [*tiling.keys, "id"])
-        .groupBy(*tiling.group, F.expm1(step / DEVIATION_STEPS).alias("deviation"))
-        .count()
-        .groupBy(tiling.group)
-        .agg(F.sort_array(F.collect_list(F.struct("deviation", "count"))).alias("deviations"))
-    )
-
-    def kernel(tile: Tile) -> Iterator[Columns]:
-        deviation, count = (each.to_numpy() for each in tile.context["deviations"].values.flatten())
-        spreads = pair_spreads(tile.matrix, tile.matrix)
-        for pairs in pair_batches(tile):
-            variance = quotients(spreads[tuple(pairs)], tile.n**2)
-            room = tau - variance[:, None] - deviation**2
-            needed = room / np.maximum(2 * np.outer(np.sqrt(variance), deviation), 1e-9)
-            yield {
-                **tile.named(pairs),
-                "log_pair_variance": np.log1p(variance),
-                "log_reachable": np.log1p((needed >= -1) @ count),
-                "log_expected": np.log(_chance_of_at_most(needed, tile.n) @ count + 1e-4),
-                "log_group_size": math.log(count.sum()),
-            }
-
-    schema = ", ".join([tiling.id_fields(*PAIR), *(f"{name} double" for name in FEATURES)])
-    return tiling.map(kernel, schema, arity=2, context=summaries).drop("n")
-
-
 def train(pairs: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to all labelled pairs that are not held out.
 
@@ -118,6 +90,55 @@ def area_under_roc(pairs: DataFrame, score: Column) -> float | None:
     return ranked.selectExpr("try_divide(sum(yes * beaten), sum(yes) * sum(no))").first()[0]
 
 
+def _group_summaries(tiling: Tiling) -> DataFrame:
+    """For each group, the ``deviations`` that its vectors have and how many have each."""
+    step = F.rint(F.log1p(F.sqrt("variance")) * DEVIATION_STEPS)
+    return (
+        moments(tiling.vectors, [*tiling.keys, "id"])
+        .groupBy(*tiling.group, F.expm1(step / DEVIATION_STEPS).alias("deviation"))
+        .count()
+        .groupBy(tiling.group)
+        .agg(F.sort_array(F.collect_list(F.struct("deviation", "count"))).alias("deviations"))
+    )
+
+
+def _described_pairs(tiling: Tiling, summaries: DataFrame, tau: float) -> DataFrame:
+    """Every pair's ``FEATURES``, from its two vectors and its group's summary; in unsplit groups also its label.
+
+    A third vector of standard deviation ``d`` completes a pair whose sum has ``s`` if their
+    correlation is at most ``(tau - s^2 - d^2) / (2 s d)``. It is *reachable* if that is above -1,
+    and the *expected* number of completions takes the correlation to be that of random vectors.
+    """
+
+    def kernel(tile: Tile) -> Iterator[Columns]:
+        deviation, count = (each.to_numpy() for each in tile.context["deviations"].values.flatten())
+        spreads = pair_spreads(tile.matrix, tile.matrix)
+        completes = _completions(tile, tau) if tile.group_blocks == 1 else None
+        for pairs in pair_batches(tile):
+            variance = quotients(spreads[tuple(pairs)], tile.n**2)
+            room = tau - variance[:, None] - deviation**2
+            needed = room / np.maximum(2 * np.outer(np.sqrt(variance), deviation), 1e-9)
+            yield {
+                **tile.named(pairs),
+                "log_pair_variance": np.log1p(variance),
+                "log_reachable": np.log1p((needed >= -1) @ count),
+                "log_expected": np.log(_chance_of_at_most(needed, tile.n) @ count + 1e-4),
+                "log_group_size": math.log(count.sum()),
+                "completes": None if completes is None else completes[tuple(pairs)],
+            }
+
+    schema = ", ".join([tiling.id_fields(*PAIR), *(f"{name} double" for name in FEATURES), "completes boolean"])
+    return tiling.map(kernel, schema, arity=2, context=summaries).drop("n")
+
+
+def _completions(tile: Tile, tau: float) -> np.ndarray:
+    """For members ``i < j``, whether one of the tile's triples up to ``tau`` holds both."""
+    completes = np.zeros((len(tile), len(tile)), dtype=bool)
+    for i, j, k in matches(tile, Search(tau)):
+        completes[i, j] = completes[i, k] = completes[j, k] = True
+    return completes
+
+
 def _chance_of_at_most(correlation: np.ndarray, n: int) -> np.ndarray:
     """Fisher's transformation makes a correlation normal, and a logistic curve stands in for that."""
     deviations = np.arctanh(np.clip(correlation, -1 + 1e-12, 1 - 1e-12)) * math.sqrt(max(n - 3, 1))

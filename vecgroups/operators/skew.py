@@ -13,6 +13,8 @@ from vecgroups.sources.workspace import settle_and_count, settle_and_measure
 
 # This many rows of a few numbers each take some 25 MB.
 MAX_BROADCAST_ROWS = 500_000
+# A row counts once more towards that limit for each of these bytes of text in it.
+TEXT_BYTES_PER_ROW = 50
 ROWS_PER_SALT = 100_000
 
 
@@ -26,14 +28,17 @@ def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(frame) if n_rows <= MAX_BROADCAST_ROWS else frame
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """:func:`broadcast_if_few` for a frame of a few numbers and texts whose size is not yet known."""
+    return broadcast_if_few(*_settle_and_size(frame))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An ``inner`` or ``left`` join with a ``table`` that has one row of a few numbers for each key.
+    """Join with a ``table`` that has one row of a few numbers and texts for each key.
 
-    A small table is broadcast. For a large one the keys of ``rows`` are counted first, so costly
-    rows should be settled.
+    The table is measured, and is broadcast if it is small. Otherwise this is a :func:`salted_join`.
     """
-    table, n_keys = settle_and_count(table)
-    return _join(rows, table, n_keys, list(keys), how)
+    return _join(rows, *_settle_and_size(table), keys, how)
 
 
 def related(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,7 +50,19 @@ def related(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
     wanted, figures = settle_and_measure(others.select(*keys).distinct(), n_keys=F.count("*"), **ranges)
     for key in keys:
         rows = rows.where(F.col(key).between(*figures[key]))
-    return _join(rows, wanted, figures["n_keys"], list(keys), "left_semi")
+    return _join(rows, wanted, figures["n_keys"], keys, "left_semi")
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join that gives a hot key's rows many salts, and copies its table row to each.
+
+    The keys of ``rows`` are counted first, so costly rows should be settled. The salt comes from the
+    partition that a row is in, which spreads even exact copies of a row.
+    """
+    hot = _hot_keys(rows, keys, ROWS_PER_SALT)
+    salted = _with_shard_count(rows, hot, keys).withColumn("salt", F.spark_partition_id() % F.col("shards"))
+    copied = _with_shard_count(table, hot, keys).withColumn("salt", F.expr("explode(sequence(0, shards - 1))"))
+    return salted.drop("shards").join(copied.drop("shards").hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def with_shards(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], size: int | Column) -> DataFrame:
@@ -57,17 +74,18 @@ def with_shards(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], s
     return _with_shard_count(rows, _hot_keys(rows, keys, size), keys).withColumn("shard", shard)
 
 
-def _join(rows: DataFrame, table: DataFrame, n_keys: int, keys: list[str], how: str) -> DataFrame:
-    """Beyond the broadcast limit a hot key's rows are salted, and its table row goes to every salt.
+def _settle_and_size(frame: DataFrame) -> tuple[DataFrame, int]:
+    """The settled frame and the number of rows that it counts as, given the length of its texts."""
+    texts = [name for name, kind in frame.dtypes if kind == "string"]
+    weight = 1 + F.floor(F.octet_length(F.concat_ws("", *texts)) / TEXT_BYTES_PER_ROW)
+    settled, figures = settle_and_measure(frame, n_rows=F.sum(weight))
+    return settled, figures["n_rows"]
 
-    The salt comes from the partition that a row is in, so even exact copies of a row are spread.
-    """
-    if n_keys <= MAX_BROADCAST_ROWS:
-        return rows.join(broadcast_if_few(table, n_keys), keys, how)
-    hot = _hot_keys(rows, keys, ROWS_PER_SALT)
-    salted = _with_shard_count(rows, hot, keys).withColumn("salt", F.spark_partition_id() % F.col("shards"))
-    copied = _with_shard_count(table, hot, keys).withColumn("salt", F.expr("explode(sequence(0, shards - 1))"))
-    return salted.drop("shards").join(copied.drop("shards"), [*keys, "salt"], how).drop("salt")
+
+def _join(rows: DataFrame, table: DataFrame, n_rows: int, keys: Sequence[str], how: str) -> DataFrame:
+    if n_rows > MAX_BROADCAST_ROWS:
+        return salted_join(rows, table, keys, how)
+    return rows.join(broadcast_if_few(table, n_rows), list(keys), how)
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], size: int | Column) -> DataFrame:
