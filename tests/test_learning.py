@@ -21,7 +21,8 @@ ROWS = awkward_vectors()
 
 
 def centred(vectors):
-    return np.array([[x * len(vec) - sum(vec) for x in vec] for vec in vectors], dtype=float) / len(vectors[0])
+    exact, n = np.array(vectors, dtype=object), len(vectors[0])
+    return (exact * n - exact.sum(axis=1, keepdims=True)).astype(float) / n
 
 
 def true_shares(rows):

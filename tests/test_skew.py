@@ -62,6 +62,11 @@ def test_exact_copies_of_a_hot_row_are_spread(large):
     assert largest_share(skew.lookup(rows, large.range(6000).toDF("key"), ["key"])) < 0.25
 
 
+def test_hot_rows_of_one_partition_are_spread_by_their_identity(large):
+    rows = large.range(0, 6000, 1, 1).selectExpr("id", "0L AS key")
+    assert largest_share(skew.salted_join(rows, large.range(9).toDF("key"), ["key"], identity=["id"])) < 0.25
+
+
 def test_a_hot_feed_is_not_gathered_in_one_task(large):
     increments = large.range(0, 6000, 1, 40).selectExpr(
         "id AS increment_id", "if(id % 3 = 0, 0, id % 500) AS set_id", "'a' AS id", "0 AS pos", "1 AS amount"

@@ -122,7 +122,7 @@ def _with_vectors(pairs: DataFrame, tiling: Tiling) -> DataFrame:
     """The pairs of two vectors of one length ``n``, with those vectors, in either order, as ``vec1, vec2``."""
     members = pairs.withColumn("id", F.explode(F.array(*PAIR)))
     return (
-        salted_join(members, tiling.vectors, [*tiling.keys, "id"])
+        salted_join(members, tiling.vectors, [*tiling.keys, "id"], identity=PAIR)
         .groupBy(*tiling.group, *PAIR)
         .agg(F.collect_list("vec").alias("vectors"))
         .where("size(vectors) = 2")

@@ -24,7 +24,7 @@ def member_contributions(entries: DataFrame, vectors: DataFrame) -> DataFrame:
 
     named = entries.where(names_three_ids()).select("entry_id", "set_id", each_member())
     return (
-        salted_join(named, vectors, ["set_id", "id"])
+        salted_join(named, vectors, ["set_id", "id"], identity=["entry_id"])
         .groupBy("entry_id", F.size("vec").alias("n"))
         .agg(F.collect_list(F.struct("id", "vec")).alias("members"))
         .where("size(members) = 3")

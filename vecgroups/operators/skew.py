@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecgroups.sources.workspace import settle_and_count, settle_and_measure
+from vecgroups.sources.workspace import settle_and_measure
 
 # This many rows of a few numbers each take some 25 MB.
 MAX_BROADCAST_ROWS = 500_000
@@ -53,14 +53,18 @@ def related(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
     return _join(rows, wanted, figures["n_keys"], keys, "left_semi")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", identity: Sequence[str] = ()
+) -> DataFrame:
     """An inner or left join that gives a hot key's rows many salts, and copies its table row to each.
 
     The keys of ``rows`` are counted first, so costly rows should be settled. The salt comes from the
-    partition that a row is in, which spreads even exact copies of a row.
+    partition that a row is in, which spreads even exact copies, and from any ``identity`` columns.
+    The table is never broadcast: vectors compress so well that their size on disk is no bound.
     """
     hot = _hot_keys(rows, keys, ROWS_PER_SALT)
-    salted = _with_shard_count(rows, hot, keys).withColumn("salt", F.spark_partition_id() % F.col("shards"))
+    salt = F.pmod(F.hash(*keys, *identity).cast("bigint") + F.spark_partition_id(), F.col("shards")).cast("int")
+    salted = _with_shard_count(rows, hot, keys).withColumn("salt", salt)
     copied = _with_shard_count(table, hot, keys).withColumn("salt", F.expr("explode(sequence(0, shards - 1))"))
     return salted.drop("shards").join(copied.drop("shards").hint("merge"), [*keys, "salt"], how).drop("salt")
 
@@ -91,7 +95,7 @@ def _join(rows: DataFrame, table: DataFrame, n_rows: int, keys: Sequence[str], h
 def _hot_keys(rows: DataFrame, keys: Sequence[str], size: int | Column) -> DataFrame:
     """The keys with more than ``size`` rows, with the number of ``shards`` that they need."""
     counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).cast("int").alias("shards"))
-    return broadcast_if_few(*settle_and_count(counts.where("shards > 1")))
+    return broadcast_if_small(counts.where("shards > 1"))
 
 
 def _with_shard_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
