@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vecgroups.llm import bpe
 from vecgroups.llm.language import identify_language, train_language_filters
 from vecgroups.llm.license_scan import find_licenses
-from vecgroups.llm.quality import judge_quality
+from vecgroups.llm.quality import fit_bands, judge_quality
 from vecgroups.llm.secret_scan import PATTERN_KINDS, describe_spans, find_secrets
 from vecgroups.llm.tables import read_corpus_table
 
@@ -86,11 +86,12 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each document by its word statistics and by how well it compresses.
+    """Judge each document by its word statistics and by how well it compresses for this corpus.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``base_failed``, the verdict ``kept``, the ``reason`` for a rejection and the compression ``ratio``.
     """
-    judged = judge_quality(read_corpus_table(spark, data_dir, "documents"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    judged = judge_quality(docs, fit_bands(docs))
     statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *statistics, "base_failed", "kept", "reason", "ratio")

@@ -29,6 +29,8 @@ N_PROBES = 2
 MIN_OCCURRENCES = 2
 MIN_RATE_SHARE = 0.25
 
+_CALL_BYTES = 2**22
+# The n-grams of this many bytes stay in the processor's cache.
 _SLICE_BYTES = 2**16
 _SAMPLE_PART_BYTES = 2**19
 # Keeps ASCII letters and all that is not ASCII, and turns the rest into spaces.
@@ -74,7 +76,7 @@ def train_language_filters(
         shares = F.lit([max(sample_bytes / size.n_bytes, size.least_draw) for size in sizes])
         sample = rows.where(F.col("draw") <= F.get(shares, number)).select(number.alias("language"), "text")
         typical = _typical_grams(sample, n_parts=-(-sample_bytes // _SAMPLE_PART_BYTES))
-        for language, bits in _bloom_filters(typical, slot_bits).toArrow().to_pandas().itertuples(index=False):
+        for language, bits in _bloom_filters(typical, slot_bits).collect():
             masks[language // 8] |= np.unpackbits(np.frombuffer(bits, np.uint8)) << (language % 8)
     return LanguageFilters(tuple(size.lang for size in sizes), masks)
 
@@ -91,12 +93,13 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "te
 
     def identify(texts: pa.Array) -> dict[str, Any]:
         hits, totals = _count_hits(texts, masks.value, len(rates))
-        shares = np.vstack([np.clip((hits / np.maximum(totals, 1) - rates) / np.maximum(1 - rates, 1e-9), 0, 1), 0 * totals])
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(False)
+        corrected = (hits / np.maximum(totals, 1) - rates) / np.maximum(1 - rates, 1e-9)
+        shares = np.vstack([np.clip(corrected, 0, 1), np.zeros(len(texts))])
+        has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(False)
         best = np.where(has_letter, shares.argmax(axis=0), len(rates))
         return {"lang_pred": names[best], "lang_score": shares[best, np.arange(len(texts))]}
 
-    return with_results(docs, text_of(text), identify, "lang_pred string, lang_score double", 2**22)
+    return with_results(docs, text_of(text), identify, "lang_pred string, lang_score double", _CALL_BYTES)
 
 
 def _count_hits(texts: pa.Array, masks: np.ndarray, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,13 +141,12 @@ def _slots(grams: np.ndarray, n_slots: int) -> Iterator[np.ndarray]:
 
 def _typical_grams(sample: DataFrame, n_parts: int) -> DataFrame:
     def count(part: pa.Table) -> pa.Table:
-        texts = part["text"].unique()
-        found = [grams[whole] for some in slices(texts) for grams, whole, _ in _grams(some)]
+        found = [grams[whole] for some in slices(part["text"].combine_chunks()) for grams, whole, _ in _grams(some)]
         grams, counts = np.unique(np.concatenate(found).view(np.int64), return_counts=True)
         return pa.table({"language": pa.repeat(part["language"][0], len(grams)), "gram": grams, "n": counts})
 
-    parts = sample.withColumn("part", F.pmod(F.hash("text"), F.lit(n_parts))).dropDuplicates().groupBy("language", "part")
-    counts = parts.applyInArrow(count, "language int, gram bigint, n bigint")
+    parts = sample.distinct().withColumn("part", F.pmod(F.hash("text"), F.lit(n_parts)))
+    counts = parts.groupBy("language", "part").applyInArrow(count, "language int, gram bigint, n bigint")
     counts = counts.groupBy("language", "gram").agg(F.sum("n").alias("n"))
     # The sample bounds the rows of a language, and the number of languages those of an n-gram.
     rated = counts.withColumn("rate", F.col("n") / F.sum("n").over(Window.partitionBy("language")))

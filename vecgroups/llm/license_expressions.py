@@ -1,6 +1,7 @@
 """Licence expressions such as ``(MIT OR GPL-2.0+ WITH Classpath-exception-2.0) AND ISC``."""
 
 import re
+import sys
 from collections.abc import Iterator, Mapping
 from enum import IntEnum
 from typing import NamedTuple
@@ -51,8 +52,8 @@ def terms_of(label: str, families: Mapping[str, Terms] = FAMILIES) -> Terms:
     return families.get(max(fitting, key=len, default=None), Terms.UNKNOWN)
 
 
-def evaluate(text: str, start: int = 0, families: Mapping[str, Terms] = FAMILIES) -> Expression:
-    """Evaluate the expression at ``start`` of a lower-case text; raises ``ValueError`` if it is malformed.
+def evaluate(text: str, start: int = 0, end: int = sys.maxsize, families: Mapping[str, Terms] = FAMILIES) -> Expression:
+    """Evaluate the expression that ``text[start:end]`` begins with, in lower case; ``ValueError`` if malformed.
 
     ``or`` offers the milder terms and ``and`` imposes the stricter. ``with`` a linking exception makes
     copyleft weak. The expression ends with its line, or at the first word that cannot continue it.
@@ -64,7 +65,7 @@ def evaluate(text: str, start: int = 0, families: Mapping[str, Terms] = FAMILIES
         return Expression(frozenset([label_of(operand)]), terms_of(label_of(operand), families))
 
     stack: list[str | Expression] = []
-    for token in _postfix(text, start):
+    for token in _postfix(text, start, end):
         if token not in _PRECEDENCE:
             stack.append(token)
             continue
@@ -81,10 +82,10 @@ def evaluate(text: str, start: int = 0, families: Mapping[str, Terms] = FAMILIES
     return resolved(stack.pop())
 
 
-def _postfix(text: str, position: int) -> Iterator[str]:
+def _postfix(text: str, position: int, end: int) -> Iterator[str]:
     """The expression's tokens in postfix order, by the shunting-yard algorithm."""
     waiting, depth, operand_due = [], 0, True
-    while match := _TOKEN.match(text, position):
+    while match := _TOKEN.match(text, position, end):
         token, position = match[1], match.end()
         if operand_due and token == "(":
             waiting.append(token)

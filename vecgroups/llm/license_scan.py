@@ -92,25 +92,19 @@ def find_licenses(
     automaton = _automaton([*notices, TAG])
 
     def scan(texts: pa.Array) -> dict[str, Any]:
-        # Spaces and then a line feed, which no phrase holds, keep a match from running into the next text.
-        data, offsets = bytes_of(padded(texts, " ", "  "))
-        folded = np.frombuffer(bytearray(data).translate(_WORDS_ONLY), np.uint8)
-        in_word = folded != 0x20
-        starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
-        folded[offsets[1:] - 1] = 0x0A
-        in_word[np.concatenate([ends, offsets[:-1], offsets[1:] - 1])] = True
-        kept, first_words = np.flatnonzero(in_word), np.searchsorted(starts, offsets)
-
-        found, plain = [[] for _ in range(len(texts))], data.tobytes().lower().decode("latin-1")
-        for last, (length, phrases) in automaton.iter(folded[kept].tobytes().decode("latin-1")):
-            start, end = kept[last - length + 2], kept[last]
+        data, offsets = bytes_of(padded(texts, " ", " "))
+        words, origins, word_starts = _single_spaced(data, offsets)
+        first_words, plain = np.searchsorted(word_starts, offsets), data.tobytes().lower().decode("latin-1")
+        found = [[] for _ in range(len(texts))]
+        for last, (length, phrases) in automaton.iter(words):
+            start, end = origins[last - length + 2], origins[last]
             row = np.searchsorted(offsets, start, "right") - 1
-            word = int(np.searchsorted(starts, start) - first_words[row])
+            word = int(np.searchsorted(word_starts, start) - first_words[row])
             for phrase in phrases:
-                if phrase != TAG:
-                    found[row].append(_Finding(word, notices[phrase], phrase, terms_of(notices[phrase], families)))
+                if phrase == TAG:
+                    found[row].extend(_tagged(plain, end, offsets[row + 1], word, families))
                 else:
-                    found[row].extend(_tagged(plain[end : offsets[row + 1]], word, families))
+                    found[row].append(_Finding(word, notices[phrase], phrase, terms_of(notices[phrase], families)))
         return {
             "n_words": np.diff(first_words),
             "license_terms": [_strictest(findings) for findings in found],
@@ -139,10 +133,23 @@ def _automaton(phrases: list[str]) -> ahocorasick.Automaton:
     return automaton
 
 
-def _tagged(after_tag: str, word: int, families: Mapping[str, Terms]) -> Iterator[_Finding]:
-    if colon := _AFTER_TAG.match(after_tag):
+def _single_spaced(data: np.ndarray, offsets: np.ndarray) -> tuple[str, np.ndarray, np.ndarray]:
+    """The words of padded texts, where each of their characters came from, and where each word starts.
+
+    One space parts two words, and two part two texts, so no phrase runs from one text into the next.
+    """
+    folded = np.frombuffer(data.tobytes().translate(_WORDS_ONLY), np.uint8)
+    kept = folded != 0x20
+    edges = np.flatnonzero(np.diff(kept, prepend=False))
+    kept[edges[1::2]] = kept[offsets[:-1]] = True
+    origins = np.flatnonzero(kept)
+    return folded[origins].tobytes().decode("latin-1"), origins, edges[::2].copy()
+
+
+def _tagged(text: str, start: int, end: int, word: int, families: Mapping[str, Terms]) -> Iterator[_Finding]:
+    if colon := _AFTER_TAG.match(text, start, end):
         with suppress(ValueError):
-            labels, terms = evaluate(after_tag, colon.end(), families)
+            labels, terms = evaluate(text, colon.end(), end, families)
             yield from (_Finding(word, label, TAG, terms) for label in labels)
 
 

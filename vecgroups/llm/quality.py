@@ -4,8 +4,8 @@ Prose compresses to a ratio that depends on little but its length. Text that com
 repeats itself, and text that compresses much worse is encoded data or noise.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -20,6 +20,15 @@ from vecgroups.llm.words import GOLDEN, Hashes, hash_words, owners_of, places_in
 COMPRESSION_LEVEL = 3
 REPEAT_WIDTH = 3
 
+CLASSES_PER_DOUBLING = 4
+MIN_CLASS_TEXTS = 20
+# A fitted band reaches this many standard deviations below the median, but at least this share of
+# the median. It reaches twice as far above, where names, numbers and quotations take ordinary prose.
+DEVIATIONS = 4
+MIN_MARGIN = 0.08
+
+_DEVIATIONS_BETWEEN_QUARTILES = 1.349
+_SMOOTHED_CLASSES = 5
 _SPACES = b" \t\n\v\f\r"
 _SPACES_AND_CONTINUATIONS = _SPACES + bytes(range(0x80, 0xC0))
 _SYMBOLS = b"#*$%&|<>"
@@ -70,6 +79,41 @@ class QualityRules:
         return np.interp(at, np.log(sizes), least), np.interp(at, np.log(sizes), greatest)
 
 
+def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> QualityRules:
+    """Narrow the bands of ``rules`` to how all the texts of a corpus that lie within them compress.
+
+    Each class of length with enough texts gives a band around its median ratio. A running median
+    over neighbouring classes keeps the many copies of one text from moving their class. With too few
+    classes, as in an empty table, the rules stay as they are. Scripts differ in how they compress, so
+    fit the parts of a corpus in several scripts separately.
+    """
+
+    def measure(texts: pa.Array) -> dict[str, Any]:
+        encoded = texts.cast(pa.large_binary()).to_numpy(False)
+        n_bytes, ratios = np.array([len(data) for data in encoded]), _ratios(encoded)
+        least, greatest = rules.limits(n_bytes)
+        return {"n_bytes": n_bytes, "ratio": ratios, "within": (least <= ratios) & (ratios <= greatest)}
+
+    measured = with_results(docs.select(text), text_of(text), measure, "n_bytes bigint, ratio double, within boolean")
+    size = F.pow(2, F.round(F.log2("n_bytes") * CLASSES_PER_DOUBLING) / CLASSES_PER_DOUBLING).alias("size")
+    # Rounding leaves a class at most some thousand different ratios, whose counts give exact quartiles.
+    quartiles = F.percentile(F.round("ratio", 3), [0.25, 0.5, 0.75]).alias("quartiles")
+    classes = measured.where("within AND n_bytes > 0").groupBy(size).agg(quartiles, F.count("*").alias("n_texts"))
+    classes = sorted(classes.where(F.col("n_texts") >= MIN_CLASS_TEXTS).collect())
+    if len(classes) < _SMOOTHED_CLASSES:
+        return rules
+
+    around = np.lib.stride_tricks.sliding_window_view([row.quartiles for row in classes], _SMOOTHED_CLASSES, axis=0)
+    sizes = np.array([row.size for row in classes])[_SMOOTHED_CLASSES // 2 :][: len(around)]
+    median, spread = np.median(around[:, 1], axis=1), np.median(around[:, 2] - around[:, 0], axis=1)
+    margin = np.maximum(DEVIATIONS * spread / _DEVIATIONS_BETWEEN_QUARTILES, MIN_MARGIN * median)
+    least, greatest = np.clip([median - margin, median + 2 * margin], *rules.limits(sizes))
+    fitted = map(Band, sizes.round().astype(int).tolist(), least.tolist(), greatest.tolist())
+    beyond = [band for band in rules.bands if not sizes[0] / 2 <= band.n_bytes <= sizes[-1] * 2]
+    edges = [Band(edge, *map(float, rules.limits(edge))) for edge in (int(sizes[0] / 2) + 1, int(sizes[-1] * 2))]
+    return replace(rules, bands=tuple(sorted([*fitted, *edges, *beyond])))
+
+
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
     """Measure each whole text and add the verdict ``kept``, with the first ``reason`` against it.
 
@@ -126,16 +170,20 @@ def _count_repeat_words(words: Hashes) -> np.ndarray:
     return np.bincount(owners_of(words.counts)[repeated], minlength=len(words.counts))
 
 
+def _ratios(encoded: Iterable[bytes]) -> np.ndarray:
+    compress = zstandard.ZstdCompressor(level=COMPRESSION_LEVEL).compress
+    return np.array([len(compress(data)) / len(data) if data else 1.0 for data in encoded])
+
+
 def _compression(encoded: Sequence[bytes], rules: QualityRules) -> dict[str, Any]:
-    compress, size = zstandard.ZstdCompressor(level=COMPRESSION_LEVEL).compress, rules.chunk_bytes
-    n_bytes = np.array([len(data) for data in encoded])
+    size, n_bytes = rules.chunk_bytes, np.array([len(data) for data in encoded])
     n_chunks = np.where(n_bytes >= size, -(-n_bytes // size), 0)
     owners = owners_of(n_chunks)
     starts = np.minimum(places_in(n_chunks) * size, n_bytes[owners] - size)
-    ratios = np.array([len(compress(encoded[i][at : at + size])) for i, at in zip(owners, starts)]) / size
+    ratios = _ratios(encoded[owner][start : start + size] for owner, start in zip(owners, starts))
     (min_ratio, max_ratio), (least, greatest) = rules.limits(n_bytes), rules.limits(size)
     return {
-        "ratio": [len(compress(data)) / len(data) if data else 1.0 for data in encoded],
+        "ratio": _ratios(encoded),
         "min_ratio": min_ratio,
         "max_ratio": max_ratio,
         "n_chunks": n_chunks,

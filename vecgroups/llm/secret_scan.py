@@ -89,7 +89,8 @@ def spans_in(text: str) -> list[Span]:
 
 def _only_candidates(texts: pa.Array) -> list[str | None]:
     """The texts in which one linear-time pass sees anything to look at, and ``None`` for the others."""
-    return pc.if_else(pc.match_substring_regex(texts, _ANY_CANDIDATE), texts, None).to_pylist()
+    suspect = pc.match_substring_regex(texts, _ANY_CANDIDATE).to_numpy(False)
+    return [texts[row].as_py() if flagged else None for row, flagged in enumerate(suspect)]
 
 
 def _confirmed(text: str) -> Iterator[Span]:
@@ -123,8 +124,7 @@ def _confirmed_base64(text: str) -> Iterator[Span]:
             position = whole.end
             yield whole
         elif len(lines) > 1:
-            untried = lines[1:] if len(lines) == 2 else lines
-            yield from filter(None, (_confirmed_block([line]) for line in untried))
+            yield from filter(None, (_confirmed_block([line]) for line in lines))
 
 
 def _confirmed_block(lines: list[re.Match]) -> Span | None:
