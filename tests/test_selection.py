@@ -10,8 +10,9 @@ from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.datasets import awkward_vectors, chain, random_set
 from vecgroups.operators.arrangement import arrange
+from vecgroups.operators.components import merge_by_joins
 from vecgroups.operators.disjoint import disjoint_triples
-from vecgroups.operators.pools import find_pools, merge_by_joins
+from vecgroups.operators.pools import find_pools
 from vecgroups.operators.search import Search
 from vecgroups.operators.tiling import Tiling
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
 from vecgroups.operators.batches import Key, map_parts
+from vecgroups.operators.components import merge_by_joins
 from vecgroups.operators.search import Search, map_searches, matches
 from vecgroups.operators.skew import lookup
 from vecgroups.operators.tiling import Tiling
@@ -38,10 +39,10 @@ def find_pools(tiling: Tiling, search: Search, max_local_blocks: int = MAX_LOCAL
     links = settle(map_searches(tiling, [search], kernel, f"{schema}, blocks int"))
     stars = links.where(blocks == 1).drop("blocks")
     if tiling.most_blocks > 1:
-        few = links.where(blocks.between(2, max_local_blocks))
+        few = links.where(blocks.between(2, max_local_blocks)).drop("blocks").distinct()
         stars = stars.unionByName(map_parts(few, group, _merge_in_task, schema))
     if tiling.most_blocks > max_local_blocks:
-        many = links.where(blocks > max_local_blocks).drop("blocks")
+        many = settle(links.where(blocks > max_local_blocks).drop("blocks").distinct())
         stars = stars.unionByName(merge_by_joins(many, group))
 
     members = tiling.vectors.join(stars, [*group, "id"], "left")
@@ -51,28 +52,6 @@ def find_pools(tiling: Tiling, search: Search, max_local_blocks: int = MAX_LOCAL
     return lookup(members, sizes, pool, "left").selectExpr(*members.columns, "coalesce(count, 1) AS pool_size")
 
 
-def merge_by_joins(links: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Rewrite links ``id > root`` until each id is linked only to the least id connected with it.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), and needs a number of passes logarithmic in the pool size.
-    """
-    node = [*group, "id"]
-    while True:
-        both_ways = links.unionByName(links.selectExpr(*group, "root AS id", "id AS root"))
-        least = both_ways.groupBy(node).agg(F.min("root").alias("least"), F.count("*").alias("degree"))
-        if least.where("least < id AND degree > 1").isEmpty():
-            return links
-        links = (
-            both_ways.where("root > id")
-            .join(least, node)
-            .selectExpr(*group, "root AS id", "least(least, id) AS root")
-        )
-        least = links.groupBy(node).agg(F.min("root").alias("least"))
-        moved = links.join(least, node).selectExpr(*group, "if(root = least, id, root) AS id", "least AS root")
-        links = settle(moved.distinct())
-
-
 def _merge_in_task(_: Key, links: pa.RecordBatch) -> Iterator[Columns]:
     ids = pa.concat_arrays([links["id"], links["root"]]).unique().sort()
     left, right = (pc.index_in(links[end], ids).to_numpy() for end in ("id", "root"))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vecgroups.functions.columns import unused_name
 from vecgroups.sources.workspace import settle_and_measure
 
 # This many rows of a few numbers each take some 25 MB.
@@ -30,7 +31,7 @@ def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """:func:`broadcast_if_few` for a frame of a few numbers and texts whose size is not yet known."""
-    return broadcast_if_few(*_settle_and_size(frame))
+    return broadcast_if_few(*settle_and_size(frame))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,7 +39,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     The table is measured, and is broadcast if it is small. Otherwise this is a :func:`salted_join`.
     """
-    return _join(rows, *_settle_and_size(table), keys, how)
+    return sized_lookup(rows, *settle_and_size(table), keys, how)
+
+
+def settle_and_size(frame: DataFrame) -> tuple[DataFrame, int]:
+    """The settled frame and the number of rows that it counts as, given the length of its texts."""
+    texts = [name for name, kind in frame.dtypes if kind == "string"]
+    weight = 1 + F.floor(F.octet_length(F.concat_ws("", *texts)) / TEXT_BYTES_PER_ROW)
+    settled, figures = settle_and_measure(frame, n_rows=F.sum(weight))
+    return settled, figures["n_rows"]
+
+
+def sized_lookup(rows: DataFrame, table: DataFrame, n_rows: int, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup` in a table that is already settled and sized."""
+    if n_rows > MAX_BROADCAST_ROWS:
+        return salted_join(rows, table, keys, how)
+    return rows.join(broadcast_if_few(table, n_rows), list(keys), how)
 
 
 def related(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,7 +66,7 @@ def related(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
     wanted, figures = settle_and_measure(others.select(*keys).distinct(), n_keys=F.count("*"), **ranges)
     for key in keys:
         rows = rows.where(F.col(key).between(*figures[key]))
-    return _join(rows, wanted, figures["n_keys"], keys, "left_semi")
+    return sized_lookup(rows, wanted, figures["n_keys"], keys, "left_semi")
 
 
 def salted_join(
@@ -62,11 +78,12 @@ def salted_join(
     partition that a row is in, which spreads even exact copies, and from any ``identity`` columns.
     The table is never broadcast: vectors compress so well that their size on disk is no bound.
     """
-    hot = _hot_keys(rows, keys, ROWS_PER_SALT)
-    salt = F.pmod(F.hash(*keys, *identity).cast("bigint") + F.spark_partition_id(), F.col("shards")).cast("int")
-    salted = _with_shard_count(rows, hot, keys).withColumn("salt", salt)
-    copied = _with_shard_count(table, hot, keys).withColumn("salt", F.expr("explode(sequence(0, shards - 1))"))
-    return salted.drop("shards").join(copied.drop("shards").hint("merge"), [*keys, "salt"], how).drop("salt")
+    salt, n_salts = unused_name(), unused_name()
+    hot = _hot_keys(rows, keys, ROWS_PER_SALT, n_salts)
+    own_salt = F.pmod(F.hash(*keys, *identity).cast("bigint") + F.spark_partition_id(), F.col(n_salts)).cast("int")
+    salted = _with_shard_count(rows, hot, keys).withColumn(salt, own_salt)
+    copied = _with_shard_count(table, hot, keys).withColumn(salt, F.expr(f"explode(sequence(0, {n_salts} - 1))"))
+    return salted.drop(n_salts).join(copied.drop(n_salts).hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def with_shards(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], size: int | Column) -> DataFrame:
@@ -75,28 +92,15 @@ def with_shards(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], s
     The ``identity`` columns must tell the rows of one key apart, so that their hash is even.
     """
     shard = F.pmod(F.xxhash64(*identity), F.col("shards")).cast("int")
-    return _with_shard_count(rows, _hot_keys(rows, keys, size), keys).withColumn("shard", shard)
-
-
-def _settle_and_size(frame: DataFrame) -> tuple[DataFrame, int]:
-    """The settled frame and the number of rows that it counts as, given the length of its texts."""
-    texts = [name for name, kind in frame.dtypes if kind == "string"]
-    weight = 1 + F.floor(F.octet_length(F.concat_ws("", *texts)) / TEXT_BYTES_PER_ROW)
-    settled, figures = settle_and_measure(frame, n_rows=F.sum(weight))
-    return settled, figures["n_rows"]
-
-
-def _join(rows: DataFrame, table: DataFrame, n_rows: int, keys: Sequence[str], how: str) -> DataFrame:
-    if n_rows > MAX_BROADCAST_ROWS:
-        return salted_join(rows, table, keys, how)
-    return rows.join(broadcast_if_few(table, n_rows), list(keys), how)
+    return _with_shard_count(rows, _hot_keys(rows, keys, size, "shards"), keys).withColumn("shard", shard)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], size: int | Column) -> DataFrame:
-    """The keys with more than ``size`` rows, with the number of ``shards`` that they need."""
-    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).cast("int").alias("shards"))
-    return broadcast_if_small(counts.where("shards > 1"))
+def _hot_keys(rows: DataFrame, keys: Sequence[str], size: int | Column, name: str) -> DataFrame:
+    """The keys with more than ``size`` rows, and in a last column ``name`` the number of shards that they need."""
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+    return broadcast_if_small(counts.where(F.col(name) > 1))
 
 
 def _with_shard_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(hot, list(keys), "left").fillna({"shards": 1})
+    name = hot.columns[-1]
+    return rows.join(hot, list(keys), "left").withColumn(name, F.coalesce(name, F.lit(1)))

@@ -22,6 +22,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all that is in it. This is only for working folders that this run made."""
+    filesystem, path = _locate(spark, folder)
+    filesystem.delete(path, True)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small new JSON file, which appears under its name only once it is complete."""
     draft = f"{path}.draft"

@@ -4,16 +4,26 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from vecgroups.sources import filesystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Figures = dict[str, Any]
 
+_UNKNOWN_SIZE = 2**63 - 1
+# The folder that this process made for each settled frame. No other folder is ever removed.
+_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_settled_in_step: ContextVar[list[DataFrame]] = ContextVar("settled_in_step")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -49,7 +59,50 @@ def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def settle(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, for use by several later steps."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    settled = frame.checkpoint()
+    plan, spark = settled._jdf.queryExecution().analyzed(), frame.sparkSession
+    # A checkpoint inherits its plan's size estimate, which every join multiplies. In a loop that
+    # soon has millions of digits and stalls the planner, so an estimate that says nothing is dropped.
+    if int(str(plan.stats().sizeInBytes())) > _UNKNOWN_SIZE:
+        settled = DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
+    return _noted(settled, plan.rdd().getCheckpointFile().get())
+
+
+def settle_as_table(frame: DataFrame) -> DataFrame:
+    """:func:`settle` for a large frame: as Parquet it takes less room, and its columns can be read singly."""
+    folder = new_folder(frame.sparkSession, "table")
+    frame.write.parquet(folder)
+    return _noted(frame.sparkSession.read.schema(frame.schema).parquet(folder), folder)
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the room of settled frames that nothing will read again. Any other frame is left alone."""
+    for frame in frames:
+        if folder := _made.pop(frame, None):
+            filesystem.remove(frame.sparkSession, folder)
+
+
+@contextmanager
+def tidy_step(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block that leaves behind only the settled frames which it passes to the function it is given.
+
+    The others are released at its end, and each query's shuffle files as soon as the query ends.
+    What it keeps belongs to the enclosing block, if there is one.
+    """
+    settled, kept = [], []
+
+    def keep(frame: DataFrame) -> DataFrame:
+        kept.append(frame)
+        return frame
+
+    token = _settled_in_step.set(settled)
+    try:
+        with defaulting(spark, {CLEAN_SHUFFLES: "true"}):
+            yield keep
+    finally:
+        _settled_in_step.reset(token)
+        _settled_in_step.get([]).extend(frame for frame in settled if frame in kept)
+        release(*(frame for frame in settled if frame not in kept))
 
 
 def settle_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, Figures]:
@@ -74,6 +127,12 @@ def save_and_measure(
     return saved, {name: value or 0 for name, value in observation.get.items()}
 
 
+def _noted(settled: DataFrame, folder: str) -> DataFrame:
+    _made[settled] = folder
+    _settled_in_step.get([]).append(settled)
+    return settled
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     """This process's own temporary folder, which goes away when the process ends."""
