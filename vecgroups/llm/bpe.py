@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecgroups.llm.texts import bytes_of, text_of, with_results
+from vecgroups.llm.texts import bytes_of, cut_bytes, text_of, with_results
 from vecgroups.llm.transducer import ID_BYTES, Merges, Transducer, compile_merges
 from vecgroups.llm.utf8 import Utf8Stream
 
@@ -30,16 +30,19 @@ _LONGEST_REMEMBERED_WORD = 32
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 
 
-def encode(docs: DataFrame, ranks_file: str | None = None, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks_file: str | None = None, text: str = "text", verify: bool = False) -> DataFrame:
     """Add each text's ``token_ids`` and their number ``n_tokens``; a null or empty text has none.
 
     ``ranks_file`` lies where the job is submitted, and has a base64 token and its rank on each line.
     It defaults to ``DEFAULT_RANKS_FILE`` in the folder that ``TOKENIZER_DIR`` names. No string is a
-    special token. Texts of any length are encoded whole, and nothing is shuffled.
+    special token. Texts of any length are encoded whole, and nothing is shuffled. With ``verify``,
+    the ids are decoded again, and the job fails unless that gives the text.
     """
 
     def run(codec: Codec, texts: pa.Array) -> dict[str, Any]:
         ids, bounds = codec.encode(texts)
+        if verify and codec.decode(ids, bounds) != texts.to_pylist():
+            raise ValueError("the ids of a text do not decode to it")
         return {"n_tokens": np.diff(bounds), "token_ids": pa.ListArray.from_arrays(bounds, ids.astype(np.int32))}
 
     return _with_codec(docs, text_of(text), ranks_file, run, "n_tokens bigint, token_ids array<int>")
@@ -67,7 +70,7 @@ def round_trip(docs: DataFrame, ranks_file: str | None = None, text: str = "text
 
     def run(codec: Codec, texts: pa.Array) -> dict[str, Any]:
         ids, bounds = codec.encode(texts)
-        packed = _cut(ids, bounds * ID_BYTES).cast(pa.binary())
+        packed = cut_bytes(ids, bounds * ID_BYTES).cast(pa.binary())
         return {"n_tokens": np.diff(bounds), "packed_ids": packed, "decoded": codec.decode(ids, bounds)}
 
     return _with_codec(docs, text_of(text), ranks_file, run, "n_tokens bigint, packed_ids binary, decoded string")
@@ -95,7 +98,7 @@ class Codec:
         begins_word[:-2] = (data[:-1] == 0x20) & ~_MAY_BEGIN_SPACE[data[1:]]
         begins_word[offsets] = True
         cuts = np.flatnonzero(begins_word)
-        words, known = _cut(data, cuts).dictionary_encode(), self._known_words.get
+        words, known = cut_bytes(data, cuts).dictionary_encode(), self._known_words.get
         encoded = [known(word) or self._encode_word(word) for word in words.dictionary.to_numpy(False)]
         packed, ends = bytes_of(pa.array(encoded, pa.large_binary()).take(words.indices))
         return packed.view("<u4"), ends[np.searchsorted(cuts, offsets)] // ID_BYTES
@@ -146,7 +149,3 @@ def _with_codec(
         return run(shared.value["codec"], part)
 
     return with_results(rows, values, on_slice, schema, _SLICE_SIZE)
-
-
-def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])

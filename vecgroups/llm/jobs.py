@@ -4,14 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecgroups.llm import bpe
+from vecgroups.llm.jaccard import near_duplicate_classes
 from vecgroups.llm.language import identify_language, train_language_filters
 from vecgroups.llm.license_scan import find_licenses
+from vecgroups.llm.mixing import Mix, Recipe, repeating
+from vecgroups.llm.neighbours import near_duplicate_vectors
 from vecgroups.llm.quality import fit_bands, judge_quality
 from vecgroups.llm.secret_scan import PATTERN_KINDS, describe_spans, find_secrets
 from vecgroups.llm.tables import read_corpus_table
+from vecgroups.llm.warc import read_archive, write_archive
+from vecgroups.sources.workspace import new_folder
 
 # The notices that the licence report also counts and locates on their own.
 BASE_NOTICES = ("under the MIT license", "Apache License, Version 2", "CC BY-NC")
+RECIPE = Recipe(repeating(5, 2, 1))
 N_FOLDS = 4
 HELD_OUT_FOLD = 2
 
@@ -61,6 +67,41 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles.
+
+    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach from it.
+    """
+    classes = near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "n_shingles", "component_id")
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the documents' sources with weights 5, 2 and 1 in turn, taking none more than three times.
+
+    Returns ``doc_id``, its ``size`` in words, its ``source`` with ``source_size`` and ``target``, and the words
+    ``taken`` from it, repeats counted.
+    """
+    return Mix(read_corpus_table(spark, data_dir, "documents"), RECIPE).report()
+
+
+def archive_pages(spark: SparkSession, data_dir: str, *, archive_dir: str | None = None) -> DataFrame:
+    """Write the pages as an indexed web archive, and read each one back by its URL.
+
+    Returns ``page_id``, ``payload_bytes``, the SHA-1 ``payload_digest``, ``record_type`` and the page that a
+    revisit ``refers_to``. Without ``archive_dir`` the archive goes under ``spark.checkpoint.dir``.
+    """
+    pages, folder = read_corpus_table(spark, data_dir, "pages"), archive_dir or new_folder(spark, "archive")
+    write_archive(pages, folder)
+    return read_archive(pages, folder).select(
+        "page_id",
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
 def check_tokenization(spark: SparkSession, data_dir: str, *, ranks_file: str | None = None) -> DataFrame:
     """Encode each document and decode it again.
 
@@ -85,6 +126,15 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out, "lang_pred", F.col("lang_score").alias("score"))
 
 
+def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the embeddings of one label whose cosine is 0.98 or more, and keep one of each group.
+
+    Returns ``vec_id``, ``n_links``, ``component_id``, ``kept`` and the search's ``audited_recall``.
+    """
+    linked = near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept", "audited_recall")
+
+
 def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by its word statistics and by how well it compresses for this corpus.
 

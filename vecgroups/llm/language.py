@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vecgroups.functions.columns import unused_name
 from vecgroups.llm.texts import bytes_of, padded, slices, text_of, with_results
 from vecgroups.llm.words import eight_bytes, scramble
 
@@ -28,6 +29,8 @@ N_PROBES = 2
 # the language that uses it most. That keeps quotations and shared boilerplate out of a filter.
 MIN_OCCURRENCES = 2
 MIN_RATE_SHARE = 0.25
+# A text half in one known language and half in another still passes.
+MIN_SCORE = 0.4
 
 _CALL_BYTES = 2**22
 # The n-grams of this many bytes stay in the processor's cache.
@@ -88,6 +91,19 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "te
     A tie goes to the language that comes first in the filters. A text that is null or has no letter
     is ``und`` with score 0, and so is every text if the filters know no language.
     """
+    return _identified(docs, filters, text, "lang_pred", "lang_score")
+
+
+def keep_known_languages(
+    docs: DataFrame, filters: LanguageFilters, min_score: float = MIN_SCORE, text: str = "text"
+) -> DataFrame:
+    """The rows, unchanged, that :func:`identify_language` gives a language with at least ``min_score``."""
+    language, score = unused_name(), unused_name()
+    identified = _identified(docs, filters, text, language, score)
+    return identified.where((F.col(language) != UNDETERMINED) & (F.col(score) >= min_score)).drop(language, score)
+
+
+def _identified(docs: DataFrame, filters: LanguageFilters, text: str, language: str, score: str) -> DataFrame:
     names, rates = np.array([*filters.languages, UNDETERMINED], object), filters.false_positive_rates()[:, None]
     masks = docs.sparkSession.sparkContext.broadcast(filters.masks)
 
@@ -97,9 +113,9 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "te
         shares = np.vstack([np.clip(corrected, 0, 1), np.zeros(len(texts))])
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(False)
         best = np.where(has_letter, shares.argmax(axis=0), len(rates))
-        return {"lang_pred": names[best], "lang_score": shares[best, np.arange(len(texts))]}
+        return {language: names[best], score: shares[best, np.arange(len(texts))]}
 
-    return with_results(docs, text_of(text), identify, "lang_pred string, lang_score double", _CALL_BYTES)
+    return with_results(docs, text_of(text), identify, f"{language} string, {score} double", _CALL_BYTES)
 
 
 def _count_hits(texts: pa.Array, masks: np.ndarray, n_languages: int) -> tuple[np.ndarray, np.ndarray]:

@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vecgroups.functions.columns import unused_name
 from vecgroups.llm.key_formats import from_base64, private_key_kind, token_kind
-from vecgroups.llm.texts import text_of, unused_name, with_results
+from vecgroups.llm.texts import text_of, with_results
 
 PATTERN_KINDS = ("assign", "access", "hex")
 MIN_ASSIGNED_LENGTH = 12
@@ -63,14 +64,21 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     return with_results(docs, text_of(text), scan, "secrets array<struct<kind: string, start: bigint, end: bigint>>")
 
 
-def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER, text: str = "text") -> DataFrame:
-    """Put ``placeholder`` in place of each run of overlapping secrets. Other texts, null too, stay as they are."""
+def redact_secrets(
+    docs: DataFrame, placeholder: str = PLACEHOLDER, text: str = "text", length: str | None = None
+) -> DataFrame:
+    """Put ``placeholder`` in place of each run of overlapping secrets, and update the column ``length`` if given.
+
+    Rows without secrets, those with a null text too, stay as they are.
+    """
     name = unused_name()
 
     def redact(texts: pa.Array) -> dict[str, Any]:
         return {name: [_redacted(text, placeholder) if text else None for text in _only_candidates(texts)]}
 
     redacted = with_results(docs, text_of(text), redact, f"{name} string")
+    if length:
+        redacted = redacted.withColumn(length, F.coalesce(F.length(name), length))
     return redacted.withColumn(text, F.coalesce(name, text)).drop(name)
 
 

@@ -1,6 +1,5 @@
 """Running array code on a column of texts, a bounded slice at a time."""
 
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from vecgroups.functions.columns import unused_name
 from vecgroups.kernels.arrow import read_ahead
 
 SLICE_BYTES = 2**19
@@ -26,11 +26,6 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit("")))
 
 
-def unused_name() -> str:
-    """A name for a working column that no input has."""
-    return f"working_{uuid.uuid4().hex}"
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, in place of any columns with their names.
 
@@ -76,6 +71,12 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of :func:`bytes_of`: the bytes of an array between each two 64-bit offsets."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def padded(texts: pa.Array, before: str, after: str) -> pa.Array:
     """Each text between two fixed strings."""
     before, after, between = (pa.scalar(value, texts.type) for value in (before, after, ""))
