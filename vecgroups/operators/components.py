@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +25,22 @@ def merge_by_joins(links: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     return merged.drop("moved")
 
 
+def united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each member's least connected member, after connecting ``left[e]`` with ``right[e]``."""
+    while (roots[left] != roots[right]).any():
+        ends = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _one_pass(links: DataFrame, group: Sequence[str]) -> tuple[DataFrame, int]:
     with tidy_step(links.sparkSession) as keep:
         parents, n_rows = settle_and_size(links.groupBy(*group, "id").agg(F.min("root").alias("parent")))
         of_roots = parents.selectExpr(*group, "id AS root", "parent AS above_root")
-        links = sized_lookup(links, parents, n_rows, [*group, "id"])
-        links = sized_lookup(links, of_roots, n_rows, [*group, "root"], "left")
+        links = sized_lookup(links, parents, n_rows, [*group, "id"], identity=["root"])
+        links = sized_lookup(links, of_roots, n_rows, [*group, "root"], "left", identity=["id"])
         ends = "if(root = parent, id, parent), coalesce(above_root, root)"
         moved = "root != parent OR above_root IS NOT NULL AS moved"
         links = links.selectExpr(*group, f"greatest({ends}) AS id", f"least({ends}) AS root", moved)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
 from vecgroups.operators.batches import Key, map_parts
-from vecgroups.operators.components import merge_by_joins
+from vecgroups.operators.components import merge_by_joins, united
 from vecgroups.operators.search import Search, map_searches, matches
 from vecgroups.operators.skew import lookup
 from vecgroups.operators.tiling import Tiling
@@ -32,7 +32,7 @@ def find_pools(tiling: Tiling, search: Search, max_local_blocks: int = MAX_LOCAL
     def kernel(tile: Tile) -> Iterator[Columns]:
         roots = np.arange(len(tile))
         for i, j, k in matches(tile, search):
-            roots = _united(roots, np.concatenate([i, i]), np.concatenate([j, k]))
+            roots = united(roots, np.concatenate([i, i]), np.concatenate([j, k]))
         yield {**_links(tile.ids, roots), "blocks": tile.group_blocks}
 
     group, schema, blocks = tiling.group, tiling.id_fields("id", "root"), F.col("blocks")
@@ -55,17 +55,7 @@ def find_pools(tiling: Tiling, search: Search, max_local_blocks: int = MAX_LOCAL
 def _merge_in_task(_: Key, links: pa.RecordBatch) -> Iterator[Columns]:
     ids = pa.concat_arrays([links["id"], links["root"]]).unique().sort()
     left, right = (pc.index_in(links[end], ids).to_numpy() for end in ("id", "root"))
-    yield _links(ids, _united(np.arange(len(ids)), left, right))
-
-
-def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each member's least connected member, after connecting ``left[e]`` with ``right[e]``."""
-    while (roots[left] != roots[right]).any():
-        ends = roots[left], roots[right]
-        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
+    yield _links(ids, united(np.arange(len(ids)), left, right))
 
 
 def _links(ids: pa.Array, roots: np.ndarray) -> Columns:

@@ -50,10 +50,17 @@ def settle_and_size(frame: DataFrame) -> tuple[DataFrame, int]:
     return settled, figures["n_rows"]
 
 
-def sized_lookup(rows: DataFrame, table: DataFrame, n_rows: int, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def sized_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    n_rows: int,
+    keys: Sequence[str],
+    how: str = "inner",
+    identity: Sequence[str] = (),
+) -> DataFrame:
     """:func:`lookup` in a table that is already settled and sized."""
     if n_rows > MAX_BROADCAST_ROWS:
-        return salted_join(rows, table, keys, how)
+        return salted_join(rows, table, keys, how, identity)
     return rows.join(broadcast_if_few(table, n_rows), list(keys), how)
 
 
