@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from vecgroups.sources.parts import Parts, VersionedTable
 
 # Made-up lines, one of them corrupted on purpose.
 LINES = ["a,1;1", "b,2;2", "c,0;30", "d,3;3", "a,5;5", "e,1;x"]
+LOADERS = (loading.load_vector_csv, loading.load_vector_lines)
 
 
 @pytest.fixture
@@ -51,6 +53,25 @@ def test_the_csv_loader_reads_files_and_reports_rejected_lines(spark, vector_fil
     assert report(output_dir) == {"n_vectors": 5, "n_rejected": 1}
 
 
+def test_the_csv_loader_takes_any_number_of_surplus_fields(spark, tmp_path):
+    lines = ['"wide, ""one""",1;2' + ",x" * 70_000, '"' + "," * 70_000 + '",3']
+    (tmp_path / "3.csv").write_text("\n".join(lines))
+    landed = write_tables(tmp_path, vector_lines=[(3, number, line, START) for number, line in enumerate(lines)])
+    for path in (landed, f"{tmp_path}/3.csv"):
+        loaded = sorted(loading.load_vector_csv(spark, path).collect())
+        assert loaded == [(3, "," * 70_000, [3]), (3, 'wide, "one"', [1, 2])]
+
+
+@pytest.mark.parametrize("load", LOADERS)
+@pytest.mark.parametrize("other", ["tue/1.csv", "mon/001.csv", "set_id=1/a.csv"])
+def test_different_files_with_one_number_are_refused(spark, tmp_path, load, other):
+    for name in ("mon/1.csv", other):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("a,1")
+    with pytest.raises(ValueError, match="both be set 1"):
+        load(spark, str(tmp_path))
+
+
 def test_results_are_never_overwritten(spark, vector_file, output_dir):
     loading.quarantine_bad_lines(spark, vector_file, output_dir)
     with pytest.raises(FileExistsError):
@@ -78,8 +99,7 @@ def test_an_export_loads_back_and_replaces_the_one_before(spark, awkward_dir, sa
     stored = [tuple(row.values()) for row in written(awkward_dir, "stored_vectors.parquet")]
     assert report(output_dir)["n_skipped"] == len(stored) - len(exported) == 11
 
-    folder = Parts(spark, f"{output_dir}/files").latest()
-    for load in (loading.load_vector_csv, loading.load_vector_lines):
+    for load, folder in product(LOADERS, (output_dir, f"{output_dir}/files")):
         loaded = load(spark, folder).select("set_id", "id", "vec").collect()
         assert_same_rows(loaded, [row for row in stored if row[:2] in exported])
 

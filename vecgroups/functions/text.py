@@ -77,6 +77,12 @@ def csv_fields(line: Column) -> Column:
     return F.when(~_matches(line, r"\s*+"), fields)
 
 
+def csv_value(line: Column, field_no: int) -> Column:
+    """The value of one field of a CSV line, from 0; empty if it is missing. Later fields are not looked at."""
+    field = F.regexp_extract(F.concat(line, F.lit(",")), rf"\A{_CSV_FIELD * (field_no + 1)}", field_no + 1)
+    return F.when(field.startswith('"'), F.replace(unquoted(field), F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def unquoted(field: Column) -> Column:
     """A CSV field without the double quotes that enclose it."""
     quoted = field.startswith('"') & field.endswith('"') & (field != '"')

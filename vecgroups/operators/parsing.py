@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vecgroups.functions.text import is_vector, line_fault, line_id, line_list, parse_list
+from vecgroups.functions.text import csv_value, is_vector, line_fault, line_id, line_list, parse_list
 from vecgroups.operators.skew import lookup
 from vecgroups.operators.vectors import sparse_from_cells
 from vecgroups.sources.workspace import Figures, settle
 
+# The declared schema of a CSV file: its leading fields, both of them text.
+CSV_FIELDS = ("id", "list")
+
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """The lines with their ``id``, their still unparsed ``list`` and whether they are ``well_formed``."""
@@ -16,10 +19,11 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return fields.withColumn("well_formed", is_vector(F.col("id"), F.col("list")))
 
 
-def parse_fields(fields: DataFrame) -> DataFrame:
-    """``set_id, id, vec`` for each pair of fields ``id, list`` that holds a vector."""
-    readable = fields.where(is_vector(F.col("id"), F.col("list")))
-    return _parsed(readable).select("set_id", "id", "vec")
+def parse_csv_lines(lines: DataFrame) -> DataFrame:
+    """``set_id, line_no, id, vec`` for each CSV line whose ``CSV_FIELDS`` hold a vector; any number may follow."""
+    values = F.struct(*(csv_value(F.col("line"), number).alias(name) for number, name in enumerate(CSV_FIELDS)))
+    fields = lines.select("set_id", "line_no", F.inline(F.array(values)))
+    return _parsed(fields.where(is_vector(F.col("id"), F.col("list"))))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -15,28 +15,27 @@ from vecgroups.sources.output import Output
 from vecgroups.sources.parts import Parts
 from vecgroups.sources.tables import holds_tables, read_table, spread
 from vecgroups.sources.text_files import read_lines
-from vecgroups.sources.workspace import defaulting
+from vecgroups.sources.workspace import defaulting, tidy_step
 
 
 def load_vector_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load header-less CSV files into a typed table with a row for every good line.
 
     Quoted fields lose their quotes, and repeated ids all stay. Landed lines are first laid out as
-    files again. Writes ``vectors`` and reports how many lines were rejected.
+    files again. Writes ``vectors``, with each row's ``line_no`` in its file, and reports how many lines
+    were rejected.
 
     Returns ``set_id, id, vec`` for every good line, with the id as it was written.
     """
-    output = Output(spark, "load_vector_csv", output_dir)
+    output, files = Output(spark, "load_vector_csv", output_dir), data_dir
     if holds_tables(spark, data_dir):
-        lines, files = read_lines(spark, data_dir).dropna(subset="line"), output.path("files")
-        text_files.write_csv_lines(lines, files)
-    else:
-        lines, files = text_files.read_text(spark, data_dir), data_dir
-    with defaulting(spark, text_files.SMALL_FILE_SETTINGS):
-        fields = text_files.read_csv_fields(spark, files)
-        vectors = output.write("vectors", parsing.parse_fields(fields), n_vectors=F.count("*"))
-    output.report(n_rejected=lines.count() - output.figures["n_vectors"])
-    return vectors
+        files = output.path("files")
+        text_files.write_in_order(read_table(spark, data_dir, "vector_lines").dropna(subset="line"), files)
+    with defaulting(spark, text_files.SMALL_FILE_SETTINGS), tidy_step(spark):
+        lines = text_files.read_numbered_text(spark, files)
+        vectors = output.write("vectors", parsing.parse_csv_lines(lines), n_vectors=F.count("*"))
+        output.report(n_rejected=lines.count() - output.figures["n_vectors"])
+    return vectors.drop("line_no")
 
 
 def load_vector_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -22,6 +22,10 @@ class Parts:
         self.spark = spark
         self.path = path
 
+    def exist(self) -> bool:
+        """Whether any part has been begun, committed or not."""
+        return bool(filesystem.matching(self.spark, f"{self.path}/{'[0-9]' * 10}-{'[0-9a-f]' * 12}"))
+
     def folders(self) -> dict[int, str]:
         """The folder of each committed part, by ascending number."""
         commits = filesystem.matching(self.spark, f"{self.path}/*/{COMMIT_FILE}")

@@ -1,13 +1,16 @@
-"""Header-less vector files, read as plain lines or as CSV, and written one folder to a set.
+"""Header-less vector files, read as plain lines and written one folder to a set.
 
 A file belongs to the set named by a ``set_id=<number>`` folder above it or by a file name such as
-``17.csv``. Any other file is a set of its own, whose id is a hash of its path.
+``17.csv``. Any other file is a set of its own, whose id is a hash of its path. Only such a folder joins
+several files into one set: two files that merely have the same number are refused. A folder of
+exported versions stands for the newest complete one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vecgroups.functions.text import without_final_return
+from vecgroups.sources.parts import Parts
 from vecgroups.sources.tables import holds_tables, read_table, spread
 from vecgroups.sources.workspace import defaulting, settle
 
@@ -16,15 +19,12 @@ from vecgroups.sources.workspace import defaulting, settle
 BYTE_ORDER_MARK = "\ufeff"
 SPACER_LINE = ","
 
-# A long vector written with commas for semicolons exceeds Spark's default, which fails the read.
-MAX_CSV_FIELDS = 2**16
-# Only a doubled quote is an escape. The default escape of the escape would swallow NUL characters.
-CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n", "maxColumns": MAX_CSV_FIELDS}
-
 # By default a file counts as 4 MB, which packs the few large ones among many small files into one task.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+_SET_FOLDER = r"^.*/set_id=(-?\d+)/"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``set_id, line_no, line`` from a folder with the table ``vector_lines``, or from text files."""
@@ -59,41 +59,56 @@ def read_numbered_text(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    sizes = lines.groupBy(split).agg(F.min("serial").alias("first"), F.count("*").alias("size"))
-    so_far = F.sum("size").over(Window.partitionBy("set_id").orderBy("file", "offset"))
+    sizes = settle(lines.groupBy(split).agg(F.min("serial").alias("first"), F.count("*").alias("size")))
+    _refuse_shared_numbers(sizes)
+    # Spark pads the numbers in the names of the files that it writes to five digits only.
+    part_no = F.regexp_extract("file", r"/part-(\d+)-[^/]*$", 1).try_cast("bigint")
+    so_far = F.sum("size").over(Window.partitionBy("set_id").orderBy(part_no, "file", "offset"))
     shifts = sizes.select(*split, (so_far - F.col("size") - F.col("first") + 1).alias("shift"))
     return lines.join(shifts, split).selectExpr("set_id", "serial + shift AS line_no", "line")
 
 
-def read_csv_fields(spark: SparkSession, path: str) -> DataFrame:
-    """``set_id, id, list``: the first two fields of every record of header-less CSV files."""
-    records = _load(spark, path, "csv", schema="id string, list string", **CSV_OPTIONS)
-    return records.select(_set_id().alias("set_id"), "id", "list")
-
-
 def write_text(lines: DataFrame, path: str) -> None:
     """Write ``set_id, line`` as UTF-8 files: one for a small set, several for a large one."""
-    spacer = F.when(F.col("line").startswith(BYTE_ORDER_MARK), SPACER_LINE)
-    by_set = lines.select("set_id", F.concat_ws("\n", spacer, "line").alias("line")).hint("rebalance", "set_id")
-    by_set.write.partitionBy("set_id").text(path)
+    _write(lines.select("set_id", "line").hint("rebalance", "set_id"), path)
 
 
-def write_csv_lines(lines: DataFrame, path: str) -> None:
-    """Lay raw lines out as CSV files, without any surplus fields that would fail the CSV reader."""
-    line = F.substring_index(without_final_return(F.col("line")), ",", MAX_CSV_FIELDS)
-    write_text(lines.withColumn("line", line), path)
+def write_in_order(lines: DataFrame, path: str) -> None:
+    """Lay raw lines out as files again, from which they are read back in the order of their ``line_no``."""
+    in_order = lines.repartitionByRange("set_id", "line_no").sortWithinPartitions("set_id", "line_no")
+    _write(in_order.withColumn("line", without_final_return(F.col("line"))), path)
 
 
-def _load(spark: SparkSession, path: str, file_format: str, **options: str | int) -> DataFrame:
-    """Unless told otherwise, Spark would start a task for every folder just to list its files."""
+def _write(lines: DataFrame, path: str) -> None:
+    spacer = F.when(F.col("line").startswith(BYTE_ORDER_MARK), SPACER_LINE)
+    lines.select("set_id", F.concat_ws("\n", spacer, "line").alias("line")).write.partitionBy("set_id").text(path)
+
+
+def _load(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    for versions in (Parts(spark, path), Parts(spark, f"{path}/files")):
+        if versions.exist():
+            if not (path := versions.latest()):
+                raise FileNotFoundError(f"{versions.path} holds no complete version")
+            break
+    # Unless told otherwise, Spark would start a task for every folder just to list its files.
     with defaulting(spark, {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        return spark.read.load(path, file_format, recursiveFileLookup=True, **options)
+        return spark.read.load(path, file_format, recursiveFileLookup=True)
+
+
+def _refuse_shared_numbers(files: DataFrame) -> None:
+    meant = F.every(F.col("file").rlike(_SET_FOLDER)).alias("meant")
+    sets = files.groupBy("set_id").agg(F.min("file").alias("one"), F.max("file").alias("other"), meant)
+    if clash := sets.where("one != other AND NOT meant").first():
+        raise ValueError(
+            f"{clash.one} and {clash.other} would both be set {clash.set_id}; "
+            f"load them separately, or join them in a folder set_id={clash.set_id}"
+        )
 
 
 def _set_id() -> Column:
     path = F.col("_metadata.file_path")
     return F.coalesce(
-        F.regexp_extract(path, r"^.*/set_id=(-?\d+)/", 1).try_cast("bigint"),
+        F.regexp_extract(path, _SET_FOLDER, 1).try_cast("bigint"),
         F.regexp_extract(path, r"/(-?\d+)(\.[A-Za-z]\w*)*$", 1).try_cast("bigint"),
         F.xxhash64(path),
     )
