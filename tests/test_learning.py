@@ -63,6 +63,17 @@ def test_a_split_group_gets_the_same_shares(as_vectors, full_space_length):
     assert {tuple(row[:4]): row.kept_share for row in shares} == pytest.approx(true_shares(rows), rel=1e-10)
 
 
+@pytest.mark.parametrize(("max_passes", "error"), [(basis.MAX_PASSES, 1e-10), (3, 0.05)])
+def test_a_group_that_converges_slowly_fails_no_other(spark, tmp_path, monkeypatch, max_passes, error):
+    for name, value in {"BLOCK_ELEMENTS": 3000, "FULL_SPACE_LENGTH": 100, "MAX_PASSES": max_passes}.items():
+        monkeypatch.setattr(basis, name, value)
+    quick, slow = random_set(1, 20, 8) + random_set(2, 200, 40), random_set(3, 150, 200)
+    found = learning.learn_set_basis(spark, write_tables(tmp_path, stored_vectors=quick + slow)).collect()
+    shares = {tuple(row[:4]): row.kept_share for row in found}
+    assert shares == pytest.approx(true_shares(quick + slow), rel=error)
+    assert {key: shares[key] for key in true_shares(quick)} == pytest.approx(true_shares(quick), rel=1e-10)
+
+
 def test_compact_estimates_keep_their_relative_error(spark, tmp_path):
     rng = random.Random(3)
     rows = ROWS + random_set(80, 7, 817, -500, 500) + random_set(81, 7, 10_000, 49_990, 50_000)

@@ -3,18 +3,22 @@
 import random
 from collections import defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
 from tests import brute_force
 from tests.comparing import assert_same_rows
-from tests.datasets import awkward_vectors, chain, random_set
+from tests.datasets import awkward_vectors, chain, random_set, write_tables
+from vecgroups.operators import arrangement, disjoint
 from vecgroups.operators.arrangement import arrange
 from vecgroups.operators.components import merge_by_joins
 from vecgroups.operators.disjoint import disjoint_triples
 from vecgroups.operators.pools import find_pools
 from vecgroups.operators.search import Search
 from vecgroups.operators.tiling import Tiling
+from vecgroups.plans import selection
+from vecgroups.sources.workspace import shared_folder
 
 ROWS = awkward_vectors() + random_set(50, 32, 5)
 
@@ -39,16 +43,58 @@ def test_joins_merge_long_paths(spark):
     assert_same_rows(merged.collect(), expected)
 
 
-@pytest.mark.parametrize(("block_size", "budget"), [(None, 10**6), (None, 25), (5, 10**6), (8, 30)])
-def test_disjoint_triples_are_those_of_the_full_greedy_scan(as_vectors, block_size, budget):
-    used, expected = set(), []
-    for value, (set_id, *names) in sorted((value, key) for key, value in brute_force.variances(ROWS).items()):
+def greedy_scan(rows, tau):
+    used, chosen = set(), []
+    for value, (set_id, *names) in sorted((value, key) for key, value in brute_force.variances(rows).items()):
         members = {(set_id, name) for name in names}
-        if value <= 410 and not members & used:
+        if value <= tau and not members & used:
             used |= members
-            expected.append((set_id, *names, float(value)))
+            chosen.append((set_id, *names, float(value)))
+    return chosen
+
+
+@pytest.mark.parametrize(("block_size", "budget"), [(None, 10**6), (None, 25), (5, 10**6), (8, 30)])
+def test_disjoint_triples_are_those_of_the_full_greedy_scan(as_vectors, block_size, budget):
     found = disjoint_triples(Tiling(as_vectors(ROWS), block_size=block_size), 410, budget)
-    assert_same_rows(found.collect(), expected)
+    assert_same_rows(found.collect(), greedy_scan(ROWS, 410))
+
+
+@pytest.mark.parametrize(("block_size", "budget"), [(None, 10**6), (None, 8), (6, 60)])
+def test_twins_are_chosen_as_in_the_full_greedy_scan(as_vectors, block_size, budget):
+    chance, rows = random.Random(4), []
+    for set_id in range(40):
+        shapes = [[chance.randrange(-2, 3) for _ in range(3)] for _ in range(chance.randint(1, 8))]
+        for number in chance.sample(range(100), chance.randint(4, 22)):
+            rows.append((set_id, f"v{number}", [x + number for x in chance.choice(shapes + shapes[:1] * 2)]))
+    found = disjoint_triples(Tiling(as_vectors(rows), block_size=block_size), 3, budget)
+    assert_same_rows(found.collect(), greedy_scan(rows, 3))
+
+
+def test_thousands_of_constant_vectors_take_one_pass(spark, tmp_path, monkeypatch):
+    passes, one_pass, sizes = [], disjoint._one_pass, (600, 3000)
+    monkeypatch.setattr(disjoint, "_one_pass", lambda *given: passes.append(1) or one_pass(*given))
+    rows = [(size, f"{k:04}", [k] * 20) for size in sizes for k in range(size)]
+    found = selection.disjoint_low_triples(spark, write_tables(tmp_path, stored_vectors=rows)).collect()
+    expected = [(size, *(f"{k + i:04}" for i in range(3)), 0.0) for size in sizes for k in range(0, size, 3)]
+    assert (sorted(found), len(passes)) == (expected, 1)
+
+
+def test_quiet_groups_leave_the_tournament_and_its_states_are_released(spark, tmp_path, monkeypatch):
+    playing, meet = [], arrangement._meet
+
+    def watched(seats, *rest):
+        playing.append({row.set_id for row in seats.select("set_id").collect()})
+        return meet(seats, *rest)
+
+    monkeypatch.setattr(arrangement, "_meet", watched)
+    monkeypatch.setattr(arrangement, "BLOCK_VECTORS", 9)
+    rows = random_set(1, 17, 5) + random_set(2, 22, 1) + random_set(3, 34, 5)
+    before = set(Path(shared_folder(spark)).rglob("rdd-*"))
+    arranged = selection.partition_into_triples(spark, write_tables(tmp_path, stored_vectors=rows)).collect()
+    for (set_id, _), vectors in brute_force.groups(rows).items():
+        check_group(vectors, {row.id: row for row in arranged if row.set_id == set_id})
+    assert (playing[0], playing[1], playing[-1]) == ({1, 2, 3}, {2, 3}, {3})
+    assert len(set(Path(shared_folder(spark)).rglob("rdd-*")) - before) == 1
 
 
 @pytest.mark.parametrize("block_size", [None, 6])

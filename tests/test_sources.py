@@ -43,6 +43,28 @@ def test_working_data_goes_to_the_configured_folder(spark):
     assert set(Path(configured).rglob("rdd-*")) > before
 
 
+def test_a_tidy_step_removes_what_it_made_and_did_not_keep(spark, tmp_path):
+    def files():
+        return {path.parent for path in Path(workspace.shared_folder(spark)).rglob("part-*")}
+
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, before = spark.read.parquet(f"{tmp_path}/given"), files()
+    with workspace.tidy_step(spark) as keep:
+        with workspace.tidy_step(spark) as keep_for_now:
+            inner = keep_for_now(workspace.settle_as_table(workspace.settle(given)))
+        kept = keep(workspace.settle(inner))
+    assert len(files() - before) == 1 and kept.count() == 3
+    workspace.release(kept, given)
+    assert files() == before and given.count() == 3
+
+
+def test_size_estimates_do_not_run_away_in_a_loop(spark):
+    state = spark.range(3)
+    for _ in range(6):
+        state = workspace.settle(state.join(state, "id").join(state, "id"))
+    assert int(str(state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 2**63
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,24 +1,28 @@
 """Arranging all vectors of each set and length into steady triples, by exchanging members."""
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecgroups.kernels.arrow import Columns, to_matrix
 from vecgroups.kernels.weights import Weights
 from vecgroups.operators.batches import Key, map_parts
+from vecgroups.operators.skew import sized_lookup
 from vecgroups.operators.tiling import MAX_BLOCK_ELEMENTS, Tiling
-from vecgroups.sources.workspace import settle
+from vecgroups.sources.workspace import Finished, release, settle, settle_and_measure
 
-BLOCK_VECTORS = 1200
+BLOCK_VECTORS = 768
 # An exchange is made if it lowers the variance of the triples involved by more than one part in:
 GAIN_PARTS = 125
 
+_RESULT = ("id", "triple_id", "variance")
+
 
 def arrange(vectors: DataFrame, block_size: int | None = None) -> DataFrame:
     """Each vector's ``triple_id``, the least id in its triple, and the triple's ``variance``.
@@ -26,41 +30,47 @@ def arrange(vectors: DataFrame, block_size: int | None = None) -> DataFrame:
     Both are null for the one or two vectors that a group may have left over. In the result no
     exchange of two vectors lowers the variance of the triples involved by as much as 1 percent.
 
-    A group that one task can hold is arranged there. A larger one is cut into blocks that meet two
-    at a time, as in a tournament, until all have met without a change.
+    A group is cut into blocks that meet two at a time, as in a tournament. It leaves the loop when one
+    meeting has held all of it, or when all its blocks have met without a change.
     """
     size = F.least(F.lit(block_size or BLOCK_VECTORS), F.ceil(MAX_BLOCK_ELEMENTS / F.col("n")))
-    tiling = Tiling(vectors, block_size=F.when(F.col("n_vectors") <= 2 * size, 2 * size).otherwise(size))
-    seats = tiling.members().withColumn("triple_id", F.lit(None).cast(tiling.id_type))
+    tiling, finished = Tiling(vectors, block_size=size), Finished(vectors.sparkSession, "arrangement")
+    seats = tiling.members().withColumns({"triple_id": F.lit(None).cast(tiling.id_type), "changed_at": F.lit(0)})
+    superseded = []
+    for step in count(1):
+        seats = settle(_meet(seats, step, tiling))
+        stays = F.expr(f"max(blocks) > 2 AND {step} - max(changed_at) < max(blocks) AS stays")
+        groups = seats.groupBy(tiling.group).agg(stays)
+        groups, figures = settle_and_measure(groups, n_groups=F.count("*"), n_staying=F.count_if("stays"))
+        release(*superseded)
+        superseded = [seats, groups]
+        if not figures["n_staying"]:
+            break
+        if figures["n_staying"] < figures["n_groups"]:
+            marked = sized_lookup(seats, groups, figures["n_groups"], tiling.group)
+            finished.add(marked.where("NOT stays").select(*tiling.keys, *_RESULT))
+            seats = marked.where("stays").drop("stays")
+    finished.add(seats.select(*tiling.keys, *_RESULT))
+    release(*superseded)
+    return finished.read()
+
+
+def _meet(seats: DataFrame, step: int, tiling: Tiling) -> DataFrame:
+    """Rearrange each two blocks whose numbers add up to ``step``, modulo the number of blocks."""
     result = f"{tiling.id_fields('id', 'triple_id')}, variance double"
-
-    def meet(rows: DataFrame, host: Column, schema: str) -> DataFrame:
-        return map_parts(
-            rows.withColumn("host", host),
-            tiling.group,
-            _rearrange,
-            schema,
-            part=["host", "blocks"],
-            order=["triple_id", "block", "id"],
-            shuffle=lambda frame: frame.repartition(tiling.tasks(2), *tiling.group, "host"),
-        )
-
-    arranged = meet(seats.where("blocks = 1"), F.col("block"), result)
-    if tiling.most_blocks > 1:
-        vec_type = vectors.schema["vec"].dataType.simpleString()
-        state = f"{result}, vec {vec_type}, blocks int, block int, changed boolean"
-        seats, quiet_steps = seats.where("blocks > 1"), 0
-        for step in count():
-            host = F.expr(f"least(block, pmod({step} - block, blocks))")
-            seats = settle(meet(seats, host, state))
-            quiet_steps = 0 if seats.where("changed").count() else quiet_steps + 1
-            if quiet_steps == tiling.most_blocks:
-                break
-        arranged = arranged.unionByName(seats.select(arranged.columns))
-    return arranged.drop("n")
-
-
-def _rearrange(key: Key, rows: pa.RecordBatch) -> Iterator[Columns]:
+    vec_type = seats.schema["vec"].dataType.simpleString()
+    return map_parts(
+        seats.withColumn("host", F.expr(f"least(block, pmod({step} - block, blocks))")),
+        tiling.group,
+        partial(_rearrange, step=step),
+        f"{result}, vec {vec_type}, blocks int, block int, changed_at int",
+        part=["host", "blocks"],
+        order=["triple_id", "block", "id"],
+        shuffle=lambda frame: frame.repartition(tiling.tasks(2), *tiling.group, "host"),
+    )
+
+
+def _rearrange(key: Key, rows: pa.RecordBatch, step: int) -> Iterator[Columns]:
     """Seat the vectors three by three, existing triples first, and exchange them while it pays.
 
     Left-over vectors stay with the host, the lower block, so that they all meet in the end.
@@ -75,14 +85,14 @@ def _rearrange(key: Key, rows: pa.RecordBatch) -> Iterator[Columns]:
     leaders = triples[id_ranks[triples].argmin(axis=0), seats]
     old_blocks = rows["block"].to_numpy()
     blocks = np.where(left_over, key["host"], old_blocks[seats - seats % 3])
-    moved = (seating != seats).any() or (blocks != old_blocks).any()
+    moved = (seating != seats).any() or (blocks != old_blocks).any() or rows["triple_id"].null_count >= 3
     yield {
         "id": rows["id"].take(seating),
-        "vec": rows["vec"].take(seating),
+        "vec": rows["vec"].take(seating) if key["blocks"] > 2 else None,
         "triple_id": rows["id"].take(pa.array(leaders, mask=left_over)),
         "variance": pa.array(weights.values(weights.scores(triples)), mask=left_over),
         "block": blocks,
-        "changed": bool(moved or rows["triple_id"].null_count >= 3),
+        "changed_at": step if moved else pc.max(rows["changed_at"]).as_py(),
     }
 
 

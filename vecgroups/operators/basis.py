@@ -4,8 +4,9 @@ Each vector has its own mean taken off. The directions are then the leading eige
 group's scatter matrix, the sum of the outer products of its vectors.
 """
 
+import logging
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,9 @@ from vecgroups.operators.batches import Key, map_parts
 from vecgroups.operators.skew import broadcast_if_few
 from vecgroups.operators.tiling import Tiling
 from vecgroups.operators.vectors import sparse_from_cells
-from vecgroups.sources.workspace import settle
+from vecgroups.sources.workspace import Finished, release, settle, settle_and_measure
+
+logger = logging.getLogger(__name__)
 
 BLOCK_ELEMENTS = 8_000_000
 # Up to this length the trial space of a large group is the whole space, and one pass is exact.
@@ -88,28 +91,36 @@ def _fit_split_groups(tiling: Tiling, count: int, full_space_length: int) -> Dat
 
     Every pass multiplies a small trial space by the scatter matrix, block by block. The next trial
     space spans the best directions so far, their residuals and the directions of the pass before.
+    A group leaves once it has converged, or after ``MAX_PASSES`` with the best directions it has by then.
     """
     group, width = tiling.group, count + SPARE_DIRECTIONS
-    schema = f"{_DIRECTIONS}, converged boolean"
+    schema = f"{_DIRECTIONS}, done boolean"
 
     def start(key: Key, _: pa.RecordBatch) -> Iterator[Columns]:
         n = key["n"]
         size = n if n <= full_space_length else 3 * width
         yield _trial_space(np.random.default_rng(0).standard_normal((size, n)))
 
-    state = map_parts(tiling.groups.where("blocks > 1"), group, start, schema)
-    finished = []
-    for _ in range(MAX_PASSES):
-        state = settle(state)
-        finished.append(state.where("converged").drop("converged"))
-        trial = state.where("NOT converged")
-        open_groups = trial.where("k = 1").select(group)
-        if not (n_open := open_groups.count()):
-            return reduce(DataFrame.unionByName, finished)
-        images = _scatter_images(tiling.restricted_to(broadcast_if_few(open_groups, n_open)), trial)
-        refine = partial(_refine, count=count, width=width)
-        state = map_parts(trial.join(images, [*group, "k"]), group, refine, schema, order=["k"])
-    raise RuntimeError(f"the directions did not converge in {MAX_PASSES} passes")
+    state = settle(map_parts(tiling.groups.where("blocks > 1"), group, start, schema))
+    finished, n_open = Finished(state.sparkSession, "directions"), state.where("k = 1").count()
+    for passes_left in reversed(range(MAX_PASSES)):
+        superseded, trial = state, state.where("NOT done")
+        open_groups = broadcast_if_few(trial.where("k = 1").select(group), n_open)
+        images = _scatter_images(tiling.restricted_to(open_groups), trial)
+        refine = partial(_refine, count=count, width=width, is_last=not passes_left)
+        state, figures = settle_and_measure(
+            map_parts(trial.join(images, [*group, "k"]), group, refine, schema, order=["k"]),
+            n_open=F.count_if(F.expr("k = 1 AND NOT done")),
+        )
+        if figures["n_open"] < n_open:
+            finished.add(state.where("done").drop("done"))
+        release(superseded)
+        if not passes_left:
+            logger.warning("%d groups used all %d passes; their kept shares may be a little low", n_open, MAX_PASSES)
+        if not (n_open := figures["n_open"]):
+            break
+    release(state)
+    return finished.read()
 
 
 def _scatter_images(tiling: Tiling, trial: DataFrame) -> DataFrame:
@@ -133,14 +144,14 @@ def _scatter_images(tiling: Tiling, trial: DataFrame) -> DataFrame:
     return sparse_from_cells(cells, [*tiling.keys, "k"], F.max("energy").alias("energy"))
 
 
-def _refine(key: Key, rows: pa.RecordBatch, count: int, width: int) -> Iterator[Columns]:
+def _refine(key: Key, rows: pa.RecordBatch, count: int, width: int, is_last: bool) -> Iterator[Columns]:
     trial, images = (rows[name].flatten().to_numpy().reshape(-1, key["n"]) for name in ("direction", "vec"))
     energies, mixes = _eigenpairs(trial @ images.T, width)
     directions = mixes @ trial
     residuals = mixes @ images - energies[:, None] * directions
-    if np.linalg.norm(residuals[:count], axis=1).max() <= RESIDUAL_TOLERANCE * energies[0]:
+    if is_last or np.linalg.norm(residuals[:count], axis=1).max() <= RESIDUAL_TOLERANCE * energies[0]:
         total = rows["energy"][0].as_py()
-        yield {**_described(energies[:count], directions[:count], total), "converged": True}
+        yield {**_described(energies[:count], directions[:count], total), "done": True}
     else:
         yield _trial_space(np.vstack([directions, residuals, trial[:width]]))
 
@@ -148,7 +159,7 @@ def _refine(key: Key, rows: pa.RecordBatch, count: int, width: int) -> Iterator[
 def _trial_space(spanning: np.ndarray) -> Columns:
     directions = np.linalg.qr(spanning.T).Q.T
     numbers = np.arange(1, len(directions) + 1)
-    return {"k": numbers, "direction": directions, "kept_share": None, "converged": False}
+    return {"k": numbers, "direction": directions, "kept_share": None, "done": False}
 
 
 def _described(energies: np.ndarray, directions: np.ndarray, total: float) -> Columns:

@@ -1,12 +1,13 @@
 """Greedy choice of low-variance triples that share no vector."""
 
+import heapq
+from collections import defaultdict, deque
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecgroups.kernels.arrow import Columns
@@ -15,9 +16,9 @@ from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.triples import first_passing
 from vecgroups.operators.batches import Key, map_parts
 from vecgroups.operators.search import TRIPLE
-from vecgroups.operators.skew import broadcast_if_few
+from vecgroups.operators.skew import broadcast_if_few, lookup
 from vecgroups.operators.tiling import Tiling
-from vecgroups.sources.workspace import settle, settle_and_measure
+from vecgroups.sources.workspace import Finished, release, settle, settle_and_measure, tidy_step
 
 CANDIDATES_PER_PASS = 1_000_000
 _SCAN_STEP = 256
@@ -29,31 +30,46 @@ def disjoint_triples(tiling: Tiling, tau: float, candidates_per_pass: int = CAND
     A pass brings together only a bounded start of that order for each group, and decides it. Where
     candidates were left behind, the next pass searches the vectors that are still free, so the
     result is that of the full greedy scan.
+
+    Vectors that are equal up to a constant are *twins*, and their triples tie. Only the first three
+    twins are searched. The others queue behind them, so their triples are never listed.
     """
-    chosen = []
+    free, chosen = tiling.vectors, Finished(tiling.vectors.sparkSession, "disjoint")
     while True:
-        picks = _one_pass(tiling, tau, candidates_per_pass)
-        picks, figures = settle_and_measure(picks, n_unfinished=F.count_if("unfinished"))
-        chosen.append(picks.select(*tiling.keys, *TRIPLE, "variance"))
-        unfinished = picks.where("unfinished")
-        if not (n_unfinished := figures["n_unfinished"]):
-            return reduce(DataFrame.unionByName, chosen)
-        remaining = tiling.restricted_to(broadcast_if_few(unfinished.select(tiling.group), n_unfinished))
-        taken = unfinished.select(*tiling.group, F.explode(F.array(*TRIPLE)).alias("id"))
-        free = remaining.vectors.join(taken, taken.columns, "left_anti")
-        tiling = Tiling(settle(free), tiling.keys, block_size=tiling.block_size)
+        with tidy_step(free.sparkSession) as keep:
+            picks = _one_pass(tiling, tau, candidates_per_pass)
+            picks, figures = settle_and_measure(picks, n_unfinished=F.count_if("unfinished"))
+            chosen.add(picks.select(*tiling.keys, *TRIPLE, "variance"))
+            if not (n_unfinished := figures["n_unfinished"]):
+                release(free)
+                return chosen.read()
+            unfinished = picks.where("unfinished")
+            remaining = tiling.restricted_to(broadcast_if_few(unfinished.select(tiling.group), n_unfinished))
+            taken = unfinished.select(*tiling.group, F.explode(F.array(*TRIPLE)).alias("id"))
+            superseded, free = free, keep(settle(remaining.vectors.join(taken, taken.columns, "left_anti")))
+        release(superseded)
+        tiling = Tiling(free, tiling.keys, block_size=tiling.block_size)
+
+
+def _queued_twins(tiling: Tiling) -> DataFrame:
+    """Each vector with three or more twins: their common ``shape``, its ``place`` by id, and their number."""
+    rises = F.expr("transform(vec, element -> bigint(element) - vec[0])")
+    shapes = settle(tiling.vectors.select(*tiling.group, "id", F.sha2(F.to_json(rises), 256).alias("shape")))
+    key = [*tiling.group, "shape"]
+    crowded = shapes.groupBy(key).agg(F.count("*").alias("n_twins")).where("n_twins > 3")
+    return lookup(shapes, crowded, key).withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy("id")))
 
 
 def _one_pass(tiling: Tiling, tau: float, budget: int) -> DataFrame:
     def offer(tile: Tile) -> Iterator[Columns]:
         """The tile's first candidates; the last is flagged ``unfinished`` if more would follow.
 
-        The only tile of a group decides among them itself.
+        The only tile of a group decides among them itself, unless its context says that twins queue.
         """
         weights, quota = tile.variance, max(1, budget // tile.group_tiles)
         triples = first_passing(tile, weights.at_most(as_written(tau)), quota + 1)
         unfinished, triples = triples.shape[1] > quota, triples[:, :quota]
-        if decided := tile.group_tiles == 1:
+        if decided := tile.group_tiles == 1 and tile.context is None:
             triples = triples[:, _greedy(triples)]
         elif unfinished:
             unfinished = np.arange(quota) == quota - 1
@@ -66,22 +82,61 @@ def _one_pass(tiling: Tiling, tau: float, budget: int) -> DataFrame:
             "decided": decided,
         }
 
+    group, twins, context = tiling.group, settle(_queued_twins(tiling)), None
+    if not twins.isEmpty():
+        searched = settle(tiling.vectors.join(twins.where("place > 3"), [*group, "id"], "left_anti"))
+        tiling, context = Tiling(searched, tiling.keys, block_size=tiling.block_size), twins.groupBy(group).count()
     schema = f"{tiling.id_fields(*TRIPLE)}, variance double, unfinished boolean"
-    offers = settle(tiling.map(offer, f"{schema}, order_key binary, decided boolean"))
-    picks = map_parts(offers.where("NOT decided"), tiling.group, _decide, schema, order=["order_key", *TRIPLE])
+    offers = settle(tiling.map(offer, f"{schema}, order_key binary, decided boolean", context=context))
+    rows = offers.where("NOT decided").unionByName(twins.where(F.col("place") <= budget + 3), allowMissingColumns=True)
+    picks = map_parts(rows, group, _decide, schema, order=["order_key", *TRIPLE, "id"])
     return picks.unionByName(offers.where("decided").select(picks.columns))
 
 
-def _decide(_: Key, offers: pa.RecordBatch) -> Iterator[Columns]:
+def _decide(_: Key, rows: pa.RecordBatch) -> Iterator[Columns]:
     """Choose among a group's offers as far as no tile has held anything back."""
+    offers, twins = rows[: rows["id"].null_count], rows[rows["id"].null_count :]
     horizon = pc.index(offers["unfinished"], True).as_py()
     if horizon >= 0:
         offers = offers.slice(0, horizon + 1)
+    if len(twins):
+        yield _greedy_with_twins(offers, twins, horizon >= 0)
+        return
     members = pa.concat_arrays([offers[column] for column in TRIPLE])
     picks = offers.take(_greedy(members.dictionary_encode().indices.to_numpy().reshape(3, -1)))
     yield {**{column: picks[column] for column in (*TRIPLE, "variance")}, "unfinished": horizon >= 0}
 
 
+def _greedy_with_twins(offers: pa.RecordBatch, twins: pa.RecordBatch, unfinished: bool) -> Columns:
+    """The greedy scan in which an offer stands for all triples of its members' twins.
+
+    The first of those that is free has the least free ids of each queue. Taking ids only moves that
+    triple later, so a heap whose entries are corrected as they come up keeps the order.
+    """
+    shape_of = dict(zip(twins["id"].to_pylist(), zip(twins["shape"].to_pylist(), twins["n_twins"].to_pylist())))
+    queues = defaultdict(deque)
+    for name, shape in shape_of.items():
+        queues[shape].append(name)
+    cut_short = {shape for shape, queue in queues.items() if len(queue) < shape[1]}
+
+    heap, picks = list(zip(*(offers[column].to_pylist() for column in ("order_key", *TRIPLE, "variance")))), []
+    queues.update({name: deque([name]) for offer in heap for name in offer[1:4] if name not in shape_of})
+    last = heap[-1] if unfinished else None
+    while heap and not (last and heap[0] > last):
+        order_key, *names, variance = heapq.heappop(heap)
+        shapes = [shape_of.get(name, name) for name in names]
+        if all(len(queues[shape]) >= shapes.count(shape) for shape in shapes):
+            first_free = sorted(queues[shape][shapes[:place].count(shape)] for place, shape in enumerate(shapes))
+            heapq.heappush(heap, (order_key, *first_free, variance))
+            if first_free == names:
+                picks.append((*(queues[shape].popleft() for shape in shapes), variance))
+                if any(shape in cut_short and len(queues[shape]) < 3 for shape in shapes):
+                    unfinished = True
+                    break
+    columns = {name: [pick[place] for pick in picks] for place, name in enumerate((*TRIPLE, "variance"))}
+    return {**columns, "unfinished": unfinished}
+
+
 def _greedy(triples: np.ndarray) -> np.ndarray:
     """The places of the triples that share no member with an earlier chosen one."""
     used = np.zeros(triples.max(initial=0) + 1, dtype=bool)

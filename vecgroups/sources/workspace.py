@@ -105,6 +105,22 @@ def tidy_step(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         release(*(frame for frame in settled if frame not in kept))
 
 
+class Finished:
+    """The rows that leave a loop, pass by pass. They are written at once, so the loop's states can be released."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._folder, self._n_passes = spark, new_folder(spark, purpose), 0
+
+    def add(self, rows: DataFrame) -> None:
+        """Save the rows of one pass; every pass must give the same columns."""
+        rows.write.parquet(f"{self._folder}/{self._n_passes}")
+        self._n_passes += 1
+
+    def read(self) -> DataFrame:
+        """The rows of all passes, of which there must have been one."""
+        return self._spark.read.parquet(self._folder, recursiveFileLookup=True)
+
+
 def settle_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, Figures]:
     """:func:`settle`, with some aggregates of the whole frame by name."""
     return save_and_measure(frame, settle, aggregates)
