@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, assert_same_table, run_statement
 from vecgroups.cli import jobs
-from vecgroups.operators import skew
+from vecgroups.operators import components, skew
 from vecgroups.operators.increments import checked, valid_once
+from vecgroups.streaming import feeds
 
 JOBS_WITH_LOOKUPS = [
     "best_third_for_pair",
@@ -75,6 +76,34 @@ def test_a_hot_feed_is_not_gathered_in_one_task(large):
     assert largest_share(valid_once(checked(increments, catalogue))) < 0.25
 
 
+def test_the_pairs_of_a_hot_feed_are_multiplied_in_many_bounded_parts(large, awkward_dir, monkeypatch):
+    shares, map_parts = [], feeds.map_parts
+
+    def watched(rows, keys, *rest, part, **options):
+        sizes = [row["count"] for row in rows.where("set_id = 30").groupBy(*keys, *part).count().collect()]
+        shares.append(max(sizes, default=0) / max(sum(sizes), 1))
+        return map_parts(rows, keys, *rest, part=part, **options)
+
+    for name, value in {"map_parts": watched, "PAIRS_PER_SHARD": 6, "POSITIONS_PER_STRETCH": 2}.items():
+        monkeypatch.setattr(feeds, name, value)
+    name = "stream_daily_triple_variance"
+    assert_same_table(jobs()[name](large, awkward_dir).toArrow(), run_statement(name, awkward_dir))
+    assert 0 < max(shares) < 0.25
+
+
+def test_the_links_of_a_hub_are_spread_while_components_merge(large, monkeypatch):
+    shares = []
+
+    def watched(*given, **options):
+        shares.append(largest_share(joined := skew.sized_lookup(*given, **options)))
+        return joined
+
+    monkeypatch.setattr(components, "sized_lookup", watched)
+    star = large.range(1, 3000, 1, 1).selectExpr("id", "0L AS root")
+    assert components.merge_by_joins(star).where("root = 0").count() == 2999
+    assert max(shares) < 0.25
+
+
 def test_the_range_of_the_wanted_keys_reaches_the_scan(spark, tmp_path, capsys):
     spark.range(100).write.parquet(f"{tmp_path}/history")
     skew.related(spark.read.parquet(f"{tmp_path}/history"), spark.range(90, 95), ["id"]).explain("formatted")

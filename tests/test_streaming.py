@@ -102,6 +102,22 @@ def test_an_interrupted_replay_goes_on_where_it_was(spark, tmp_path, awkward_dir
     assert_same_rows(resumed.collect(), latest_vectors(lines).collect())
 
 
+def test_each_batch_writes_the_finished_rows_of_the_keys_it_touches(spark, tmp_path, deliver, catalogue):
+    entries = spark.createDataFrame(as_table("listed_triples", [(8, 1, "a", "x", "y"), (9, 1, "b", "x", "y")]))
+    tracker = streaming.MomentTracker(spark, f"{tmp_path}/tracker", catalogue)
+    watch = streaming.DailyTripleWatch(spark, f"{tmp_path}/watch", catalogue, entries)
+    for batch in ([increment(1, "a", 0, 4), increment(2, "b", 0, 1)], [increment(3, "a", 0, 2)]):
+        for job in (tracker, watch):
+            deliver(job, "vector_increments", batch)
+
+    def second_change(table, *columns):
+        (folder,) = tmp_path.glob(f"{table}/changes/*2-*")
+        return [tuple(row.values()) for row in pq.read_table(folder, columns=list(columns)).to_pylist()]
+
+    assert second_change("tracker/moments", *tracker.current().columns) == [(1, "a", 2, 6, 3.0, 9.0)]
+    assert second_change("watch/days", *watch.current().columns) == [(8, START.date(), 2, 9.0)]
+
+
 def test_counters_that_cancel_across_batches_disappear(spark, tmp_path, deliver, catalogue):
     job = streaming.SketchTracker(spark, str(tmp_path), catalogue)
     assert [row[-1] for row in deliver(job, "vector_increments", [increment(1, "a", 1, 7)] * 2)] == [7, 7, 7]

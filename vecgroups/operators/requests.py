@@ -11,7 +11,7 @@ from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.triples import count_each
 from vecgroups.operators.search import SIDES, Search, conditions_for
-from vecgroups.operators.skew import broadcast_if_few, lookup, with_shards
+from vecgroups.operators.skew import lookup, sized_lookup, with_shards
 from vecgroups.operators.tiling import Tiling
 from vecgroups.sources.workspace import settle_and_count
 
@@ -51,7 +51,7 @@ def answer_requests(
         .groupBy("set_id", "shard")
         .agg(F.collect_list(F.struct(*_PARAMETERS)).alias("searches"))
     )
-    sharded = vectors.join(broadcast_if_few(shards.select("set_id", "shard"), n_shards), "set_id")
+    sharded = sized_lookup(vectors, shards.select("set_id", "shard"), n_shards, ["set_id"])
     tiling = Tiling(sharded, ["set_id", "shard"], weigh=True, block_size=block_size)
     schema = "side string, tau bigint, epsilon double, n_triples bigint"
     counts = (

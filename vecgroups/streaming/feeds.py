@@ -1,27 +1,41 @@
 """Figures of feed vectors, kept current from a stream of increments.
 
-All figures are kept as sums, to which a batch adds its own share.
+All figures follow from sums, to which a batch adds its own share. A batch writes the finished rows
+of the keys that it touches, so the newest written row of a key is its current result.
 """
 
 from abc import abstractmethod
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecgroups import defaults
 from vecgroups.functions.countmin import CountMin
 from vecgroups.functions.moments import EXACT, mean_of, variance_of
+from vecgroups.kernels.arrow import Columns
+from vecgroups.kernels.exact import dot_products
+from vecgroups.operators.batches import Key, map_parts
 from vecgroups.operators.increments import VECTOR, checked, summed_cells
 from vecgroups.operators.listed import names_three_ids
 from vecgroups.operators.sketch_store import SketchStore
 from vecgroups.operators.sketches import counters_from_cells, merge_counters
-from vecgroups.operators.skew import related
+from vecgroups.operators.skew import lookup, related, salted_join, with_shards
+from vecgroups.sources.parts import LoggedTable
 from vecgroups.sources.tables import SCHEMAS
 from vecgroups.sources.workspace import settle
-from vecgroups.streaming.job import StreamJob, adding_up
+from vecgroups.streaming.job import StreamJob, adding_up, newest
+
+# One task multiplies at most this many watched pairs over this many positions of a day.
+PAIRS_PER_SHARD = 2048
+POSITIONS_PER_STRETCH = 2048
 
 _CELL_SCHEMA = "set_id bigint, id string, n int, pos int, amount bigint, n_increments bigint"
-_GROWTH = f"sum(cast(amount AS {EXACT}) * old_plus_new) AS sum_squares"
+_ENTRY_DAY = ("entry_id", "event_day")
+_FINISHED = f"n int, total bigint, sum_squares {EXACT}, variance double, batch bigint"
 
 
 class FeedJob(StreamJob):
@@ -79,27 +93,18 @@ class MomentTracker(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, catalogue: DataFrame):
         super().__init__(spark, folder, catalogue)
         self.cells = self.table("cells", _CELL_SCHEMA, adding_up([*VECTOR, "n", "pos"]))
-        self.moments = self.table(
-            "moments",
-            f"set_id bigint, id string, n int, total bigint, sum_squares {EXACT}",
-            adding_up([*VECTOR, "n"]),
-        )
+        self.moments = self.table("moments", f"set_id bigint, id string, mean double, {_FINISHED}", newest(VECTOR))
 
     def add(self, increments: DataFrame, number: int) -> None:
         added = self.cells.append(number, summed_cells(increments.where("fault IS NULL")))
         cells = _with_old_plus_new(added, related(self.cells.log(before=number), added, ["set_id"]))
         growth = cells.where("amount IS NOT NULL").groupBy(*VECTOR, "n")
-        self.moments.append(number, growth.agg(F.sum("amount").alias("total"), F.expr(_GROWTH)))
+        squares = F.expr(f"sum(cast(amount AS {EXACT}) * old_plus_new) AS sum_squares")
+        moments = _grown(self.moments, growth.agg(F.sum("amount").alias("total"), squares), VECTOR, number)
+        self.moments.append(number, moments.withColumn("mean", mean_of(F.col("total"), F.col("n"))))
 
     def current(self) -> DataFrame:
-        n, total = F.col("n"), F.col("total")
-        return self.moments.read().select(
-            *VECTOR,
-            n,
-            total,
-            mean_of(total, n).alias("mean"),
-            variance_of(total, F.col("sum_squares"), n).alias("variance"),
-        )
+        return self.moments.read().select(*VECTOR, "n", "total", "mean", "variance")
 
 
 class DailyTripleWatch(FeedJob):
@@ -128,9 +133,7 @@ class DailyTripleWatch(FeedJob):
             "cells", f"{_CELL_SCHEMA}, event_day date", adding_up([*VECTOR, "n", "pos", "event_day"])
         )
         self.days = self.table(
-            "days",
-            f"entry_id bigint, event_day date, n int, n_increments bigint, total bigint, sum_squares {EXACT}",
-            adding_up(["entry_id", "event_day", "n"]),
+            "days", f"entry_id bigint, event_day date, n_increments bigint, {_FINISHED}", newest(_ENTRY_DAY)
         )
 
     def add(self, increments: DataFrame, number: int) -> None:
@@ -152,29 +155,59 @@ class DailyTripleWatch(FeedJob):
             .selectExpr("entry_id", *VECTOR, f"{members} AS other")
         )
         old = related(self.cells.log(before=number), added, ["set_id", "event_day"])
-        by_pair = _pair_growth(added, old, entry_pairs.drop("entry_id").distinct())
-        by_entry = by_pair.join(entry_pairs, [*VECTOR, "other"]).drop(*VECTOR, "other")
-        self.days.append(number, self.days.merge(by_entry))
+        by_pair = _pair_growth(_with_old_plus_new(added, old), entry_pairs.drop("entry_id").distinct())
+        by_entry = salted_join(entry_pairs, by_pair, [*VECTOR, "other"], identity=["entry_id"]).drop(*VECTOR, "other")
+        self.days.append(number, _grown(self.days, adding_up([*_ENTRY_DAY, "n"])(by_entry), _ENTRY_DAY, number))
 
     def current(self) -> DataFrame:
-        variance = variance_of(F.col("total"), F.col("sum_squares"), F.col("n"))
-        return self.days.read().select("entry_id", "event_day", "n_increments", variance.alias("variance"))
-
-
-def _pair_growth(added: DataFrame, old: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each watched pair's share of the batch. A vector's pair with itself carries its totals."""
-    place = ["event_day", "pos"]
-    others = _with_old_plus_new(added, old).selectExpr("set_id", "id AS other", *place, "old_plus_new")
-    return (
-        added.join(pairs, list(VECTOR))
-        .join(others, ["set_id", "other", *place])
-        .groupBy(*VECTOR, "other", "event_day", "n")
-        .agg(
-            F.expr("sum(if(id = other, n_increments, 0)) AS n_increments"),
-            F.expr("sum(if(id = other, amount, 0)) AS total"),
-            F.expr(_GROWTH),
-        )
-    )
+        return self.days.read().select(*_ENTRY_DAY, "n_increments", "variance")
+
+
+def _grown(table: LoggedTable, growth: DataFrame, keys: Sequence[str], number: int) -> DataFrame:
+    """The finished rows of the keys that batch ``number`` touches: their earlier sums plus its ``growth``."""
+    growth = settle(growth)
+    earlier = table.merge(related(table.log(before=number), growth, [key for key in keys if key != "id"]))
+    touched = growth.withColumn("batch", F.lit(number))
+    both = touched.unionByName(earlier.select(growth.columns), allowMissingColumns=True)
+    sums = adding_up([*keys, "n"])(both).where("batch IS NOT NULL")
+    return sums.withColumn("variance", variance_of(F.col("total"), F.col("sum_squares"), F.col("n")))
+
+
+def _pair_growth(cells: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each watched pair's share of the batch, by day. A vector's pair with itself carries its totals.
+
+    A set's pairs are cut into shards, and a day's positions into stretches. A cell goes once to each
+    shard that names its vector, and not once for each partner.
+    """
+    shard, place = ["set_id", "shard"], ["event_day", "n", "stretch"]
+    pairs = settle(with_shards(settle(pairs), ["set_id"], ["id", "other"], PAIRS_PER_SHARD).drop("shards"))
+    named = pairs.select(*shard, F.explode(F.array("id", "other")).alias("id")).distinct()
+    cells = settle(cells.withColumn("stretch", F.expr(f"pos DIV {POSITIONS_PER_STRETCH}")))
+    touched = cells.where("amount IS NOT NULL").select("set_id", *place).distinct()
+    asked = salted_join(pairs, touched, ["set_id"], identity=["shard"])
+    sent = lookup(cells, named, VECTOR).fillna(0, ["amount", "n_increments"])
+    rows = sent.unionByName(asked, allowMissingColumns=True)
+    schema = f"id string, other string, n_increments bigint, total bigint, sum_squares {EXACT}"
+    shares = map_parts(rows, ["set_id", "event_day", "n"], _multiply, schema, part=["shard", "stretch"], order=["pos"])
+    return adding_up([*VECTOR, "other", "event_day", "n"])(shares)
+
+
+def _multiply(_: Key, rows: pa.RecordBatch) -> Iterator[Columns]:
+    cells, pairs = rows[: rows["other"].null_count], rows[rows["other"].null_count :]
+    ids, (used, columns) = cells["id"].dictionary_encode(), np.unique(cells["pos"].to_numpy(), return_inverse=True)
+    # The last row stays 0, and stands for every vector without a cell here.
+    added, old_plus_new, counts = matrices = np.zeros((3, len(ids.dictionary) + 1, len(used)), np.int64)
+    matrices[:, ids.indices, columns] = [cells[name].to_numpy() for name in ("amount", "old_plus_new", "n_increments")]
+    own, other = (pc.index_in(pairs[end], ids.dictionary).fill_null(-1).to_numpy() for end in ("id", "other"))
+    grown = np.flatnonzero(counts.any(axis=1)[own] & (other >= 0))
+    own, other = own[grown], other[grown]
+    yield {
+        "id": pairs["id"].take(grown),
+        "other": pairs["other"].take(grown),
+        "n_increments": counts.sum(axis=1)[own] * (own == other),
+        "total": added.sum(axis=1)[own] * (own == other),
+        "sum_squares": dot_products(added, old_plus_new)[own, other],
+    }
 
 
 def _with_old_plus_new(added: DataFrame, old: DataFrame) -> DataFrame:

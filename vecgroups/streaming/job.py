@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vecgroups.sources.parts import LoggedTable
+from vecgroups.sources.workspace import tidy_step
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -33,7 +34,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the query where it last stopped, with the arguments of ``DataStreamWriter.trigger``."""
-        writer = stream.writeStream.foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
+
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with tidy_step(self.spark):
+                self.apply(batch, batch_id + 1)
+
+        writer = stream.writeStream.foreachBatch(apply_and_tidy)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
@@ -42,8 +48,8 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def table(self, name: str, schema: str, merge: Merge | None = None) -> LoggedTable:
-        """One of the job's tables."""
+    def table(self, name: str, schema: str, merge: Merge = lambda rows: rows) -> LoggedTable:
+        """One of the job's tables. Its changes are compacted even if their rows are not merged."""
         return LoggedTable(self.spark, f"{self.folder}/{name}", schema, merge)
 
 
@@ -55,3 +61,13 @@ def adding_up(keys: Sequence[str]) -> Merge:
         return rows.groupBy(*keys).agg(*sums)
 
     return merge
+
+
+def newest(keys: Sequence[str]) -> Merge:
+    """The merge that keeps, for each value of ``keys``, the row with the highest ``batch``."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        others = (F.max_by(column, "batch").alias(column) for column in rows.columns if column not in keys)
+        return rows.groupBy(*keys).agg(*others)
+
+    return merge

@@ -28,7 +28,7 @@ class TripleReporter(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tau: float = defaults.LOW_TAU):
         super().__init__(spark, folder)
         self.search = Search(tau)
-        self.vectors = self.table("vectors", SCHEMAS["stored_vectors"], lambda vectors: vectors)
+        self.vectors = self.table("vectors", SCHEMAS["stored_vectors"])
         self.triples = self.table("triples", "set_id bigint, id1 string, id2 string, id3 string, variance double")
 
     def apply(self, batch: DataFrame, number: int) -> None:
