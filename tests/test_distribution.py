@@ -2,8 +2,8 @@
 
 import math
 from bisect import bisect_right
-from collections import defaultdict
-from itertools import accumulate, combinations
+from collections import Counter, defaultdict
+from itertools import accumulate, combinations, combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -83,7 +83,7 @@ def test_estimated_counts_keep_their_error(spark, sampled_sets):
     assert rows == sorted(rows, key=lambda row: (row.set_id, row.n_estimated))
 
 
-def test_cohorts_of_a_large_group_keep_the_errors(as_vectors):
+def test_the_lengths_of_a_set_are_sampled_in_proportion(as_vectors):
     # A triple of the large group has the variance (10 k)^2, where k of its members swing.
     kinds = {(0, 0): 500, (0, 20): 2500}
     rows = [(1, f"{vec}/{number}", list(vec)) for vec, count in kinds.items() for number in range(count)]
@@ -92,12 +92,42 @@ def test_cohorts_of_a_large_group_keep_the_errors(as_vectors):
     counts[0] += math.comb(1200, 3)
     tiling, up_to = Tiling(as_vectors(rows)), dict(zip([0, 100, 400, 900], accumulate(counts)))
 
-    estimates = sampling.estimated_counts(tiling, list(up_to), 0.1, 0.0005, cohort_size=1200).collect()
+    estimates = sampling.estimated_counts(tiling, list(up_to), 0.1, 0.0005).collect()
     assert {row.tau: row.n_estimated for row in estimates} == pytest.approx(up_to, rel=0.02)
-    percentiles = sampling.estimated_percentiles(tiling, [5, 10, 25, 50], 0.005, cohort_size=1200).collect()
+    percentiles = sampling.estimated_percentiles(tiling, [5, 10, 25, 50], 0.005).collect()
     assert {row.pct: row.tau for row in percentiles} == {5: 0, 10: 100, 25: 400, 50: 900}
 
 
+def test_a_very_large_set_with_a_few_outliers_keeps_both_errors(spark, tmp_path):
+    # The sum of a triple is [0, s], whose variance is (s / 2)^2.
+    kinds = {0: 1500, 9: 7000, 25: 470, 5000: 30}
+    rows = [(1, f"{rise}/{number}", [0, rise]) for rise, count in kinds.items() for number in range(count)]
+    counts, n_all = Counter(), math.comb(len(rows), 3)
+    for rises in combinations_with_replacement(kinds, 3):
+        counts[(sum(rises) / 2) ** 2] += math.prod(math.comb(kinds[rise], rises.count(rise)) for rise in set(rises))
+    data_dir = write_tables(tmp_path, stored_vectors=rows)
+
+    estimates = profiling.approx_threshold_counts(spark, data_dir).collect()
+    for row in estimates:
+        true = sum(count for value, count in counts.items() if value <= row.tau)
+        assert row.n_all == n_all and abs(row.n_estimated - true) <= max(0.1 * true, 0.0005 * n_all)
+    percentiles = profiling.approx_variance_quantiles(spark, data_dir).collect()
+    for row in percentiles:
+        below = sum(count for value, count in counts.items() if value < row.tau)
+        assert 100 * below / n_all - 0.5 <= row.pct <= 100 * (below + counts[row.tau]) / n_all + 0.5
+    assert (len(estimates), len(percentiles)) == (5, 7)
+
+
+def test_every_triple_has_the_same_chance_whatever_its_blocks(as_vectors):
+    # All triples of powers of two have different sums, so a sum names its triple.
+    tiling = Tiling(as_vectors([(1, f"v{k}", [0, 2**k]) for k in range(8)]), block_size=2)
+    drawn = Counter()
+    for _, rows in sampling._drawn_lots(tiling, tiling.set_sizes(), 56_000).toPandas().groupby("lot"):
+        *members, listing = rows.sort_values(["block", "place"]).itertuples()
+        drawn.update(np.array([member.vec[1] for member in members])[np.reshape(listing.triples, (3, -1))].sum(axis=0))
+    assert len(drawn) == math.comb(8, 3) and 850 < min(drawn.values()) and max(drawn.values()) < 1150
+
+
 def test_samples_do_not_depend_on_the_order_of_the_rows(as_vectors):
     rows = random_set(1, 60, 4)
     first, second = (

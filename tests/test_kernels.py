@@ -14,7 +14,8 @@ from tests import brute_force
 from vecgroups.functions.countmin import FAMILIES, HASH_ROWS, CountMin
 from vecgroups.kernels import exact
 from vecgroups.kernels.tile import Tile
-from vecgroups.kernels.triples import all_scores, count_each, count_passing, first_passing, passing, sampled_scores
+from vecgroups.kernels.triples import all_scores, count_each, count_passing, first_passing, passing
+from vecgroups.kernels.weights import triple_spreads
 
 settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
 settings.load_profile("repeatable")
@@ -98,9 +99,9 @@ def test_tiles_larger_than_a_chunk_cover_each_triple_once(span):
     assert count_passing(tile, [[low]]).tolist() == [len(below)]
     assert listed([first_passing(tile, low, 500)]) == sorted(below, key=owned.get)[:500]
 
-    sample = sampled_scores(tile, 0.5)
-    assert len(sample) == pytest.approx(len(scores) / 2, rel=0.05)
-    assert sample.mean() == pytest.approx(scores.mean(), rel=0.05)
+    for some in (list(owned), list(owned)[:: len(owned) // 3]):
+        spreads = triple_spreads(tile.matrix, np.array(some).T)
+        assert spreads.tolist() == [owned[triple] * tile.n**2 for triple in some]
 
 
 @given(matrices(), st.sampled_from([0.99, 0.6, 0.35, 0.01]), st.sampled_from(FAMILIES))

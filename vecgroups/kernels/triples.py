@@ -1,4 +1,4 @@
-"""Listing, counting and sampling the triples that a tile owns.
+"""Listing and counting the triples that a tile owns.
 
 Triples are passed around as a matrix of three rows of member numbers, ascending in each column.
 """
@@ -126,18 +126,3 @@ def all_scores(tile: Tile, weights: Weights) -> Iterator[np.ndarray]:
     """The score of every triple, in chunks and in an order that all weights share."""
     for fan in each_triple_once(tile.blocks):
         yield from fan.scores(weights)
-
-
-def sampled_scores(tile: Tile, rate: float) -> np.ndarray:
-    """Variance scores of a repeatable Poisson sample of the triples; all of them at a rate of 1."""
-    if rate >= 1:
-        return np.concatenate(list(all_scores(tile, tile.variance)))
-    random = np.random.default_rng(tile.number)
-    drawn = []
-    for fan in each_triple_once(tile.blocks):
-        size = len(fan.first) * len(fan.thirds)
-        picks = random.integers(max(size, 1), size=random.poisson(rate * size))
-        pair, third = np.divmod(picks, len(fan.thirds))
-        triples = np.array([fan.first[pair], fan.second[pair], fan.thirds[third]])
-        drawn.append(triples[:, triples[2] > triples[1]] if fan.ordered else triples)
-    return tile.variance.scores(np.hstack(drawn))

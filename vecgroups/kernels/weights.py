@@ -101,6 +101,20 @@ def pair_spreads(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return n * squares - totals * totals
 
 
+def triple_spreads(matrix: np.ndarray, triples: np.ndarray) -> np.ndarray:
+    """``n^2`` times the variance of some triples' sums, by their members' weights if that is less work."""
+    members, places = np.unique(triples, return_inverse=True)
+    n, step = matrix.shape[1], 2**18 // matrix.shape[1] + 1
+    if len(members) ** 2 < triples.shape[1] * min(n, 256):
+        return Weights.of([matrix[members]], n).scores(places) // 2
+    spreads = []
+    for some in np.hsplit(triples, range(step, triples.shape[1], step)):
+        sums = matrix[some].sum(axis=0)
+        sums = sized_for(sums, (n * magnitude(sums)) ** 2)
+        spreads.append(n * (sums * sums).sum(axis=1) - sums.sum(axis=1) ** 2)
+    return np.concatenate(spreads)
+
+
 def _layer(image: np.ndarray, square_factor: int, sum_factor: int) -> np.ndarray:
     """The matrix is large, so it turns from dot products into ``C`` and then into ``W`` in place."""
     layer, totals = dot_products(image, image), image.sum(axis=1)

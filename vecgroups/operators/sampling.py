@@ -1,59 +1,56 @@
 """Estimates of each set's variance distribution from a bounded random sample of its triples.
 
-The sample size follows from the allowed error, not from the size of the set. Every triple has the
-same chance, sets with fewer triples are covered in full, and the same input gives the same sample.
-
-A very large group is first split at random into cohorts of some thousand vectors, and triples are drawn
-within cohorts. Every vector still takes part with equal weight, and the work grows only linearly.
+The sample size follows from the allowed error, not from the size of the set. Every triple of a set
+of any size has the same chance, sets with fewer triples are covered in full, and the same input gives
+the same sample. Triples are drawn as three ranks, and only the vectors that they name are shuffled.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vecgroups.kernels.arrow import Columns
-from vecgroups.kernels.exact import as_written
+from vecgroups.kernels.arrow import Columns, to_matrix
+from vecgroups.kernels.exact import as_written, quotients
 from vecgroups.kernels.tile import Tile
-from vecgroups.kernels.triples import sampled_scores
+from vecgroups.kernels.triples import all_scores
+from vecgroups.kernels.weights import triple_spreads
+from vecgroups.operators.batches import Key, map_parts
 from vecgroups.operators.skew import broadcast_if_few
-from vecgroups.operators.tiling import LARGE_GROUP, Kernel, Tiling
+from vecgroups.operators.tiling import Tiling
+from vecgroups.sources.workspace import settle, settle_and_measure
 
 # The chance that one estimate misses its allowed error.
 FAILURE_CHANCE = 1e-9
-# The part of a percentile's allowed error that is spent on condensing the tiles' samples.
+# The part of a percentile's allowed error that is spent on condensing the parts of the sample.
 SUMMARY_SHARE = 0.2
 
+# Takes the spreads (n^2 times the variances) of a part of a set's sample, n, and whether that part is the whole set.
+Summary = Callable[[np.ndarray, int, bool], Columns]
+
 
-def estimated_percentiles(
-    tiling: Tiling, percents: Sequence[int], rank_error: float, cohort_size: int = LARGE_GROUP
-) -> DataFrame:
+def estimated_percentiles(tiling: Tiling, percents: Sequence[int], rank_error: float) -> DataFrame:
     """``pct, n_all, tau``: percentiles whose rank is off by at most ``rank_error`` of all triples.
 
-    The sample size is that of the Dvoretzky-Kiefer-Wolfowitz inequality. Each tile condenses its
-    sample into evenly spaced order statistics, each of which stands for the values up to it.
+    The sample size is that of the Dvoretzky-Kiefer-Wolfowitz inequality. Each part of the sample is
+    condensed into evenly spaced order statistics, each of which stands for the values up to it.
     """
     sampling_error = (1 - SUMMARY_SHARE) * rank_error
     sample_size = math.log(2 / FAILURE_CHANCE) / (2 * sampling_error**2)
     points = math.ceil(1 / (SUMMARY_SHARE * rank_error))
     percents = sorted(set(percents))
 
-    def kernel(tile: Tile) -> Iterator[Columns]:
-        context = tile.context.as_py()
-        scores = np.sort(sampled_scores(tile, context["rate"]))
-        steps = np.arange(1, points + 1) if context["n_scattered"] else np.array([*percents, 100])
-        ranks = np.setdiff1d(-(-steps * len(scores) // steps[-1]), [0])
-        yield {
-            "n_all": context["n_all"],
-            "variance": tile.variance.values(scores[ranks - 1]),
-            "weight": np.diff(ranks, prepend=0),
-        }
+    def summary(spreads: np.ndarray, n: int, is_whole_set: bool) -> Columns:
+        steps = np.array([*percents, 100]) if is_whole_set else np.arange(1, points + 1)
+        ranks = np.setdiff1d(-(-steps * len(spreads) // steps[-1]), [0])
+        return {"variance": quotients(np.sort(spreads)[ranks - 1], n**2), "weight": np.diff(ranks, prepend=0)}
 
     whole_set = Window.partitionBy(tiling.keys)
     return (
-        _map_samples(tiling, sample_size, cohort_size, kernel, "n_all bigint, variance double, weight bigint")
+        _summarise(tiling, sample_size, summary, "variance double, weight bigint")
         .withColumn("so_far", F.sum("weight").over(whole_set.orderBy("variance")))
         .withColumn("sampled", F.sum("weight").over(whole_set))
         .withColumn("pct", F.explode(F.lit(percents)))
@@ -63,9 +60,7 @@ def estimated_percentiles(
     )
 
 
-def estimated_counts(
-    tiling: Tiling, taus: Sequence[int], relative_error: float, share_error: float, cohort_size: int = LARGE_GROUP
-) -> DataFrame:
+def estimated_counts(tiling: Tiling, taus: Sequence[int], relative_error: float, share_error: float) -> DataFrame:
     """``tau, n_all, n_estimated``: about how many triples have a variance of at most each ``tau``.
 
     An estimate is off by at most ``relative_error`` of the true count or ``share_error`` of all
@@ -75,33 +70,76 @@ def estimated_counts(
     sample_size = math.log(2 / FAILURE_CHANCE) * 2 * (hardest_share + share_error / 3) / share_error**2
     taus = sorted(set(taus))
 
-    def kernel(tile: Tile) -> Iterator[Columns]:
-        context = tile.context.as_py()
-        scores = sampled_scores(tile, context["rate"])
-        passed = (tile.variance.at_most(as_written(tau)).accepts(scores) for tau in taus)
-        hits = [np.count_nonzero(each) for each in passed]
-        yield {"tau": taus, "n_all": context["n_all"], "sampled": len(scores), "hits": hits}
+    def summary(spreads: np.ndarray, n: int, _: bool) -> Columns:
+        hits = [np.count_nonzero(spreads <= as_written(tau) * n**2 // 1) for tau in taus]
+        return {"tau": taus, "sampled": len(spreads), "hits": hits}
 
-    schema = "tau int, n_all bigint, sampled bigint, hits bigint"
     return (
-        _map_samples(tiling, sample_size, cohort_size, kernel, schema)
+        _summarise(tiling, sample_size, summary, "tau int, sampled bigint, hits bigint")
         .groupBy(*tiling.keys, "tau", "n_all")
         .agg(F.expr("least(bigint(rint(sum(hits) / sum(sampled) * n_all)), n_all) AS n_estimated"))
     )
 
 
-def _map_samples(tiling: Tiling, sample_size: float, cohort_size: int, kernel: Kernel, schema: str) -> DataFrame:
-    """:meth:`Tiling.map` with the set's sizes and the tile's sampling ``rate`` as the context."""
-    context = tiling.set_sizes().withColumn("rate", sample_size / F.col("n_all"))
-    if tiling.most_vectors <= cohort_size:
-        return tiling.map(kernel, schema, context=context)
-
-    groups = tiling.groups.selectExpr(*tiling.group, "n_vectors AS n_group")
-    large = groups.where(F.col("n_group") > cohort_size)
-    vectors = tiling.vectors.join(broadcast_if_few(large, large.count()), tiling.group, "left")
-    cohort = F.expr(f"coalesce(pmod(hash(id), ceil(n_group / {cohort_size})), 0)")
-    cohorts = Tiling(vectors.withColumn("cohort", cohort), [*tiling.keys, "cohort"], block_size=tiling.block_size)
-    # The rate rises by the factor by which a cohort lowers the number of each vector's triples.
-    rate = "rate * (n_group - 1) / (n_vectors - 1) * (n_group - 2) / (n_vectors - 2) AS rate"
-    context = cohorts.groups.where("n_vectors >= 3").join(groups, tiling.group).join(context, tiling.keys)
-    return cohorts.map(kernel, schema, context=context.selectExpr(*cohorts.group, "n_all", "n_scattered", rate))
+def _summarise(tiling: Tiling, sample_size: float, summary: Summary, schema: str) -> DataFrame:
+    """The summaries of the parts of every set's sample, each with the set's ``n_all``."""
+
+    def of_tile(tile: Tile) -> Iterator[Columns]:
+        spreads, n_all = np.concatenate(list(all_scores(tile, tile.variance))) // 2, tile.context["n_all"].as_py()
+        yield {"n_all": n_all, **summary(spreads, tile.n, len(spreads) == n_all)}
+
+    def of_lot(key: Key, rows: pa.RecordBatch) -> Iterator[Columns]:
+        spreads = triple_spreads(to_matrix(rows[:-1]["vec"]), rows["triples"][-1].values.to_numpy().reshape(3, -1))
+        yield {"n_all": rows["n_all"][-1].as_py(), **summary(spreads, key["n"], False)}
+
+    def only(sets: DataFrame, n_sets: int) -> Tiling:
+        return tiling.restricted_to(broadcast_if_few(sets.select(tiling.keys), n_sets))
+
+    is_large, schema = F.col("n_all") > sample_size, f"n_all bigint, {schema}"
+    sizes, figures = settle_and_measure(tiling.set_sizes(), small=F.count_if(~is_large), large=F.count_if(is_large))
+    if not figures["large"]:
+        return tiling.map(of_tile, schema, context=sizes)
+    small, large = sizes.where(~is_large), sizes.where(is_large)
+    in_full = Tiling(only(small, figures["small"]).vectors, tiling.keys, block_size=tiling.block_size)
+    lots = _drawn_lots(only(large, figures["large"]), large, sample_size)
+    sampled = map_parts(lots, tiling.group, of_lot, schema, part=["lot"], order=["block", "place"])
+    return in_full.map(of_tile, schema, context=small).unionByName(sampled)
+
+
+def _drawn_lots(tiling: Tiling, sizes: DataFrame, sample_size: float) -> DataFrame:
+    """For each ``lot`` of drawn triples: the vectors that it names, and a row of its ``triples`` of their numbers.
+
+    The triples of one choice of blocks stay in one lot, so a lot names no more vectors than six blocks hold.
+    """
+
+    def draw(_: Key, blocks: pa.RecordBatch) -> Iterator[Columns]:
+        counts, n_all = blocks["count"].to_numpy(), blocks["n_all"][0].as_py()
+        starts, random = np.cumsum(counts) - counts, np.random.default_rng(blocks["seed"][0].as_py() % 2**64)
+        ranks = _three_ranks(random, counts.sum(), random.poisson(sample_size * math.comb(counts.sum(), 3) / n_all))
+        homes = np.searchsorted(starts, ranks, "right") - 1
+        _, tiles, n_drawn = np.unique(len(counts) ** np.arange(3) @ homes, return_inverse=True, return_counts=True)
+        lots = (np.cumsum(np.minimum(n_drawn, counts.max())) // counts.max())[tiles]
+        order = np.argsort(lots, kind="stable")
+        for lot, drawn in enumerate(np.split(order, np.flatnonzero(np.diff(lots[order], prepend=-1)))[1:]):
+            named, triples = np.unique(ranks[:, drawn], return_inverse=True)
+            home = np.searchsorted(starts, named, "right") - 1
+            members = {"block": blocks["block"].to_numpy()[None, home], "place": (named - starts[home] + 1)[None]}
+            yield {"lot": lot, "n_all": n_all, "triples": triples.reshape(1, -1), **members}
+
+    group, members = tiling.group, tiling.members()
+    blocks = members.groupBy(*group, "block").count().join(sizes, tiling.keys).withColumn("seed", F.xxhash64(*group))
+    schema = "lot int, n_all bigint, triples array<int>, block array<int>, place array<int>"
+    lots = settle(map_parts(blocks, group, draw, schema, order=["block"]))
+    named = lots.select(*group, "lot", F.inline(F.arrays_zip("block", "place")))
+    placed = members.withColumn("place", F.row_number().over(Window.partitionBy(*group, "block").orderBy("id")))
+    vectors = named.join(placed.select(*group, "block", "place", "vec").hint("merge"), [*group, "block", "place"])
+    return vectors.unionByName(lots.drop("block", "place"), allowMissingColumns=True)
+
+
+def _three_ranks(random: np.random.Generator, n_vectors: int, count: int) -> np.ndarray:
+    """Uniform draws of three different ranks, ascending in each column."""
+    first, second, third = (random.integers(max(n_vectors - taken, 1), size=count) for taken in range(3))
+    second += second >= first
+    third += third >= np.minimum(first, second)
+    third += third >= np.maximum(first, second)
+    return np.sort([first, second, third], axis=0)
