@@ -42,13 +42,15 @@ def low_triples(rows, tau):
     return [(*triple, float(value)) for triple, value in variances(rows).items() if value <= tau]
 
 
-def estimate(vec, epsilon, family) -> Fraction:
-    width = math.ceil(math.e / epsilon)
-    products = []
-    for a, b in HASH_ROWS:
-        counters = Counter()
+def sketch_rows(vec, epsilon, family) -> list[Counter]:
+    width, rows = math.ceil(math.e / epsilon), [Counter() for _ in HASH_ROWS]
+    for (a, b), counters in zip(HASH_ROWS, rows):
         for position, element in enumerate(vec):
             hashed = a * position + b
             counters[(hashed % OUTER_PRIME if family == "prime" else hashed) % width] += element
-        products.append(sum(counter * counter for counter in counters.values()))
+    return rows
+
+
+def estimate(vec, epsilon, family) -> Fraction:
+    products = (sum(counter * counter for counter in row.values()) for row in sketch_rows(vec, epsilon, family))
     return Fraction(min(products), len(vec)) - Fraction(sum(vec), len(vec)) ** 2

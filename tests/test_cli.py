@@ -34,6 +34,13 @@ def test_thresholds_may_be_whole_or_not(vector_file, tmp_path):
     assert sorted(pq.read_table(tmp_path / "out" / "triples")["within_1"].to_pylist()) == [False, True]
 
 
+@pytest.mark.parametrize("loader", ["load_vector_csv", "load_vector_lines", "sum_repeated_ids"])
+def test_a_search_takes_a_loaders_output_folder(vector_file, tmp_path, loader):
+    cli.main([loader, vector_file, f"{tmp_path}/loaded"])
+    cli.main(["exact_threshold_counts", f"{tmp_path}/loaded", f"{tmp_path}/out", "--taus", "13"])
+    assert sorted(pq.read_table(tmp_path / "out" / "triples")["variance"].to_pylist()) == [0, 12.25]
+
+
 def test_a_folder_of_other_tables_is_not_read_as_text(tmp_path):
     pq.write_table(as_table("stored_vectors", []), tmp_path / "stored_vectors.parquet")
     with pytest.raises(SystemExit, match="does not exist.*vector_lines.parquet"):

@@ -9,10 +9,9 @@ import pytest
 
 from tests import brute_force
 from tests.comparing import assert_same_rows, run_statement
-from tests.datasets import awkward_vectors, chain, random_set
+from tests.datasets import awkward_vectors, random_set
 from vecgroups.functions.countmin import FAMILIES, CountMin
 from vecgroups.operators import sketch_quality
-from vecgroups.operators.completion import find_rare_triples
 from vecgroups.operators.counting import count_by_member, count_by_search
 from vecgroups.operators.requests import answer_requests
 from vecgroups.operators.search import (
@@ -24,8 +23,10 @@ from vecgroups.operators.search import (
     SET_MASS,
     SIDES,
     Search,
+    find_by_sketch,
     find_triple_sums,
     find_triples,
+    sketched,
 )
 from vecgroups.operators.sketch_store import SketchStore
 from vecgroups.operators.tiling import Tiling
@@ -65,12 +66,13 @@ def test_shifting_or_negating_vectors_changes_nothing(as_vectors):
     assert found and sorted(found) == sorted(found_after)
 
 
-@pytest.mark.parametrize("tau", [0, 50])
-def test_large_groups_with_few_light_pairs_give_the_same_triples(as_vectors, tau):
-    rows = ROWS + chain(60, 5, length=40) + random_set(60, 25, 40, -999, 999)
-    found = find_rare_triples(Tiling(as_vectors(rows), block_size=3), tau, large_group=7).collect()
-    assert_same_rows(found, brute_force.low_triples(rows, tau))
-    assert sum(row.set_id == 60 for row in found) == 5
+@pytest.mark.parametrize(("family", "margin"), [("affine", SET_MASS), ("prime", OWN_MASS)])
+def test_sketches_are_made_before_the_shuffle_and_give_the_same_triples(as_vectors, family, margin):
+    search, tiling = Search(200, HIGH, CountMin(0.5, family), margin), Tiling(as_vectors(SIGNED_ROWS), block_size=4)
+    shuffled = sketched(tiling, [search]).tiles().selectExpr("n", "size(vec)").distinct().collect()
+    assert dict(shuffled) == {5: 5, 30: 6 * len(search.sketch.distinct_rows)}
+    expected = find_triples(tiling, search).drop("variance").collect()
+    assert expected and sorted(find_by_sketch(tiling, search).collect()) == sorted(expected)
 
 
 def test_sums_and_member_counts(tiling):

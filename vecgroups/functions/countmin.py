@@ -21,7 +21,7 @@ _WIDEST = 2**62
 Positions = TypeVar("Positions", Column, np.ndarray)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class CountMin:
     """The shape of a sketch of accuracy ``epsilon``.
 
@@ -44,6 +44,11 @@ class CountMin:
         """The number of counters in a row."""
         return math.ceil(min(math.e / self.epsilon, _WIDEST))
 
+    @property
+    def distinct_rows(self) -> list[int]:
+        """One sketch row for each way in which the rows group the positions."""
+        return list(self._rows_by_period().values() if self.family == AFFINE else range(len(HASH_ROWS)))
+
     def bucket(self, hash_row: int, position: Positions) -> Positions:
         """The counter of each 64-bit position, given as a Spark column or a NumPy array."""
         multiplier, addend = HASH_ROWS[hash_row]
@@ -65,8 +70,7 @@ class CountMin:
         """The counters of each sketch row that groups the positions in a way of its own."""
         if self.is_lossless(matrix.shape[1]):
             return [matrix]
-        rows = self._rows_by_period().values() if self.family == AFFINE else range(len(HASH_ROWS))
-        return [self.counters(hash_row, matrix)[1] for hash_row in rows]
+        return [self.counters(hash_row, matrix)[1] for hash_row in self.distinct_rows]
 
     def _rows_by_period(self) -> dict[int, int]:
         """Two positions share an affine counter exactly if they lie a whole period apart."""

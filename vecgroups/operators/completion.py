@@ -13,15 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecgroups.kernels.arrow import Columns, to_matrix
-from vecgroups.kernels.exact import as_written, order_keys, quotients
-from vecgroups.kernels.tile import Tile
-from vecgroups.kernels.triples import BATCH_TRIPLES
+from vecgroups.kernels.exact import order_keys, quotients
 from vecgroups.kernels.weights import pair_spreads
 from vecgroups.operators.batches import Key, map_parts
-from vecgroups.operators.pairs import PAIR, pair_batches
-from vecgroups.operators.search import TRIPLE, Search, find_triples
-from vecgroups.operators.skew import broadcast_if_few, lookup, salted_join, with_shards
-from vecgroups.operators.tiling import LARGE_GROUP, MAX_BLOCK_ELEMENTS, MAX_BLOCK_VECTORS, Tiling
+from vecgroups.operators.pairs import PAIR
+from vecgroups.operators.skew import lookup, salted_join, sized_lookup, with_shards
+from vecgroups.operators.tiling import MAX_BLOCK_ELEMENTS, MAX_BLOCK_VECTORS, Tiling
 from vecgroups.sources.workspace import settle, settle_and_count
 
 # Takes n and each pair's spread with each third, -1 with its own members; yields rows and columns to keep.
@@ -50,42 +47,6 @@ def best_thirds(pairs: DataFrame, tiling: Tiling) -> DataFrame:
     return lookup(ordered, best, key, "left").selectExpr(*pairs.columns, "best.third AS best_id", "best.variance")
 
 
-def find_rare_triples(tiling: Tiling, tau: float, large_group: int = LARGE_GROUP) -> DataFrame:
-    """The triples of ``find_triples`` for a tight threshold, in quadratic time where that is possible.
-
-    Every such triple has a light pair, whose weight is at most a third of the limit. The light pairs
-    of each large group are counted first. If they are few, only they are completed, and the group's
-    cubic number of tiles is never formed.
-    """
-    if tiling.most_vectors <= large_group:
-        return find_triples(tiling, Search(tau))
-
-    def light_pairs(tile: Tile) -> Iterator[np.ndarray]:
-        (layer,), limit = tile.variance.layers, tile.variance.at_most(as_written(tau)).limit
-        return (pairs[:, layer[tuple(pairs)] <= limit // 3] for pairs in pair_batches(tile))
-
-    def within_tau(n: int, spreads: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        hits = np.argwhere((spreads >= 0) & (spreads <= as_written(tau) * n**2 // 1))
-        return (tuple(part.T) for part in np.array_split(hits, len(hits) // BATCH_TRIPLES + 1))
-
-    group, large = tiling.group, tiling.groups.where(F.col("n_vectors") > large_group)
-    n_large = large.count()
-    counted = tiling.restricted_to(broadcast_if_few(large.select(group), n_large)).map(
-        lambda tile: ({"n_light": pairs.shape[1]} for pairs in light_pairs(tile)), "n_light bigint", arity=2
-    )
-    # Up to this many pairs, completing them shuffles fewer elements than the tiles would.
-    few = counted.groupBy(group).agg(F.sum("n_light").alias("n_light")).join(large, group)
-    few = broadcast_if_few(*settle_and_count(few.where("4 * n_light <= n_vectors * blocks").select(group)))
-
-    sparse = tiling.restricted_to(few)
-    pairs = sparse.map(lambda tile: map(tile.named, light_pairs(tile)), tiling.id_fields(*PAIR), arity=2)
-    in_order = F.sort_array(F.array(*PAIR, "third"))
-    completed = complete_pairs(settle(pairs.drop("n")), sparse, within_tau).select(
-        *tiling.keys, *(in_order[place].alias(name) for place, name in enumerate(TRIPLE)), "variance"
-    )
-    return completed.distinct().unionByName(find_triples(tiling.without(few), Search(tau)))
-
-
 def complete_pairs(pairs: DataFrame, tiling: Tiling, choose: Choice) -> DataFrame:
     """``id1, id2, third, variance, order_key`` for the completions of distinct pairs that ``choose`` keeps."""
 
@@ -110,9 +71,10 @@ def complete_pairs(pairs: DataFrame, tiling: Tiling, choose: Choice) -> DataFram
     size = F.least(F.lit(MAX_BLOCK_VECTORS), F.ceil(MAX_BLOCK_ELEMENTS / F.col("n")))
     asked = with_shards(settle(_with_vectors(pairs, tiling)), group, PAIR, size)
     grid = asked.select(*group, "shards").distinct().join(tiling.groups.select(*group, "blocks"), group)
-    grid = broadcast_if_few(*settle_and_count(grid))
-    pair_rows = asked.drop("shards").join(grid, group).withColumn("block", _each_of("blocks"))
-    third_rows = tiling.members().drop("blocks").join(grid, group).withColumn("shard", _each_of("shards"))
+    grid, n_groups = settle_and_count(grid)
+    pair_rows = sized_lookup(asked.drop("shards"), grid, n_groups, group).withColumn("block", _each_of("blocks"))
+    third_rows = sized_lookup(tiling.members().drop("blocks"), grid, n_groups, group)
+    third_rows = third_rows.withColumn("shard", _each_of("shards"))
     rows = pair_rows.unionByName(third_rows, allowMissingColumns=True)
     schema = f"{tiling.id_fields(*PAIR, 'third')}, variance double, order_key binary"
     return map_parts(rows, group, compare, schema, part=["shard", "block"], order=["id"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.triples import count_passing
-from vecgroups.operators.search import Search, conditions_for, map_searches, matches
+from vecgroups.operators.search import Search, conditions_for, map_searches, matches, sketched
 from vecgroups.operators.tiling import Tiling
 
 Clause = Sequence[Search]
@@ -70,7 +70,8 @@ def count_clauses(tiling: Tiling, lines: Sequence[Mapping[str, Clause]], sets: D
     schema = ", ".join(["line int", *(f"{name} bigint" for name in names)])
     if sets is not None:
         sets = sets.selectExpr(*tiling.keys, f"explode(sequence(0, {len(lines) - 1})) AS line")
-    return summed_counts(map_searches(tiling, searches, kernel, schema), [*tiling.keys, "line"], names, sets)
+    by_tile = map_searches(sketched(tiling, searches), searches, kernel, schema)
+    return summed_counts(by_tile, [*tiling.keys, "line"], names, sets)
 
 
 def summed_counts(

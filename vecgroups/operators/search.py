@@ -1,6 +1,6 @@
 """Threshold searches over all triples of every set, exact or from count-min sketches."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -77,14 +77,14 @@ class Search:
 
 def conditions_for(tile: Tile, searches: Iterable[Search]) -> dict[Search, Condition]:
     """Each search as a test of the tile's scores. Searches by one measure share its weights."""
-    weights, conditions = {}, {}
-    for search in set(searches):
+    weights, conditions, searches = {}, {}, set(searches)
+    for search in searches:
         measure = search.measure(tile.n)
         if measure is None:
             weights[measure] = tile.variance
         elif measure not in weights:
             sketch, discount = measure
-            weights[measure] = Weights.of(sketch.images(tile.matrix), tile.n, discount)
+            weights[measure] = Weights.of(_images(tile, sketch, searches), tile.n, discount)
         conditions[search] = search.condition(weights[measure], search.cutoff(tile.n, tile.context))
     return conditions
 
@@ -100,6 +100,38 @@ def map_searches(tiling: Tiling, searches: Iterable[Search], kernel: Kernel, sch
     return tiling.map(kernel, schema, context=tiling.set_masses() if needed else None)
 
 
+def sketched(tiling: Tiling, searches: Collection[Search]) -> Tiling:
+    """A layout for kernels that need only the :func:`conditions_for` these same searches.
+
+    If all of them use sketches, a vector that is longer than its sketches together is sketched once,
+    and only the counters are shuffled to its tiles.
+    """
+    if not all(search.sketch for search in searches):
+        return tiling
+    starts, length = _layout(searches)
+
+    def condense(matrix: np.ndarray) -> np.ndarray:
+        counters = np.zeros((len(matrix), length), dtype=np.int64)
+        for sketch, own in starts.items():
+            for start, image in zip(own, sketch.images(matrix), strict=True):
+                counters[:, start : start + image.shape[1]] = image
+        return counters
+
+    return tiling.condensed(length, condense)
+
+
+def find_by_sketch(tiling: Tiling, search: Search) -> DataFrame:
+    """:func:`find_triples` for a sketch search without the exact ``variance``, and so from the sketches alone."""
+
+    def kernel(tile: Tile) -> Iterator[Columns]:
+        condition = conditions_for(tile, [search])[search]
+        for triples in passing(tile, condition):
+            yield tile.named(triples) | estimate_columns(tile, search, condition.weights, triples)
+
+    schema = f"{tiling.id_fields(*TRIPLE)}, estimate double, cutoff double"
+    return map_searches(sketched(tiling, [search]), [search], kernel, schema).drop("n")
+
+
 def find_triples(
     tiling: Tiling,
     search: Search,
@@ -173,7 +205,23 @@ def estimate_columns(tile: Tile, search: Search, weights: Weights, triples: np.n
     """The ``estimate`` of each triple under a sketch search, and the ``cutoff`` that it is compared with."""
     estimate, cutoff = weights.values(weights.scores(triples)), float(search.cutoff(tile.n, tile.context))
     if search.margin == OWN_MASS:
-        mass = tile.matrix.sum(axis=1).astype(np.float64)[triples].sum(axis=0)
+        mass = _images(tile, search.sketch, [search])[0].sum(axis=1).astype(np.float64)[triples].sum(axis=0)
         margin = search.sketch.epsilon * mass**2 / tile.n
         estimate, cutoff = estimate + margin, cutoff + margin
     return {"estimate": estimate, "cutoff": cutoff}
+
+
+def _layout(searches: Iterable[Search]) -> tuple[dict[CountMin, range], int]:
+    """Where each sketch's distinct rows start when all are laid end to end, and where the last one ends."""
+    starts, length = {}, 0
+    for sketch in sorted({search.sketch for search in searches}):
+        starts[sketch] = range(length, length + len(sketch.distinct_rows) * sketch.width, sketch.width)
+        length = starts[sketch].stop
+    return starts, length
+
+
+def _images(tile: Tile, sketch: CountMin, searches: Iterable[Search]) -> list[np.ndarray]:
+    """A sketch's rows for the tile's members, which arrived as vectors or already :func:`sketched`."""
+    if tile.matrix.shape[1] == tile.n:
+        return sketch.images(tile.matrix)
+    return [tile.matrix[:, start : start + sketch.width] for start in _layout(searches)[0][sketch]]

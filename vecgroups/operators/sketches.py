@@ -3,11 +3,13 @@
 Sketching is linear: the merged sketch of several vectors is the sketch of their sum.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecgroups.functions.countmin import HASH_ROWS, CountMin
@@ -17,12 +19,16 @@ from vecgroups.kernels.exact import quotients, sums_of_squares, variances
 from vecgroups.operators.batches import ROW, map_vectors
 from vecgroups.operators.listed import map_listed_sums
 from vecgroups.operators.moments import masses
+from vecgroups.operators.search import LOW, Search
 from vecgroups.operators.skew import lookup
 from vecgroups.sources.workspace import settle
 
 _ESTIMATES = (
-    f"width int, epsilon double, self_product {EXACT}, estimate double, variance double, mean double, excess double"
+    f"width int, epsilon double, self_product {EXACT}, total {EXACT}, "
+    "estimate double, variance double, mean double, excess double"
 )
+# Doubles this close, relative to their size, may have been rounded to the wrong side of each other.
+_NEAR_TIE = 1e-9
 
 
 def sparse_counters(vectors: DataFrame, keys: Sequence[str], sketch: CountMin) -> DataFrame:
@@ -88,11 +94,14 @@ def listed_estimates(entries: DataFrame, vectors: DataFrame, sketch: CountMin) -
     return map_listed_sums(entries, vectors, partial(_estimate, [sketch]), _ESTIMATES)
 
 
-def with_margin(estimates: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add to estimates of triples the error ``margin`` that follows from their set's mean mass."""
+def judged(estimates: DataFrame, vectors: DataFrame, searches: Mapping[str, Search]) -> DataFrame:
+    """Add to estimates of triples the ``margin`` from their set's mean mass, and each named search's verdict.
+
+    Near ties are decided on exact fractions, as the searches themselves decide them.
+    """
     margin = F.expr("epsilon * pow(3 * double(mass) / n_vectors, 2) / n")
-    joined = lookup(settle(estimates), masses(vectors, ["set_id"]), ["set_id"])
-    return joined.withColumn("margin", margin).drop("mass", "n_vectors")
+    joined = lookup(settle(estimates), masses(vectors, ["set_id"]), ["set_id"]).withColumn("margin", margin)
+    return joined.withColumns({name: _verdict(search) for name, search in searches.items()}).drop("mass", "n_vectors")
 
 
 def excess_slopes(estimates: DataFrame) -> DataFrame:
@@ -111,10 +120,23 @@ def corrected_estimates(estimates: DataFrame, slopes: DataFrame) -> DataFrame:
     return joined.withColumn("corrected", F.expr("estimate - slope * mean * mean"))
 
 
+def _verdict(search: Search) -> Column:
+    @F.arrow_udf("boolean")
+    def reports(relative_gaps: pa.Array, figures: pa.Array) -> pa.Array:
+        gaps = relative_gaps.to_numpy().copy()
+        for tie in np.flatnonzero(abs(gaps) < _NEAR_TIE):
+            n, product, total = (int(figures[tie][name].as_py()) for name in ("n", "self_product", "total"))
+            gaps[tie] = Fraction(n * product - total**2, n**2) - search.cutoff(n, figures[tie])
+        return pa.array(gaps <= 0 if search.side == LOW else gaps >= 0)
+
+    gap = (F.col("estimate") - search.tau - F.col("margin")) / (abs(search.tau) + F.col("margin") + 1)
+    return reports(gap, F.struct("n", "self_product", "total", "mass", "n_vectors"))
+
+
 def _estimate(sketches: Sequence[CountMin], matrix: np.ndarray) -> Iterator[Columns]:
     n = matrix.shape[1]
     totals, squares = matrix.sum(axis=1), sums_of_squares(matrix)
-    true = {"mean": quotients(totals, n), "variance": variances(totals, squares, n)}
+    true = {"total": totals, "mean": quotients(totals, n), "variance": variances(totals, squares, n)}
     for sketch in sketches:
         product = reduce(np.minimum, map(sums_of_squares, sketch.images(matrix)))
         yield {

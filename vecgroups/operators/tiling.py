@@ -10,6 +10,7 @@ import copy
 import math
 from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.types import IntegralType
 from vecgroups.functions.moments import combinations
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.tile import Tile
-from vecgroups.operators.batches import Key, map_parts, shape_columns
+from vecgroups.operators.batches import Key, map_parts, map_vectors, shape_columns
 from vecgroups.operators.moments import masses
 from vecgroups.operators.skew import broadcast_if_few
 from vecgroups.sources.workspace import settle_and_measure
@@ -28,8 +29,6 @@ MIN_BLOCK_VECTORS = 256
 MAX_BLOCK_VECTORS = 1024
 PREFERRED_BLOCKS = 8
 MAX_BLOCK_ELEMENTS = 4_000_000
-# Beyond this many vectors, the number of a group's tiles grows with the cube of its size.
-LARGE_GROUP = PREFERRED_BLOCKS * MAX_BLOCK_VECTORS
 
 # Each of these amounts keeps one task busy for some seconds.
 TASK_COMBINATIONS = 2e9
@@ -75,17 +74,12 @@ class Tiling:
         self.groups, self._figures = settle_and_measure(
             self._with_blocks(self._weighed_groups() if weigh else self._counted_groups()),
             split_groups=F.count_if(self._is_split),
-            most_vectors=F.max("n_vectors"),
+            longest=F.max("n"),
             most_blocks=F.max("blocks"),
             most_copied=F.max(F.expr(_copied_elements(3))),
             **{f"load_{arity}": F.sum(F.expr(_load(arity))) for arity in (1, 2, 3)},
         )
 
-    @property
-    def most_vectors(self) -> int:
-        """The number of vectors of the largest group."""
-        return self._figures["most_vectors"]
-
     @property
     def most_blocks(self) -> int:
         """The number of blocks of the group that has the most."""
@@ -93,11 +87,23 @@ class Tiling:
 
     def restricted_to(self, wanted: DataFrame) -> "Tiling":
         """The same layout for only the sets or groups whose keys are the rows of ``wanted``."""
-        return self._filtered(wanted, "left_semi")
+        return self._with_vectors(self.vectors.join(wanted, wanted.columns, "left_semi"))
 
     def without(self, unwanted: DataFrame) -> "Tiling":
         """The same layout for all but the sets or groups whose keys are the rows of ``unwanted``."""
-        return self._filtered(unwanted, "left_anti")
+        return self._with_vectors(self.vectors.join(unwanted, unwanted.columns, "left_anti"))
+
+    def condensed(self, length: int, condense: Callable[[np.ndarray], np.ndarray]) -> "Tiling":
+        """The same layout, in which ``condense`` shortens longer vectors to ``length`` before they are copied.
+
+        Their groups and tiles keep the true ``n``. Sparse vectors are short already, and stay as they are.
+        """
+        if self._figures["longest"] <= length or "positions" in self.vectors.columns:
+            return self
+        is_long, kept = F.col("n") > length, [*self.keys, "id", "fresh"]
+        long, short = self.vectors.where(is_long), self.vectors.where(~is_long)
+        shortened = map_vectors(long, kept, lambda matrix: [{"vec": condense(matrix)}], "vec array<bigint>")
+        return self._with_vectors(short.unionByName(shortened))
 
     def map(self, kernel: Kernel, schema: str, *, arity: int = 3, context: DataFrame | None = None) -> DataFrame:
         """The rows that ``kernel`` yields for each tile, after the keys and ``n`` of its group.
@@ -160,10 +166,10 @@ class Tiling:
         """Schema text for result columns that hold vector ids."""
         return ", ".join(f"{name} {self.id_type}" for name in names)
 
-    def _filtered(self, listed: DataFrame, how: str) -> "Tiling":
-        filtered = copy.copy(self)
-        filtered.vectors = self.vectors.join(listed, listed.columns, how)
-        return filtered
+    def _with_vectors(self, vectors: DataFrame) -> "Tiling":
+        changed = copy.copy(self)
+        changed.vectors = vectors
+        return changed
 
     def _counted_groups(self) -> DataFrame:
         return self.vectors.groupBy(self.group).agg(

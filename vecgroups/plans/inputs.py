@@ -1,10 +1,12 @@
 """The inputs that several jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vecgroups.operators.increments import checked
 from vecgroups.operators.parsing import latest_vectors, rejected_lines, summed_vectors
 from vecgroups.operators.vectors import whole
+from vecgroups.sources import filesystem
 from vecgroups.sources.tables import read_table
 from vecgroups.sources.text_files import read_lines
 from vecgroups.sources.workspace import settle
@@ -34,6 +36,23 @@ def file_vectors(lines: DataFrame) -> DataFrame:
     return settle(latest_vectors(lines))
 
 
+def saved_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """``set_id, id, vec`` from a loader's output folder. Of an id's numbered lines the last one counts."""
+    vectors = spark.read.parquet(f"{folder}/vectors")
+    if "line_no" in vectors.columns and "n_versions" not in vectors.columns:
+        return settle(vectors.groupBy("set_id", "id").agg(F.max_by("vec", "line_no").alias("vec")))
+    return vectors.select("set_id", "id", "vec")
+
+
+def vectors_to_search(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The vectors of files, landed lines or a loader's output folder, and rows that name every set there."""
+    if filesystem.matching(spark, f"{path}/vectors/*.parquet"):
+        vectors = saved_vectors(spark, path)
+        return vectors, vectors.select("set_id")
+    lines = read_lines(spark, path)
+    return file_vectors(lines), lines.select("set_id")
+
+
 def stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vectors other than those that are null, empty or hold a null."""
     return whole(read_table(spark, data_dir, "stored_vectors"))

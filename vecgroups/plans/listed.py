@@ -8,6 +8,7 @@ from vecgroups.functions.countmin import HASH_ROWS, CountMin
 from vecgroups.operators import sketches, summaries
 from vecgroups.operators.contributions import member_contributions
 from vecgroups.operators.listed import evaluate_entries
+from vecgroups.operators.search import HIGH, LOW, Search
 from vecgroups.plans.inputs import stored_vectors
 from vecgroups.sources.output import Output
 from vecgroups.sources.tables import read_table, spread
@@ -56,16 +57,10 @@ def listed_triple_estimates(
 
     Returns ``entry_id, estimate, margin, is_low, is_high`` for every entry that has a sum.
     """
-    vectors = stored_vectors(spark, data_dir)
-    estimates = sketches.listed_estimates(read_table(spark, data_dir, "listed_triples"), vectors, CountMin(epsilon))
-    estimate, margin = F.col("estimate"), F.col("margin")
-    return sketches.with_margin(estimates, vectors).select(
-        "entry_id",
-        estimate,
-        margin,
-        (estimate <= low_tau + margin).alias("is_low"),
-        (estimate >= high_tau + margin).alias("is_high"),
-    )
+    vectors, sketch = stored_vectors(spark, data_dir), CountMin(epsilon)
+    estimates = sketches.listed_estimates(read_table(spark, data_dir, "listed_triples"), vectors, sketch)
+    verdicts = {"is_low": Search(low_tau, LOW, sketch), "is_high": Search(high_tau, HIGH, sketch)}
+    return sketches.judged(estimates, vectors, verdicts).select("entry_id", "estimate", "margin", *verdicts)
 
 
 def compact_variance_estimates(

@@ -11,14 +11,13 @@ from vecgroups.operators import sketch_quality, sketches
 from vecgroups.operators.counting import count_by_search, count_triples
 from vecgroups.operators.increments import VECTOR, valid_once
 from vecgroups.operators.pairs import estimated_products
-from vecgroups.operators.search import HIGH, LOW, NO_MARGIN, OWN_MASS, Search, find_triples
+from vecgroups.operators.search import HIGH, LOW, NO_MARGIN, OWN_MASS, Search, find_by_sketch, find_triples
 from vecgroups.operators.sketch_store import SketchStore
 from vecgroups.operators.tiling import Tiling
 from vecgroups.operators.vectors import non_negative
-from vecgroups.plans.inputs import checked_increments, file_vectors, stored_vectors
+from vecgroups.plans.inputs import checked_increments, stored_vectors, vectors_to_search
 from vecgroups.sources.output import Output
 from vecgroups.sources.tables import read_table, spread
-from vecgroups.sources.text_files import read_lines
 
 
 def sketch_low_counts(
@@ -33,9 +32,9 @@ def sketch_low_counts(
 
     Returns ``set_id, width, epsilon, n_triples`` for every file and accuracy, also where the count is 0.
     """
-    lines = read_lines(spark, data_dir)
+    vectors, sets = vectors_to_search(spark, data_dir)
     searches = [Search(tau, LOW, CountMin(epsilon, family)) for epsilon in epsilons]
-    return count_by_search(Tiling(file_vectors(lines), weigh=True), searches, lines).drop("tau")
+    return count_by_search(Tiling(vectors, weigh=True), searches, sets).drop("tau")
 
 
 def sketch_high_triples(
@@ -54,9 +53,9 @@ def sketch_high_triples(
     Returns ``set_id, id1, id2, id3, estimate, cutoff`` for each of them; the cutoff is ``tau`` plus margin.
     """
     output = Output(spark, "sketch_high_triples", output_dir)
-    tiling = Tiling(file_vectors(read_lines(spark, data_dir)), weigh=True)
-    found = find_triples(tiling, Search(tau, HIGH, CountMin(epsilon, family)))
-    triples = output.write("triples", found.drop("variance"), n_triples=F.count("*"))
+    vectors, _ = vectors_to_search(spark, data_dir)
+    found = find_by_sketch(Tiling(vectors, weigh=True), Search(tau, HIGH, CountMin(epsilon, family)))
+    triples = output.write("triples", found, n_triples=F.count("*"))
     output.report()
     return triples
 
@@ -73,9 +72,9 @@ def sketch_high_sweep(
 
     Returns ``set_id, width, tau, epsilon, n_triples`` for every combination, also where the count is 0.
     """
-    lines = read_lines(spark, data_dir)
+    vectors, sets = vectors_to_search(spark, data_dir)
     searches = [Search(tau, HIGH, CountMin(epsilon, family)) for epsilon in epsilons for tau in taus]
-    counts = count_by_search(Tiling(file_vectors(lines), weigh=True), searches, lines)
+    counts = count_by_search(Tiling(vectors, weigh=True), searches, sets)
     return counts.select("set_id", "width", "tau", "epsilon", "n_triples")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vecgroups import defaults
 from vecgroups.operators import revisions
+from vecgroups.operators.history import variance_history
 from vecgroups.operators.search import Search, find_triples
 from vecgroups.operators.tiling import Tiling
 from vecgroups.operators.vectors import whole
@@ -55,3 +56,15 @@ def refresh_low_triples(
     changes = VersionedTable(spark, output.path("changes")).replace(changes)
     triples.replace(revisions.apply_triple_changes(before, changes))
     return changes
+
+
+def listed_triple_history(spark: SparkSession, data_dir: str, *, tau: float = defaults.LOW_TAU) -> DataFrame:
+    """Replay the revisions into each listed triple's history, to show when it was steady.
+
+    Returns ``entry_id, period_no, valid_from, valid_to, variance, is_low`` for each longest period in which
+    an entry has one variance, numbered from 1. A null ``valid_from`` means from the start, and a null
+    ``valid_to`` that the period has not ended.
+    """
+    stored = revisions.stored_versions(whole(read_table(spark, data_dir, "stored_vectors")))
+    versions = stored.unionByName(revisions.revised_versions(read_table(spark, data_dir, "vector_revisions")))
+    return variance_history(read_table(spark, data_dir, "listed_triples"), versions, tau)
