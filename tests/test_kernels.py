@@ -38,7 +38,7 @@ def make_tile(vectors, span):
         for triple in combinations(members, 3)
         if len({k % span for k in triple}) == span
     }
-    return Tile(rows, len(vectors[0]), number=0, group_blocks=span), owned
+    return Tile(rows, len(vectors[0]), group_blocks=span), owned
 
 
 def listed(batches):

@@ -37,7 +37,7 @@ def test_every_pair_is_covered_once(as_vectors):
     assert_same_rows(pairs.collect(), expected)
 
 
-@pytest.mark.parametrize("block_size", [2, None])
+@pytest.mark.parametrize("block_size", [1, 2, None])
 def test_only_triples_with_a_fresh_member_are_covered(as_vectors, block_size):
     fresh = {"A", "007", "ab", "v0", "x1", "x2", "x3", *(f"t{k}" for k in range(8))}
     vectors = as_vectors(ROWS).withColumn("new", F.col("id").isin(fresh))
@@ -67,6 +67,12 @@ def test_a_hot_set_is_spread_evenly_in_bounded_tiles(as_vectors):
     assert max(per_task.values()) - min(per_task.values()) <= 1
 
 
+def test_many_blocks_travel_in_bundles(as_vectors):
+    tiling = Tiling(as_vectors(random_set(1, 400, 2)), block_size=10)
+    # Its 40 blocks would put a vector in 781 tiles. They make 14 bundles.
+    assert tiling.tiles().count() == 400 * (1 + 13 + 13 * 12 // 2)
+
+
 def test_listed_triples_are_summed_in_bounded_shards(spark, as_vectors):
     sums = list(brute_force.sums(ROWS).items())
     sums += sums[:1] * 500

@@ -17,9 +17,8 @@ class Tile:
     by id, and may end with one without an id that holds the ``context``, the parameters of its set.
     """
 
-    def __init__(self, rows: pa.RecordBatch, n: int, number: int, group_blocks: int):
+    def __init__(self, rows: pa.RecordBatch, n: int, group_blocks: int):
         self.n = n
-        self.number = number
         self.group_blocks = group_blocks
         self.context = rows["context"][-1] if rows["id"].null_count else None
         self._members = rows if self.context is None else rows[:-1]

@@ -3,12 +3,16 @@
 The vectors of one set and length form a *group*. A large group is cut into *blocks* of bounded size
 by a hash of the ids. A *tile* is a choice of one, two or three different blocks, and a triple
 belongs to the tile named by the blocks of its members. One shuffle brings each tile its vectors, so
-a small group travels once and a hot group is spread over as many tasks as it has tiles.
+a small group travels once and a hot group is spread over many tasks.
+
+A vector is in about ``blocks^2 / 2`` tiles. So where a group has many blocks, they travel in *bundles*,
+and a task gets one copy of up to three bundles for all the tiles among them.
 """
 
 import copy
+import itertools
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,7 @@ MIN_BLOCK_VECTORS = 256
 MAX_BLOCK_VECTORS = 1024
 PREFERRED_BLOCKS = 8
 MAX_BLOCK_ELEMENTS = 4_000_000
+MAX_BUNDLE_ELEMENTS = 8_000_000
 
 # Each of these amounts keeps one task busy for some seconds.
 TASK_COMBINATIONS = 2e9
@@ -132,7 +137,7 @@ class Tiling:
         )
 
     def tiles(self, arity: int = 3) -> DataFrame:
-        """One row for each vector in each tile that needs it."""
+        """One row for each vector in each tile, or bundled choice of tiles, that needs it."""
         members = self.members()
         if arity > 1 and self._figures["most_copied"] > TASK_ELEMENTS:
             # The tasks that happen to read a hot group should not write all its copies themselves.
@@ -200,30 +205,32 @@ class Tiling:
             .select(*self.group, "fresh_blocks", "blocks", "context")
             .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
         )
-        return self._deal(blocks, arity).where("block = lowest").drop("lowest")
+        return self._deal(blocks, arity).where("block = lowest * bundled").drop("lowest")
 
     def _deal(self, rows: DataFrame, arity: int) -> DataFrame:
-        """Copy each row to the tiles that hold its block; ``span`` is a tile's number of blocks.
+        """Copy each row to every choice of ``span`` bundles that has its own; ``tile`` numbers those choices.
 
-        A row's ``block`` meets every choice of other blocks ``second <= third``. Equal ones name a
-        tile of two blocks, and its own block twice names the tile of one.
+        A row's bundle meets every choice of other bundles ``second <= third``. Equal ones name a
+        choice of two, and its own bundle twice names the choice of one.
         """
-        second = "explode(sequence(0, blocks - 1))" if arity >= 2 else "block"
-        third = "explode(sequence(second, blocks - 1))" if arity == 3 else "second"
+        last = "(blocks - 1) DIV bundled"
+        second = f"explode(sequence(0, {last}))" if arity >= 2 else "own"
+        third = f"explode(sequence(second, {last}))" if arity == 3 else "second"
         return (
-            rows.selectExpr("*", f"{second} AS second")
+            rows.selectExpr("*", f"{_bundled(arity)} AS bundled", "block DIV bundled AS own")
+            .selectExpr("*", f"{second} AS second")
             .selectExpr("*", f"{third} AS third")
-            .where("second = third OR block NOT IN (second, third)")
+            .where("second = third OR own NOT IN (second, third)")
             .selectExpr(
                 "*",
-                "CASE WHEN second < third THEN 3 WHEN second != block THEN 2 ELSE 1 END AS span",
-                "bigint(least(block, second, third)) AS lowest",
-                "bigint(greatest(block, second, third)) AS highest",
-                "if(span = 3, block + second + third - lowest - highest, highest) AS middle",
+                "CASE WHEN second < third THEN 3 WHEN second != own THEN 2 ELSE 1 END AS span",
+                "least(own, second, third) AS lowest",
+                "greatest(own, second, third) AS highest",
+                "if(span = 3, own + second + third - lowest - highest, highest) AS middle",
                 f"{_tile_number(self.group)} AS tile",
             )
-            .where("lowest < fresh_blocks")
-            .drop("second", "third", "middle", "highest", "fresh_blocks")
+            .where("lowest * bundled < fresh_blocks")
+            .drop("own", "second", "third", "middle", "highest")
         )
 
 
@@ -232,14 +239,35 @@ def map_tiles(
 ) -> DataFrame:
     """Run ``kernel`` on the rows of :meth:`Tiling.tiles`, dealing the tiles to the tasks in turn."""
 
-    def run(key: Key, members: pa.RecordBatch) -> Iterable[Columns]:
-        tile = Tile(members, key["n"], key["tile"], key["blocks"])
-        return kernel(tile) if len(tile) >= arity and len(tile.blocks) == key["span"] else ()
+    def run(key: Key, received: pa.RecordBatch) -> Iterator[Columns]:
+        for members in _unbundled(key, received, arity):
+            tile = Tile(members, key["n"], key["blocks"])
+            if len(tile) >= arity and len(tile.blocks) >= key["span"]:
+                yield from kernel(tile)
 
     def in_turn(frame: DataFrame) -> DataFrame:
         return frame.repartitionById(tasks, F.expr(f"int(tile % {tasks})"))
 
-    return map_parts(rows, group, run, schema, part=["tile", "span", "blocks"], order=["id"], shuffle=in_turn)
+    part = ["tile", "span", "blocks", "fresh_blocks", "bundled"]
+    return map_parts(rows, group, run, schema, part=part, order=["id"], shuffle=in_turn)
+
+
+def _bundled(arity: int) -> str:
+    """The blocks in one bundle. The number of bundles still grows with the group, and so does that of its tasks."""
+    fitting = f"{MAX_BUNDLE_ELEMENTS} DIV least({MAX_BLOCK_VECTORS}L * n, {MAX_BLOCK_ELEMENTS})"
+    return f"int(least(ceil(sqrt(blocks / {PREFERRED_BLOCKS})), {fitting}))" if arity > 1 else "1"
+
+
+def _unbundled(key: Key, rows: pa.RecordBatch, arity: int) -> Iterator[pa.RecordBatch]:
+    """The rows of each tile that has a block in each of the received bundles, the context row included."""
+    if key["bundled"] == 1:
+        yield rows
+        return
+    block_of, is_context = rows["block"].to_numpy(), rows["id"].is_null().to_numpy(False)
+    for size in range(1, arity + 1):
+        for chosen in itertools.combinations(np.unique(block_of[~is_context]).tolist(), size):
+            if chosen[0] < key["fresh_blocks"] and len({block // key["bundled"] for block in chosen}) == key["span"]:
+                yield rows.filter(np.isin(block_of, chosen) | is_context)
 
 
 def _tile_number(group: Sequence[str]) -> str:
@@ -254,7 +282,7 @@ def _tile_number(group: Sequence[str]) -> str:
 
 def _copied_elements(arity: int) -> str:
     """About how many of a group's elements the shuffle carries."""
-    return f"n_vectors * greatest(pow(blocks, {arity - 1}) / {math.factorial(arity - 1)}, 1) * n"
+    return f"n_vectors * greatest(pow(blocks / {_bundled(arity)}, {arity - 1}) / {math.factorial(arity - 1)}, 1) * n"
 
 
 def _load(arity: int) -> str:
