@@ -1,12 +1,12 @@
 """Comparing a job's result with what its SQL statement gives."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
 from vecgroups.plans import sql
-from vecgroups.sources.tables import SCHEMAS, table_path
 
 
 def run_statement(name: str, data_dir: str) -> pa.Table:
@@ -15,8 +15,8 @@ def run_statement(name: str, data_dir: str) -> pa.Table:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return pa.table(connection.sql(statement))
 
 

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any, get_args, get_origin
 
 from pyspark.errors import AnalysisException
@@ -28,26 +29,26 @@ Job = Callable[..., DataFrame]
 _MODULES = (analysis, loading, exact, sketching, profiling, listed, selection, store, learning, streams)
 
 
-def jobs() -> dict[str, Job]:
-    """Every job by name."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
+    """Every job of the modules by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one job, leave its results in the output folder and show their first rows."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs(modules)).parse_args(arguments))
     name, data_dir, output_dir, rows = (options.pop(key) for key in ("job", "input", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("vecgroups").setLevel(logging.INFO)
 
     spark = SparkSession.builder.appName(f"vecgroups {name}").getOrCreate()
     try:
-        _run(spark, jobs()[name], data_dir, output_dir, options).show(rows, truncate=60)
+        _run(spark, jobs(modules)[name], data_dir, output_dir, options).show(rows, truncate=60)
     except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"vecgroups {name}: error: {error}") from error
 
@@ -63,10 +64,10 @@ def _run(spark: SparkSession, job: Job, data_dir: str, output_dir: str, options:
     return Output(spark, job.__name__, output_dir).write("result", job(spark, data_dir, **options))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="vecgroups", description="Variance searches on triples of vectors.")
+def _parser(offered: dict[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="vecgroups", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter

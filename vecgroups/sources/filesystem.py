@@ -12,6 +12,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of what a path means to Spark, for readers and writers that do not know its default file system."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.makeQualified(located).toUri().toASCIIString()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     filesystem, target_path = _locate(spark, target)
