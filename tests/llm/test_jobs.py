@@ -2,13 +2,12 @@
 
 import inspect
 
-import duckdb
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_table
-from tests.llm.samples import in_order, prose
+from tests.comparing import assert_same_table, run_sql
+from tests.llm.samples import in_order, prose, table_rows
+from vecgroups import cli
 from vecgroups.llm import bpe, jobs, statements
 from vecgroups.llm.jaccard import near_duplicate_classes
 from vecgroups.llm.language import identify_language, train_language_filters
@@ -57,7 +56,10 @@ def test_results_replace_columns_of_their_names_and_others_pass_through(as_docs,
     ids=["near_duplicates", "archive"],
 )
 def test_job_matches_its_statement(spark, larger_sample_dir, job, statement):
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{larger_sample_dir}/{table}.parquet'")
-        assert_same_table(job(spark, larger_sample_dir).toArrow(), pa.table(connection.sql(statement)))
+    assert_same_table(job(spark, larger_sample_dir).toArrow(), run_sql(statement, larger_sample_dir))
+
+
+def test_the_command_line_saves_a_jobs_result(spark, sample_dir, tmp_path):
+    cli.main(["archive_pages", sample_dir, f"{tmp_path}/out", "--archive-dir", f"{tmp_path}/an archive"], [jobs])
+    assert len(table_rows(sample_dir, "pages")) == spark.read.parquet(f"{tmp_path}/out/result").count()
+    assert list(tmp_path.glob("an archive*/warc/*.warc.gz"))

@@ -1,4 +1,4 @@
-"""Files that tasks write and read themselves, on any file system that PyArrow can open."""
+"""Files that tasks write and read themselves, in a folder with any URI that PyArrow can open."""
 
 import uuid
 import zlib

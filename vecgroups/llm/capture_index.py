@@ -57,11 +57,12 @@ def write_index(captures: DataFrame, folder: str, timestamp: str, block_lines: i
 
     Whole lines are sorted, so the captures of one much-visited URL spread over many blocks and tasks.
     """
+    files = filesystem.qualified(captures.sparkSession, folder)
 
     def write_part(rows: Iterator[Row]) -> Iterator[Row]:
         for first in rows:
             lines, directory = map(itemgetter("line"), chain([first], rows)), []
-            with new_file(folder, ".cdxj.gz") as file:
+            with new_file(files, ".cdxj.gz") as file:
                 while block := list(islice(lines, block_lines)):
                     location = file.append("".join(f"{line}\n" for line in block).encode())
                     directory.append({"first": block[0][: block[0].index(" ") + 1], "location": location})
@@ -81,6 +82,7 @@ def look_up(wanted: DataFrame, folder: str, url: str = "url", prefix: bool = Fal
 
     URLs with one key are asked for once, and a null URL is the empty one.
     """
+    files = filesystem.qualified(wanted.sparkSession, folder)
     listing = filesystem.read_json(wanted.sparkSession, f"{folder}/{_PARTS_FILE}")
     # A space ends the key in a line, and sorts before every character of a key.
     low_end, high_end = ("", "\x7f") if prefix else (" ", "!")
@@ -90,14 +92,14 @@ def look_up(wanted: DataFrame, folder: str, url: str = "url", prefix: bool = Fal
         return (entry["location"] for entry in entries[max(low - 1, 0) : high])
 
     def find_blocks(rows: Iterator[Row]) -> Iterator[Row]:
-        read = member_reader(folder)
+        read = member_reader(files)
         directory = lru_cache(2)(lambda **location: json.loads(read(**location)))
         for row in rows:
             for part in overlapping(listing["parts"], row["key"]):
                 yield from ({**row, "block": block} for block in overlapping(directory(**part), row["key"]))
 
     def find_lines(rows: Iterator[Row]) -> Iterator[Row]:
-        read = member_reader(folder)
+        read = member_reader(files)
         block = lru_cache(1)(lambda **location: read(**location).decode().split("\n")[:-1])
         for row in rows:
             lines = block(**row["block"])

@@ -42,11 +42,11 @@ def write_archive(
 
     The payload is the html in UTF-8, and empty for null. Of equal payloads with ``min_revisit_bytes`` or
     more, only that with the largest ``page_id`` is stored, as a ``response``; the others are ``revisit``
-    records that refer to it. Rows that tie for the largest id, as repeated rows do, are all responses.
-    A null id is less than any other. A null URL is indexed as the empty one. Other columns are ignored,
-    and an empty table gives an empty archive.
+    records that refer to it. Rows that tie for the largest id, as repeated rows do, are all responses
+    under one record id. A null id is less than any other. A null URL is indexed as the empty one. Other
+    columns are ignored, and an empty table gives an empty archive.
 
-    ``folder`` is a new absolute path or URI that all executors reach. Each record is a gzip member of
+    ``folder`` is a new folder that all executors reach through PyArrow. Each record is a gzip member of
     its own. The archive counts once its index is complete, and holds only the files that the index
     names: a task that had to be run again may have left others.
     """
@@ -54,10 +54,11 @@ def write_archive(
     if filesystem.matching(spark, f"{folder}/*"):
         raise FileExistsError(f"{folder} is not empty and is kept; choose another folder")
     date, archive_id = f"{captured_at:%Y-%m-%dT%H:%M:%SZ}", uuid.uuid4()
+    files = filesystem.qualified(spark, f"{folder}/warc")
 
     def write_files(rows: Iterator[Row]) -> Iterator[Row]:
         for first in rows:
-            with new_file(f"{folder}/warc", ".warc.gz") as file:
+            with new_file(files, ".warc.gz") as file:
                 file.append(_file_header(file.name, date))
                 for row in chain([first], rows):
                     location = file.append(_record(row, date, archive_id))
@@ -83,9 +84,10 @@ def read_archive(wanted: DataFrame, folder: str, url: str = "url", prefix: bool
     ``refers_to``. A revisit has the payload of that response. A payload that does not have the digest in
     its record fails the job.
     """
+    files = filesystem.qualified(wanted.sparkSession, f"{folder}/warc")
 
     def read_records(captures: Iterator[Row]) -> Iterator[Row]:
-        read = member_reader(f"{folder}/warc")
+        read = member_reader(files)
         for capture in captures:
             fields, block = decode_record(read(**capture["location"]))
             original, block = decode_record(read(**capture["original"])) if capture["original"] else ({}, block)
