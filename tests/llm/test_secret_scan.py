@@ -65,6 +65,7 @@ KEYS = {
     "pkcs8_key": der(0x30, integers(0), ED25519, der(4, der(4, NOISE[:32]))),
     "encrypted_key": der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d"))), der(4, NOISE[:160])),
     "openssh_key": b"openssh-key-v1\0" + ssh(b"none", b"none", b"") + (1).to_bytes(4) + ssh(NOISE[:51], NOISE[:136]),
+    "openpgp_key": b"\xc5\xc0\x0e\x04" + bytes(4) + b"\x16" + NOISE[:200] + b"\xb4\x06nobody",
     "web_key": json.dumps({"kty": "oct", "k": token(NOISE[:32])}).encode(),
 }
 SIGNED = token({"alg": "HS256"}, {"sub": "nobody"}, NOISE[:32])
@@ -90,6 +91,11 @@ def test_a_key_whose_lengths_do_not_add_up_is_no_key(kind):
     assert private_key_kind(KEYS[kind] + b"\0") is None
 
 
+def test_an_assignment_is_found_under_two_encodings():
+    wrapped = b64(b64(b"user=nobody password=not-a-real-one").encode())
+    assert confirmed(wrapped) == [("encoded_assign", wrapped)]
+
+
 def test_look_alikes_are_not_reported():
     public_keys = [der(0x30, integers(P * Q, 65537)), der(0x30, ED25519, der(3, b"\0", NOISE[:32]))]
     wrong_factor = der(0x30, integers(0, P * Q + 2, 65537, 3, P, Q, 5, 7, 11))

@@ -14,6 +14,10 @@ _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 # The encoded arcs 1.2.840.113549.1.5 and 1.2.840.113549.1.12.1 of password-based encryption.
 _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 _OPENSSH_MAGIC = b"openssh-key-v1\x00"
+# The first byte of an OpenPGP secret-key packet, in the three legacy forms and the current one (RFC 9580).
+_OPENPGP_SECRET_KEY_HEADERS = (b"\x94", b"\x95", b"\x96", b"\xc5")
+_OPENPGP_VERSIONS = (4, 5, 6)
+_OPENPGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
 # The signature lengths in bytes that each signed-token algorithm allows (RFC 7518 and RFC 8037).
 _SIGNATURE_BYTES = {
     "HS256": (32,),
@@ -44,6 +48,8 @@ def private_key_kind(data: bytes) -> str | None:
     try:
         if data.startswith(_OPENSSH_MAGIC):
             return _openssh_kind(data[len(_OPENSSH_MAGIC) :])
+        if data.startswith(_OPENPGP_SECRET_KEY_HEADERS):
+            return _openpgp_kind(data)
         return _web_key_kind(data) if data.startswith(b"{") else _der_kind(data)
     except ValueError:
         return None
@@ -124,6 +130,28 @@ def _ssh_string(data: memoryview) -> tuple[memoryview, memoryview]:
     return _take(data, int.from_bytes(length))
 
 
+def _openpgp_kind(data: bytes) -> str | None:
+    key, rest = _openpgp_packet(memoryview(data))
+    while rest:
+        _, rest = _openpgp_packet(rest)
+    (version, *_, algorithm), _ = _take(key, 6)
+    return "openpgp_key" if version in _OPENPGP_VERSIONS and algorithm in _OPENPGP_ALGORITHMS else None
+
+
+def _openpgp_packet(data: memoryview) -> tuple[memoryview, memoryview]:
+    (header, first), _ = _take(data, 2)
+    if header < 0x80:
+        raise ValueError("a packet header has its highest bit set")
+    if header < 0xC0:
+        digits, data = _take(data[1:], 1 << (header & 3))
+    elif first == 0xFF:
+        digits, data = _take(data[2:], 4)
+    else:
+        digits, data = _take(data[1:], 1 if first < 192 else 2)
+    is_offset = header >= 0xC0 and len(digits) == 2
+    return _take(data, int.from_bytes(digits) - (192 * 255 if is_offset else 0))
+
+
 def _take(data: memoryview, length: int) -> tuple[memoryview, memoryview]:
     if length > len(data):
         raise ValueError("a length runs past the end")

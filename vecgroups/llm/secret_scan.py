@@ -2,7 +2,7 @@
 
 Three patterns are reported as they stand: ``assign``, ``access`` and ``hex``. Any other run of base64
 or hex is only a candidate. It is decoded, and reported if the bytes parse as a private key or a
-signed token, or if they are text that holds one.
+signed token, or if they are text that holds one of those, an assignment or an access key.
 """
 
 import re
@@ -32,7 +32,7 @@ _BASE64 = "[A-Za-z0-9+/_-]"
 # The lines of a key are parted by white space, or inside a quoted string by escaped line ends.
 _LINE_END = re.compile(r"(?:\s|\\+[rn])+", re.ASCII)
 _FIRST_LINE = re.compile(rf"(?:\\[rn]|(?<!{_BASE64}))({_BASE64}{{40,}}=*)")
-_NEXT_LINE = re.compile(rf"{_LINE_END.pattern}({_BASE64}+?=*)(?=-----END|(?!{_BASE64}|=))", re.ASCII)
+_NEXT_LINE = re.compile(rf"{_LINE_END.pattern}({_BASE64}+=*)", re.ASCII)
 _HEX_RUN = re.compile(r"[0-9A-Fa-f]{64,}")
 _TOKEN = re.compile(r"(?<![\w-])(?:eyJ|eyA|ewo)[\w-]+(?:\.[\w-]*){2,4}", re.ASCII)
 _JSON_OBJECT = re.compile(r"\{[^{}]*\}")
@@ -119,7 +119,8 @@ def _confirmed(text: str) -> Iterator[Span]:
 
 def _confirmed_base64(text: str) -> Iterator[Span]:
     """A block has lines of one width. A shorter line after them is its end, or else the next word."""
-    position = 0
+    # The dashes of an armour line may touch the key, and are letters of one base64 alphabet.
+    position, text = 0, text.replace("-----", "#####")
     while first := _FIRST_LINE.search(text, position):
         lines, width = [first], len(first[1])
         while len(lines[-1][1].rstrip("=")) == width:
@@ -144,7 +145,7 @@ def _decoded_kind(data: bytes) -> str | None:
     if kind := private_key_kind(data):
         return kind
     try:
-        inner = next(_confirmed(data.decode()), None)
+        inner = next((span for span in spans_in(data.decode()) if span.kind != "hex"), None) if data else None
     except UnicodeDecodeError:
         return None
     return f"encoded_{inner.kind.removeprefix('encoded_')}" if inner else None
