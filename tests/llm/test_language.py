@@ -74,6 +74,11 @@ def test_a_tie_goes_to_the_first_language(spark, as_docs):
     assert identify_language(as_docs([prose(20)]), twins).first().lang_pred == "a"
 
 
+def test_a_tiny_corpus_keeps_its_own_texts(spark):
+    rows = labelled(spark, [("en", "A quick brown fox"), ("de", "Zwölf Boxkämpfer jagen"), ("ja", "いろはにほへと")])
+    assert keep_known_languages(rows, train_language_filters(rows)).count() == 3
+
+
 def test_no_labels_give_no_language_and_too_many_are_refused(spark, as_docs, corpus, monkeypatch):
     assert identify_language(as_docs(["word"]), train_language_filters(labelled(spark, []))).first().lang_pred == "und"
     monkeypatch.setattr(language, "MAX_LANGUAGES", 3)

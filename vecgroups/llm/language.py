@@ -25,10 +25,11 @@ SAMPLE_BYTES_PER_LANGUAGE = 4_000_000
 MAX_LANGUAGES = 256
 SLOT_BITS = 21
 N_PROBES = 2
-# An n-gram is typical of a language if it occurs this often there, and at this share of its rate in
-# the language that uses it most. That keeps quotations and shared boilerplate out of a filter.
-MIN_OCCURRENCES = 2
+# An n-gram is typical of a language if it has this share of its rate in the language that uses it
+# most. That keeps quotations and shared boilerplate out of a filter.
 MIN_RATE_SHARE = 0.25
+# An n-gram that occurs only once is taken for noise if its rate is below this.
+MIN_SINGLE_RATE = 1e-5
 # A text half in one known language and half in another still passes.
 MIN_SCORE = 0.4
 
@@ -167,7 +168,8 @@ def _typical_grams(sample: DataFrame, n_parts: int) -> DataFrame:
     # The sample bounds the rows of a language, and the number of languages those of an n-gram.
     rated = counts.withColumn("rate", F.col("n") / F.sum("n").over(Window.partitionBy("language")))
     rated = rated.withColumn("top_rate", F.max("rate").over(Window.partitionBy("gram")))
-    return rated.where((F.col("n") >= MIN_OCCURRENCES) & (F.col("rate") >= MIN_RATE_SHARE * F.col("top_rate")))
+    is_noise = (F.col("n") == 1) & (F.col("rate") < MIN_SINGLE_RATE)
+    return rated.where(~is_noise & (F.col("rate") >= MIN_RATE_SHARE * F.col("top_rate")))
 
 
 def _bloom_filters(typical: DataFrame, slot_bits: int) -> DataFrame:
