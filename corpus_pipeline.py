@@ -19,7 +19,8 @@ from vecgroups.sources.workspace import release, settle_as_table, tidy_step
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and drop the documents that are in none of them.
 
-    Null texts and texts without letters go. A document needs no label of its own to stay.
+    Null texts and texts without letters go. A document needs no label of its own to stay, but a corpus
+    without any label has no known language, and nothing of it stays.
     """
     return keep_known_languages(docs, train_language_filters(docs))
 
