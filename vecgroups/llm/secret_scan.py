@@ -28,6 +28,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 _HEX = re.compile("[0-9a-f]{16,}")
 
+_ENCODED = "encoded_"
 _BASE64 = "[A-Za-z0-9+/_-]"
 # The lines of a key are parted by white space, or inside a quoted string by escaped line ends.
 _LINE_END = re.compile(r"(?:\s|\\+[rn])+", re.ASCII)
@@ -129,7 +130,8 @@ def _confirmed_base64(text: str) -> Iterator[Span]:
                 break
             lines.append(following)
         position = lines[-1].end()
-        if whole := _confirmed_block(lines) or _confirmed_block(lines[:-1]):
+        readings = filter(None, (_confirmed_block(lines), _confirmed_block(lines[:-1])))
+        if whole := min(readings, key=lambda span: span.kind.startswith(_ENCODED), default=None):
             position = whole.end
             yield whole
         elif len(lines) > 1:
@@ -148,7 +150,7 @@ def _decoded_kind(data: bytes) -> str | None:
         inner = next((span for span in spans_in(data.decode()) if span.kind != "hex"), None) if data else None
     except UnicodeDecodeError:
         return None
-    return f"encoded_{inner.kind.removeprefix('encoded_')}" if inner else None
+    return _ENCODED + inner.kind.removeprefix(_ENCODED) if inner else None
 
 
 def _redacted(text: str, placeholder: str) -> str | None:
