@@ -205,7 +205,8 @@ def test_backtests(check):
             halves[set_id].append((variance(z[: len(z) // 2]), variance(z[len(z) // 2 :])))
     for (set_id, pairs), tau in product(halves.items(), TAUS):
         early, late, both = (sum(value <= tau for value in values) for values in [*zip(*pairs), map(max, pairs)])
-        expected.append((set_id, tau, len(pairs), early, late, both, both / early if early else None, late / len(pairs)))
+        rates = both / early if early else None, late / len(pairs)
+        expected.append((set_id, tau, len(pairs), early, late, both, *rates))
     check("backtest_low_triples", expected)
 
 
@@ -237,7 +238,8 @@ def test_histories(check):
 
 def test_a_period_ends_only_when_the_variance_changes_or_lapses(check):
     days = [START + timedelta(days=day) for day in range(5)]
-    changes = [(0, "a", [5, 7]), (1, "a", [0, 0]), (1, "b", [2, 0]), (2, "c", None), (3, "c", [1, 1]), (4, "c", [0, 99])]
+    changes = [(0, "a", [5, 7]), (1, "a", [0, 0]), (1, "b", [2, 0])]
+    changes += [(2, "c", None), (3, "c", [1, 1]), (4, "c", [0, 99])]
     revisions = [(k, 1, name, vec is None, vec, days[day], START) for k, (day, name, vec) in enumerate(changes)]
     stored = [(1, "a", [0, 2]), (1, "b", [0, 0]), (1, "c", [0, 0])]
     periods = [(1, None, days[2], 1.0, True), (2, days[3], days[4], 1.0, True), (3, days[4], None, 48.5**2, False)]

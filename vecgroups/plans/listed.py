@@ -1,7 +1,6 @@
 """Jobs that evaluate the triples which users have listed, exactly or from summaries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vecgroups import defaults
 from vecgroups.functions.countmin import HASH_ROWS, CountMin
