@@ -7,7 +7,7 @@ def as_docs(spark):
     """Makes a DataFrame of ``doc_id, text``; the ids count from 0 unless they are given."""
 
     def make(texts, ids=None):
-        ids = range(len(texts)) if ids is None else ids
-        return spark.createDataFrame(pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())}))
+        ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
+        return spark.createDataFrame(pa.table({"doc_id": ids, "text": pa.array(texts, pa.string())}))
 
     return make

@@ -78,7 +78,8 @@ def test_odd_texts_survive_encoding_and_decoding(as_docs):
 
 
 def test_unknown_ids_decode_to_replacement_characters(spark):
-    rows = spark.createDataFrame([(0, None), (1, []), (2, [64, None, -1, 10**6, 65])], "doc_id int, token_ids array<int>")
+    arrays = [None, [], [64, None, -1, 10**6, 65]]
+    rows = spark.createDataFrame(enumerate(arrays), "doc_id int, token_ids array<int>")
     assert [row.decoded for row in in_order(bpe.decode(rows.coalesce(1)))] == ["", "", "a���b"]
 
 

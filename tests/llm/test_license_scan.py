@@ -56,7 +56,8 @@ def test_every_place_of_every_phrase_is_found(as_docs, notices):
     texts = [*ODD_TEXTS, "cc by", "nc", "cc cc cc", prose(20_000) + " CC-BY-NC"]
     texts += ["".join(chance.choices(parts, k=30)) for _ in range(1000)]
     rows = in_order(find_licenses(as_docs(texts), notices))
-    assert [[(found.word, found.label) for found in row.licenses] for row in rows] == [places(t, notices) for t in texts]
+    found = [[(finding.word, finding.label) for finding in row.licenses] for row in rows]
+    assert found == [places(text, notices) for text in texts]
     assert [row.n_words for row in rows] == [len(words_of(text)) for text in texts]
 
 

@@ -108,7 +108,8 @@ def test_repeated_rows_are_so_many_documents(spark):
     docs = docs.withColumns({name: F.create_map(F.lit(1), F.lit(2)) for name in ("key", "size", "salt", "shards")})
     mix = Mix(docs, replace(RECIPE, weights={"copies": 1, "other": 1}))
     assert Counter(row.taken for row in mix.report().collect()) == {2: 200, 0: 100, 200: 2}
-    assert Counter((row.text[0], row.salt[1]) for row in mix.documents().collect()) == {("a", 2): 200, ("c", 2): 2, ("d", 2): 2}
+    mixed = Counter((row.text[0], row.salt[1]) for row in mix.documents().collect())
+    assert mixed == {("a", 2): 200, ("c", 2): 2, ("d", 2): 2}
 
 
 def test_too_many_sources_are_refused(docs, monkeypatch):

@@ -21,7 +21,8 @@ def counted(text):
     counts = Counter(runs)
     n_repeats = len({i + k for i, run in enumerate(runs) if counts[run] > 1 for k in range(3)})
     failed = len(words) < 50 or 100 * n_repeats > 50 * len(words)
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), n_repeats, failed
+    n_symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), n_repeats, failed
 
 
 def noise(n_bytes):
@@ -70,6 +71,7 @@ def test_the_job_keeps_good_documents_and_rejects_bad_ones(spark, larger_sample_
     texts = {doc["doc_id"]: doc["text"] for doc in table_rows(larger_sample_dir, "documents")}
     labels = {label["doc_id"]: label["quality"] for label in table_rows(larger_sample_dir, "labels")}
     rows = rate_quality(spark, larger_sample_dir).collect()
-    assert {row.doc_id: tuple(row[name] for name in STATISTICS) for row in rows} == {i: counted(t) for i, t in texts.items()}
+    found = {row.doc_id: tuple(row[name] for name in STATISTICS) for row in rows}
+    assert found == {doc_id: counted(text) for doc_id, text in texts.items()}
     rejected = Counter(labels.get(row.doc_id) for row in rows if not row.kept and not row.base_failed)
     assert rejected[1] == 0 and rejected[0] > 0

@@ -99,7 +99,8 @@ def test_an_assignment_is_found_under_two_encodings():
 def test_look_alikes_are_not_reported():
     public_keys = [der(0x30, integers(P * Q, 65537)), der(0x30, ED25519, der(3, b"\0", NOISE[:32]))]
     wrong_factor = der(0x30, integers(0, P * Q + 2, 65537, 3, P, Q, 5, 7, 11))
-    texts = [b64(data) for data in [*public_keys, wrong_factor, NOISE, prose(50).encode(), b'{"kty": "RSA", "n": "AQAB"}']]
+    public_keys.append(b'{"kty": "RSA", "n": "AQAB"}')
+    texts = [b64(data) for data in [*public_keys, wrong_factor, NOISE, prose(50).encode()]]
     texts += [token({"alg": "HS256"}, {}, NOISE[:31]), token({"alg": "none"}, {}, b""), token({"a": 1}, {}, NOISE[:32])]
     assert [confirmed(text) for text in texts] == [[]] * len(texts)
 

@@ -51,7 +51,7 @@ def archive(spark, tmp_path_factory):
     """Many small files, index parts and blocks, written without a broadcast."""
     folder, session = tmp_path_factory.mktemp("archive"), spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    pages = session.createDataFrame(PAGES, SCHEMA).withColumns({name: F.lit(0) for name in ("payload", "sha256", "key")})
+    pages = session.createDataFrame(PAGES, SCHEMA).withColumns(dict.fromkeys(["payload", "sha256", "key"], F.lit(0)))
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
         write_archive(pages, str(folder), datetime(2020, 1, 2, tzinfo=UTC), file_bytes=4000, block_lines=4)
@@ -98,7 +98,8 @@ def test_the_files_are_plain_warc_and_revisits_name_a_response(archive):
             while version := stream.readline():
                 fields = dict(line.decode().rstrip().split(": ", 1) for line in iter(stream.readline, b"\r\n"))
                 stream.read(int(fields["Content-Length"]))
-                assert (version, stream.read(4), fields["WARC-Date"]) == (b"WARC/1.1\r\n", b"\r\n\r\n", "2020-01-02T00:00:00Z")
+                assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
+                assert fields["WARC-Date"] == "2020-01-02T00:00:00Z"
                 records.append(fields)
     responses = [record["WARC-Record-ID"] for record in records if record["WARC-Type"] == "response"]
     revisits = [record for record in records if record["WARC-Type"] == "revisit"]

@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 from vecgroups.llm.texts import slices
 from vecgroups.llm.words import hash_words
 
-TEXTS = st.lists(st.lists(st.sampled_from([*"ab é\0\n\t", "aaaaaaa", "aaaaaaaa"]), max_size=30).map("".join), max_size=6)
+PARTS = st.sampled_from([*"ab é\0\n\t", "aaaaaaa", "aaaaaaaa"])
+TEXTS = st.lists(st.lists(PARTS, max_size=30).map("".join), max_size=6)
 
 
 @settings(deadline=None)
