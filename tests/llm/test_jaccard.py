@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.classes import least_reachable
 from tests.llm.samples import ODD_TEXTS, in_order, prose
-from vecgroups.llm import jaccard, segment_index
+from vecgroups.llm import jaccard, segment_index, verification
 from vecgroups.llm.jaccard import drop_near_duplicates, near_duplicate_classes
 from vecgroups.llm.segment_index import Similarity, index_entries, screen
 from vecgroups.llm.segments import Segments
@@ -34,6 +34,11 @@ def assert_exact(as_docs, texts, similarity=Similarity()):
     assert [row.component_id for row in rows] == least_reachable(len(texts), all_links(texts, similarity))
 
 
+def undecided(docs, n_bytes, similarity):
+    screened = screen(docs.selectExpr("string(doc_id) AS digest", "text"), n_bytes, similarity)
+    return {int(row.digest) for row in screened.collect() if row.text}
+
+
 def numbered(start, stop, prefix="w"):
     return " ".join(f"{prefix}{i}" for i in range(start, stop))
 
@@ -57,14 +62,15 @@ def families(n_families, n_members, seed):
 def test_the_index_names_every_link_and_few_other_pairs(as_docs, monkeypatch, similarity):
     monkeypatch.setattr(segment_index, "CHUNK_BYTES", 100_000)
     texts = families(120, 5, seed=1)
-    texts += [numbered(0, 4 + n, f"p{size}-") for size in range(1, 70) for n in (size, size * 4 // 3, size * 4 // 3 + 1)]
+    for size in range(1, 70):
+        texts += [numbered(0, 4 + n, f"p{size}-") for n in (size, size * 4 // 3, size * 4 // 3 + 1)]
     docs, n_bytes, links = as_docs(texts), sum(map(len, texts)), all_links(texts, similarity)
 
-    screened = screen(docs.selectExpr("string(doc_id) AS digest", "text"), n_bytes, similarity).where("text IS NOT NULL")
-    assert {i for link in links for i in link} <= {int(row.digest) for row in screened.collect()}
+    assert {i for link in links for i in link} <= undecided(docs, n_bytes, similarity)
 
     entries = index_entries(docs.toDF("node", "text"), n_bytes, similarity).toPandas()
-    pairs = entries[entries.probes].merge(entries[entries.listed], on="list").query("size_x >= size_y and node_x != node_y")
+    pairs = entries[entries.probes].merge(entries[entries.listed], on="list")
+    pairs = pairs.query("size_x >= size_y and node_x != node_y")
     named = {tuple(sorted(pair)) for pair in zip(pairs.node_x, pairs.node_y)}
     assert set(links) <= named
     # Unrelated texts have many single words in common, so only longer shingles can be selective.
@@ -73,7 +79,7 @@ def test_the_index_names_every_link_and_few_other_pairs(as_docs, monkeypatch, si
 
 def test_unrelated_texts_are_settled_by_their_subsets_alone(as_docs):
     docs = as_docs([prose(n_words, seed=n_words) for n_words in range(3, 600)])
-    assert screen(docs.selectExpr("string(doc_id) AS digest", "text"), 1, Similarity()).where("text IS NOT NULL").isEmpty()
+    assert undecided(docs, 1, Similarity()) == set()
 
 
 def test_probes_go_where_they_cost_least():
@@ -99,16 +105,23 @@ def test_odd_texts_ties_and_chains(as_docs):
 
 def test_groups_are_exact_when_lists_are_tiled_and_nothing_is_broadcast(as_docs, monkeypatch):
     monkeypatch.setattr(segment_index, "CHUNK_BYTES", 50_000)
-    monkeypatch.setattr(jaccard, "TILE_ENTRIES", 8)
-    monkeypatch.setattr(jaccard, "MAX_PAIRS_PER_ENTRY", 0)
+    monkeypatch.setattr(verification, "SHARD_SHINGLES", 2000)
+    monkeypatch.setattr(verification, "_COLUMNS_AT_ONCE", 16)
+    monkeypatch.setattr(jaccard, "MAX_COPIES", 0)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
     assert_exact(as_docs, families(8, 60, seed=3))
 
 
 def test_a_large_group_of_near_copies_needs_a_linear_number_of_checks(as_docs, monkeypatch):
-    checked, verify = [], jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: checked.append(pairs.count()) or verify(pairs, *rest))
+    checked = []
+
+    def counted(members):
+        by_meeting = members.groupBy("leader").agg(F.expr("count_if(is_guest) * count_if(is_host) AS n_pairs"))
+        checked.extend(row.n_pairs for row in by_meeting.collect())
+        return verification.Meetings(members)
+
+    monkeypatch.setattr(jaccard, "Meetings", counted)
     words = prose(150).split()
     texts = [" ".join([*words[: i % 150], f"edit{i}", *words[i % 150 + 1 :]]) for i in range(2000)]
     classes = near_duplicate_classes(as_docs(texts + texts[:1] * 1000))

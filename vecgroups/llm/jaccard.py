@@ -2,14 +2,12 @@
 
 The pigeonhole index (:mod:`vecgroups.llm.segment_index`) names the candidates, and their words
 decide. A group of near copies makes all its pairs candidates, but needs only enough links to hold
-together. So each text is first checked against one leader from the lists it probes. After that,
-only the candidates that lie in different classes are formed.
+together. So each text is first checked against one leader from the lists it probes. After that, only
+the lists that still span several classes are checked, and in them only texts of different classes.
 """
 
-from functools import lru_cache
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +15,9 @@ from vecgroups.functions.columns import unused_name
 from vecgroups.llm.duplicate_classes import with_component_ids
 from vecgroups.llm.segment_index import BYTES_PER_TEXT, NODE_BITS, Similarity, index_entries, screen
 from vecgroups.llm.texts import text_of
+from vecgroups.llm.verification import Meetings
 from vecgroups.operators.components import merge_by_joins
-from vecgroups.operators.skew import lookup, salted_join, sized_lookup
+from vecgroups.operators.skew import lookup, sized_lookup
 from vecgroups.sources.workspace import (
     save_and_measure,
     settle,
@@ -28,10 +27,9 @@ from vecgroups.sources.workspace import (
     tidy_step,
 )
 
-# Leaders are tried again while more candidates than this remain for each entry, and while that helps.
-MAX_PAIRS_PER_ENTRY = 32
-# A long list is joined with itself in tiles of this many entries each way.
-TILE_ENTRIES = 2048
+# Other leaders are tried while checking the remaining lists would copy each text more often than this,
+# and while each attempt lowers that number by a quarter.
+MAX_COPIES = 8
 
 
 def near_duplicate_classes(
@@ -93,20 +91,20 @@ def _connect(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     """Links from each node ``id`` to the least node ``root`` of its component."""
     stars, before = entries.sparkSession.createDataFrame([], "id bigint, root bigint").limit(0), float("inf")
     for attempt in count():
-        stars = _merged(stars, _verified(_with_leaders(entries, attempt), texts, similarity))
-        entries, n_entries, n_pairs = _across_classes(entries, stars, similarity)
-        if n_pairs <= MAX_PAIRS_PER_ENTRY * n_entries or n_pairs > 0.75 * before:
-            break
-        before = n_pairs
-    return _merged(stars, _verified(_candidates(entries, similarity), texts, similarity)) if n_pairs else stars
+        stars = _merged(stars, _with_leaders(entries, attempt).links(texts, similarity))
+        entries = _across_classes(entries, stars, similarity)
+        remaining = _with_all_classes(entries)
+        if remaining.n_copies <= MAX_COPIES or remaining.n_copies > 0.75 * before:
+            return _merged(stars, remaining.links(texts, similarity))
+        before = remaining.n_copies
 
 
 def _merged(stars: DataFrame, links: DataFrame) -> DataFrame:
     return stars if links.isEmpty() else merge_by_joins(links.unionByName(stars))
 
 
-def _with_leaders(entries: DataFrame, attempt: int) -> DataFrame:
-    """Pair each node with the first-ranked node of all the lists that it probes.
+def _ranked(attempt: int) -> Column:
+    """A node's number with its rank as a leader in the bits above it.
 
     At first, nodes rank by how few shingles are theirs alone: the text that the others were copied
     from tends to have none. Later attempts rank at random.
@@ -114,82 +112,39 @@ def _with_leaders(entries: DataFrame, attempt: int) -> DataFrame:
     n_ranks = 2 ** (63 - NODE_BITS)
     own_shingles = F.least(F.col("size") - F.col("n_shared"), F.lit(n_ranks - 1))
     rank = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(n_ranks)) if attempt else own_shingles
-    leader = F.min(F.when(F.col("listed"), F.shiftleft(rank, NODE_BITS) + F.col("node"))).alias("leader")
+    return F.shiftleft(rank, NODE_BITS) + F.col("node")
+
+
+def _with_leaders(entries: DataFrame, attempt: int) -> Meetings:
+    """Each node meets the first-ranked node of all the lists that it probes."""
+    leader = F.min(F.when(F.col("listed"), _ranked(attempt))).alias("leader")
     leaders = entries.groupBy("list").agg(leader, F.max("probes").alias("probed")).where("probed").drop("probed")
-    chosen = lookup(entries.where("probes").select("list", "node"), leaders, ["list"])
-    chosen = chosen.groupBy("node").agg((F.min("leader") % 2**NODE_BITS).alias("other"))
-    return chosen.where("node != other")
+    chosen = lookup(entries.where("probes").select("list", "node", "size"), leaders, ["list"])
+    chosen = chosen.groupBy("node", "size").agg((F.min("leader") % 2**NODE_BITS).alias("leader"))
+    both = "stack(2, node, size, true, leader, 0L, false) AS (node, size, is_guest)"
+    members = chosen.where("node != leader").selectExpr("leader", both).distinct()
+    return Meetings(members.selectExpr("*", "node AS root", "NOT is_guest AS is_host"))
 
 
-def _across_classes(entries: DataFrame, stars: DataFrame, similarity: Similarity) -> tuple[DataFrame, int, float]:
-    """The entries of the lists that can still join two classes, with their number and that of their pairs.
+def _with_all_classes(entries: DataFrame) -> Meetings:
+    """The lists of one leader hold mostly the same nodes, and meet as one. Its largest class need not meet itself."""
+    members = settle(entries.select("leader", "node", "size", "root").distinct())
+    classes = members.groupBy("leader", "root").count().groupBy("leader")
+    largest = classes.agg(F.expr("max_by(root, count) AS main_root"), F.count("*").alias("n_classes"))
+    members = lookup(members, largest.where("n_classes > 1"), ["leader"])
+    return Meetings(members.selectExpr("*", "root != main_root AS is_guest", "true AS is_host"))
 
-    Each entry gets its class as ``root``, and from its list the ``main_root`` that most entries have,
-    ``n_entries`` and the ``n_others`` of other classes.
-    """
+
+def _across_classes(entries: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries that can still join two classes, each with its class as ``root`` and its list's ``leader``."""
     entries = entries.select("list", "listed", "probes", "node", "size", "n_shared")
     entries = lookup(entries, stars.withColumnRenamed("id", "node"), ["node"], "left")
     entries = entries.withColumn("root", F.coalesce("root", "node"))
-    mixed = entries.groupBy("list").agg(
-        F.expr("min(root) < max(root) AND max(probes) AS is_mixed"), F.min("size").alias("least_size")
+    lists = entries.groupBy("list").agg(
+        F.expr("min(root) < max(root) AND max(probes) AS is_mixed"),
+        F.min("size").alias("least_size"),
+        F.min(_ranked(0)).alias("leader"),
     )
-    entries = lookup(entries, mixed.where("is_mixed").drop("is_mixed"), ["list"])
-    entries = settle_as_table(entries.where(_enough("n_shared", "size + least_size", similarity)).drop("least_size"))
-
-    lists = entries.groupBy("list", "root").count().groupBy("list")
-    lists = lists.agg(
-        F.expr("max_by(root, count) AS main_root"),
-        F.expr("sum(count) AS n_entries"),
-        F.expr("sum(count) - max(count) AS n_others"),
-    ).where("n_others > 0")
-    sums = {"n_entries": F.sum("n_entries"), "n_pairs": F.expr("sum(double(n_others) * n_entries)")}
-    lists, figures = settle_and_measure(lists, n_lists=F.count("*"), **sums)
-    return sized_lookup(entries, lists, figures["n_lists"], ["list"]), figures["n_entries"], figures["n_pairs"]
-
-
-def _candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair of nodes in different classes that the index names and that their sizes allow."""
-
-    def tiled(side: DataFrame, own: str, across: str) -> DataFrame:
-        return side.withColumns(
-            {
-                f"tile_of_{own}": F.expr(f"pmod(xxhash64(node), n_{own} DIV {TILE_ENTRIES} + 1)"),
-                f"tile_of_{across}": F.expr(f"explode(sequence(0L, n_{across} DIV {TILE_ENTRIES}))"),
-            }
-        )
-
-    others = tiled(entries.where("root != main_root"), "others", "entries").alias("a")
-    everyone = tiled(entries, "entries", "others").alias("b")
-    pairs = others.join(everyone, ["list", "tile_of_others", "tile_of_entries"]).where("a.root != b.root")
-    pairs = pairs.where("a.probes AND b.listed AND a.size >= b.size OR b.probes AND a.listed AND b.size >= a.size")
-    pairs = pairs.where(_enough("least(a.n_shared, b.n_shared)", "a.size + b.size", similarity))
-    return pairs.selectExpr("a.node AS node", "b.node AS other")
-
-
-def _enough(n_common: str, sizes: str, similarity: Similarity) -> str:
-    """SQL for whether sets whose sizes add up to ``sizes`` link if they have ``n_common`` shingles in common."""
-    return f"{100 + similarity.percent} * {n_common} >= {similarity.percent} * ({sizes})"
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those pairs of ``node`` and ``other`` that link, as ``id > root``. Words are compared, and not hashes."""
-
-    @F.arrow_udf("boolean")
-    def are_linked(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        @lru_cache(maxsize=8)
-        def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-            words = text.lower().split()
-            return set(zip(*(words[shift:] for shift in range(similarity.width)))) or {tuple(words)}
-
-        def link(first: set, second: set) -> bool:
-            n_common = len(first & second)
-            return 100 * n_common >= similarity.percent * (len(first) + len(second) - n_common)
-
-        return pa.array([link(shingles(a.as_py()), shingles(b.as_py())) for a, b in zip(firsts, seconds)], pa.bool_())
-
-    with tidy_step(pairs.sparkSession) as keep:
-        pairs = settle(pairs.selectExpr("greatest(node, other) AS id", "least(node, other) AS root").distinct())
-        for end, other_end in (("id", "root"), ("root", "id")):
-            of_end = texts.selectExpr(f"node AS {end}", f"binary(text) AS {end}_text")
-            pairs = salted_join(pairs, of_end, [end], "left", identity=[other_end])
-        return keep(settle(pairs.where(are_linked("id_text", "root_text")).select("id", "root")))
+    shares_enough = f"{100 + similarity.percent} * n_shared >= {similarity.percent} * (size + least_size)"
+    entries = lookup(entries, lists.where("is_mixed").drop("is_mixed"), ["list"]).where(shares_enough)
+    return settle_as_table(entries.drop("least_size"))
