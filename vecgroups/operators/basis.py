@@ -111,8 +111,9 @@ def _fit_split_groups(tiling: Tiling, count: int, full_space_length: int) -> Dat
         state, figures = settle_and_measure(
             map_parts(trial.join(images, [*group, "k"]), group, refine, schema, order=["k"]),
             n_open=F.count_if(F.expr("k = 1 AND NOT done")),
+            n_done=F.count_if("done"),
         )
-        if figures["n_open"] < n_open:
+        if figures["n_done"]:
             finished.add(state.where("done").drop("done"))
         release(superseded)
         if not passes_left:
