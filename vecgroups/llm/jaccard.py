@@ -19,9 +19,9 @@ from vecgroups.llm.verification import Meetings
 from vecgroups.operators.components import merge_by_joins
 from vecgroups.operators.skew import lookup, sized_lookup
 from vecgroups.sources.workspace import (
+    Figures,
     save_and_measure,
     settle,
-    settle_and_count,
     settle_and_measure,
     settle_as_table,
     tidy_step,
@@ -31,6 +31,8 @@ from vecgroups.sources.workspace import (
 # and while each attempt lowers that number by a quarter.
 MAX_COPIES = 8
 
+_LOSES_ROWS = "n_shingles > 0 AND (n_copies > 1 OR NOT leads)"
+
 
 def near_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text: str = "text"
@@ -44,7 +46,8 @@ def near_duplicate_classes(
 
     Ids play no part in linking, and may repeat. A null id names a component only if it has no other.
     """
-    rows, found = _with_classes(docs, similarity, id_column, text)
+    classes, figures = _classes(docs, similarity, id_column, text)
+    rows, found = _attached(docs, text, classes.select("digest", "n_shingles", "component_id"), figures["n_texts"])
     component_id = F.when(F.col(found).n_shingles > 0, F.col(found).component_id).otherwise(F.col(id_column))
     return rows.withColumns({"n_shingles": F.col(found).n_shingles, "component_id": component_id}).drop(found)
 
@@ -56,17 +59,28 @@ def drop_near_duplicates(
 
     Rows without words are in no class, and all stay.
     """
-    rows, found = _with_classes(docs, similarity, id_column, text)
-    about = F.col(found)
-    single = (about.n_shingles == 0) | (about.leads & (about.n_copies == 1))
-    copied = rows.where(~single & about.leads & about.component_id.eqNullSafe(F.col(id_column)))
-    return rows.where(single).union(copied.dropDuplicates([found])).drop(found)
+    classes, figures = _classes(docs, similarity, id_column, text)
+    thinned = classes.where(_LOSES_ROWS).select("digest", "node", "leads", "component_id")
+    rows, found = _attached(docs, text, thinned, figures["n_thinned"])
+    leading = rows.where(F.col(found).leads & F.col(found).component_id.eqNullSafe(F.col(id_column)))
+    return rows.where(F.isnull(found)).union(leading.dropDuplicates([found])).drop(found)
+
+
+def _digest(text: str) -> Column:
+    return F.substring(F.sha2(text_of(text), 256), 1, 32)
 
 
-def _with_classes(docs: DataFrame, similarity: Similarity, id_column: str, text: str) -> tuple[DataFrame, str]:
-    """The rows with one more column, a struct about the row's text and class, and that column's name."""
-    digest = F.substring(F.sha2(text_of(text), 256), 1, 32)
-    texts = docs.select(F.col(id_column).alias("id"), digest.alias("digest"), text_of(text).alias("text"))
+def _attached(docs: DataFrame, text: str, table: DataFrame, n_rows: int) -> tuple[DataFrame, str]:
+    """The rows with one more column, a struct of what ``table`` has for their text's digest, and its name."""
+    key, found = unused_name(), unused_name()
+    table = table.select(F.col("digest").alias(key), F.struct(table.drop("digest").columns).alias(found))
+    # With its digest, a row of the table is about twice as wide as one of a few numbers.
+    return sized_lookup(docs.withColumn(key, _digest(text)), table, 2 * n_rows, [key], "left").drop(key), found
+
+
+def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text: str) -> tuple[DataFrame, Figures]:
+    """A row for each distinct text, with their number ``n_texts`` and that of those which lose rows, ``n_thinned``."""
+    texts = docs.select(F.col(id_column).alias("id"), _digest(text).alias("digest"), text_of(text).alias("text"))
     weight = (F.octet_length("text") + BYTES_PER_TEXT).cast("bigint")
     with tidy_step(docs.sparkSession) as keep:
         copies = texts.groupBy("digest").agg(
@@ -78,13 +92,9 @@ def _with_classes(docs: DataFrame, similarity: Similarity, id_column: str, text:
         undecided = nodes.where("text IS NOT NULL").select("node", "text")
         entries = settle_as_table(index_entries(undecided, figures["n_bytes"], similarity))
         stars = _connect(entries, undecided, similarity)
-        classes, n_classes = settle_and_count(with_component_ids(nodes.drop("text").join(copies, "digest"), stars))
-        keep(classes)
-    key, found = unused_name(), unused_name()
-    about = F.struct("node", "n_shingles", "n_copies", "component_id", "leads")
-    table = classes.select(F.col("digest").alias(key), about.alias(found))
-    # With its digest, a row of the table is about twice as wide as one of a few numbers.
-    return sized_lookup(docs.withColumn(key, digest), table, 2 * n_classes, [key], "left").drop(key), found
+        classes = with_component_ids(nodes.drop("text").join(copies, "digest"), stars)
+        classes, figures = settle_and_measure(classes, n_texts=F.count("*"), n_thinned=F.count_if(F.expr(_LOSES_ROWS)))
+        return keep(classes), figures
 
 
 def _connect(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
