@@ -13,6 +13,11 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # One session runs thousands of small queries; without room and with their history it slows down.
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # No result may depend on the session's time zone.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

@@ -8,36 +8,30 @@ from pyspark.sql import SparkSession
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
-    filesystem, path = _locate(spark, pattern)
+    filesystem, path = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of what a path means to Spark, for readers and writers that do not know its default file system."""
-    filesystem, located = _locate(spark, path)
+    filesystem, located = locate(spark, path)
     return filesystem.makeQualified(located).toUri().toASCIIString()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
-    filesystem, target_path = _locate(spark, target)
+    filesystem, target_path = locate(spark, target)
     if filesystem.exists(target_path):
         raise FileExistsError(target)
     filesystem.mkdirs(target_path.getParent())
-    if not filesystem.rename(_locate(spark, source)[1], target_path):
+    if not filesystem.rename(locate(spark, source)[1], target_path):
         raise OSError(f"could not move {source} to {target}")
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    """Remove a folder with all that is in it. This is only for working folders that this run made."""
-    filesystem, path = _locate(spark, folder)
-    filesystem.delete(path, True)
-
-
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small new JSON file, which appears under its name only once it is complete."""
     draft = f"{path}.draft"
-    filesystem, draft_path = _locate(spark, draft)
+    filesystem, draft_path = locate(spark, draft)
     stream = filesystem.create(draft_path, False)
     try:
         stream.write(json.dumps(content, indent=2).encode())
@@ -48,7 +42,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
-    filesystem, located = _locate(spark, path)
+    filesystem, located = locate(spark, path)
     stream = filesystem.open(located)
     try:
         return json.loads(stream.readAllBytes())
@@ -56,6 +50,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a path."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -79,7 +79,8 @@ def release(*frames: DataFrame) -> None:
     """Free the room of settled frames that nothing will read again. Any other frame is left alone."""
     for frame in frames:
         if folder := _made.pop(frame, None):
-            filesystem.remove(frame.sparkSession, folder)
+            store, made = filesystem.locate(frame.sparkSession, folder)
+            store.delete(made, True)
 
 
 @contextmanager
