@@ -77,18 +77,17 @@ def test_a_hot_feed_is_not_gathered_in_one_task(large):
 
 
 def test_the_pairs_of_a_hot_feed_are_multiplied_in_many_bounded_parts(large, awkward_dir, monkeypatch):
-    shares, map_parts = [], feeds.map_parts
+    sizes, map_parts = [], feeds.map_parts
 
     def watched(rows, keys, *rest, part, **options):
-        sizes = [row["count"] for row in rows.where("set_id = 30").groupBy(*keys, *part).count().collect()]
-        shares.append(max(sizes, default=0) / max(sum(sizes), 1))
+        sizes.extend(row["count"] for row in rows.where("set_id = 30").groupBy(*keys, *part).count().collect())
         return map_parts(rows, keys, *rest, part=part, **options)
 
     for name, value in {"map_parts": watched, "PAIRS_PER_SHARD": 6, "POSITIONS_PER_STRETCH": 2}.items():
         monkeypatch.setattr(feeds, name, value)
     name = "stream_daily_triple_variance"
     assert_same_table(jobs()[name](large, awkward_dir).toArrow(), run_statement(name, awkward_dir))
-    assert 0 < max(shares) < 0.25
+    assert max(sizes) < sum(sizes) / 10
 
 
 def test_the_links_of_a_hub_are_spread_while_components_merge(large, monkeypatch):
