@@ -51,9 +51,10 @@ def test_the_whole_text_decides_and_its_neighbours_do_not(as_docs, filters):
 
 
 def test_texts_without_letters_or_in_no_known_language_are_rejected(as_docs, filters):
-    docs = as_docs([None, "", " 12 + 3 € 😀", "zzyzx quux wurst", speech(3, 30, 5)])
+    mixed = " ".join(speech(number, 30, 5) for number in range(3))
+    docs = as_docs([None, "", " 12 + 3 € 😀", "zzyzx quux wurst", mixed, speech(3, 30, 5)])
     assert [tuple(row)[2:] for row in in_order(identify_language(docs, filters))[:3]] == [("und", 0)] * 3
-    assert keep_known_languages(docs, filters).collect() == in_order(docs)[4:]
+    assert keep_known_languages(docs, filters).collect() == in_order(docs)[5:]
 
 
 def test_false_positives_of_crowded_filters_are_corrected(as_docs, corpus):

@@ -30,8 +30,8 @@ N_PROBES = 2
 MIN_RATE_SHARE = 0.25
 # An n-gram that occurs only once is taken for noise if its rate is below this.
 MIN_SINGLE_RATE = 1e-5
-# A text half in one known language and half in another still passes.
-MIN_SCORE = 0.4
+# A text passes if it is mostly in one known language; an even mix of two does not.
+MIN_SCORE = 0.6
 
 _CALL_BYTES = 2**22
 # The n-grams of this many bytes stay in the processor's cache.
