@@ -36,14 +36,23 @@ def small_tiles(monkeypatch):
         monkeypatch.setattr(module, "TILE_ROWS", 32)
 
 
-def test_groups_much_larger_than_lists_and_tiles_are_found_whole(spark, small_tiles):
+@pytest.mark.parametrize("max_neighbours", [16, 512])
+def test_groups_much_larger_than_lists_and_tiles_are_found_whole(spark, small_tiles, max_neighbours):
     vectors = planted(1000, [300, 40, *[2] * 100], noise=0.07)
-    links, rows = true_links(vectors), searched(spark, vectors, Descent(target_recall=1))
+    links, rows = true_links(vectors), searched(spark, vectors, Descent(max_neighbours=max_neighbours, target_recall=1))
     assert [row.n_links for row in rows] == links.sum(axis=1).tolist()
     assert [row.component_id for row in rows] == least_reachable(len(rows), np.argwhere(links))
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
 
 
+def test_links_between_tight_groups_that_fill_their_own_lists_are_not_lost(spark):
+    centres = planted(0, [3], noise=0.1)
+    vectors = np.repeat(centres, 100, axis=0) + 0.01 * np.random.default_rng(11).normal(size=(300, 48))
+    true = true_links(vectors).sum(axis=1)
+    assert true.min() > 200
+    assert [(row.n_links, row.component_id) for row in searched(spark, vectors, Descent())] == [(n, 0) for n in true]
+
+
 def test_links_near_the_threshold_reach_the_recall_and_none_is_false(spark, small_tiles):
     vectors = planted(1000, [200, *[3] * 200], noise=0.14)
     true, rows = true_links(vectors).sum(axis=1), searched(spark, vectors, Descent(audit_size=500))
@@ -54,7 +63,7 @@ def test_links_near_the_threshold_reach_the_recall_and_none_is_false(spark, smal
 
 def test_the_audit_refuses_seeds_without_descent(spark, small_tiles):
     with pytest.raises(RuntimeError, match="recall"):
-        searched(spark, planted(0, [400], noise=0.07), Descent(max_passes=0))
+        searched(spark, planted(0, [400], noise=0.07), Descent(max_neighbours=512, max_passes=0))
 
 
 def test_odd_vectors_labels_and_ids(spark):

@@ -13,13 +13,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecgroups.kernels.arrow import read_ahead, to_matrix
+from vecgroups.kernels.arrow import Columns, read_ahead, to_matrix
 from vecgroups.llm.texts import READ_AHEAD_BYTES, with_results
+from vecgroups.operators.batches import Key, map_parts
+from vecgroups.operators.components import united
+from vecgroups.operators.skew import with_shards
 
 TILE_ROWS = 512
 CODE_BITS = 62
 
 _AUDIT_ROWS = 1024
+_EDGE = ["node", "other", "cosine", "n_copies"]
 
 
 def with_codes(nodes: DataFrame, seeds: range) -> DataFrame:
@@ -42,32 +46,51 @@ def with_codes(nodes: DataFrame, seeds: range) -> DataFrame:
     return coded.select(*nodes.columns, F.posexplode("codes").alias("seed", "code"))
 
 
-def propose_edges(sorted_nodes: DataFrame, min_cosine: float, n_nearest: int) -> DataFrame:
+def propose_edges(sorted_nodes: DataFrame, min_cosine: float, n_nearest: int, max_links: int) -> DataFrame:
     """Compare the nodes that lie close together in their partitions, and always those of one ``cell``.
 
-    Returns edges from each ``node`` to an ``other``, with their ``cosine`` and the other's ``n_copies``: all
-    links, both ways, and the ``n_nearest`` nodes if they are nearer than the node's ``worst`` neighbour.
+    Returns edges from each ``node`` to an ``other``, with their ``cosine`` and the other's ``n_copies``: its
+    nearest ``max_links`` links, and its ``n_nearest`` nodes if they are nearer than its ``worst`` neighbour.
+    Where that leaves links out, *bridges* with a null cosine connect the same nodes as all the links do.
     """
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in _tiles(read_ahead(batches, READ_AHEAD_BYTES)):
             nodes, firsts = np.unique(tile["node"].to_numpy(), return_index=True)
             tile = tile.take(firsts)
-            cosines = _cosines(matrix := _scaled(tile["vector"]), matrix)
-            cosines = np.minimum(cosines, cosines.T)
-            np.fill_diagonal(cosines, -np.inf)
-            last = max(len(nodes) - n_nearest, 0)
-            nearest = np.zeros(cosines.shape, bool)
-            np.put_along_axis(nearest, np.argpartition(cosines, last)[:, last:], True, axis=1)
-            better = cosines > tile["worst"].to_numpy()[:, None]
-            own, other = np.nonzero((cosines >= min_cosine) | (nearest & better))
-            columns = [nodes[own], nodes[other], cosines[own, other], tile["n_copies"].take(other)]
-            yield pa.record_batch(columns, ["node", "other", "cosine", "n_copies"])
+            cosines = _cosines_within(tile["vector"])
+            linked, is_better = cosines >= min_cosine, cosines > tile["worst"].to_numpy()[:, None]
+            if linked.sum(axis=1).max() > max_links:
+                least = nodes[united(np.arange(len(nodes)), *np.nonzero(linked))]
+                own, other = nodes[nodes != least], least[nodes != least]
+                yield pa.record_batch([own, other, pa.nulls(len(own), pa.float64()), np.zeros_like(own)], _EDGE)
+                linked &= _largest_in_rows(cosines, max_links)
+            own, other = np.nonzero(is_better & (linked | _largest_in_rows(cosines, n_nearest)))
+            yield pa.record_batch([nodes[own], nodes[other], cosines[own, other], tile["n_copies"].take(other)], _EDGE)
 
     rows = sorted_nodes.select("space", "cell", "node", "n_copies", "worst", "vector")
     return rows.mapInArrow(propose, "node bigint, other bigint, cosine double, n_copies bigint")
 
 
+def count_links_within(members: DataFrame, min_cosine: float) -> DataFrame:
+    """For each node, exactly how many nodes with its ``root`` it links with, ``n_found``, and their ``n_rows``.
+
+    The nodes of a root are cut into shards, and each two shards meet once. Only counts leave a tile.
+    """
+
+    def count(key: Key, tile: pa.RecordBatch) -> Iterator[Columns]:
+        shards = tile["shard"].to_numpy()
+        is_own_pair = (shards[:, None] != shards) | (key["low"] == key["high"])
+        linked = (_cosines_within(tile["vector"]) >= min_cosine) & is_own_pair
+        yield {"node": tile["node"], "n_found": linked.sum(axis=1), "n_rows": linked @ tile["n_copies"].to_numpy()}
+
+    sharded = with_shards(members, ["root"], ["node"], TILE_ROWS)
+    tiles = sharded.selectExpr("*", "explode(sequence(0, shards - 1)) AS partner")
+    tiles = tiles.selectExpr("*", "least(shard, partner) AS low", "greatest(shard, partner) AS high")
+    counts = map_parts(tiles, [], count, "node bigint, n_found bigint, n_rows bigint", part=["root", "low", "high"])
+    return counts.groupBy("node").agg(F.sum("n_found").alias("n_found"), F.sum("n_rows").alias("n_rows"))
+
+
 def count_true_links(nodes: DataFrame, queries: pa.Table, min_cosine: float) -> DataFrame:
     """For those of a few ``queries`` that have links, their number ``n_true`` by comparison with every node."""
     shared = nodes.sparkSession.sparkContext.broadcast(queries)
@@ -115,3 +138,16 @@ def _scaled(vectors: pa.Array) -> np.ndarray:
 
 def _cosines(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return rows @ columns.T / np.sqrt(np.outer((rows * rows).sum(axis=1), (columns * columns).sum(axis=1)))
+
+
+def _cosines_within(vectors: pa.Array) -> np.ndarray:
+    """An exactly symmetric matrix, in which no vector is near itself."""
+    cosines = _cosines(matrix := _scaled(vectors), matrix)
+    np.fill_diagonal(cosines, -np.inf)
+    return np.minimum(cosines, cosines.T)
+
+
+def _largest_in_rows(matrix: np.ndarray, count: int) -> np.ndarray:
+    chosen, first = np.zeros(matrix.shape, bool), max(matrix.shape[1] - count, 0)
+    np.put_along_axis(chosen, np.argpartition(matrix, first)[:, first:], True, axis=1)
+    return chosen

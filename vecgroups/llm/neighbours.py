@@ -5,9 +5,13 @@ of a neighbour is likely to be near, so each pass compares the vectors whose lis
 common, and improves the lists (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph
 Construction for Generic Similarity Measures", 2011). A list that is all links may hide more, and is
 doubled until it is not. An audit against brute force says when the graph is good enough.
+
+Lists stop growing at a bound, so that a large group of near copies has no edge for each of its pairs.
+In a component where a list is still full then, all links are counted exactly instead, in tiles.
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,9 +19,9 @@ from pyspark.sql import functions as F
 
 from vecgroups.functions.columns import unused_name
 from vecgroups.llm.duplicate_classes import with_component_ids
-from vecgroups.llm.neighbour_tiles import TILE_ROWS, count_true_links, propose_edges, with_codes
+from vecgroups.llm.neighbour_tiles import TILE_ROWS, count_links_within, count_true_links, propose_edges, with_codes
 from vecgroups.operators.components import merge_by_joins
-from vecgroups.operators.skew import sized_lookup, with_shards
+from vecgroups.operators.skew import lookup, sized_lookup, with_shards
 from vecgroups.sources.workspace import release, save_and_measure, settle, settle_and_count, settle_as_table, tidy_step
 
 logger = logging.getLogger(__name__)
@@ -29,14 +33,16 @@ _NO_NEIGHBOUR = -2.0
 class Descent:
     """The settings of the search.
 
-    Lists start with ``n_neighbours``, and a pass goes through ``n_pivots`` of them. ``n_projections`` seed the
-    lists, and as many again join each pass that starts short of ``target_recall``. The audit compares
-    ``audit_size`` vectors, chosen by hash, with all others. The search ends when it has the target and a
-    pass adds at most ``tolerance`` of the links, or after ``max_passes``; it fails if it ends below ``min_recall``.
+    Lists have from ``n_neighbours`` to ``max_neighbours`` places, and a pass goes through ``n_pivots`` of them.
+    ``n_projections`` seed the lists. The audit compares ``audit_size`` vectors, chosen by hash, with all
+    others. After a pass that ends short of ``target_recall``, as many new projections join the next. The
+    search ends when it has the target and a pass adds at most ``tolerance`` of the links, or after
+    ``max_passes``. It fails if the result's recall is below ``min_recall``.
     """
 
     min_cosine: float = 0.98
     n_neighbours: int = 8
+    max_neighbours: int = 64
     n_pivots: int = 4
     n_projections: int = 6
     audit_size: int = 2000
@@ -48,6 +54,8 @@ class Descent:
     def __post_init__(self) -> None:
         if not -1 <= self.min_cosine <= 1 or min(self.n_neighbours, self.n_pivots, self.n_projections) < 1:
             raise ValueError("the cosine must be from -1 to 1, with at least one neighbour, pivot and projection")
+        if self.max_neighbours < self.n_neighbours:
+            raise ValueError("lists cannot start longer than max_neighbours")
 
 
 def near_duplicate_vectors(
@@ -81,17 +89,13 @@ def near_duplicate_vectors(
         nodes = usable.groupBy("digest", "space", "vector")
         nodes = nodes.agg(F.min("id").alias("least_id"), F.count("*").alias("n_copies")).sortWithinPartitions("digest")
         nodes = settle_as_table(nodes.withColumn("node", F.monotonically_increasing_id()))
-        graph, recall = _descend(nodes.select("space", "node", "n_copies", "vector"), descent)
-
-        links = graph.where(F.col("cosine") >= descent.min_cosine)
-        stars = merge_by_joins(links.where("node > other").selectExpr("node AS id", "other AS root"))
-        degrees = links.groupBy("node").agg(F.sum("n_copies").alias("n_linked"))
+        stars, degrees, recall = _search(nodes.select("space", "node", "n_copies", "vector"), descent)
         nodes = nodes.drop("space", "vector").join(degrees, "node", "left")
-        classes, n_classes = settle_and_count(with_component_ids(nodes.where("n_linked > 0 OR n_copies > 1"), stars))
+        classes, n_classes = settle_and_count(with_component_ids(nodes.where("n_rows > 0 OR n_copies > 1"), stars))
         keep(classes)
 
     key, found = unused_name(), unused_name()
-    about = F.struct(F.expr("coalesce(n_linked, 0) + n_copies - 1 AS n_links"), "component_id")
+    about = F.struct(F.expr("coalesce(n_rows, 0) + n_copies - 1 AS n_links"), "component_id")
     table = classes.select(F.col("digest").alias(key), about.alias(found))
     component_id = F.coalesce(F.col(found).component_id, F.col(id_column))
     results = {
@@ -105,31 +109,56 @@ def near_duplicate_vectors(
     return rows.withColumns(results).drop(key, found)
 
 
-def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
-    """The neighbour lists as edges from ``node`` to ``other``, and their audited recall."""
-    spark = nodes.sparkSession
+def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
+    """Links from each node ``id`` to its ``root``; the ``n_found`` nodes and ``n_rows`` it links with; the recall."""
     queries = nodes.orderBy(F.xxhash64("vector"), "space").limit(descent.audit_size).toArrow()
-    truth = settle(count_true_links(nodes, queries, descent.min_cosine))
+    truth = settle(count_true_links(nodes, queries, descent.min_cosine).coalesce(1))
+    for graph in _descend(nodes, truth, descent):
+        stars, degrees = _components(graph, nodes, descent)
+        if (recall := _recall(degrees, truth)) >= descent.target_recall:
+            break
+    if recall < descent.min_recall:
+        raise RuntimeError(f"the audited recall is only {recall:.3f}; allow more passes, or more projections")
+    return stars, degrees, recall
+
+
+def _components(graph: DataFrame, nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame]:
+    """The components of the graph's links, and each node's links: from its list, or counted where a list is full."""
+    links = graph.where(F.isnull("cosine") | (F.col("cosine") >= descent.min_cosine))
+    stars = merge_by_joins(links.selectExpr("greatest(node, other) AS id", "least(node, other) AS root"))
+
+    listed = _degrees(graph, descent).where("n_found > 0").join(stars.withColumnRenamed("id", "node"), "node", "left")
+    listed = settle(listed.withColumn("root", F.coalesce("root", "node")))
+    full = listed.where(F.col("n_found") >= descent.max_neighbours).selectExpr("root", "true AS is_full").distinct()
+    listed = lookup(listed, full, ["root"], "left")
+    crowded = settle(listed.where("is_full").select("node", "root").join(nodes.hint("merge"), "node"))
+    recounted = count_links_within(crowded, descent.min_cosine)
+    return stars, settle(listed.where("is_full IS NULL").select(recounted.columns).union(recounted))
+
+
+def _descend(nodes: DataFrame, truth: DataFrame, descent: Descent) -> Iterator[DataFrame]:
+    """The neighbour lists as edges from ``node`` to ``other``, each time they settle and after the last pass."""
+    listable = truth.withColumn("n_true", F.least("n_true", F.lit(descent.max_neighbours)))
     graph, n_links = _best_lists(_by_projection(nodes.withColumn("worst", F.lit(_NO_NEIGHBOUR)), 0, descent), descent)
-    recall = _audit(graph, truth, descent)
+    falls_short = False
     for number in range(1, descent.max_passes + 1):
         earlier, n_earlier = graph, n_links
-        with tidy_step(spark) as keep:
+        with tidy_step(nodes.sparkSession) as keep:
             pivots = settle(_pivots(graph, number, descent))
             edges = graph.drop("capacity").unionByName(_by_common_neighbour(nodes, pivots, descent))
-            if recall < descent.target_recall:
+            if falls_short:
                 listed = nodes.join(pivots.drop("pivots"), "node", "left").fillna({"worst": _NO_NEIGHBOUR})
                 edges = edges.unionByName(_by_projection(listed, number, descent))
             graph, n_links = _best_lists(edges, descent)
             keep(graph)
         release(earlier)
-        recall = _audit(graph, truth, descent)
-        logger.info("pass %d: %d links, audited recall %.4f", number, n_links // 2, recall)
-        if recall >= descent.target_recall and n_links - n_earlier <= descent.tolerance * n_links:
-            break
-    if recall < descent.min_recall:
-        raise RuntimeError(f"recall is {recall:.3f} after {descent.max_passes} passes; allow more, or more projections")
-    return graph, recall
+        recall = _recall(_degrees(graph.join(F.broadcast(truth), "node", "left_semi"), descent), listable)
+        logger.info("pass %d: the lists hold %d links, with an audited recall of %.4f", number, n_links, recall)
+        falls_short = recall < descent.target_recall
+        if not falls_short and n_links - n_earlier <= descent.tolerance * n_links:
+            yield graph
+            falls_short = True
+    yield graph
 
 
 def _by_projection(nodes: DataFrame, number: int, descent: Descent) -> DataFrame:
@@ -137,7 +166,9 @@ def _by_projection(nodes: DataFrame, number: int, descent: Descent) -> DataFrame
     coded = with_codes(nodes, range(number * descent.n_projections, (number + 1) * descent.n_projections))
     order = ["space", "seed", "code", "node"]
     in_order = coded.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("cell", F.col("node"))
-    return propose_edges(in_order, descent.min_cosine, descent.n_neighbours)
+    # All projections together offer a list twice as many neighbours as it has places.
+    n_nearest = -(-2 * descent.n_neighbours // descent.n_projections)
+    return propose_edges(in_order, descent.min_cosine, n_nearest, descent.max_neighbours)
 
 
 def _pivots(graph: DataFrame, number: int, descent: Descent) -> DataFrame:
@@ -146,7 +177,7 @@ def _pivots(graph: DataFrame, number: int, descent: Descent) -> DataFrame:
     Links and the node itself go first. All nodes choose by the same hash, so two with similar lists
     choose the same pivots. Enlarged lists overlap so much that half as many pivots do.
     """
-    worst = F.when(F.count("*") < F.col("capacity"), _NO_NEIGHBOUR).otherwise(F.min("cosine"))
+    worst = F.when(F.count("cosine") < F.col("capacity"), _NO_NEIGHBOUR).otherwise(F.min("cosine"))
     itself = graph.groupBy("node", "capacity").agg(worst.alias("worst")).withColumn("other", F.col("node"))
     is_far = F.coalesce(F.col("cosine") < descent.min_cosine, F.lit(False))
     rank = F.row_number().over(Window.partitionBy("node").orderBy(is_far, F.xxhash64("other", F.lit(number))))
@@ -164,27 +195,33 @@ def _by_common_neighbour(nodes: DataFrame, pivots: DataFrame, descent: Descent)
     cells = f"transform({partners}, other -> xxhash64(pivot, least(shard, other), greatest(shard, other)))"
     members = members.join(nodes.hint("merge"), "node").withColumn("cell", F.explode(F.expr(cells)))
     in_cells = members.repartition("cell").sortWithinPartitions("space", "cell")
-    return propose_edges(in_cells, descent.min_cosine, descent.n_neighbours)
+    return propose_edges(in_cells, descent.min_cosine, descent.n_neighbours, descent.max_neighbours)
 
 
 def _best_lists(edges: DataFrame, descent: Descent) -> tuple[DataFrame, int]:
-    """Each node's nearest others, up to a ``capacity`` that doubles until links do not fill it; and the links' number."""
+    """Each node's nearest others, up to a ``capacity`` that doubles while links fill it; and the links' number."""
     edges = edges.repartition("node").groupBy("node", "other", "n_copies").agg(F.max("cosine").alias("cosine"))
     of_node = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
     n_links = _count_links(descent).over(of_node.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     doublings = F.greatest(F.ceil(F.log2((n_links + 1) / descent.n_neighbours)), F.lit(0))
-    capacity = (descent.n_neighbours * F.pow(2, doublings)).cast("bigint")
+    capacity = F.least(descent.n_neighbours * F.pow(2, doublings), F.lit(descent.max_neighbours)).cast("bigint")
     ranked = edges.withColumns({"capacity": capacity, "rank": F.row_number().over(of_node)})
-    lists = ranked.where("rank <= capacity").drop("rank")
+    lists = ranked.where("rank <= capacity OR cosine IS NULL").drop("rank")
     graph, figures = save_and_measure(lists, settle_as_table, {"n_links": _count_links(descent)})
     return graph, figures["n_links"]
 
 
-def _audit(graph: DataFrame, truth: DataFrame, descent: Descent) -> float:
+def _degrees(graph: DataFrame, descent: Descent) -> DataFrame:
+    n_rows = F.sum(F.when(F.col("cosine") >= descent.min_cosine, F.col("n_copies")))
+    return graph.groupBy("node").agg(_count_links(descent).alias("n_found"), n_rows.alias("n_rows"))
+
+
+def _recall(degrees: DataFrame, truth: DataFrame) -> float:
     """The lower of the audited links' recall and the audited nodes' mean recall, so large groups hide no misses."""
-    found = graph.join(F.broadcast(truth), "node").groupBy("node", "n_true").agg(_count_links(descent).alias("n_found"))
-    recall = found.selectExpr("least(try_divide(sum(n_found), sum(n_true)), avg(n_found / n_true), 1D)")
-    return recall.first()[0]
+    found = degrees.join(F.broadcast(truth), "node").selectExpr("n_found", "n_found / n_true AS share")
+    both = found.unionByName(truth, allowMissingColumns=True).fillna(0, found.columns)
+    ratios = "try_divide(sum(n_found), sum(n_true)), try_divide(sum(share), count(n_true))"
+    return both.selectExpr(f"least({ratios}, 1D)").first()[0]
 
 
 def _count_links(descent: Descent) -> Column:
