@@ -47,7 +47,8 @@ def test_each_record_of_a_mixed_table_finds_its_layout(as_docs):
 
 def test_a_new_layout_is_only_a_declaration(spark):
     rows = spark.sql("SELECT named_struct('in', named_struct('body', 'Q'), 'out', named_struct('body', 'A')) AS record")
-    assert canonical_turns(rows, F.col("record"), [*LAYOUTS, exchange("log", ["in.body"], "out.body")]).first().turns == ASKED
+    layouts = [*LAYOUTS, exchange("log", ["in.body"], "out.body")]
+    assert canonical_turns(rows, F.col("record"), layouts).first().turns == ASKED
     with pytest.raises(ValueError):
         canonical_turns(rows, F.col("record"), [*LAYOUTS, exchange("again", ["prompt"], "completion")])
 
@@ -74,20 +75,21 @@ def test_any_role_and_text_can_be_read_back_from_parts(spark):
     assert output.select(F.max(F.size(parse_turns(F.col("formatted"))))).first()[0] == 5
     for row, chat in zip(in_order(read_back(output), "conv_id"), chats, strict=True):
         trained = "".join(text for role, text in chat if role == "assistant")
-        assert (row.n_turns, row.turns_sha256) == (len(chat), sha256("".join(f"{role}\n{text}\n" for role, text in chat)))
+        said = "".join(f"{role}\n{text}\n" for role, text in chat)
+        assert (row.n_turns, row.turns_sha256) == (len(chat), sha256(said))
         assert (row.loss_chars, row.loss_sha256) == (len(trained), sha256(trained))
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(None, None, "z", "last"), (None, 1, "b", "x"), (None, 1, "a", "y"), (None, 1, "a", "y"), (None, -1, None, None)]
-    (row,) = read_back(formatted(spark, rows)).collect()
+    turns = [(None, "z", "last"), (1, "b", "x"), (1, "a", "y"), (1, "a", "y"), (-1, None, None)]
+    (row,) = read_back(formatted(spark, [(None, *turn) for turn in turns])).collect()
     assert tuple(row) == (None, 5, sha256("\n\na\ny\na\ny\nb\nx\nz\nlast\n"), 0, sha256(""), 5 * 24 + 11)
 
 
 def test_other_columns_do_not_interfere_and_no_python_runs(spark, capsys):
     rows = spark.sql("SELECT 1 conv_id, 0 turn, 'user' role, 'hi' text, 2 id, 3 part, 4 record, 5 turns, 6 formatted")
     output = format_chats(rows, F.struct("role", "text"))
-    assert output.collect() == [(1, 0, "<|im_start|>user\nhi<|im_end|>\n", [])]
+    assert output.collect() == [(1, 0, True, "<|im_start|>user\nhi<|im_end|>\n", [])]
     read_back(output).explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecgroups.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
+from vecgroups.operators.skew import lookup
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -36,32 +37,39 @@ def format_chats(
 ) -> DataFrame:
     """Format the records of each conversation, whatever their layouts, in the order of a numeric column.
 
-    Returns the conversation's id, ``part``, the ``formatted`` text, and the ``loss_mask``: the ``start`` and
-    exclusive ``end``, in code points from 0, of each text of a trained role. Every ``records_per_part``
-    values of ``order`` make a part, so that no task gathers a very long conversation. Its parts in
-    ascending order are the whole. Without ``order``, a conversation is one part.
+    Returns the conversation's id, ``part``, whether that part ``is_whole``, the ``formatted`` text, and the
+    ``loss_mask``: the ``start`` and exclusive ``end``, in code points from 0, of each text of a trained role.
+    Every ``records_per_part`` values of ``order`` make a part, so that no task gathers a very long
+    conversation. Its parts in ascending order are the whole. Without ``order``, a conversation is one part.
 
     A null role or text is empty. Records with a null order come last, in the null part. Ties go by
     place in the record, role and text, and repeated rows are repeated turns. Null ids are one
     conversation. Records that fit no layout give no turns; :func:`canonical_turns` shows which they
     are. Other columns are ignored, and an empty table gives no rows.
     """
-    place = (F.col(order) if order else F.lit(0)).alias("place")
-    records = rows.select(F.col(conversation).alias("id"), place, record.alias("record"))
-    turns = canonical_turns(records, F.col("record"), layouts)
-    turns = turns.select("id", "place", F.posexplode(F.coalesce("turns", F.array())).alias("index", "turn")).select(
-        *("id", "place", "index"),
-        F.floor(F.col("place") / records_per_part).alias("part"),
+    place = F.col(order) if order else F.lit(0)
+    records = rows.select(
+        F.struct(F.col(conversation).alias("value")).alias("id"),
+        F.floor(place / records_per_part).alias("part"),
+        place.alias("place"),
+        record.alias("record"),
+    )
+    split = records.groupBy("id").agg(F.expr("min(struct(part)) = max(struct(part)) AS is_whole")).where("NOT is_whole")
+    records, part = lookup(records, split, ["id"], "left").fillna({"is_whole": True}), ["id", "part", "is_whole"]
+    each_turn = F.posexplode(F.coalesce("turns", F.array())).alias("index", "turn")
+    turns = canonical_turns(records, F.col("record"), layouts).select(*part, "place", each_turn)
+    turns = turns.select(
+        *(*part, "place", "index"),
         F.col("turn.role").isin(*trained_roles).alias("is_trained"),
         _escaped(F.col("turn.role"), _ROLE_ESCAPES).alias("role"),
         _escaped(F.col("turn.text"), _TEXT_ESCAPES).alias("text"),
     )
 
-    in_order = Window.partitionBy("id", "part").orderBy("place", "index", "role", "text")
+    in_order = Window.partitionBy(part).orderBy("place", "index", "role", "text")
     n_chars = F.length("role") + F.length("text") + len(f"{TURN_START}\n{TURN_END}")
     end = F.sum(n_chars).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - len(TURN_END)
     placed = F.sort_array(F.collect_list(F.struct("end", "is_trained", "role", "text"))).alias("turns")
-    parts = turns.withColumn("end", end).groupBy("id", "part").agg(placed)
+    parts = turns.withColumn("end", end).groupBy(part).agg(placed)
 
     def written(turn: Column) -> Column:
         return F.concat(F.lit(TURN_START), turn.role, F.lit("\n"), turn.text, F.lit(TURN_END))
@@ -70,8 +78,9 @@ def format_chats(
         return F.struct((turn.end - F.length(turn.text)).alias("start"), turn.end.alias("end"))
 
     return parts.select(
-        F.col("id").alias(conversation),
+        F.col("id.value").alias(conversation),
         "part",
+        "is_whole",
         F.array_join(F.transform("turns", written), "").alias("formatted"),
         F.transform(F.filter("turns", lambda turn: turn.is_trained), span).alias("loss_mask"),
     )
@@ -102,7 +111,7 @@ def read_back(parts: DataFrame, conversation: str = "conv_id") -> DataFrame:
 
     Returns its id, ``n_turns``, ``turns_sha256`` of each turn's role and text with a line feed after
     either, ``loss_chars`` and ``loss_sha256`` of the text under the mask, and ``formatted_chars``. SHA-256
-    cannot be merged from parts, so this check does bring each conversation into one row.
+    cannot be merged from parts, so this check does bring the parts of a long conversation into one row.
     """
     turns = parse_turns(F.col("formatted"))
     lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
@@ -112,10 +121,10 @@ def read_back(parts: DataFrame, conversation: str = "conv_id") -> DataFrame:
         lines.alias("lines"),
         text_under_mask(F.col("formatted"), F.col("loss_mask")).alias("trained"),
     )
-    parts = parts.select(conversation, parsed.alias("parsed"), F.length("formatted").alias("n_chars"))
-    whole = parts.groupBy(conversation).agg(
-        F.sort_array(F.collect_list("parsed")).alias("parts"), F.sum("n_chars").alias("formatted_chars")
-    )
+    columns = [conversation, parsed.alias("parsed"), F.length("formatted").alias("formatted_chars")]
+    single, split = (parts.where(F.col("is_whole") == flag).select(columns) for flag in (True, False))
+    joined = split.groupBy(conversation).agg(F.sort_array(F.collect_list("parsed")), F.sum("formatted_chars"))
+    whole = single.select(conversation, F.array("parsed").alias("parts"), "formatted_chars").union(joined)
     lines, trained = F.flatten("parts.lines"), F.array_join("parts.trained", "")
     return whole.select(
         conversation,
