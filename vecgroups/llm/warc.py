@@ -104,7 +104,9 @@ def read_archive(wanted: DataFrame, folder: str, url: str = "url", prefix: bool
 
     captures = look_up(wanted, f"{folder}/index", url, prefix).drop("key")
     stretch = F.expr(f"location.offset DIV {STRETCH_BYTES}")
-    captures = captures.repartition("location.file", stretch).sortWithinPartitions("location")
+    # Spark would merge these partitions by the size of the captures, and not of the records behind them.
+    n_tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    captures = captures.repartition(n_tasks, "location.file", stretch).sortWithinPartitions("location")
     schema = "page_id bigint, url string, record_type string, payload binary, refers_to bigint"
     return map_rows(captures, read_records, schema)
 
