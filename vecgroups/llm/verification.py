@@ -16,7 +16,7 @@ from vecgroups.operators.skew import sized_lookup
 from vecgroups.sources.workspace import settle, settle_and_measure
 
 # Each side of a tile has about this many shingles, where a text counts some more than it has.
-SHARD_SHINGLES = 200_000
+SHARD_SHINGLES = 100_000
 SHINGLES_PER_TEXT = 150
 
 _COLUMNS_AT_ONCE = 4096
