@@ -5,7 +5,7 @@ import random
 import pyarrow.parquet as pq
 
 SYLLABLES = ["an", "ble", "con", "de", "er", "ing", "ly", "ment", "or", "re", "st", "the", "tion", "un", "wh"]
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "x", "\0", "a b c\x1cd", "İSTANBUL ſ K 😀 日本語", "y" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "x", "\0", "a\u00a0b\u2003c\x1cd", "İSTANBUL ſ K 😀 日本語", "y" * 70_000]
 
 
 def prose(n_words, seed=0, syllables=SYLLABLES):

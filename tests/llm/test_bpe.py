@@ -19,7 +19,7 @@ from vecgroups.llm.transducer import Transducer, compile_merges
 from vecgroups.llm.utf8 import Utf8Stream
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-PARTS = [*"aet's 0-=.\n\t\x1c\x85\xa0  　éж日😀", "  ", "the", "ing", "'ll", "----", "<|endoftext|>"]
+PARTS = [*"aet's 0-=.\n\t\x1c\x85\xa0\u1680\u2003\u3000éж日😀", "  ", "the", "ing", "'ll", "----", "<|endoftext|>"]
 
 
 def library(ranks):
@@ -41,6 +41,12 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(coders, texts):
     assert codec.decode(ids, bounds) == texts
 
 
+def test_characters_from_all_over_unicode_are_cut_as_the_library_cuts_them(coders):
+    codec, expected = coders
+    text = "".join(f" a{chr(code)}'s" for code in range(0, 0x40000, 37) if not 0xD800 <= code < 0xE000)
+    assert codec.encode(pa.array([text]))[0].tolist() == expected.encode_ordinary(text)
+
+
 @pytest.mark.parametrize("max_transitions", [7, 10**6])
 def test_lookahead_is_bounded_and_forgetting_states_changes_nothing(max_transitions):
     ranks, merges = bpe.load_vocabulary()
@@ -66,7 +72,7 @@ def test_a_stream_decodes_as_the_whole_does(parts):
 def test_a_character_comes_out_as_soon_as_it_is_whole():
     codec = bpe.Codec(BYTES, {})
     arrivals = [np.array([byte]) for byte in "é😀".encode() + b"\xe2"]
-    assert list(codec.stream(arrivals)) == ["", "é", "", "", "", "😀", "", "�"]
+    assert list(codec.stream(arrivals)) == ["", "é", "", "", "", "😀", "", "\ufffd"]
 
 
 def test_odd_texts_survive_encoding_and_decoding(as_docs):
@@ -80,7 +86,7 @@ def test_odd_texts_survive_encoding_and_decoding(as_docs):
 def test_unknown_ids_decode_to_replacement_characters(spark):
     arrays = [None, [], [64, None, -1, 10**6, 65]]
     rows = spark.createDataFrame(enumerate(arrays), "doc_id int, token_ids array<int>")
-    assert [row.decoded for row in in_order(bpe.decode(rows.coalesce(1)))] == ["", "", "a���b"]
+    assert [row.decoded for row in in_order(bpe.decode(rows.coalesce(1)))] == ["", "", "a\ufffd\ufffd\ufffdb"]
 
 
 def test_the_job_digests_the_librarys_ids(spark, sample_dir):

@@ -22,7 +22,7 @@ RECIPE = Recipe(repeating(5, 2, 1), block_words=16, shard_blocks=40)
 @pytest.fixture(scope="module")
 def docs(spark):
     chance = random.Random(8)
-    sources = ["Z"] * 4 + ["a"] * 90 + ["￿"] * 150 + ["😀"] * 60 + [None] * 30
+    sources = ["Z"] * 4 + ["a"] * 90 + ["\uffff"] * 150 + ["😀"] * 60 + [None] * 30
     rows = [(i, "w " * chance.randint(1, 60), source) for i, source in enumerate(sources)]
     rows += [(900, None, "a"), (901, " \n", "a"), (902, "w " * 700, "a")]
     return spark.createDataFrame(rows, "doc_id bigint, text string, source string")
@@ -74,7 +74,7 @@ def test_each_source_gives_its_target_to_the_word(mix):
     sources = report.groupby("source").agg({"size": "sum", "source_size": "max", "target": "max", "taken": "sum"})
     assert (sources["size"] == sources.source_size).all() and ((sources.taken - sources.target).abs() <= 0.5).all()
     assert sources.target["Z"] == 3 * sources["size"]["Z"]
-    shares = sources.target[["a", "￿", "😀", "none"]] / (sources["size"].sum() - sources.target["Z"])
+    shares = sources.target[["a", "\uffff", "😀", "none"]] / (sources["size"].sum() - sources.target["Z"])
     assert list(shares) == pytest.approx([0.2, 0.1, 0.5, 0.2])
     epochs = report.target / report.source_size
     assert report.taken.between(np.floor(epochs) * report["size"], np.ceil(epochs) * report["size"]).all()

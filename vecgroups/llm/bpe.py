@@ -81,11 +81,11 @@ class Codec:
 
     def __init__(self, ranks: Mapping[bytes, int], merges: Merges):
         self._transducer = Transducer(ranks, merges)
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
+        self._pattern, self._stand_ins = regex.compile(SPLIT_PATTERN), _StandIns()
         self._known_words: dict[bytes, bytes] = {}
         by_rank = {rank: token for token, rank in ranks.items()}
         self._unknown = max(by_rank) + 1
-        self._tokens = pa.array([by_rank.get(rank, "�".encode()) for rank in range(self._unknown + 1)])
+        self._tokens = pa.array([by_rank.get(rank, "\ufffd".encode()) for rank in range(self._unknown + 1)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, and their bounds.
@@ -124,6 +124,24 @@ class Codec:
             self._known_words[word] = ids
         return ids
 
+    def _pieces(self, word: str) -> list[str]:
+        if word.isascii() or (masked := word.translate(self._stand_ins)) == word:
+            return self._pattern.findall(word)
+        return [word[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
+
+class _StandIns(dict):
+    """A translation table that hides from the pattern the letters and digits which Arrow does not know yet.
+
+    The ``regex`` package takes up new Unicode versions sooner than compiled libraries do, and would cut
+    texts with such characters differently from other tokenizers.
+    """
+
+    def __missing__(self, code: int) -> str:
+        character = chr(code)
+        is_known = pc.utf8_is_alnum(character).as_py() or not regex.match(r"[\p{L}\p{N}]", character)
+        return self.setdefault(code, character if is_known else "\ufffd")
+
 
 def load_vocabulary(ranks_file: str | None = None) -> tuple[dict[bytes, int], Merges]:
     """The ranks in a file and the merges that they imply."""
