@@ -23,7 +23,7 @@ DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 IDS_PER_STEP = 4096
-_SLICE_SIZE = 2**21
+_SLICE_SIZE = 2**20
 _REMEMBERED_WORDS = 250_000
 _LONGEST_REMEMBERED_WORD = 32
 # The bytes with which a Unicode white-space character can begin.

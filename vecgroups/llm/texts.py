@@ -52,6 +52,9 @@ def with_results(
         for batch in read_ahead(batches, READ_AHEAD_BYTES):
             for columns in map(function, slices(batch, slice_size)):
                 yield pa.StructArray.from_arrays([pa.array(columns[f.name], f.type) for f in fields], fields=fields)
+            # Workers are reused, and both allocators would keep the most that any earlier task needed.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
     return with_fields(rows, on_slices(values))
 
