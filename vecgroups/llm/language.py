@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vecgroups.functions.columns import unused_name
 from vecgroups.llm.texts import bytes_of, padded, slices, text_of, with_results
 from vecgroups.llm.words import eight_bytes, scramble
+from vecgroups.sources.workspace import settle, tidy_step
 
 UNDETERMINED = "und"
 GRAM_BYTES = (3, 5)
@@ -79,9 +80,13 @@ def train_language_filters(
         number = F.array_position(F.lit([size.lang for size in sizes]), F.col("lang")).cast("int") - 1
         shares = F.lit([max(sample_bytes / size.n_bytes, size.least_draw) for size in sizes])
         sample = rows.where(F.col("draw") <= F.get(shares, number)).select(number.alias("language"), "text")
-        typical = _typical_grams(sample, n_parts=-(-sample_bytes // _SAMPLE_PART_BYTES))
-        for language, bits in _bloom_filters(typical, slot_bits).collect():
-            masks[language // 8] |= np.unpackbits(np.frombuffer(bits, np.uint8)) << (language % 8)
+        with tidy_step(labelled.sparkSession):
+            typical = _typical_grams(sample, n_parts=-(-sample_bytes // _SAMPLE_PART_BYTES))
+            filled = _bloom_filters(typical, slot_bits).toArrow()
+        filters = np.zeros((len(sizes), 2**slot_bits // 64), "<i8")
+        filters[filled["language"].to_numpy(), filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        for language, words in enumerate(filters):
+            masks[language // 8] |= np.unpackbits(words.view(np.uint8), bitorder="little") << (language % 8)
     return LanguageFilters(tuple(size.lang for size in sizes), masks)
 
 
@@ -164,19 +169,18 @@ def _typical_grams(sample: DataFrame, n_parts: int) -> DataFrame:
 
     parts = sample.distinct().withColumn("part", F.pmod(F.hash("text"), F.lit(n_parts)))
     counts = parts.groupBy("language", "part").applyInArrow(count, "language int, gram bigint, n bigint")
-    counts = counts.groupBy("language", "gram").agg(F.sum("n").alias("n"))
-    # The sample bounds the rows of a language, and the number of languages those of an n-gram.
-    rated = counts.withColumn("rate", F.col("n") / F.sum("n").over(Window.partitionBy("language")))
+    counts = settle(counts.groupBy("language", "gram").agg(F.sum("n").alias("n")))
+    # The totals, and the rows of one n-gram, are at most MAX_LANGUAGES.
+    totals = F.broadcast(counts.groupBy("language").agg(F.sum("n").alias("total")))
+    rated = counts.join(totals, "language").withColumn("rate", F.col("n") / F.col("total"))
     rated = rated.withColumn("top_rate", F.max("rate").over(Window.partitionBy("gram")))
     is_noise = (F.col("n") == 1) & (F.col("rate") < MIN_SINGLE_RATE)
     return rated.where(~is_noise & (F.col("rate") >= MIN_RATE_SHARE * F.col("top_rate")))
 
 
 def _bloom_filters(typical: DataFrame, slot_bits: int) -> DataFrame:
-    def fill(rows: pa.Table) -> pa.Table:
-        bits = np.zeros(2**slot_bits, bool)
-        for slots in _slots(rows["gram"].to_numpy().view(np.uint64), len(bits)):
-            bits[slots] = True
-        return pa.table({"language": rows["language"][:1], "bits": [np.packbits(bits).tobytes()]})
-
-    return typical.select("language", "gram").groupBy("language").applyInArrow(fill, "language int, bits binary")
+    """The ``bits`` of each 64-bit ``word`` of each ``language``'s filter, set at the :func:`_slots` of its n-grams."""
+    probes = (F.shiftrightunsigned("gram", 64 // N_PROBES * probe) for probe in range(N_PROBES))
+    slots = F.explode(F.array(*(probe.bitwiseAND(2**slot_bits - 1) for probe in probes))).alias("slot")
+    words = typical.select("language", slots).groupBy("language", F.expr("slot DIV 64 AS word"))
+    return words.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits"))
