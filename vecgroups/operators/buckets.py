@@ -6,8 +6,8 @@ sums are looked up. Buckets are the sides of random planes, which part two point
 follows from their angle. Each sum is looked up in as many tables as it takes to keep the chance of
 a miss within ``MISS_CHANCE``, or is compared with all possible thirds if that is less work.
 
-A tile thus costs about the square of its size. Blocks grow with the root of their group, so the
-search grows about as the power 2.5 of the group's size.
+A tile with blocks of some thousand vectors or more thus costs little over the square of its size.
+Blocks grow with the root of their group, so a large search grows about as the power 2.6 of its size.
 """
 
 import math
