@@ -53,6 +53,16 @@ def test_the_routes_for_very_large_inputs_give_the_same_triples(as_vectors, monk
     assert_same_rows(found.collect(), brute_force.low_triples(ROWS, EVERYTHING.tau))
 
 
+def test_much_copied_vectors_travel_in_narrow_types_and_arrive_unchanged(as_vectors, monkeypatch):
+    monkeypatch.setattr(tiling_module, "TASK_ELEMENTS", 50)
+    ends = {"vec_tinyint": [-128, 127], "vec_smallint": [-32768, -129, 128, 32767], "vec": [-(2**31), -32769, 32768]}
+    rows = [(1, str(end), [end, 1, 0]) for some in ends.values() for end in some]
+    tiling = Tiling(as_vectors(rows), block_size=2)
+    copies = tiling.tiles().collect()
+    assert {column: sorted({row[column][0] for row in copies if row[column]}) for column in ends} == ends
+    assert_same_rows(find_triples(tiling, EVERYTHING).collect(), brute_force.low_triples(rows, EVERYTHING.tau))
+
+
 def test_a_hot_set_is_spread_evenly_in_bounded_tiles(as_vectors):
     tiling = Tiling(as_vectors(random_set(1, 2000, 2) + random_set(2, 40, 2)))
 

@@ -6,7 +6,8 @@ belongs to the tile named by the blocks of its members. One shuffle brings each
 a small group travels once and a hot group is spread over many tasks.
 
 A vector is in about ``blocks^2 / 2`` tiles. So where a group has many blocks, they travel in *bundles*,
-and a task gets one copy of up to three bundles for all the tiles among them.
+and a task gets one copy of up to three bundles for all the tiles among them. Where the copies are
+many, each vector also travels in the narrowest integer type that holds its elements.
 """
 
 import copy
@@ -16,6 +17,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -41,6 +43,9 @@ TASK_ELEMENTS = 5e7
 TASK_GROUPS = 1e4
 MAX_TASKS = 500_000
 
+# The narrow element types, each with the least number that it cannot hold.
+_NARROW_TYPES = {"tinyint": 2**7, "smallint": 2**15}
+
 Kernel = Callable[[Tile], Iterable[Columns]]
 
 
@@ -54,7 +59,7 @@ class Tiling:
     With ``fresh``, the name of a boolean column, only triples with a fresh member are covered:
     fresh vectors get blocks of their own, and tiles without such a block are left out.
     With ``weigh``, the count also adds up the elements, which saves sketch searches a scan.
-    ``block_size`` replaces the automatic choice of the number of vectors in a block.
+    ``block_size`` replaces the automatic choice of the number of vectors in a block, where it is not null.
     """
 
     def __init__(
@@ -140,6 +145,7 @@ class Tiling:
         """One row for each vector in each tile, or bundled choice of tiles, that needs it."""
         members = self.members()
         if arity > 1 and self._figures["most_copied"] > TASK_ELEMENTS:
+            members = _narrowed(members)
             # The tasks that happen to read a hot group should not write all its copies themselves.
             hot = members.where(self._is_split).repartition(self.tasks(2), *self.group, "id")
             members = members.where(~self._is_split).unionByName(hot)
@@ -189,7 +195,7 @@ class Tiling:
             f"least(greatest(ceil(n_vectors / {PREFERRED_BLOCKS}), {MIN_BLOCK_VECTORS}),"
             f" {MAX_BLOCK_VECTORS}, ceil({MAX_BLOCK_ELEMENTS} / n))"
         )
-        sized = groups.withColumn("size", automatic if self.block_size is None else F.lit(self.block_size))
+        sized = groups.withColumn("size", F.coalesce(F.lit(self.block_size), automatic))
         return sized.selectExpr(
             *groups.columns,
             "int(ceil(n_fresh / size)) AS fresh_blocks",
@@ -240,7 +246,7 @@ def map_tiles(
     """Run ``kernel`` on the rows of :meth:`Tiling.tiles`, dealing the tiles to the tasks in turn."""
 
     def run(key: Key, received: pa.RecordBatch) -> Iterator[Columns]:
-        for members in _unbundled(key, received, arity):
+        for members in _unbundled(key, _widened(received), arity):
             tile = Tile(members, key["n"], key["blocks"])
             if len(tile) >= arity and len(tile.blocks) >= key["span"]:
                 yield from kernel(tile)
@@ -252,6 +258,24 @@ def map_tiles(
     return map_parts(rows, group, run, schema, part=part, order=["id"], shuffle=in_turn)
 
 
+def _narrowed(rows: DataFrame) -> DataFrame:
+    """Move each ``vec`` that fits a narrow type to the column of the narrowest such type."""
+    reach = "greatest(bigint(array_max(vec)), -1 - bigint(array_min(vec)))"
+    choice = " ".join(f"WHEN reach < {limit} THEN '{kind}'" for kind, limit in _NARROW_TYPES.items())
+    moved = {f"vec_{kind}": F.when(F.col("fits") == kind, F.expr(f"vec::array<{kind}>")) for kind in _NARROW_TYPES}
+    typed = rows.selectExpr("*", f"{reach} AS reach", f"CASE {choice} END AS fits")
+    return typed.withColumns({**moved, "vec": F.when(F.isnull("fits"), F.col("vec"))}).drop("reach", "fits")
+
+
+def _widened(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows with any :func:`_narrowed` vectors back in ``vec``."""
+    narrow = [f"vec_{kind}" for kind in _NARROW_TYPES]
+    if rows.schema.get_field_index(narrow[0]) < 0:
+        return rows
+    vectors = pc.coalesce(rows["vec"], *(rows[name].cast(rows["vec"].type) for name in narrow))
+    return rows.drop_columns(["vec", *narrow]).append_column("vec", vectors)
+
+
 def _bundled(arity: int) -> str:
     """The blocks in one bundle. The number of bundles still grows with the group, and so does that of its tasks."""
     fitting = f"{MAX_BUNDLE_ELEMENTS} DIV least({MAX_BLOCK_VECTORS}L * n, {MAX_BLOCK_ELEMENTS})"
