@@ -59,7 +59,7 @@ def test_disjoint_triples_are_those_of_the_full_greedy_scan(as_vectors, block_si
     assert_same_rows(found.collect(), greedy_scan(ROWS, 410))
 
 
-@pytest.mark.parametrize(("block_size", "budget"), [(None, 10**6), (None, 8), (6, 60)])
+@pytest.mark.parametrize(("block_size", "budget"), [(None, 10**6), (None, 8), (6, 60), (6, 10**6), (12, 8)])
 def test_twins_are_chosen_as_in_the_full_greedy_scan(as_vectors, block_size, budget):
     chance, rows = random.Random(4), []
     for set_id in range(40):
@@ -79,6 +79,22 @@ def test_thousands_of_constant_vectors_take_one_pass(spark, tmp_path, monkeypatc
     assert (sorted(found), len(passes)) == (expected, 1)
 
 
+def test_ties_among_vectors_that_are_no_twins_take_two_passes(as_vectors, monkeypatch):
+    passes, one_pass, size = [], disjoint._one_pass, 300
+    monkeypatch.setattr(disjoint, "_one_pass", lambda *given: passes.append(1) or one_pass(*given))
+    one_hot = [(1, f"{k:03}", [int(k == place) for place in range(size)]) for k in range(size)]
+    found = disjoint_triples(Tiling(as_vectors(one_hot)), 1).select("id1", "id2", "id3").collect()
+    assert (sorted(found), len(passes)) == ([tuple(f"{k + i:03}" for i in range(3)) for k in range(0, size, 3)], 2)
+
+
+@pytest.mark.parametrize(("unit", "tau"), [(1, 0.2), (1, 5), (2**31 - 1, 10**30)])
+def test_a_tied_group_is_decided_without_listing_its_triples(as_vectors, unit, tau):
+    chance = random.Random(5)
+    rows = [(key, f"v{k}", [unit * chance.randrange(2) for _ in range(9)]) for key in range(2) for k in range(41)]
+    found = disjoint_triples(Tiling(as_vectors(rows)), tau, candidates_per_pass=1)
+    assert_same_rows(found.collect(), greedy_scan(rows, tau))
+
+
 def test_quiet_groups_leave_the_tournament_and_its_states_are_released(spark, tmp_path, monkeypatch):
     playing, meet = [], arrangement._meet
 

@@ -1,6 +1,7 @@
 """Greedy choice of low-variance triples that share no vector."""
 
 import heapq
+import math
 from collections import defaultdict, deque
 from collections.abc import Iterator
 
@@ -14,14 +15,17 @@ from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.exact import as_written
 from vecgroups.kernels.tile import Tile
 from vecgroups.kernels.triples import first_passing
+from vecgroups.kernels.weights import Condition
 from vecgroups.operators.batches import Key, map_parts
 from vecgroups.operators.search import TRIPLE
 from vecgroups.operators.skew import broadcast_if_few, lookup
-from vecgroups.operators.tiling import Tiling
+from vecgroups.operators.tiling import MAX_BLOCK_ELEMENTS, MAX_BLOCK_VECTORS, Tiling
 from vecgroups.sources.workspace import Finished, release, settle, settle_and_measure, tidy_step
 
 CANDIDATES_PER_PASS = 1_000_000
 _SCAN_STEP = 256
+_MEMBER_STEP = 32
+_FITS_A_TILE = f"n_vectors <= {3 * MAX_BLOCK_VECTORS} AND n_vectors * n <= {3 * MAX_BLOCK_ELEMENTS}"
 
 
 def disjoint_triples(tiling: Tiling, tau: float, candidates_per_pass: int = CANDIDATES_PER_PASS) -> DataFrame:
@@ -32,8 +36,10 @@ def disjoint_triples(tiling: Tiling, tau: float, candidates_per_pass: int = CAND
     result is that of the full greedy scan.
 
     Vectors that are equal up to a constant are *twins*, and their triples tie. Only the first three
-    twins are searched. The others queue behind them, so their triples are never listed.
+    twins are searched. The others queue behind them, so their triples are never listed. Other ties
+    can leave a pass few picks, so free vectors that fit into one tile are decided there to the end.
     """
+    later_size = F.expr(f"if({_FITS_A_TILE}, n_vectors, NULL)") if tiling.block_size is None else tiling.block_size
     free, chosen = tiling.vectors, Finished(tiling.vectors.sparkSession, "disjoint")
     while True:
         with tidy_step(free.sparkSession) as keep:
@@ -48,13 +54,13 @@ def disjoint_triples(tiling: Tiling, tau: float, candidates_per_pass: int = CAND
             taken = unfinished.select(*tiling.group, F.explode(F.array(*TRIPLE)).alias("id"))
             superseded, free = free, keep(settle(remaining.vectors.join(taken, taken.columns, "left_anti")))
         release(superseded)
-        tiling = Tiling(free, tiling.keys, block_size=tiling.block_size)
+        tiling = Tiling(free, tiling.keys, block_size=later_size)
 
 
 def _queued_twins(tiling: Tiling) -> DataFrame:
-    """Each vector with three or more twins: their common ``shape``, its ``place`` by id, and their number."""
-    rises = F.expr("transform(vec, element -> bigint(element) - vec[0])")
-    shapes = settle(tiling.vectors.select(*tiling.group, "id", F.sha2(F.to_json(rises), 256).alias("shape")))
+    """Each vector with three or more twins in a split group: their ``shape``, its ``place`` by id, and their number."""
+    rises, split = F.expr("transform(vec, element -> bigint(element) - vec[0])"), tiling.members().where("blocks > 1")
+    shapes = settle(split.select(*tiling.group, "id", F.sha2(F.to_json(rises), 256).alias("shape")))
     key = [*tiling.group, "shape"]
     crowded = shapes.groupBy(key).agg(F.count("*").alias("n_twins")).where("n_twins > 3")
     return lookup(shapes, crowded, key).withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy("id")))
@@ -64,15 +70,14 @@ def _one_pass(tiling: Tiling, tau: float, budget: int) -> DataFrame:
     def offer(tile: Tile) -> Iterator[Columns]:
         """The tile's first candidates; the last is flagged ``unfinished`` if more would follow.
 
-        The only tile of a group decides among them itself, unless its context says that twins queue.
+        The only tile of a group decides it to the end, unless its context says that twins queue.
         """
         weights, quota = tile.variance, max(1, budget // tile.group_tiles)
-        triples = first_passing(tile, weights.at_most(as_written(tau)), quota + 1)
-        unfinished, triples = triples.shape[1] > quota, triples[:, :quota]
+        condition, unfinished = weights.at_most(as_written(tau)), False
         if decided := tile.group_tiles == 1 and tile.context is None:
-            triples = triples[:, _greedy(triples)]
-        elif unfinished:
-            unfinished = np.arange(quota) == quota - 1
+            triples = _decide_whole(tile, condition, budget)
+        elif (triples := first_passing(tile, condition, quota + 1)).shape[1] > quota:
+            triples, unfinished = triples[:, :quota], np.arange(quota) == quota - 1
         scores = weights.scores(triples)
         yield {
             **tile.named(triples),
@@ -93,6 +98,41 @@ def _one_pass(tiling: Tiling, tau: float, budget: int) -> DataFrame:
     return picks.unionByName(offers.where("decided").select(picks.columns))
 
 
+def _decide_whole(tile: Tile, condition: Condition, budget: int) -> np.ndarray:
+    """The greedy scan of a group in one tile. Its triples are listed only if they are within the ``budget``.
+
+    Otherwise a heap holds, for each member, the best triple in which it is first. Taking members only
+    makes that triple worse, so it is sought again only when it comes up and is no longer free.
+    """
+    if math.comb(len(tile), 3) <= budget:
+        triples = first_passing(tile, condition, budget)
+        return triples[:, _greedy(triples)]
+    (layer,), free, chosen = condition.weights.layers, np.ones(len(tile), dtype=bool), []
+    heap = sorted((floor, first, []) for first, floor in enumerate((2 * layer.min(axis=1) + layer.min()).tolist()))
+    while heap and heap[0][0] <= condition.limit:
+        floor, first, others = heapq.heappop(heap)
+        if others and free[[first, *others]].all():
+            chosen.append([first, *others])
+            free[chosen[-1]] = False
+        elif free[first] and (best := _best_from(first, layer, free, floor, condition.limit)):
+            heapq.heappush(heap, best)
+    return np.array(chosen, dtype=np.intp).reshape(-1, 3).T
+
+
+def _best_from(first: int, layer: np.ndarray, free: np.ndarray, floor: int, limit: int) -> tuple | None:
+    """The least score within the bounds that ``first`` has with two later free members; ``first``; and those two."""
+    best, later = None, first + 1 + np.flatnonzero(free[first + 1 :])
+    for start in range(0, len(later), _MEMBER_STEP):
+        seconds, thirds = later[start : start + _MEMBER_STEP], later[start:]
+        scores = layer[seconds].take(thirds, axis=1) + layer[first, thirds] + layer[first, seconds, None]
+        if len(hits := np.flatnonzero((scores <= limit) & (seconds[:, None] < thirds))):
+            second, third = divmod(hits[scores.ravel()[hits].argmin()], len(thirds))
+            best = int(scores[second, third]), first, [seconds[second], thirds[third]]
+            if (limit := best[0] - 1) < floor:
+                break
+    return best
+
+
 def _decide(_: Key, rows: pa.RecordBatch) -> Iterator[Columns]:
     """Choose among a group's offers as far as no tile has held anything back."""
     offers, twins = rows[: rows["id"].null_count], rows[rows["id"].null_count :]
