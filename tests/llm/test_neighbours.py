@@ -53,6 +53,35 @@ def test_links_between_tight_groups_that_fill_their_own_lists_are_not_lost(spark
     assert [(row.n_links, row.component_id) for row in searched(spark, vectors, Descent())] == [(n, 0) for n in true]
 
 
+def counted_within(spark, monkeypatch, groups):
+    """Each node's links and linked rows, when every node has two rows; and how many nodes went to tiles."""
+    sent, fringe_tiles = [], neighbour_tiles._fringe_tiles
+    monkeypatch.setattr(neighbour_tiles, "_fringe_tiles", lambda rows: sent.append(fringe_tiles(rows)) or sent[-1])
+    nodes = enumerate((root, vector) for root, group in enumerate(groups) for vector in group.tolist())
+    schema = "node bigint, n_copies bigint, root bigint, vector array<double>"
+    members = spark.createDataFrame([(node, 2, *rest) for node, rest in nodes], schema)
+    counts = in_order(neighbour_tiles.count_links_within(members, 0.98), "node")
+    return [(row.n_found, row.n_rows) for row in counts], sent[0].count()
+
+
+def test_a_tight_group_meets_only_its_few_outliers(spark, small_tiles, monkeypatch):
+    group = np.vstack([planted(0, [1000], noise=0.03), planted(0, [5], noise=0.2)])
+    counts, n_sent = counted_within(spark, monkeypatch, [group])
+    assert counts == [(n, 2 * n) for n in true_links(group).sum(axis=1)]
+    assert len(group) < n_sent < 1.2 * len(group)
+
+
+def test_counts_are_exact_for_all_core_all_fringe_and_both(spark, small_tiles, monkeypatch):
+    tight = planted(0, [80], noise=0.01)
+    angles = np.linspace(-0.3, 0.3, 101)
+    arc = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    without_centre = np.array([[1.0, 0.0], [2.0, 0.0], [-1.0, 0.0], [-2.0, 0.0]])
+    groups = [tight, planted(0, [150], noise=0.1), planted(0, [150], noise=0.16), arc, without_centre]
+    true = np.concatenate([true_links(group).sum(axis=1) for group in groups])
+    counts, _ = counted_within(spark, monkeypatch, [1e300 * tight, *groups[1:]])
+    assert counts == [(n, 2 * n) for n in true]
+
+
 def test_links_near_the_threshold_reach_the_recall_and_none_is_false(spark, small_tiles):
     vectors = planted(1000, [200, *[3] * 200], noise=0.14)
     true, rows = true_links(vectors).sum(axis=1), searched(spark, vectors, Descent(audit_size=500))

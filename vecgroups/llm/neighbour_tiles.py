@@ -4,6 +4,7 @@ A node is a row of ``node``, ``n_copies``, its ``vector``, and the ``space`` tha
 its label and length.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -17,12 +18,15 @@ from vecgroups.kernels.arrow import Columns, read_ahead, to_matrix
 from vecgroups.llm.texts import READ_AHEAD_BYTES, with_results
 from vecgroups.operators.batches import Key, map_parts
 from vecgroups.operators.components import united
-from vecgroups.operators.skew import with_shards
+from vecgroups.operators.skew import lookup, salted_join
+from vecgroups.sources.workspace import settle
 
 TILE_ROWS = 512
 CODE_BITS = 62
 
 _AUDIT_ROWS = 1024
+# Far more than rounding can move a cosine.
+_CORE_MARGIN = 1e-9
 _EDGE = ["node", "other", "cosine", "n_copies"]
 
 
@@ -75,7 +79,9 @@ def propose_edges(sorted_nodes: DataFrame, min_cosine: float, n_nearest: int, ma
 def count_links_within(members: DataFrame, min_cosine: float) -> DataFrame:
     """For each node, exactly how many nodes with its ``root`` it links with, ``n_found``, and their ``n_rows``.
 
-    The nodes of a root are cut into shards, and each two shards meet once. Only counts leave a tile.
+    The nodes within half the linking angle of their root's centre are its *core*. By the triangle inequality
+    they all link with each other, so they are counted and not compared. Only the other nodes, the *fringe*,
+    meet the rest in tiles, and only counts leave a tile. A tight group of any size thus costs linear work.
     """
 
     def count(key: Key, tile: pa.RecordBatch) -> Iterator[Columns]:
@@ -84,10 +90,17 @@ def count_links_within(members: DataFrame, min_cosine: float) -> DataFrame:
         linked = (_cosines_within(tile["vector"]) >= min_cosine) & is_own_pair
         yield {"node": tile["node"], "n_found": linked.sum(axis=1), "n_rows": linked @ tile["n_copies"].to_numpy()}
 
-    sharded = with_shards(members, ["root"], ["node"], TILE_ROWS)
-    tiles = sharded.selectExpr("*", "explode(sequence(0, shards - 1)) AS partner")
-    tiles = tiles.selectExpr("*", "least(shard, partner) AS low", "greatest(shard, partner) AS high")
-    counts = map_parts(tiles, [], count, "node bigint, n_found bigint, n_rows bigint", part=["root", "low", "high"])
+    members = settle(_with_cores(members, min_cosine))
+    sizes = members.groupBy("root").agg(
+        F.expr("count_if(in_core) AS core_nodes"),
+        F.expr("sum(if(in_core, n_copies, 0)) AS core_rows"),
+        F.expr(f"ceil(count_if(in_core) / {TILE_ROWS}) AS core_shards"),
+        F.expr(f"ceil(count_if(NOT in_core) / {TILE_ROWS}) AS fringe_shards"),
+    )
+    members = lookup(members, sizes, ["root"])
+    schema = "node bigint, n_found bigint, n_rows bigint"
+    compared = map_parts(_fringe_tiles(members), [], count, schema, part=["root", "low", "high"])
+    counts = compared.union(members.where("in_core").selectExpr("node", "core_nodes - 1", "core_rows - n_copies"))
     return counts.groupBy("node").agg(F.sum("n_found").alias("n_found"), F.sum("n_rows").alias("n_rows"))
 
 
@@ -113,6 +126,31 @@ def count_true_links(nodes: DataFrame, queries: pa.Table, min_cosine: float) ->
     return partial.groupBy("node").agg(F.sum("n_true").alias("n_true"))
 
 
+def _with_cores(members: DataFrame, min_cosine: float) -> DataFrame:
+    """Add whether each node is ``in_core``. Any centre gives right counts, provided all its nodes see the same one."""
+
+    def dot(left: str, right: str) -> str:
+        return f"aggregate(zip_with({left}, {right}, (x, y) -> double(x) * y), 0D, (total, term) -> total + term)"
+
+    peaks = "array_repeat(greatest(double(array_max(vector)), -double(array_min(vector))), size(vector))"
+    scaled = F.expr(f"zip_with(vector, {peaks}, (x, peak) -> x / peak)")
+    means = members.select("root", F.posexplode(scaled)).groupBy("root", "pos").agg(F.expr("float(avg(col)) AS mean"))
+    centres = settle(means.groupBy("root").agg(F.expr("array_sort(collect_list(struct(pos, mean))).mean AS centre")))
+    cosine = f"try_divide({dot('scaled', 'centre')}, sqrt({dot('scaled', 'scaled')} * {dot('centre', 'centre')}))"
+    in_core = F.expr(cosine) >= math.sqrt((1 + min_cosine) / 2) + _CORE_MARGIN
+    centred = salted_join(members, centres, ["root"], identity=["node"]).withColumn("scaled", scaled)
+    return centred.select(*members.columns, F.coalesce(in_core, F.lit(False)).alias("in_core"))
+
+
+def _fringe_tiles(members: DataFrame) -> DataFrame:
+    """Each node once for every tile ``low, high`` of two shards that has its ``shard`` and one of the fringe."""
+    shard = "if(in_core, fringe_shards + pmod(xxhash64(node), core_shards), pmod(xxhash64(node), fringe_shards))"
+    partner = "explode(sequence(0, fringe_shards + if(in_core, 0, core_shards) - 1))"
+    copies = members.where("fringe_shards > 0").selectExpr("*", f"{shard} AS shard", f"{partner} AS partner")
+    tile = "least(shard, partner) AS low", "greatest(shard, partner) AS high"
+    return copies.selectExpr("root", *tile, "shard", "node", "n_copies", "vector")
+
+
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of whole cells of one space, each ending with the cell that brings it to ``TILE_ROWS``."""
     held = None

@@ -7,7 +7,8 @@ Construction for Generic Similarity Measures", 2011). A list that is all links m
 doubled until it is not. An audit against brute force says when the graph is good enough.
 
 Lists stop growing at a bound, so that a large group of near copies has no edge for each of its pairs.
-In a component where a list is still full then, all links are counted exactly instead, in tiles.
+In a component where a list is still full then, all links are counted exactly instead: those near its
+centre by the triangle inequality, and the others in tiles.
 """
 
 import logging
@@ -128,10 +129,12 @@ def _components(graph: DataFrame, nodes: DataFrame, descent: Descent) -> tuple[D
     stars = merge_by_joins(links.selectExpr("greatest(node, other) AS id", "least(node, other) AS root"))
 
     listed = _degrees(graph, descent).where("n_found > 0").join(stars.withColumnRenamed("id", "node"), "node", "left")
-    listed = settle(listed.withColumn("root", F.coalesce("root", "node")))
-    full = listed.where(F.col("n_found") >= descent.max_neighbours).selectExpr("root", "true AS is_full").distinct()
-    listed = lookup(listed, full, ["root"], "left")
-    crowded = settle(listed.where("is_full").select("node", "root").join(nodes.hint("merge"), "node"))
+    listed, is_full = listed.withColumn("root", F.coalesce("root", "node")), F.col("n_found") >= descent.max_neighbours
+    listed, figures = save_and_measure(listed, settle, {"n_full": F.count_if(is_full)})
+    if not figures["n_full"]:
+        return stars, listed.drop("root")
+    listed = lookup(listed, listed.where(is_full).selectExpr("root", "true AS is_full").distinct(), ["root"], "left")
+    crowded = settle(lookup(nodes, listed.where("is_full").select("node", "root"), ["node"]))
     recounted = count_links_within(crowded, descent.min_cosine)
     return stars, settle(listed.where("is_full IS NULL").select(recounted.columns).union(recounted))
 
