@@ -129,3 +129,13 @@ def test_a_width_that_a_multiplier_divides_is_not_taken_for_lossless():
 def test_impossible_sketches_are_refused(arguments):
     with pytest.raises(ValueError):
         CountMin(*arguments)
+
+
+@pytest.mark.parametrize(("span", "bound"), [(1, 1), (2, 2), (3, 100), (1, 2**40)])
+def test_the_first_triples_are_found_when_nearly_all_pass(monkeypatch, span, bound):
+    monkeypatch.setattr("vecgroups.kernels.triples.BATCH_TRIPLES", 4)
+    monkeypatch.setattr("vecgroups.kernels.fans.CHUNK_SCORES", 16)
+    tile, owned = make_tile(np.random.default_rng(span).integers(bound, size=(24, 4)).tolist(), span)
+    everything = tile.variance.at_most(max(owned.values()))
+    for count in (1, 25):
+        assert listed([first_passing(tile, everything, count)]) == sorted(owned, key=owned.get)[:count]

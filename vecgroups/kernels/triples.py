@@ -62,8 +62,12 @@ def _from_light_pairs(tile: Tile, condition: Condition) -> Iterator[np.ndarray]:
                 yield np.array([least, i + j + k - least - greatest, greatest])
 
 
-def first_passing(tile: Tile, condition: Condition, count: int) -> np.ndarray:
-    """The first ``count`` passing triples in the order of their scores, then of their ids."""
+def first_passing(tile: Tile, condition: Condition, count: int, is_tight: bool = False) -> np.ndarray:
+    """The first ``count`` triples that meet a low condition, in the order of their scores, then of their ids.
+
+    Scoring a triple costs far less than listing it. So where many more pass, the listing starts again with
+    the limit lowered to the last score that is needed, unless it ``is_tight`` already.
+    """
 
     def first(batches: list[np.ndarray]) -> np.ndarray:
         triples = np.hstack(batches)
@@ -74,10 +78,23 @@ def first_passing(tile: Tile, condition: Condition, count: int) -> np.ndarray:
     for triples in passing(tile, condition):
         kept.append(triples)
         if len(kept) * BATCH_TRIPLES > 2 * (count + BATCH_TRIPLES):
+            if not is_tight:
+                return first_passing(tile, _tightened(tile, condition, count), count, is_tight=True)
             kept = [first(kept)]
     return first(kept)
 
 
+def _tightened(tile: Tile, condition: Condition, count: int) -> Condition:
+    """The strictest condition that ``count`` triples meet, given one that at least as many do."""
+    limit, kept, size = condition.limit, [], 0
+    for scores in all_scores(tile, condition.weights):
+        kept.append(scores[scores <= limit])
+        if (size := size + len(kept[-1])) > 2 * count:
+            kept, size = [np.partition(np.concatenate(kept), count - 1)[:count]], count
+            limit = kept[0][-1]
+    return Condition(condition.weights, int(np.partition(np.concatenate(kept), count - 1)[count - 1]), low=True)
+
+
 def count_passing(tile: Tile, clauses: Sequence[Sequence[Condition]]) -> np.ndarray:
     """For each clause, the number of triples that meet all its conditions.
 
