@@ -53,6 +53,31 @@ def test_links_between_tight_groups_that_fill_their_own_lists_are_not_lost(spark
     assert [(row.n_links, row.component_id) for row in searched(spark, vectors, Descent())] == [(n, 0) for n in true]
 
 
+def thinly_joined(n_pairs, size):
+    """Pairs of tight groups. Only one member of each group leans far enough towards the other to link with it."""
+    generator, pairs = np.random.default_rng(12), []
+    angles = np.array([*[0] * size, 0.05, 0.24, *[0.29] * size])
+    for _ in range(n_pairs):
+        plane = np.linalg.qr(generator.normal(size=(48, 2)))[0].T
+        pairs.append(np.stack([np.cos(angles), np.sin(angles)], axis=1) @ plane)
+    return np.vstack(pairs) + 1e-4 * generator.normal(size=(n_pairs * len(angles), 48))
+
+
+def test_groups_with_full_lists_in_several_tiles_are_joined_by_a_single_link(spark, small_tiles):
+    vectors = thinly_joined(6, 80)
+    links, rows = true_links(vectors), searched(spark, vectors, Descent())
+    assert links[:81, 81:].sum() == 1
+    assert [row.component_id for row in rows] == least_reachable(len(rows), np.argwhere(links))
+    assert [row.n_links for row in rows] == links.sum(axis=1).tolist()
+
+
+def test_links_that_leave_a_component_are_found_without_any_list(spark, small_tiles):
+    rows = [("", node, node // 81, vector) for node, vector in enumerate(thinly_joined(3, 80).tolist())]
+    nodes = spark.createDataFrame(rows, "space string, node bigint, root bigint, vector array<double>")
+    leaving = neighbour_tiles.links_leaving(nodes.where("root IN (0, 3)"), nodes, 0.98)
+    assert set(leaving.collect()) == {(0, 1), (3, 2)}
+
+
 def counted_within(spark, monkeypatch, groups):
     """Each node's links and linked rows, when every node has two rows; and how many nodes went to tiles."""
     sent, fringe_tiles = [], neighbour_tiles._fringe_tiles

@@ -5,13 +5,13 @@ its label and length.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecgroups.kernels.arrow import Columns, read_ahead, to_matrix
@@ -27,6 +27,8 @@ CODE_BITS = 62
 _AUDIT_ROWS = 1024
 # Far more than rounding can move a cosine.
 _CORE_MARGIN = 1e-9
+# The same for an angle, which rounding moves most near 0.
+_REACH_MARGIN = 1e-5
 _EDGE = ["node", "other", "cosine", "n_copies"]
 
 
@@ -55,7 +57,7 @@ def propose_edges(sorted_nodes: DataFrame, min_cosine: float, n_nearest: int, ma
 
     Returns edges from each ``node`` to an ``other``, with their ``cosine`` and the other's ``n_copies``: its
     nearest ``max_links`` links, and its ``n_nearest`` nodes if they are nearer than its ``worst`` neighbour.
-    Where that leaves links out, *bridges* with a null cosine connect the same nodes as all the links do.
+    Any link may lose its place in a list, so *bridges* with a null cosine connect the same nodes as all links do.
     """
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,16 +66,44 @@ def propose_edges(sorted_nodes: DataFrame, min_cosine: float, n_nearest: int, ma
             tile = tile.take(firsts)
             cosines = _cosines_within(tile["vector"])
             linked, is_better = cosines >= min_cosine, cosines > tile["worst"].to_numpy()[:, None]
-            if linked.sum(axis=1).max() > max_links:
+            if linked.any():
                 least = nodes[united(np.arange(len(nodes)), *np.nonzero(linked))]
                 own, other = nodes[nodes != least], least[nodes != least]
                 yield pa.record_batch([own, other, pa.nulls(len(own), pa.float64()), np.zeros_like(own)], _EDGE)
+            if linked.sum(axis=1).max() > max_links:
                 linked &= _largest_in_rows(cosines, max_links)
             own, other = np.nonzero(is_better & (linked | _largest_in_rows(cosines, n_nearest)))
             yield pa.record_batch([nodes[own], nodes[other], cosines[own, other], tile["n_copies"].take(other)], _EDGE)
 
     rows = sorted_nodes.select("space", "cell", "node", "n_copies", "worst", "vector")
-    return rows.mapInArrow(propose, "node bigint, other bigint, cosine double, n_copies bigint")
+    edges = rows.mapInArrow(propose, "node bigint, other bigint, cosine double, n_copies bigint")
+    return edges.withColumn("is_bridge", F.isnull("cosine"))
+
+
+def links_leaving(members: DataFrame, nodes: DataFrame, min_cosine: float) -> DataFrame:
+    """Every pair of a ``root`` of the ``members`` and an ``other`` root of the ``nodes`` that a link joins.
+
+    By the triangle inequality, a node that links with a member is at most the linking angle farther from the
+    members' centre than the farthest of them. Only such nodes, the root's *guests*, meet its members in tiles.
+    """
+
+    def invite(guests: pa.RecordBatch, hosts: pa.RecordBatch, cosines: np.ndarray) -> Columns:
+        reach = np.arccos(hosts["closeness"].to_numpy().clip(-1, 1)) + math.acos(min_cosine) + _REACH_MARGIN
+        is_near = (reach >= math.pi) | (cosines >= np.cos(reach))
+        guest, host = np.nonzero(is_near & (guests["root"].to_numpy()[:, None] != hosts["root"].to_numpy()))
+        return {"node": guests["node"].take(guest), "root": hosts["root"].take(host)}
+
+    def meet(guests: pa.RecordBatch, hosts: pa.RecordBatch, cosines: np.ndarray) -> Columns:
+        others = np.unique(guests["other"].to_numpy()[(cosines >= min_cosine).any(axis=1)])
+        return {"root": np.full(len(others), hosts["root"][0].as_py()), "other": others}
+
+    centres = _centres(members)
+    hosts = _with_closeness(members, centres).groupBy("space", "root").agg(F.min("closeness").alias("closeness"))
+    hosts = hosts.join(centres.hint("merge"), "root").withColumnRenamed("centre", "vector")
+    hosts, nodes = settle(hosts.withColumn("node", F.col("root"))), nodes.select("space", "node", "root", "vector")
+    invited = _compare_across(nodes, hosts, "space", invite, "node bigint, root bigint")
+    guests = settle(invited.join(nodes.selectExpr("node", "root AS other", "vector").hint("merge"), "node"))
+    return _compare_across(guests, members.select("root", "node", "vector"), "root", meet, "root bigint, other bigint")
 
 
 def count_links_within(members: DataFrame, min_cosine: float) -> DataFrame:
@@ -128,18 +158,57 @@ def count_true_links(nodes: DataFrame, queries: pa.Table, min_cosine: float) ->
 
 def _with_cores(members: DataFrame, min_cosine: float) -> DataFrame:
     """Add whether each node is ``in_core``. Any centre gives right counts, provided all its nodes see the same one."""
+    in_core = F.col("closeness") >= math.sqrt((1 + min_cosine) / 2) + _CORE_MARGIN
+    return _with_closeness(members, _centres(members)).select(*members.columns, in_core.alias("in_core"))
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    elements = members.select("root", F.posexplode(_over_its_peak()))
+    means = elements.groupBy("root", "pos").agg(F.expr("float(avg(col)) AS mean"))
+    return settle(means.groupBy("root").agg(F.expr("array_sort(collect_list(struct(pos, mean))).mean AS centre")))
+
+
+def _with_closeness(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add each node's ``closeness``: its cosine with the centre of its root, or -1 if that centre is zero."""
 
     def dot(left: str, right: str) -> str:
         return f"aggregate(zip_with({left}, {right}, (x, y) -> double(x) * y), 0D, (total, term) -> total + term)"
 
-    peaks = "array_repeat(greatest(double(array_max(vector)), -double(array_min(vector))), size(vector))"
-    scaled = F.expr(f"zip_with(vector, {peaks}, (x, peak) -> x / peak)")
-    means = members.select("root", F.posexplode(scaled)).groupBy("root", "pos").agg(F.expr("float(avg(col)) AS mean"))
-    centres = settle(means.groupBy("root").agg(F.expr("array_sort(collect_list(struct(pos, mean))).mean AS centre")))
     cosine = f"try_divide({dot('scaled', 'centre')}, sqrt({dot('scaled', 'scaled')} * {dot('centre', 'centre')}))"
-    in_core = F.expr(cosine) >= math.sqrt((1 + min_cosine) / 2) + _CORE_MARGIN
-    centred = salted_join(members, centres, ["root"], identity=["node"]).withColumn("scaled", scaled)
-    return centred.select(*members.columns, F.coalesce(in_core, F.lit(False)).alias("in_core"))
+    centred = salted_join(members, centres, ["root"], identity=["node"]).withColumn("scaled", _over_its_peak())
+    return centred.selectExpr(*members.columns, f"coalesce({cosine}, -1D) AS closeness")
+
+
+def _over_its_peak() -> Column:
+    peaks = "array_repeat(greatest(double(array_max(vector)), -double(array_min(vector))), size(vector))"
+    return F.expr(f"zip_with(vector, {peaks}, (x, peak) -> x / peak)")
+
+
+def _compare_across(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    compare: Callable[[pa.RecordBatch, pa.RecordBatch, np.ndarray], Columns],
+    schema: str,
+) -> DataFrame:
+    """What ``compare`` makes of each shard of ``left``, each of ``right`` with its ``key``, and their cosines."""
+
+    def run(_: Key, tile: pa.RecordBatch) -> Iterator[Columns]:
+        rows, columns = tile.filter(tile["is_left"]), tile.filter(pc.invert(tile["is_left"]))
+        if len(rows) and len(columns):
+            yield compare(rows, columns, _cosines(_scaled(rows["vector"]), _scaled(columns["vector"])))
+
+    both = left.selectExpr("*", "true AS is_left")
+    both = both.unionByName(right.selectExpr("*", "false AS is_left"), allowMissingColumns=True)
+    sizes = both.groupBy(key).agg(
+        F.expr(f"ceil(count_if(is_left) / {TILE_ROWS}) AS left_shards"),
+        F.expr(f"ceil(count_if(NOT is_left) / {TILE_ROWS}) AS right_shards"),
+    )
+    shard = "pmod(xxhash64(node), if(is_left, left_shards, right_shards)) AS shard"
+    partner = "explode(sequence(0, if(is_left, right_shards, left_shards) - 1)) AS partner"
+    copies = lookup(both, sizes.where("left_shards > 0 AND right_shards > 0"), [key]).selectExpr("*", shard, partner)
+    tiles = copies.selectExpr("*", "if(is_left, shard, partner) AS down", "if(is_left, partner, shard) AS across")
+    return map_parts(tiles, [], run, schema, part=[key, "down", "across"])
 
 
 def _fringe_tiles(members: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ Construction for Generic Similarity Measures", 2011). A list that is all links m
 doubled until it is not. An audit against brute force says when the graph is good enough.
 
 Lists stop growing at a bound, so that a large group of near copies has no edge for each of its pairs.
-In a component where a list is still full then, all links are counted exactly instead: those near its
-centre by the triangle inequality, and the others in tiles.
+Every link that is seen joins its components, whether or not a list has room for it. A component where
+a list is still full is also compared with all vectors within its reach, and joined with those that link.
+Then its links are counted exactly: near its centre by the triangle inequality, and elsewhere in tiles.
 """
 
 import logging
@@ -20,7 +21,14 @@ from pyspark.sql import functions as F
 
 from vecgroups.functions.columns import unused_name
 from vecgroups.llm.duplicate_classes import with_component_ids
-from vecgroups.llm.neighbour_tiles import TILE_ROWS, count_links_within, count_true_links, propose_edges, with_codes
+from vecgroups.llm.neighbour_tiles import (
+    TILE_ROWS,
+    count_links_within,
+    count_true_links,
+    links_leaving,
+    propose_edges,
+    with_codes,
+)
 from vecgroups.operators.components import merge_by_joins
 from vecgroups.operators.skew import lookup, sized_lookup, with_shards
 from vecgroups.sources.workspace import release, save_and_measure, settle, settle_and_count, settle_as_table, tidy_step
@@ -125,18 +133,30 @@ def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, f
 
 def _components(graph: DataFrame, nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame]:
     """The components of the graph's links, and each node's links: from its list, or counted where a list is full."""
-    links = graph.where(F.isnull("cosine") | (F.col("cosine") >= descent.min_cosine))
-    stars = merge_by_joins(links.selectExpr("greatest(node, other) AS id", "least(node, other) AS root"))
+    ends = "greatest(node, other) AS id", "least(node, other) AS root"
+    stars = merge_by_joins(graph.where("is_bridge").selectExpr(*ends))
 
-    listed = _degrees(graph, descent).where("n_found > 0").join(stars.withColumnRenamed("id", "node"), "node", "left")
-    listed, is_full = listed.withColumn("root", F.coalesce("root", "node")), F.col("n_found") >= descent.max_neighbours
+    listed, is_full = _degrees(graph, descent).where("n_found > 0"), F.col("n_found") >= descent.max_neighbours
     listed, figures = save_and_measure(listed, settle, {"n_full": F.count_if(is_full)})
     if not figures["n_full"]:
-        return stars, listed.drop("root")
-    listed = lookup(listed, listed.where(is_full).selectExpr("root", "true AS is_full").distinct(), ["root"], "left")
-    crowded = settle(lookup(nodes, listed.where("is_full").select("node", "root"), ["node"]))
+        return stars, listed
+    crowded = _in_components_of(listed.where(is_full), nodes, stars)
+    leaving, n_leaving = settle_and_count(links_leaving(crowded, _with_roots(nodes, stars), descent.min_cosine))
+    if n_leaving:
+        stars = merge_by_joins(stars.unionByName(leaving.withColumnRenamed("root", "node").selectExpr(*ends)))
+        crowded = _in_components_of(listed.where(is_full), nodes, stars)
     recounted = count_links_within(crowded, descent.min_cosine)
-    return stars, settle(listed.where("is_full IS NULL").select(recounted.columns).union(recounted))
+    return stars, settle(listed.join(crowded.select("node"), "node", "left_anti").unionByName(recounted))
+
+
+def _with_roots(nodes: DataFrame, stars: DataFrame) -> DataFrame:
+    rooted = nodes.join(stars.withColumnRenamed("id", "node"), "node", "left")
+    return rooted.withColumn("root", F.coalesce("root", "node"))
+
+
+def _in_components_of(chosen: DataFrame, nodes: DataFrame, stars: DataFrame) -> DataFrame:
+    """The nodes that share their ``root`` with a ``chosen`` one."""
+    return settle(lookup(_with_roots(nodes, stars), _with_roots(chosen, stars).select("root").distinct(), ["root"]))
 
 
 def _descend(nodes: DataFrame, truth: DataFrame, descent: Descent) -> Iterator[DataFrame]:
@@ -202,14 +222,19 @@ def _by_common_neighbour(nodes: DataFrame, pivots: DataFrame, descent: Descent)
 
 
 def _best_lists(edges: DataFrame, descent: Descent) -> tuple[DataFrame, int]:
-    """Each node's nearest others, up to a ``capacity`` that doubles while links fill it; and the links' number."""
-    edges = edges.repartition("node").groupBy("node", "other", "n_copies").agg(F.max("cosine").alias("cosine"))
+    """Each node's nearest others, up to a ``capacity`` that doubles while links fill it; and the links' number.
+
+    A bridge without a place in the list stays too, with a null cosine.
+    """
+    merged = (F.max(name).alias(name) for name in ("cosine", "n_copies", "is_bridge"))
+    edges = edges.repartition("node").groupBy("node", "other").agg(*merged)
     of_node = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
     n_links = _count_links(descent).over(of_node.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     doublings = F.greatest(F.ceil(F.log2((n_links + 1) / descent.n_neighbours)), F.lit(0))
     capacity = F.least(descent.n_neighbours * F.pow(2, doublings), F.lit(descent.max_neighbours)).cast("bigint")
     ranked = edges.withColumns({"capacity": capacity, "rank": F.row_number().over(of_node)})
-    lists = ranked.where("rank <= capacity OR cosine IS NULL").drop("rank")
+    lists = ranked.where("rank <= capacity OR is_bridge")
+    lists = lists.withColumn("cosine", F.expr("if(rank <= capacity, cosine, NULL)")).drop("rank")
     graph, figures = save_and_measure(lists, settle_as_table, {"n_links": _count_links(descent)})
     return graph, figures["n_links"]
 
