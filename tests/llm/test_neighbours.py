@@ -120,6 +120,25 @@ def test_the_audit_refuses_seeds_without_descent(spark, small_tiles):
         searched(spark, planted(0, [400], noise=0.07), Descent(max_neighbours=512, max_passes=0))
 
 
+def test_the_audit_goes_on_until_it_meets_rare_links(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "propose_edges", lambda *given: neighbour_tiles.propose_edges(*given).limit(1))
+    with pytest.raises(RuntimeError, match="recall"):
+        searched(spark, planted(200, [2, 2], noise=0.01), Descent(audit_size=20, max_passes=0))
+
+
+def test_a_large_group_does_not_hide_missed_pairs_from_the_audit(spark):
+    truth = spark.range(707).selectExpr("id AS node", "if(id < 40, 1, 5000) AS n_true", "id >= 40 AS fills_list")
+    degrees = truth.where("node >= 7").selectExpr("node", "n_true AS n_found", "fills_list AS is_recounted")
+    assert neighbours._recall(degrees, truth) == pytest.approx(33 / 40)
+
+
+@pytest.mark.parametrize("n_vectors", [0, 50])
+def test_without_links_between_different_vectors_no_recall_is_claimed(spark, n_vectors):
+    rows = searched(spark, np.repeat(planted(n_vectors, [], noise=0), 2, axis=0), Descent(audit_size=20))
+    expected = [(1, place - place % 2, None) for place in range(2 * n_vectors)]
+    assert [(row.n_links, row.component_id, row.audited_recall) for row in rows] == expected
+
+
 def test_odd_vectors_labels_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     cases = [((i, vector, 0), (0, i)) for i, vector in enumerate(unusable)] + [

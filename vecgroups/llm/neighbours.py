@@ -43,8 +43,9 @@ class Descent:
     """The settings of the search.
 
     Lists have from ``n_neighbours`` to ``max_neighbours`` places, and a pass goes through ``n_pivots`` of them.
-    ``n_projections`` seed the lists. The audit compares ``audit_size`` vectors, chosen by hash, with all
-    others. After a pass that ends short of ``target_recall``, as many new projections join the next. The
+    ``n_projections`` seed the lists. The audit compares blocks of ``audit_size`` vectors, chosen by hash, with
+    all others, until ``audit_linked`` of them have links but too few to fill a list, or no vector is left.
+    After a pass that ends short of ``target_recall``, as many new projections join the next. The
     search ends when it has the target and a pass adds at most ``tolerance`` of the links, or after
     ``max_passes``. It fails if the result's recall is below ``min_recall``.
     """
@@ -59,12 +60,16 @@ class Descent:
     min_recall: float = 0.9
     tolerance: float = 0.001
     max_passes: int = 30
+    # If 1% of the linked vectors are missed, 19 in 20 audits of this many meet one.
+    audit_linked: int = 300
 
     def __post_init__(self) -> None:
         if not -1 <= self.min_cosine <= 1 or min(self.n_neighbours, self.n_pivots, self.n_projections) < 1:
             raise ValueError("the cosine must be from -1 to 1, with at least one neighbour, pivot and projection")
         if self.max_neighbours < self.n_neighbours:
             raise ValueError("lists cannot start longer than max_neighbours")
+        if min(self.audit_size, self.audit_linked) < 1:
+            raise ValueError("the audit needs at least one vector")
 
 
 def near_duplicate_vectors(
@@ -77,8 +82,9 @@ def near_duplicate_vectors(
     """Link the vectors of one ``label`` and length whose cosine, in double precision, reaches the threshold.
 
     Adds ``n_links``, the number of other rows linked directly; ``component_id``, the least id that links
-    reach; ``kept``, whether that is the row's own; and the ``audited_recall`` of the whole search. No link is
-    below the threshold, and one that equals it counts. Without a ``label`` all vectors are compared.
+    reach; ``kept``, whether that is the row's own; and the ``audited_recall`` of the whole search, which is null
+    if no two different vectors link. No link is below the threshold, and one that equals it counts. Without a
+    ``label`` all vectors are compared.
 
     A row links with nothing if its label is null, or if its vector is null, empty or zero, or holds a
     null or non-finite component. Equal vectors, repeated rows included, all link with each other, but
@@ -111,24 +117,45 @@ def near_duplicate_vectors(
         "n_links": F.coalesce(F.col(found).n_links, F.lit(0)),
         "component_id": component_id,
         "kept": component_id.eqNullSafe(F.col(id_column)),
-        "audited_recall": F.lit(recall),
+        "audited_recall": F.lit(recall).cast("double"),
     }
     # With its digest, a row of the table is about twice as wide as one of a few numbers.
     rows = sized_lookup(rows.withColumn(key, digest), table, 2 * n_classes, [key], "left")
     return rows.withColumns(results).drop(key, found)
 
 
-def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
+def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float | None]:
     """Links from each node ``id`` to its ``root``; the ``n_found`` nodes and ``n_rows`` it links with; the recall."""
-    queries = nodes.orderBy(F.xxhash64("vector"), "space").limit(descent.audit_size).toArrow()
-    truth = settle(count_true_links(nodes, queries, descent.min_cosine).coalesce(1))
+    truth = _audit(nodes, descent)
+    if truth.isEmpty():
+        nothing = truth.select("node")
+        stars = nothing.selectExpr("node AS id", "node AS root")
+        return stars, nothing.selectExpr("node", "0L AS n_found", "0L AS n_rows"), None
     for graph in _descend(nodes, truth, descent):
         stars, degrees = _components(graph, nodes, descent)
         if (recall := _recall(degrees, truth)) >= descent.target_recall:
             break
     if recall < descent.min_recall:
         raise RuntimeError(f"the audited recall is only {recall:.3f}; allow more passes, or more projections")
-    return stars, degrees, recall
+    return stars, degrees.drop("is_recounted"), recall
+
+
+def _audit(nodes: DataFrame, descent: Descent) -> DataFrame:
+    """A sample of the nodes that have links: their number ``n_true``, and whether that ``fills_list``.
+
+    The rarer links are, the more blocks it takes. It is empty only if no node at all has a link.
+    """
+    rest = ordered = nodes.withColumn("turn", F.struct(F.xxhash64("vector").alias("hash"), "space", "node"))
+    sparse, crowded = [], []
+    while len(sparse) < descent.audit_linked and len(block := rest.orderBy("turn").limit(descent.audit_size).toArrow()):
+        linked = count_true_links(nodes, block.drop_columns("turn"), descent.min_cosine).collect()
+        sparse += [(*row, False) for row in linked if row.n_true < descent.max_neighbours]
+        if len(crowded) < descent.audit_linked:
+            crowded += [(*row, True) for row in linked if row.n_true >= descent.max_neighbours]
+        last = F.struct(*(F.lit(value).alias(name) for name, value in block["turn"][-1].as_py().items()))
+        rest = ordered.where(F.col("turn") > last)
+    truth = nodes.sparkSession.createDataFrame(sparse + crowded, "node bigint, n_true bigint, fills_list boolean")
+    return settle(truth.coalesce(1))
 
 
 def _components(graph: DataFrame, nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame]:
@@ -145,7 +172,7 @@ def _components(graph: DataFrame, nodes: DataFrame, descent: Descent) -> tuple[D
     if n_leaving:
         stars = merge_by_joins(stars.unionByName(leaving.withColumnRenamed("root", "node").selectExpr(*ends)))
         crowded = _in_components_of(listed.where(is_full), nodes, stars)
-    recounted = count_links_within(crowded, descent.min_cosine)
+    recounted = count_links_within(crowded, descent.min_cosine).withColumn("is_recounted", F.lit(True))
     return stars, settle(listed.join(crowded.select("node"), "node", "left_anti").unionByName(recounted))
 
 
@@ -241,15 +268,19 @@ def _best_lists(edges: DataFrame, descent: Descent) -> tuple[DataFrame, int]:
 
 def _degrees(graph: DataFrame, descent: Descent) -> DataFrame:
     n_rows = F.sum(F.when(F.col("cosine") >= descent.min_cosine, F.col("n_copies")))
-    return graph.groupBy("node").agg(_count_links(descent).alias("n_found"), n_rows.alias("n_rows"))
+    degrees = graph.groupBy("node").agg(_count_links(descent).alias("n_found"), n_rows.alias("n_rows"))
+    return degrees.withColumn("is_recounted", F.lit(False))
 
 
 def _recall(degrees: DataFrame, truth: DataFrame) -> float:
-    """The lower of the audited links' recall and the audited nodes' mean recall, so large groups hide no misses."""
-    found = degrees.join(F.broadcast(truth), "node").selectExpr("n_found", "n_found / n_true AS share")
-    both = found.unionByName(truth, allowMissingColumns=True).fillna(0, found.columns)
-    ratios = "try_divide(sum(n_found), sum(n_true)), try_divide(sum(share), count(n_true))"
-    return both.selectExpr(f"least({ratios}, 1D)").first()[0]
+    """The lowest of the audited links' recall and the audited nodes' mean recall, in crowded components and outside.
+
+    Nodes in crowded components always score 1, so in a joint figure they would hide the misses of the others.
+    """
+    found = degrees.join(F.broadcast(truth), "node", "left_semi")
+    both = truth.join(found, "node", "left").fillna({"n_found": 0, "is_recounted": False})
+    recall = F.expr("least(sum(n_found) / sum(n_true), avg(n_found / n_true), 1D) AS recall")
+    return min(row.recall for row in both.groupBy(F.expr("fills_list OR is_recounted")).agg(recall).collect())
 
 
 def _count_links(descent: Descent) -> Column:
