@@ -62,6 +62,15 @@ def test_fitted_bands_are_narrower_and_withstand_a_flood_of_copies(as_docs):
     assert [row.kept for row in in_order(judge_quality(docs, fit_bands(docs)))] == [True] * 800 + [False] * 400
 
 
+@pytest.mark.parametrize("n_clean", [20, 50, 200])
+@pytest.mark.parametrize("n_copies", [1, 400])
+def test_a_small_corpus_rejects_the_junk_that_a_large_one_does(as_docs, n_clean, n_copies):
+    clean = [prose(int(100 * 1.004**i), seed=i) for i in range(0, 800, 800 // n_clean)]
+    # This junk is made up for the test.
+    docs = as_docs(clean + [prose(300, seed=-1).replace(" ", "####### ")] * n_copies)
+    assert [row.kept for row in in_order(judge_quality(docs, fit_bands(docs)))] == [True] * n_clean + [False] * n_copies
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS], ids=["empty", "odd"])
 def test_too_few_texts_leave_the_bands_alone(as_docs, texts):
     assert fit_bands(as_docs(texts)) == QualityRules()

@@ -28,7 +28,7 @@ DEVIATIONS = 4
 MIN_MARGIN = 0.08
 
 _DEVIATIONS_BETWEEN_QUARTILES = 1.349
-_SMOOTHED_CLASSES = 5
+_SMOOTHED_POOLS = 5
 _SPACES = b" \t\n\v\f\r"
 _SPACES_AND_CONTINUATIONS = _SPACES + bytes(range(0x80, 0xC0))
 _SYMBOLS = b"#*$%&|<>"
@@ -82,10 +82,11 @@ class QualityRules:
 def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> QualityRules:
     """Narrow the bands of ``rules`` to how all the texts of a corpus that lie within them compress.
 
-    Each class of length with enough texts gives a band around its median ratio. A running median
-    over neighbouring classes keeps the many copies of one text from moving their class. With too few
-    classes, as in an empty table, the rules stay as they are. Scripts differ in how they compress, so
-    fit the parts of a corpus in several scripts separately.
+    Neighbouring classes of length are pooled until each pool has ``MIN_CLASS_TEXTS`` different texts. Every
+    class gets a band around the median ratio of its pool. A running median over neighbouring pools keeps
+    the many near copies of one text from moving theirs. Only with too few texts for a single pool do the
+    rules stay as they are. Scripts differ in how they compress, so fit the parts of a corpus in several
+    scripts separately.
     """
 
     def measure(texts: pa.Array) -> dict[str, Any]:
@@ -96,16 +97,14 @@ def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules(), text: str =
 
     measured = with_results(docs.select(text), text_of(text), measure, "n_bytes bigint, ratio double, within boolean")
     size = F.pow(2, F.round(F.log2("n_bytes") * CLASSES_PER_DOUBLING) / CLASSES_PER_DOUBLING).alias("size")
+    measured = measured.where("within AND n_bytes > 0")
     # Rounding leaves a class at most some thousand different ratios, whose counts give exact quartiles.
-    quartiles = F.percentile(F.round("ratio", 3), [0.25, 0.5, 0.75]).alias("quartiles")
-    classes = measured.where("within AND n_bytes > 0").groupBy(size).agg(quartiles, F.count("*").alias("n_texts"))
-    classes = sorted(classes.where(F.col("n_texts") >= MIN_CLASS_TEXTS).collect())
-    if len(classes) < _SMOOTHED_CLASSES:
+    different = measured.select(size, F.round("ratio", 3).alias("ratio"), F.xxhash64(text)).distinct()
+    histogram = np.array(sorted(different.groupBy("size", "ratio").count().collect())).reshape(-1, 3)
+    if not (pools := _pooled(histogram)):
         return rules
 
-    around = np.lib.stride_tricks.sliding_window_view([row.quartiles for row in classes], _SMOOTHED_CLASSES, axis=0)
-    sizes = np.array([row.size for row in classes])[_SMOOTHED_CLASSES // 2 :][: len(around)]
-    median, spread = np.median(around[:, 1], axis=1), np.median(around[:, 2] - around[:, 0], axis=1)
+    sizes, median, spread = _expected_ratios(pools, rules)
     margin = np.maximum(DEVIATIONS * spread / _DEVIATIONS_BETWEEN_QUARTILES, MIN_MARGIN * median)
     least, greatest = np.clip([median - margin, median + 2 * margin], *rules.limits(sizes))
     fitted = map(Band, sizes.round().astype(int).tolist(), least.tolist(), greatest.tolist())
@@ -153,6 +152,38 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text: s
     return measured.withColumns({"base_failed": too_short | repeating, "reason": reason, "kept": reason.isNull()})
 
 
+def _pooled(histogram: np.ndarray) -> list[np.ndarray]:
+    """Cut sorted rows of size, ratio and count into runs of whole classes with enough texts; the last has the rest."""
+    ends, n_texts = [], 0
+    for place, (size, _, count) in enumerate(histogram, 1):
+        n_texts += count
+        if n_texts >= MIN_CLASS_TEXTS and (place == len(histogram) or histogram[place, 0] != size):
+            ends.append(place)
+            n_texts = 0
+    return np.split(histogram, ends[:-1]) if ends else []
+
+
+def _expected_ratios(pools: list[np.ndarray], rules: QualityRules) -> np.ndarray:
+    """The sizes of all classes, their median ratios and the distances between their quartiles.
+
+    Ratios fall with the length, so they are pooled as multiples of the middle of the band that ``rules`` allow.
+    """
+
+    def middle(sizes: np.ndarray) -> np.ndarray:
+        return np.mean(rules.limits(sizes), axis=0)
+
+    def quartiles_of(pool: np.ndarray) -> np.ndarray:
+        sizes, ratios, counts = pool.T
+        return np.quantile(ratios / middle(sizes), [0.25, 0.5, 0.75], weights=counts, method="inverted_cdf")
+
+    quartiles, expected = np.array([quartiles_of(pool) for pool in pools]), []
+    for place, pool in enumerate(pools):
+        first = max(min(place - _SMOOTHED_POOLS // 2, len(pools) - _SMOOTHED_POOLS), 0)
+        (lower, median, upper), sizes = quartiles[first : first + _SMOOTHED_POOLS].T, np.unique(pool[:, 0])
+        expected.append([sizes, np.median(median) * middle(sizes), np.median(upper - lower) * middle(sizes)])
+    return np.hstack(expected)
+
+
 def _count_duplicate_lines(data: bytes) -> int:
     lines = [line for line in data.split(b"\n") if line.strip(_SPACES)]
     return len(lines) - len(set(lines))
