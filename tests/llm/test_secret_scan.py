@@ -96,6 +96,23 @@ def test_an_assignment_is_found_under_two_encodings():
     assert confirmed(wrapped) == [("encoded_assign", wrapped)]
 
 
+def test_the_shortest_secrets_are_found_and_redacted_when_encoded(as_docs):
+    # These credentials are made up for the test.
+    secrets = [("access", b"AKIA" + b"X" * 14), ("access", b"AKIA" + b"X" * 16), ("assign", b"token=not-real-one")]
+    runs = [(f"encoded_{kind}", run) for kind, data in secrets for run in (b64(data), data.hex().upper())]
+    docs = as_docs([f"see {run}, then" for _, run in runs])
+    for row, (kind, run) in zip(in_order(find_secrets(docs)), runs, strict=True):
+        assert (kind, 4, 4 + len(run)) in row.secrets
+    assert {row.text for row in redact_secrets(docs, "#").collect()} == {"see #, then"}
+
+
+@pytest.mark.parametrize("kind", KEYS)
+def test_a_key_is_found_in_narrow_lines_and_wrapped_hex_after_a_long_word(kind):
+    for run, width in [(b64(KEYS[kind]), 24), (KEYS[kind].hex(), 60)]:
+        body = "\n".join(textwrap.wrap(run, width))
+        assert confirmed(f"{'x' * 30} {body} and more") == [(kind, body)]
+
+
 def test_look_alikes_are_not_reported():
     public_keys = [der(0x30, integers(P * Q, 65537)), der(0x30, ED25519, der(3, b"\0", NOISE[:32]))]
     wrong_factor = der(0x30, integers(0, P * Q + 2, 65537, 3, P, Q, 5, 7, 11))

@@ -2,11 +2,12 @@
 
 Three patterns are reported as they stand: ``assign``, ``access`` and ``hex``. Any other run of base64
 or hex is only a candidate. It is decoded, and reported if the bytes parse as a private key or a
-signed token, or if they are text that holds one of those, an assignment or an access key.
+signed token, or if they are text that holds one of those, an assignment or an access key. A run
+may go on over several lines; its first must be as long as the encoding of the shortest such secret.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -30,15 +31,20 @@ _HEX = re.compile("[0-9a-f]{16,}")
 
 _ENCODED = "encoded_"
 _BASE64 = "[A-Za-z0-9+/_-]"
+# The shortest assignment, which is as long as the shortest access key.
+_MIN_SECRET_BYTES = len("token=") + MIN_ASSIGNED_LENGTH
+_MIN_BASE64 = -(-4 * _MIN_SECRET_BYTES // 3)
 # The lines of a key are parted by white space, or inside a quoted string by escaped line ends.
 _LINE_END = re.compile(r"(?:\s|\\+[rn])+", re.ASCII)
-_FIRST_LINE = re.compile(rf"(?:\\[rn]|(?<!{_BASE64}))({_BASE64}{{40,}}=*)")
+_FIRST_LINE = re.compile(rf"(?:\\[rn]|(?<!{_BASE64}))({_BASE64}{{{_MIN_BASE64},}}=*)")
 _NEXT_LINE = re.compile(rf"{_LINE_END.pattern}({_BASE64}+=*)", re.ASCII)
-_HEX_RUN = re.compile(r"[0-9A-Fa-f]{64,}")
+_FIRST_HEX_LINE = re.compile(rf"([0-9A-Fa-f]{{{2 * _MIN_SECRET_BYTES},}})")
+_NEXT_HEX_LINE = re.compile(rf"{_LINE_END.pattern}([0-9A-Fa-f]++)\b", re.ASCII)
 _TOKEN = re.compile(r"(?<![\w-])(?:eyJ|eyA|ewo)[\w-]+(?:\.[\w-]*){2,4}", re.ASCII)
 _JSON_OBJECT = re.compile(r"\{[^{}]*\}")
+_ANY_RUN = f"{_BASE64}{{{_MIN_BASE64}}}"
 _ANY_CANDIDATE = "|".join(
-    [_ASSIGN.pattern, _ACCESS.pattern, _HEX.pattern, f"{_BASE64}{{40}}", r"(eyJ|eyA|ewo)[\w-]+\.[\w-]*\.", '"kty"']
+    [_ASSIGN.pattern, _ACCESS.pattern, _HEX.pattern, _ANY_RUN, r"(eyJ|eyA|ewo)[\w-]+\.[\w-]*\.", '"kty"']
 )
 
 
@@ -103,10 +109,9 @@ def _only_candidates(texts: pa.Array) -> list[str | None]:
 
 
 def _confirmed(text: str) -> Iterator[Span]:
-    yield from _confirmed_base64(text)
-    for match in _HEX_RUN.finditer(text):
-        if len(match[0]) % 2 == 0 and (kind := _decoded_kind(bytes.fromhex(match[0]))):
-            yield Span(kind, *match.span())
+    # The dashes of an armour line may touch the key, and are letters of one base64 alphabet.
+    yield from _confirmed_runs(text.replace("-----", "#####"), _FIRST_LINE, _NEXT_LINE, from_base64)
+    yield from _confirmed_runs(text, _FIRST_HEX_LINE, _NEXT_HEX_LINE, _from_hex)
     for match in _TOKEN.finditer(text):
         parts = match[0].split(".")
         for taken in (parts, parts[:3]):
@@ -118,31 +123,38 @@ def _confirmed(text: str) -> Iterator[Span]:
             yield Span(kind, *match.span())
 
 
-def _confirmed_base64(text: str) -> Iterator[Span]:
-    """A block has lines of one width. A shorter line after them is its end, or else the next word."""
-    # The dashes of an armour line may touch the key, and are letters of one base64 alphabet.
-    position, text = 0, text.replace("-----", "#####")
-    while first := _FIRST_LINE.search(text, position):
+def _confirmed_runs(
+    text: str, first_line: re.Pattern, next_line: re.Pattern, decode: Callable[[str], bytes]
+) -> Iterator[Span]:
+    """A block has lines of one width. A shorter line after them is its end, or else the next word or block."""
+    position = 0
+    while first := first_line.search(text, position):
         lines, width = [first], len(first[1])
         while len(lines[-1][1].rstrip("=")) == width:
-            following = _NEXT_LINE.match(text, lines[-1].end())
+            following = next_line.match(text, lines[-1].end())
             if not following or len(following[1]) > width:
                 break
             lines.append(following)
         position = lines[-1].end()
-        readings = filter(None, (_confirmed_block(lines), _confirmed_block(lines[:-1])))
+        readings = filter(None, (_confirmed_block(lines, decode), _confirmed_block(lines[:-1], decode)))
         if whole := min(readings, key=lambda span: span.kind.startswith(_ENCODED), default=None):
             position = whole.end
             yield whole
         elif len(lines) > 1:
-            yield from filter(None, (_confirmed_block([line]) for line in lines))
+            full = [line for line in lines if len(line[1]) == width]
+            position = full[-1].end()
+            yield from filter(None, (_confirmed_block([line], decode) for line in full))
 
 
-def _confirmed_block(lines: list[re.Match]) -> Span | None:
-    kind = _decoded_kind(from_base64("".join(line[1] for line in lines)))
+def _confirmed_block(lines: list[re.Match], decode: Callable[[str], bytes]) -> Span | None:
+    kind = _decoded_kind(decode("".join(line[1] for line in lines)))
     return Span(kind, lines[0].start(1), lines[-1].end()) if kind else None
 
 
+def _from_hex(digits: str) -> bytes:
+    return b"" if len(digits) % 2 else bytes.fromhex(digits)
+
+
 def _decoded_kind(data: bytes) -> str | None:
     if kind := private_key_kind(data):
         return kind
