@@ -79,6 +79,31 @@ def test_thousands_of_constant_vectors_take_one_pass(spark, tmp_path, monkeypatc
     assert (sorted(found), len(passes)) == (expected, 1)
 
 
+def test_the_deciding_task_sees_few_of_many_twins_and_returns_runs(as_vectors, monkeypatch):
+    sizes, map_parts = [], disjoint.map_parts
+
+    def watched(rows, *given, **named):
+        result = map_parts(rows, *given, **named)
+        sizes.append((rows.count(), result.count()))
+        return result
+
+    monkeypatch.setattr(disjoint, "map_parts", watched)
+    rows = [(1, f"{k:05}", [k, k]) for k in range(33_001)]
+    found = disjoint_triples(Tiling(as_vectors(rows)), 0).select("id1", "id2", "id3").collect()
+    assert sorted(found) == [tuple(f"{k + i:05}" for i in range(3)) for k in range(0, 33_000, 3)]
+    ((n_read, n_returned),) = sizes
+    assert n_read < 300 and n_returned == 1
+
+
+@pytest.mark.parametrize("budget", [10**6, 40])
+def test_tied_shapes_take_turns_by_id_beyond_the_ids_sent_first(as_vectors, monkeypatch, budget):
+    monkeypatch.setattr(disjoint, "_FIRST_TWIN_IDS", 1)
+    chance = random.Random(6)
+    rows = [(1, f"v{k}", [k, k + chance.choice([-1, 0, 0, 1])]) for k in range(70)] + random_set(2, 30, 5)
+    found = disjoint_triples(Tiling(as_vectors(rows), block_size=20), 410, budget)
+    assert_same_rows(found.collect(), greedy_scan(rows, 410))
+
+
 def test_ties_among_vectors_that_are_no_twins_take_two_passes(as_vectors, monkeypatch):
     passes, one_pass, size = [], disjoint._one_pass, 300
     monkeypatch.setattr(disjoint, "_one_pass", lambda *given: passes.append(1) or one_pass(*given))

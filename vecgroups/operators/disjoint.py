@@ -2,8 +2,10 @@
 
 import heapq
 import math
-from collections import defaultdict, deque
+from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,17 @@ from vecgroups.sources.workspace import Finished, release, settle, settle_and_me
 CANDIDATES_PER_PASS = 1_000_000
 _SCAN_STEP = 256
 _MEMBER_STEP = 32
+_FIRST_TWIN_IDS = 256
+_TWIN_IDS_GROWTH = 64
+_PICKS_PER_PIECE = 10_000
+# Pick k of a run has, in each seat with a shape, the twin at ``place + k * step``; in any other, the seat's id.
+_SEATS = (1, 2, 3)
+_SEAT_TYPES = {"shape": "string", "place": "bigint", "step": "bigint"}
+_RUN_TYPES = {
+    "run": "bigint",
+    "n_picks": "bigint",
+    **{f"{name}{seat}": kind for seat in _SEATS for name, kind in _SEAT_TYPES.items()},
+}
 _FITS_A_TILE = f"n_vectors <= {3 * MAX_BLOCK_VECTORS} AND n_vectors * n <= {3 * MAX_BLOCK_ELEMENTS}"
 
 
@@ -36,7 +49,7 @@ def disjoint_triples(tiling: Tiling, tau: float, candidates_per_pass: int = CAND
     result is that of the full greedy scan.
 
     Vectors that are equal up to a constant are *twins*, and their triples tie. Only the first three
-    twins are searched. The others queue behind them, so their triples are never listed. Other ties
+    twins are searched. The others queue behind them and are chosen in runs, by their places. Other ties
     can leave a pass few picks, so free vectors that fit into one tile are decided there to the end.
     """
     later_size = F.expr(f"if({_FITS_A_TILE}, n_vectors, NULL)") if tiling.block_size is None else tiling.block_size
@@ -58,12 +71,21 @@ def disjoint_triples(tiling: Tiling, tau: float, candidates_per_pass: int = CAND
 
 
 def _queued_twins(tiling: Tiling) -> DataFrame:
-    """Each vector with three or more twins in a split group: their ``shape``, its ``place`` by id, and their number."""
+    """Each vector with three or more twins in a split group: their ``shape``, its ``place`` by id, and their number.
+
+    ``share`` is their part of all such vectors of the group. The twins of one shape are numbered in many ranges.
+    """
     rises, split = F.expr("transform(vec, element -> bigint(element) - vec[0])"), tiling.members().where("blocks > 1")
     shapes = settle(split.select(*tiling.group, "id", F.sha2(F.to_json(rises), 256).alias("shape")))
     key = [*tiling.group, "shape"]
     crowded = shapes.groupBy(key).agg(F.count("*").alias("n_twins")).where("n_twins > 3")
-    return lookup(shapes, crowded, key).withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy("id")))
+    crowded = crowded.withColumn("share", F.col("n_twins") / F.sum("n_twins").over(Window.partitionBy(tiling.group)))
+    twins = lookup(shapes, crowded, key).repartitionByRange(*key, "id").sortWithinPartitions(*key, "id")
+    twins = settle(twins.withColumns({"range": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
+    ranges = twins.groupBy(*key, "range").agg(F.count("*").alias("n_rows"), F.max("row").alias("last_row"))
+    last_place = F.sum("n_rows").over(Window.partitionBy(key).orderBy("range"))
+    offsets = ranges.select(*key, "range", (last_place - F.col("last_row")).alias("offset"))
+    return lookup(twins, offsets, [*key, "range"]).selectExpr(*key, "id", "n_twins", "share", "row + offset AS place")
 
 
 def _one_pass(tiling: Tiling, tau: float, budget: int) -> DataFrame:
@@ -93,11 +115,51 @@ def _one_pass(tiling: Tiling, tau: float, budget: int) -> DataFrame:
         tiling, context = Tiling(searched, tiling.keys, block_size=tiling.block_size), twins.groupBy(group).count()
     schema = f"{tiling.id_fields(*TRIPLE)}, variance double, unfinished boolean"
     offers = settle(tiling.map(offer, f"{schema}, order_key binary, decided boolean", context=context))
-    rows = offers.where("NOT decided").unionByName(twins.where(F.col("place") <= budget + 3), allowMissingColumns=True)
-    picks = map_parts(rows, group, _decide, schema, order=["order_key", *TRIPLE, "id"])
+    undecided = offers.where("NOT decided")
+    if context is None:
+        picks = map_parts(undecided, group, _decide, schema, order=["order_key", *TRIPLE])
+    else:
+        picks = _picks_of_runs(_runs(undecided, twins, group, schema, budget), twins, group)
     return picks.unionByName(offers.where("decided").select(picks.columns))
 
 
+def _runs(offers: DataFrame, twins: DataFrame, group: list[str], schema: str, budget: int) -> DataFrame:
+    """The runs of picks of each group, decided from the numbers of its twins and a few of their ids.
+
+    Ids matter only where tied offers compete for a vector. A group that lacks one is decided again with
+    more, up to the ``budget`` for all its shapes together, and beyond that goes on in the next pass.
+    """
+    schema = ", ".join([schema, "lacks_ids boolean", *(f"{name} {kind}" for name, kind in _RUN_TYPES.items())])
+    done, n_ids = [], min(_FIRST_TWIN_IDS, budget)
+    while True:
+        # A run can leave the last two twins over.
+        known = twins.where(f"place <= 3 + {n_ids} * share OR place > n_twins - 2")
+        rows = offers.unionByName(known, allowMissingColumns=True)
+        runs = map_parts(rows, group, _decide_runs, schema, order=["order_key", *TRIPLE, "id"])
+        runs, figures = settle_and_measure(runs, n_lacking=F.count_if("lacks_ids"))
+        if not figures["n_lacking"] or n_ids >= budget:
+            return reduce(DataFrame.unionByName, done, runs)
+        done.append(runs.where("NOT lacks_ids"))
+        lacking = broadcast_if_few(runs.where("lacks_ids").select(group).distinct(), figures["n_lacking"])
+        offers, twins = (frame.join(lacking, group, "left_semi") for frame in (offers, twins))
+        n_ids = min(n_ids * _TWIN_IDS_GROWTH, budget)
+
+
+def _picks_of_runs(runs: DataFrame, twins: DataFrame, group: list[str]) -> DataFrame:
+    """Every pick of every run, with its ids. Long runs are dealt out in pieces first."""
+    about, n_tasks = [*group, "variance", "unfinished"], int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    has_twins = F.coalesce(*(f"shape{seat}" for seat in _SEATS)).isNotNull()
+    pieces = runs.where(has_twins).selectExpr("*", f"explode(sequence(0, n_picks - 1, {_PICKS_PER_PIECE})) AS start")
+    pick = f"explode(sequence(start, least(start + {_PICKS_PER_PIECE}, n_picks) - 1)) AS pick"
+    picks = pieces.repartition(n_tasks, *group, "run", "start").selectExpr("*", pick)
+    seats = (f"struct(id{s} AS single, shape{s} AS shape, place{s} + pick * step{s} AS place)" for s in _SEATS)
+    members, key = picks.selectExpr(*about, "run", "pick", f"inline(array({', '.join(seats)}))"), ["shape", "place"]
+    members = members.join(twins.select(*group, *key, "id").hint("merge"), [*group, *key], "left")
+    named = members.groupBy(*about, "run", "pick").agg(F.expr("sort_array(collect_list(coalesce(id, single))) AS ids"))
+    named = named.select(*about, *(F.col("ids")[place].alias(name) for place, name in enumerate(TRIPLE)))
+    return named.unionByName(runs.where(~has_twins).select(named.columns))
+
+
 def _decide_whole(tile: Tile, condition: Condition, budget: int) -> np.ndarray:
     """The greedy scan of a group in one tile. Its triples are listed only if they are within the ``budget``.
 
@@ -133,48 +195,101 @@ def _best_from(first: int, layer: np.ndarray, free: np.ndarray, floor: int, limi
     return best
 
 
-def _decide(_: Key, rows: pa.RecordBatch) -> Iterator[Columns]:
-    """Choose among a group's offers as far as no tile has held anything back."""
-    offers, twins = rows[: rows["id"].null_count], rows[rows["id"].null_count :]
-    horizon = pc.index(offers["unfinished"], True).as_py()
-    if horizon >= 0:
-        offers = offers.slice(0, horizon + 1)
-    if len(twins):
-        yield _greedy_with_twins(offers, twins, horizon >= 0)
-        return
+def _decide(_: Key, offers: pa.RecordBatch) -> Iterator[Columns]:
+    """Choose among the offers of a group without queued twins."""
+    offers, unfinished = _up_to_horizon(offers)
     members = pa.concat_arrays([offers[column] for column in TRIPLE])
     picks = offers.take(_greedy(members.dictionary_encode().indices.to_numpy().reshape(3, -1)))
-    yield {**{column: picks[column] for column in (*TRIPLE, "variance")}, "unfinished": horizon >= 0}
+    yield {**{column: picks[column] for column in (*TRIPLE, "variance")}, "unfinished": unfinished}
+
+
+def _decide_runs(key: Key, rows: pa.RecordBatch) -> Iterator[Columns]:
+    """Choose among a group's offers, which are followed by some of its twins if it has any."""
+    offers, twins = rows[: rows["id"].null_count], rows[rows["id"].null_count :]
+    if not len(twins):
+        yield from ({**picks, **dict.fromkeys(_RUN_TYPES), "lacks_ids": False} for picks in _decide(key, offers))
+        return
+    offers, unfinished = _up_to_horizon(offers)
+    queues = _Queues(offers, twins)
+    lacks_ids = not _greedy_with_twins(offers, queues, unfinished)
+    yield {**queues.runs(), "unfinished": unfinished or lacks_ids, "lacks_ids": lacks_ids}
+
+
+def _up_to_horizon(offers: pa.RecordBatch) -> tuple[pa.RecordBatch, bool]:
+    """The offers as far as no tile has held anything back, and whether one has."""
+    horizon = pc.index(offers["unfinished"], True).as_py()
+    return (offers[: horizon + 1], True) if horizon >= 0 else (offers, False)
+
+
+class _Queues:
+    """A numbered queue for each shape and each vector without twins. A *choice* is three sorted queue numbers."""
+
+    def __init__(self, offers: pa.RecordBatch, twins: pa.RecordBatch):
+        names, shapes, places, sizes = (twins[name].to_pylist() for name in ("id", "shape", "place", "n_twins"))
+        singles = sorted({name for column in TRIPLE for name in offers[column].unique().to_pylist()} - set(names))
+        size_of = dict(zip(shapes, sizes))
+        numbers = {shape: number for number, shape in enumerate(size_of)}
+        self._ids = {(numbers[shape], place): name for name, shape, place in zip(names, shapes, places)}
+        self._ids |= {(number, 1): name for number, name in enumerate(singles, len(numbers))}
+        self._queue_of = {name: queue for (queue, _), name in self._ids.items()}
+        self._shapes, self._sizes = [*size_of, *[None] * len(singles)], [*size_of.values(), *[1] * len(singles)]
+        self._taken, self._runs = [0] * len(self._sizes), []
+
+    def choice_of(self, names: tuple) -> tuple:
+        return tuple(sorted(map(self._queue_of.get, names)))
+
+    def n_possible(self, choice: tuple) -> int:
+        return min((self._sizes[queue] - self._taken[queue]) // choice.count(queue) for queue in choice)
+
+    def first_free(self, choice: tuple) -> tuple | None:
+        """The sorted ids of the choice's next pick, if they are all known."""
+        names = [self._ids.get(seat) for seat in self._seats(choice)]
+        return None if None in names else tuple(sorted(names))
+
+    def take(self, choice: tuple, n_picks: int, variance: float) -> None:
+        if not self._runs or self._runs[-1]["choice"] != choice:
+            run = {"choice": choice, "run": len(self._runs), "n_picks": 0, "variance": variance}
+            for seat, (queue, place) in zip(_SEATS, self._seats(choice)):
+                shape = self._shapes[queue]
+                run[f"id{seat}"] = None if shape else self._ids[queue, place]
+                run |= {f"shape{seat}": shape, f"place{seat}": place, f"step{seat}": choice.count(queue)}
+            self._runs.append(run)
+        self._runs[-1]["n_picks"] += n_picks
+        for queue in choice:
+            self._taken[queue] += n_picks
+
+    def runs(self) -> Columns:
+        return {name: [run[name] for run in self._runs] for name in (*TRIPLE, "variance", *_RUN_TYPES)}
+
+    def _seats(self, choice: tuple) -> list[tuple[int, int]]:
+        return [(queue, self._taken[queue] + choice[:seat].count(queue)) for seat, queue in zip(_SEATS, choice)]
 
 
-def _greedy_with_twins(offers: pa.RecordBatch, twins: pa.RecordBatch, unfinished: bool) -> Columns:
-    """The greedy scan in which an offer stands for all triples of its members' twins.
+def _greedy_with_twins(offers: pa.RecordBatch, queues: _Queues, unfinished: bool) -> bool:
+    """The greedy scan in which an offer stands for all triples of its members' twins. False if it lacks an id.
 
-    The first of those that is free has the least free ids of each queue. Taking ids only moves that
-    triple later, so a heap whose entries are corrected as they come up keeps the order.
+    A choice that shares no queue with another of its variance is taken as often as its queues allow.
+    Rivals go by the least free ids of their queues. Taking ids only moves those later, so a heap whose
+    entries are corrected as they come up keeps the order.
     """
-    shape_of = dict(zip(twins["id"].to_pylist(), zip(twins["shape"].to_pylist(), twins["n_twins"].to_pylist())))
-    queues = defaultdict(deque)
-    for name, shape in shape_of.items():
-        queues[shape].append(name)
-    cut_short = {shape for shape, queue in queues.items() if len(queue) < shape[1]}
-
-    heap, picks = list(zip(*(offers[column].to_pylist() for column in ("order_key", *TRIPLE, "variance")))), []
-    queues.update({name: deque([name]) for offer in heap for name in offer[1:4] if name not in shape_of})
-    last = heap[-1] if unfinished else None
-    while heap and not (last and heap[0] > last):
-        order_key, *names, variance = heapq.heappop(heap)
-        shapes = [shape_of.get(name, name) for name in names]
-        if all(len(queues[shape]) >= shapes.count(shape) for shape in shapes):
-            first_free = sorted(queues[shape][shapes[:place].count(shape)] for place, shape in enumerate(shapes))
-            heapq.heappush(heap, (order_key, *first_free, variance))
-            if first_free == names:
-                picks.append((*(queues[shape].popleft() for shape in shapes), variance))
-                if any(shape in cut_short and len(queues[shape]) < 3 for shape in shapes):
-                    unfinished = True
-                    break
-    columns = {name: [pick[place] for pick in picks] for place, name in enumerate((*TRIPLE, "variance"))}
-    return {**columns, "unfinished": unfinished}
+    rows = list(zip(*(offers[column].to_pylist() for column in ("order_key", "variance", *TRIPLE))))
+    for (order_key, variance), tied in groupby(rows, lambda row: row[:2]):
+        has_unseen_rivals = unfinished and order_key == rows[-1][0]
+        choices = sorted(filter(queues.n_possible, {queues.choice_of(row[2:]) for row in tied}))
+        heap, n_users = [((), choice) for choice in choices], Counter(queue for own in choices for queue in set(own))
+        while heap and not (has_unseen_rivals and heap[0][0] > rows[-1][2:]):
+            names, choice = heapq.heappop(heap)
+            if not (n_picks := queues.n_possible(choice)):
+                n_users.subtract(set(choice))
+            elif not has_unseen_rivals and all(n_users[queue] == 1 for queue in choice):
+                queues.take(choice, n_picks, variance)
+            elif first_free := queues.first_free(choice):
+                heapq.heappush(heap, (first_free, choice))
+                if first_free == names:
+                    queues.take(choice, 1, variance)
+            else:
+                return False
+    return True
 
 
 def _greedy(triples: np.ndarray) -> np.ndarray:
