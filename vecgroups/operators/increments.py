@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecgroups.operators.skew import lookup
+from vecgroups.operators.skew import in_bounded_tasks, lookup, with_shards
 from vecgroups.operators.vectors import sparse_from_cells
 
 VECTOR = ("set_id", "id")
+SHARD = (*VECTOR, "shard")
+INCREMENTS_PER_SHARD = 25_000
 
 
 def checked(increments: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -30,9 +32,20 @@ def summed_cells(increments: DataFrame, keys: Sequence[str] = VECTOR) -> DataFra
     )
 
 
+def valid_by_shard(increments: DataFrame) -> DataFrame:
+    """The valid ones among :func:`checked` increments, in tasks of bounded size that each hold whole shards.
+
+    A ``shard`` is all the increments of a vector, or a part of them if they are many. Grouping by ``SHARD``
+    needs no further shuffle.
+    """
+    valid = increments.where("fault IS NULL").select("increment_id", *VECTOR, "n", "pos", "amount")
+    sharded = with_shards(valid, VECTOR, ["increment_id"], INCREMENTS_PER_SHARD).drop("shards")
+    return in_bounded_tasks(sharded, SHARD, increments.count())
+
+
 def valid_once(increments: DataFrame) -> DataFrame:
-    """The valid ones among :func:`checked` increments, without repeated deliveries."""
-    return increments.where("fault IS NULL").select("increment_id", *VECTOR, "n", "pos", "amount").distinct()
+    """:func:`valid_by_shard` without repeated deliveries."""
+    return valid_by_shard(increments).distinct()
 
 
 def feed_vectors(increments: DataFrame) -> DataFrame:

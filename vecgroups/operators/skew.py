@@ -4,6 +4,7 @@ Adaptive execution does not split a skewed join if one side is an aggregate, or
 reuses the join's partitioning. A lookup by set is usually both, so hot keys are split here.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ MAX_BROADCAST_ROWS = 500_000
 # A row counts once more towards that limit for each of these bytes of text in it.
 TEXT_BYTES_PER_ROW = 50
 ROWS_PER_SALT = 100_000
+# The hash table of an aggregation over this many narrow rows takes some tens of MB.
+ROWS_PER_TASK = 250_000
 
 
 def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
@@ -102,6 +105,16 @@ def with_shards(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], s
     return _with_shard_count(rows, _hot_keys(rows, keys, size, "shards"), keys).withColumn("shard", shard)
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle about ``n_rows`` rows by their ``keys`` into as many tasks as they need, in whole waves of the cores.
+
+    Adaptive execution sizes tasks by compressed bytes, and never makes more than the session's shuffle
+    partitions. Narrow rows then fill hash tables of a gigabyte. Groupings that include the keys stay in these tasks.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * max(1, math.ceil(n_rows / ROWS_PER_TASK / cores)), *keys)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], size: int | Column, name: str) -> DataFrame:
     """The keys with more than ``size`` rows, and in a last column ``name`` the number of shards that they need."""
     counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).cast("int").alias(name))

@@ -9,10 +9,11 @@ from vecgroups import defaults
 from vecgroups.functions.countmin import AFFINE, FAMILIES, CountMin
 from vecgroups.operators import sketch_quality, sketches
 from vecgroups.operators.counting import count_by_search, count_triples
-from vecgroups.operators.increments import VECTOR, valid_once
+from vecgroups.operators.increments import SHARD, VECTOR, valid_once
 from vecgroups.operators.pairs import estimated_products
 from vecgroups.operators.search import HIGH, LOW, NO_MARGIN, OWN_MASS, Search, find_by_sketch, find_triples
 from vecgroups.operators.sketch_store import SketchStore
+from vecgroups.operators.skew import in_bounded_tasks
 from vecgroups.operators.tiling import Tiling
 from vecgroups.operators.vectors import non_negative
 from vecgroups.plans.inputs import checked_increments, stored_vectors, vectors_to_search
@@ -179,8 +180,9 @@ def increment_sketch_counts(
 
     Returns ``set_id, n_low, n_high`` for every feed with a valid increment.
     """
-    sketch = CountMin(epsilon, family)
-    counters = sketches.counters_from_cells(valid_once(checked_increments(spark, data_dir)), [*VECTOR, "n"], sketch)
+    sketch, increments = CountMin(epsilon, family), checked_increments(spark, data_dir)
+    shares = sketches.counters_from_cells(valid_once(increments), [*SHARD, "n"], sketch)
+    counters = sketches.merge_counters(in_bounded_tasks(shares, VECTOR, increments.count()), [*VECTOR, "n"])
     return SketchStore(counters, sketch).count_triples({"n_low": (low_tau, LOW), "n_high": (high_tau, HIGH)})
 
 
