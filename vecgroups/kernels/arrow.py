@@ -1,11 +1,12 @@
 """Conversions between the Arrow columns that Spark exchanges and NumPy arrays."""
 
+import tempfile
 from collections import deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
-from typing import Any
+from typing import IO, Any
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ BATCH_BYTES = 2**21
 BATCH_RESULTS = 1024
 # More than the input of a search task of the usual size.
 READ_AHEAD_BYTES = 2**28
+SPOOL_MEMORY_BYTES = 2**23
 
 Columns = Mapping[str, Any]
 """Result rows by column name: an array or list for each column, or one value for all its rows."""
@@ -67,6 +69,26 @@ def read_ahead(batches: Iterable[pa.RecordBatch], limit: int = READ_AHEAD_BYTES)
         yield held.popleft()
 
 
+def spooled(batches: Iterable[pa.RecordBatch], limit: int = READ_AHEAD_BYTES) -> Iterator[pa.RecordBatch]:
+    """Like :func:`read_ahead`, but more than ``SPOOL_MEMORY_BYTES`` of rows wait in a temporary file.
+
+    They are handed on in batches of about ``BATCH_BYTES``, so a task's memory does not grow with its input.
+    """
+    batches = iter(batches)
+    while True:
+        with tempfile.SpooledTemporaryFile(SPOOL_MEMORY_BYTES) as spool:
+            schema, sizes = _fill(spool, batches, limit)
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
+            if not sizes:
+                return
+            spool.seek(0)
+            for size in sizes:
+                piece = pa.ipc.read_record_batch(pa.py_buffer(spool.read(size)), schema)
+                # With a buffer for each column, a result that keeps the ids does not keep the vectors too.
+                yield piece.copy_to(pa.default_cpu_memory_manager())
+
+
 def runs_of_equal_keys(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[dict[str, Any], pa.RecordBatch]]:
@@ -102,6 +124,17 @@ def to_batches(results: Iterable[Columns], schema: pa.Schema) -> Iterator[pa.Rec
         yield packed()
 
 
+def _fill(spool: IO[bytes], batches: Iterator[pa.RecordBatch], limit: int) -> tuple[pa.Schema | None, list[int]]:
+    """Write batches in small pieces until they end or pass ``limit`` bytes. Returns the schema and each size."""
+    schema, sizes = None, []
+    for batch in batches:
+        schema, step = batch.schema, max(1, len(batch) * BATCH_BYTES // max(1, batch.nbytes))
+        sizes += [spool.write(batch.slice(start, step).serialize()) for start in range(0, len(batch), step)]
+        if spool.tell() > limit:
+            break
+    return schema, sizes
+
+
 def _scattered(vectors: pa.Array, columns: np.ndarray, width: int) -> np.ndarray:
     values = vectors.flatten().to_numpy()
     matrix = np.zeros((len(vectors), width), dtype=np.int64)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vecgroups.kernels.arrow import Columns, matrix_of, read_ahead, runs_of_equal_keys, to_batches
+from vecgroups.kernels.arrow import Columns, matrix_of, read_ahead, runs_of_equal_keys, spooled, to_batches
 
 MATRIX_ELEMENTS = 500_000
 MATRIX_ROWS = 2_000
@@ -44,7 +44,7 @@ def map_parts(
     arrow_schema = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = runs_of_equal_keys(read_ahead(batches), names)
+        parts = runs_of_equal_keys(spooled(batches), names)
         results = ({**key, **columns} for key, members in parts for columns in function(key, members))
         return to_batches(results, arrow_schema)
 
