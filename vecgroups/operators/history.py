@@ -3,15 +3,19 @@
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.exact import as_written, order_keys, quotients, sums_of_squares
 from vecgroups.operators.listed import MEMBERS, map_listed_sums, names_three_ids
-from vecgroups.operators.skew import salted_join
+from vecgroups.operators.skew import lookup, salted_join
 from vecgroups.sources.workspace import settle, settle_as_table
 
+# A block of a set's ids, and an epoch of its versions, each hold about this many elements.
+BLOCK_ELEMENTS = 2_000_000
+STATES_PER_SHARD = 100_000
+
 _TRIPLE = ("set_id", "members")
 
 
@@ -20,13 +24,15 @@ def variance_history(entries: DataFrame, versions: DataFrame, tau: float) -> Dat
 
     ``versions`` are as in :mod:`vecgroups.operators.revisions`. The timeline of a triple is made from the
     numbers of its members' versions, once however many entries name it. Vectors are fetched only to
-    sum each state on it.
+    sum the states on it, and once for all the states of a shard, which lie close in time and in their ids.
     """
     moments = versions.groupBy("set_id", "id", F.col("revised_at").alias("valid_from"))
     winner = F.max_by(F.when(~F.col("deleted"), F.col("vec")), F.struct("revision_id")).alias("vec")
-    versions = settle_as_table(moments.agg(winner).withColumn("version", F.monotonically_increasing_id()))
+    numbered = moments.agg(winner).withColumn("version", F.monotonically_increasing_id())
+    versions = settle_as_table(numbered.withColumn("n", F.array_size("vec")))
     entries = entries.where(names_three_ids()).withColumn("members", F.sort_array(F.array(*MEMBERS)))
-    states = settle(_states(entries.select(*_TRIPLE).distinct(), versions.drop("vec")))
+    triples = settle(entries.select(*_TRIPLE).distinct().withColumn("triple", F.monotonically_increasing_id()))
+    states = settle_as_table(_states(triples, _in_epochs(versions.drop("vec"))))
 
     def describe(sums: np.ndarray) -> Iterator[Columns]:
         n = sums.shape[1]
@@ -35,10 +41,13 @@ def variance_history(entries: DataFrame, versions: DataFrame, tau: float) -> Dat
         yield {"variance": quotients(spreads, n**2), "order_key": order_keys(spreads, n**2), "is_low": is_low}
 
     vectors = versions.where("vec IS NOT NULL").selectExpr("set_id", "version AS id", "vec")
-    described = map_listed_sums(states, vectors, describe, "variance double, order_key binary, is_low boolean")
-    in_time = Window.partitionBy(*_TRIPLE).orderBy("valid_from")
+    schema, moment = "variance double, order_key binary, is_low boolean", ["triple", "valid_from"]
+    described = map_listed_sums(
+        states.where("has_sum"), vectors, describe, schema, STATES_PER_SHARD, within=["cell"], keep=moment
+    )
+    in_time = Window.partitionBy("triple").orderBy("valid_from")
     periods = (
-        states.join(described.drop("set_id", "n"), "entry_id", "left")
+        described.unionByName(states.where("NOT has_sum").select(moment), allowMissingColumns=True)
         .withColumn("is_same", F.col("order_key").eqNullSafe(F.lag("order_key").over(in_time)))
         .where("NOT is_same")
         .withColumn("valid_to", F.lead("valid_from").over(in_time))
@@ -46,16 +55,51 @@ def variance_history(entries: DataFrame, versions: DataFrame, tau: float) -> Dat
         .withColumn("period_no", F.row_number().over(in_time))
     )
     columns = ["period_no", "valid_from", "valid_to", "variance", "is_low"]
-    named = entries.select("entry_id", *_TRIPLE)
-    return salted_join(named, periods.select(*_TRIPLE, *columns), _TRIPLE, identity=["entry_id"]).drop(*_TRIPLE)
+    named = settle(salted_join(entries, triples, _TRIPLE, identity=["entry_id"]).select("entry_id", "triple"))
+    return salted_join(named, periods.select("triple", *columns), ["triple"], identity=["entry_id"]).drop("triple")
+
+
+def _in_epochs(versions: DataFrame) -> DataFrame:
+    """Give each version its ``epoch``, a stretch of its set's timeline, and the set's number of ``blocks`` of ids.
+
+    Both are null in a set whose versions all fit one task.
+    """
+    large = (
+        versions.groupBy("set_id")
+        .agg(
+            F.expr("count(*) AS n_versions"),
+            F.expr("count(DISTINCT id) AS n_ids"),
+            F.expr(f"ceil({BLOCK_ELEMENTS} / greatest(max(n), 1)) AS fitting"),
+        )
+        .where("n_versions > 3 * fitting")
+        .selectExpr("set_id", "fitting", "if(n_ids > 3 * fitting, ceil(n_ids / fitting), 1) AS blocks")
+    )
+    in_turn = versions.orderBy("set_id", "valid_from", "id").withColumn("turn", F.monotonically_increasing_id())
+    return lookup(settle(in_turn), large, ["set_id"], "left").withColumn("epoch", F.expr("turn DIV fitting"))
 
 
 def _states(triples: DataFrame, versions: DataFrame) -> DataFrame:
-    """For each time at which a member of a triple changes, an entry that names the three versions then."""
-    members = settle(triples).select(*_TRIPLE, F.posexplode("members").alias("seat", "id"))
-    changes = salted_join(members, versions, ["set_id", "id"], identity=["members"])
-    arriving = (F.max(F.when(F.col("seat") == seat, F.col("version"))).alias(name) for seat, name in enumerate(MEMBERS))
-    in_time = Window.partitionBy(*_TRIPLE).orderBy("valid_from")
-    states = changes.repartition(*_TRIPLE).groupBy(*_TRIPLE, "valid_from").agg(*arriving)
-    states = states.withColumns({name: F.last(name, ignorenulls=True).over(in_time) for name in MEMBERS})
-    return states.withColumn("entry_id", F.monotonically_increasing_id())
+    """For each time at which a member of a triple changes, an entry that names the three versions then.
+
+    The states of a ``cell`` begin in one epoch and have their members in the same blocks. However many they
+    are, they name only that epoch's versions and those that the blocks' ids have at its two ends.
+    """
+    members = triples.select("*", F.posexplode("members").alias("seat", "id"))
+    blocks = F.array(*(F.pmod(F.xxhash64(F.col("members")[seat]), F.col("blocks")) for seat in range(len(MEMBERS))))
+    changes = salted_join(members, versions, ["set_id", "id"], identity=["triple"])
+    in_time = Window.partitionBy("triple").orderBy("valid_from")
+
+    def latest(column: str, seat: int) -> Column:
+        return F.last(F.when(F.col("seat") == seat, F.col(column)), ignorenulls=True).over(in_time)
+
+    return (
+        changes.withColumn("cell", F.xxhash64("epoch", F.sort_array(blocks)))
+        .fillna({"n": 0})
+        .withColumns({name: latest("version", seat) for seat, name in enumerate(MEMBERS)})
+        .withColumns({name: latest("n", seat) for seat, name in enumerate(("n_a", "n_b", "n_c"))})
+        .withColumn("is_first", F.row_number().over(in_time) == F.rank().over(in_time))
+        .where("is_first")
+        .withColumn("has_sum", F.expr("(n_a > 0 AND n_a = n_b AND n_a = n_c) IS TRUE"))
+        .select("set_id", "triple", "valid_from", "cell", *MEMBERS, "has_sum")
+        .withColumn("entry_id", F.monotonically_increasing_id())
+    )

@@ -1,6 +1,6 @@
 """Triples that users name themselves, as entries ``entry_id, set_id, id_a, id_b, id_c``."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -67,20 +67,25 @@ def map_listed_sums(
     function: MatrixFunction,
     schema: str,
     entries_per_shard: int = ENTRIES_PER_SHARD,
+    *,
+    within: Sequence[str] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Run ``function`` on the sums of the entries that name three different whole vectors of one length.
 
-    The result has ``set_id, entry_id, n`` and then the columns of ``schema``. The length ``n`` is that
-    of ``vec``, unless ``vectors`` has a column of that name.
+    The result has ``set_id, entry_id``, the entries' columns ``keep``, ``n`` and then the columns of ``schema``.
+    The length ``n`` is that of ``vec``, unless ``vectors`` has a column of that name.
 
     A set's entries are cut into shards, and a shard gets each vector that it names once. Vectors are
-    thus not copied for every entry, and neither a hot set nor a hot vector falls to one task.
+    thus not copied for every entry, and neither a hot set nor a hot vector falls to one task. Only entries
+    that agree in the columns ``within`` share a shard; if those name few vectors, shards can be far larger.
     """
     if "n" not in vectors.columns:
         vectors = vectors.withColumn("n", F.size("vec"))
-    asked = entries.where(names_three_ids()).select("set_id", "entry_id", *MEMBERS)
-    asked = with_shards(asked, ["set_id"], ["entry_id"], entries_per_shard).drop("shards")
-    named = asked.select("set_id", "shard", each_member()).distinct()
+    part, kept = [*within, "shard"], ["entry_id", *keep]
+    asked = entries.where(names_three_ids()).select("set_id", *within, *kept, *MEMBERS)
+    asked = with_shards(asked, ["set_id", *within], ["entry_id"], entries_per_shard).drop("shards")
+    named = asked.select("set_id", *part, each_member()).distinct()
     members = vectors.select("set_id", "id", "n", "vec").join(broadcast_if_small(named), ["set_id", "id"])
 
     def run(_: Key, rows: pa.RecordBatch) -> Iterator[Columns]:
@@ -90,7 +95,8 @@ def map_listed_sums(
             matrix = to_matrix(alike["vec"])
             for found in in_small_steps(np.flatnonzero(places.min(axis=0) >= 0), matrix.shape[1]):
                 for columns in function(matrix[places[:, found]].sum(axis=0)):
-                    yield {**columns, **length, "entry_id": listed["entry_id"].take(found)}
+                    yield {**columns, **length, **{name: listed[name].take(found) for name in kept}}
 
     rows = members.unionByName(asked, allowMissingColumns=True)
-    return map_parts(rows, ["set_id"], run, f"entry_id bigint, n int, {schema}", part=["shard"], order=["n"])
+    fields = ["entry_id bigint", *(f"{name} {dict(asked.dtypes)[name]}" for name in keep), "n int", schema]
+    return map_parts(rows, ["set_id"], run, ", ".join(fields), part=part, order=["n"])
