@@ -2,7 +2,8 @@
 
 The sample size follows from the allowed error, not from the size of the set. Every triple of a set
 of any size has the same chance, sets with fewer triples are covered in full, and the same input gives
-the same sample. Triples are drawn as three ranks, and only the vectors that they name are shuffled.
+the same sample. Triples are drawn as three ranks, by the task that holds their group. Of a group
+that is split into blocks, only the vectors that the ranks name are brought together.
 """
 
 import math
@@ -85,25 +86,28 @@ def _summarise(tiling: Tiling, sample_size: float, summary: Summary, schema: str
     """The summaries of the parts of every set's sample, each with the set's ``n_all``."""
 
     def of_tile(tile: Tile) -> Iterator[Columns]:
-        spreads, n_all = np.concatenate(list(all_scores(tile, tile.variance))) // 2, tile.context["n_all"].as_py()
-        yield {"n_all": n_all, **summary(spreads, tile.n, len(spreads) == n_all)}
+        n_all = tile.context["n_all"].as_py()
+        if n_all <= sample_size:
+            spreads = np.concatenate(list(all_scores(tile, tile.variance))) // 2
+            yield {"n_all": n_all, **summary(spreads, tile.n, len(spreads) == n_all)}
+        elif (ranks := _drawn_ranks(tile.context["seed"].as_py(), len(tile), n_all, sample_size)).size:
+            yield {"n_all": n_all, **summary(tile.variance.scores(ranks) // 2, tile.n, False)}
 
     def of_lot(key: Key, rows: pa.RecordBatch) -> Iterator[Columns]:
         spreads = triple_spreads(to_matrix(rows[:-1]["vec"]), rows["triples"][-1].values.to_numpy().reshape(3, -1))
         yield {"n_all": rows["n_all"][-1].as_py(), **summary(spreads, key["n"], False)}
 
-    def only(sets: DataFrame, n_sets: int) -> Tiling:
-        return tiling.restricted_to(broadcast_if_few(sets.select(tiling.keys), n_sets))
-
-    is_large, schema = F.col("n_all") > sample_size, f"n_all bigint, {schema}"
-    sizes, figures = settle_and_measure(tiling.set_sizes(), small=F.count_if(~is_large), large=F.count_if(is_large))
-    if not figures["large"]:
-        return tiling.map(of_tile, schema, context=sizes)
-    small, large = sizes.where(~is_large), sizes.where(is_large)
-    in_full = Tiling(only(small, figures["small"]).vectors, tiling.keys, block_size=tiling.block_size)
-    lots = _drawn_lots(only(large, figures["large"]), large, sample_size)
+    needs_lots, schema = (F.col("n_all") > sample_size) & (F.col("blocks") > 1), f"n_all bigint, {schema}"
+    groups = tiling.groups.where("n_vectors >= 3").join(tiling.set_sizes(), tiling.keys)
+    groups = groups.select(*tiling.group, "blocks", "n_all", F.xxhash64(*tiling.group).alias("seed"))
+    groups, figures = settle_and_measure(groups, n_split=F.count_if(needs_lots))
+    in_tiles, split = groups.where(~needs_lots).drop("blocks"), groups.where(needs_lots)
+    if not figures["n_split"]:
+        return tiling.map(of_tile, schema, context=in_tiles)
+    split_keys = broadcast_if_few(split.select(tiling.group), figures["n_split"])
+    lots = _drawn_lots(tiling.restricted_to(split_keys), split.select(*tiling.keys, "n_all").distinct(), sample_size)
     sampled = map_parts(lots, tiling.group, of_lot, schema, part=["lot"], order=["block", "place"])
-    return in_full.map(of_tile, schema, context=small).unionByName(sampled)
+    return tiling.rest(split_keys).map(of_tile, schema, context=in_tiles).unionByName(sampled)
 
 
 def _drawn_lots(tiling: Tiling, sizes: DataFrame, sample_size: float) -> DataFrame:
@@ -114,8 +118,8 @@ def _drawn_lots(tiling: Tiling, sizes: DataFrame, sample_size: float) -> DataFra
 
     def draw(_: Key, blocks: pa.RecordBatch) -> Iterator[Columns]:
         counts, n_all = blocks["count"].to_numpy(), blocks["n_all"][0].as_py()
-        starts, random = np.cumsum(counts) - counts, np.random.default_rng(blocks["seed"][0].as_py() % 2**64)
-        ranks = _three_ranks(random, counts.sum(), random.poisson(sample_size * math.comb(counts.sum(), 3) / n_all))
+        starts = np.cumsum(counts) - counts
+        ranks = _drawn_ranks(blocks["seed"][0].as_py(), counts.sum(), n_all, sample_size)
         homes = np.searchsorted(starts, ranks, "right") - 1
         _, tiles, n_drawn = np.unique(len(counts) ** np.arange(3) @ homes, return_inverse=True, return_counts=True)
         lots = (np.cumsum(np.minimum(n_drawn, counts.max())) // counts.max())[tiles]
@@ -136,10 +140,17 @@ def _drawn_lots(tiling: Tiling, sizes: DataFrame, sample_size: float) -> DataFra
     return vectors.unionByName(lots.drop("block", "place"), allowMissingColumns=True)
 
 
+def _drawn_ranks(seed: int, n_vectors: int, n_all: int, sample_size: float) -> np.ndarray:
+    """A group's share of the sample of its set, which has ``n_all`` triples."""
+    random = np.random.default_rng(seed % 2**64)
+    return _three_ranks(random, n_vectors, random.poisson(sample_size * math.comb(n_vectors, 3) / n_all))
+
+
 def _three_ranks(random: np.random.Generator, n_vectors: int, count: int) -> np.ndarray:
     """Uniform draws of three different ranks, ascending in each column."""
     first, second, third = (random.integers(max(n_vectors - taken, 1), size=count) for taken in range(3))
     second += second >= first
-    third += third >= np.minimum(first, second)
-    third += third >= np.maximum(first, second)
-    return np.sort([first, second, third], axis=0)
+    lower, higher = np.minimum(first, second), np.maximum(first, second)
+    third += third >= lower
+    third += third >= higher
+    return np.array([np.minimum(lower, third), np.clip(third, lower, higher), np.maximum(higher, third)])

@@ -81,14 +81,7 @@ class Tiling:
         self.vectors = vectors.selectExpr(*keys, "id", "vec", *shape, f"{fresh or 'true'} AS fresh")
         self._unsplit_blocks = 2 if fresh else 1
         self._is_split = F.expr("fresh_blocks > 1 OR blocks > fresh_blocks + 1")
-        self.groups, self._figures = settle_and_measure(
-            self._with_blocks(self._weighed_groups() if weigh else self._counted_groups()),
-            split_groups=F.count_if(self._is_split),
-            longest=F.max("n"),
-            most_blocks=F.max("blocks"),
-            most_copied=F.max(F.expr(_copied_elements(3))),
-            **{f"load_{arity}": F.sum(F.expr(_load(arity))) for arity in (1, 2, 3)},
-        )
+        self._measure(self._with_blocks(self._weighed_groups() if weigh else self._counted_groups()))
 
     @property
     def most_blocks(self) -> int:
@@ -103,6 +96,12 @@ class Tiling:
         """The same layout for all but the sets or groups whose keys are the rows of ``unwanted``."""
         return self._with_vectors(self.vectors.join(unwanted, unwanted.columns, "left_anti"))
 
+    def rest(self, unwanted: DataFrame) -> "Tiling":
+        """:meth:`without`, with only as many tasks as the remaining groups call for. No vector is read for that."""
+        rest = self.without(unwanted)
+        rest._measure(self.groups.join(unwanted, unwanted.columns, "left_anti"))
+        return rest
+
     def condensed(self, length: int, condense: Callable[[np.ndarray], np.ndarray]) -> "Tiling":
         """The same layout, in which ``condense`` shortens longer vectors to ``length`` before they are copied.
 
@@ -177,6 +176,16 @@ class Tiling:
         """Schema text for result columns that hold vector ids."""
         return ", ".join(f"{name} {self.id_type}" for name in names)
 
+    def _measure(self, groups: DataFrame) -> None:
+        self.groups, self._figures = settle_and_measure(
+            groups,
+            split_groups=F.count_if(self._is_split),
+            longest=F.max("n"),
+            most_blocks=F.max("blocks"),
+            most_copied=F.max(F.expr(_copied_elements(3))),
+            **{f"load_{arity}": F.sum(F.expr(_load(arity))) for arity in (1, 2, 3)},
+        )
+
     def _with_vectors(self, vectors: DataFrame) -> "Tiling":
         changed = copy.copy(self)
         changed.vectors = vectors
