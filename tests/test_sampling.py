@@ -31,3 +31,9 @@ def test_a_set_that_fits_one_task_is_sampled_there_without_saving_its_triples(ma
     rows = sampling.estimated_counts(Tiling(many_sets), [-1, 10**6], 0.5, 0.1).collect()
     assert sorted((row.tau, row.n_estimated) for row in rows) == [(-1, 0)] * 40 + [(10**6, math.comb(30, 3))] * 40
     assert not saved_lots
+
+
+def test_the_samples_of_split_sets_are_drawn_by_several_tasks(many_sets, saved_lots):
+    assert sampling.estimated_percentiles(Tiling(many_sets, block_size=10), [50], 0.1).count() == 40
+    (lots,) = saved_lots
+    assert lots.selectExpr("spark_partition_id()").distinct().count() > 2

@@ -28,6 +28,8 @@ from vecgroups.sources.workspace import settle, settle_and_measure
 FAILURE_CHANCE = 1e-9
 # The part of a percentile's allowed error that is spent on condensing the parts of the sample.
 SUMMARY_SHARE = 0.2
+# Drawing the lots of this many sets keeps one task busy for some seconds.
+TASK_DRAWS = 16
 
 # Takes the spreads (n^2 times the variances) of a part of a set's sample, n, and whether that part is the whole set.
 Summary = Callable[[np.ndarray, int, bool], Columns]
@@ -130,10 +132,15 @@ def _drawn_lots(tiling: Tiling, sizes: DataFrame, sample_size: float) -> DataFra
             members = {"block": blocks["block"].to_numpy()[None, home], "place": (named - starts[home] + 1)[None]}
             yield {"lot": lot, "n_all": n_all, "triples": triples.reshape(1, -1), **members}
 
+    def by_work(blocks: DataFrame) -> DataFrame:
+        """The counts of blocks are so few bytes that adaptive execution would leave all the draws to one task."""
+        cores = blocks.sparkSession.sparkContext.defaultParallelism
+        return blocks.repartition(max(cores, math.ceil(sizes.count() / TASK_DRAWS)), *group)
+
     group, members = tiling.group, tiling.members()
     blocks = members.groupBy(*group, "block").count().join(sizes, tiling.keys).withColumn("seed", F.xxhash64(*group))
     schema = "lot int, n_all bigint, triples array<int>, block array<int>, place array<int>"
-    lots = settle(map_parts(blocks, group, draw, schema, order=["block"]))
+    lots = settle(map_parts(blocks, group, draw, schema, order=["block"], shuffle=by_work))
     named = lots.select(*group, "lot", F.inline(F.arrays_zip("block", "place")))
     placed = members.withColumn("place", F.row_number().over(Window.partitionBy(*group, "block").orderBy("id")))
     vectors = named.join(placed.select(*group, "block", "place", "vec").hint("merge"), [*group, "block", "place"])
