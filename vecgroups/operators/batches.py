@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vecgroups.kernels.arrow import Columns, matrix_of, read_ahead, runs_of_equal_keys, spooled, to_batches
+from vecgroups.kernels.arrow import Columns, matrix_of, runs_of_equal_keys, spooled, to_batches
 
 MATRIX_ELEMENTS = 500_000
 MATRIX_ROWS = 2_000
@@ -71,7 +71,7 @@ def map_vectors(vectors: DataFrame, keep: Sequence[str], function: MatrixFunctio
                     yield {**dict(zip(keep, kept.columns)), **columns}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return to_batches(chain.from_iterable(map(results, read_ahead(batches))), arrow_schema)
+        return to_batches(chain.from_iterable(map(results, spooled(batches))), arrow_schema)
 
     return vectors.mapInArrow(run, result)
 
