@@ -180,8 +180,10 @@ def _eigenpairs(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _centred(tile: Tile) -> np.ndarray:
-    shifted = (tile.matrix - tile.matrix[:, :1]).astype(np.float64)
-    return shifted - shifted.mean(axis=1, keepdims=True)
+    """The first element is taken off as an integer, which loses no digits. Only one copy of the block is made."""
+    rows = np.subtract(tile.matrix, tile.matrix[:, :1], out=np.empty(tile.matrix.shape), casting="unsafe")
+    rows -= rows.mean(axis=1, keepdims=True)
+    return rows
 
 
 def _as_context(directions: DataFrame, group: list[str]) -> DataFrame:
