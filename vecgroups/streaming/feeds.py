@@ -19,11 +19,11 @@ from vecgroups.functions.moments import EXACT, mean_of, variance_of
 from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.exact import dot_products
 from vecgroups.operators.batches import Key, map_parts
-from vecgroups.operators.increments import VECTOR, checked, summed_cells
+from vecgroups.operators.increments import SHARD, VECTOR, checked, summed_cells, valid_by_shard
 from vecgroups.operators.listed import names_three_ids
 from vecgroups.operators.sketch_store import SketchStore
 from vecgroups.operators.sketches import counters_from_cells, merge_counters
-from vecgroups.operators.skew import lookup, related, salted_join, with_shards
+from vecgroups.operators.skew import in_bounded_tasks, lookup, related, salted_join, with_shards
 from vecgroups.sources.parts import LoggedTable
 from vecgroups.sources.tables import SCHEMAS
 from vecgroups.sources.workspace import settle
@@ -52,9 +52,10 @@ class FeedJob(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         # Ids tend to grow with time, so the batch's range of them lets the scan skip all but recent files.
-        least, greatest = batch.agg(F.min("increment_id"), F.max("increment_id")).first()
+        least, greatest, n_rows = batch.agg(F.min("increment_id"), F.max("increment_id"), F.count("*")).first()
         seen = self.seen.log(before=number).where(F.col("increment_id").between(least, greatest))
-        new = settle(batch.dropDuplicates(["increment_id"]).join(seen, "increment_id", "left_anti"))
+        once = in_bounded_tasks(batch, ["increment_id"], n_rows).dropDuplicates(["increment_id"])
+        new = settle(once.join(seen, "increment_id", "left_anti"))
         self.seen.append(number, new.select("increment_id"))
         self.add(checked(new, self.catalogue), number)
 
@@ -72,12 +73,12 @@ class SketchTracker(FeedJob):
         self.counters = self.table(
             "counters",
             "set_id bigint, id string, n int, hash_row int, bucket int, counter bigint",
-            lambda counters: merge_counters(counters, [*VECTOR, "n"]),
+            lambda counters: merge_counters(in_bounded_tasks(counters, VECTOR, counters.count()), [*VECTOR, "n"]),
         )
 
     def add(self, increments: DataFrame, number: int) -> None:
-        valid = increments.where("fault IS NULL")
-        self.counters.append(number, counters_from_cells(valid, [*VECTOR, "n"], self.sketch))
+        shares = counters_from_cells(valid_by_shard(increments), [*SHARD, "n"], self.sketch)
+        self.counters.append(number, shares.drop("shard"))
 
     def current(self) -> DataFrame:
         return self.counters.read().where("counter != 0").drop("n")
