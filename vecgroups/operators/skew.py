@@ -20,6 +20,8 @@ TEXT_BYTES_PER_ROW = 50
 ROWS_PER_SALT = 100_000
 # The hash table of an aggregation over this many narrow rows takes some tens of MB.
 ROWS_PER_TASK = 250_000
+# A session knows of few cores while its executors are still joining.
+MIN_TASKS = 8
 
 
 def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
@@ -112,7 +114,7 @@ def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataF
     partitions. Narrow rows then fill hash tables of a gigabyte. Groupings that include the keys stay in these tasks.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores * max(1, math.ceil(n_rows / ROWS_PER_TASK / cores)), *keys)
+    return rows.repartition(cores * math.ceil(max(n_rows / ROWS_PER_TASK, MIN_TASKS) / cores), *keys)
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], size: int | Column, name: str) -> DataFrame:
