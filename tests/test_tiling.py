@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import combinations
+from math import comb
 
 import pytest
 from pyspark import TaskContext
@@ -83,6 +84,18 @@ def test_many_blocks_travel_in_bundles(as_vectors):
     assert tiling.tiles().count() == 400 * (1 + 13 + 13 * 12 // 2)
 
 
+def test_a_heavy_search_has_one_task_for_each_choice_of_bundles(spark, as_vectors, monkeypatch):
+    monkeypatch.setattr(tiling_module, "TASK_COMBINATIONS", 0.5)
+    tiling = Tiling(as_vectors(random_set(1, 240, 2)), block_size=20)
+    tiles = tiling.map(lambda tile: [{"partition": TaskContext.get().partitionId()}], "partition int")
+
+    # Its 12 blocks make 6 bundles.
+    n_tiles, choices = (sum(comb(count, size) for size in (1, 2, 3)) for count in (12, 6))
+    assert choices <= tiles.rdd.getNumPartitions() < choices + spark.sparkContext.defaultParallelism
+    per_task = Counter(tile.partition for tile in tiles.collect())
+    assert (len(per_task), per_task.total()) == (choices, n_tiles)
+
+
 def test_listed_triples_are_summed_in_bounded_shards(spark, as_vectors):
     sums = list(brute_force.sums(ROWS).items())
     sums += sums[:1] * 500
