@@ -31,11 +31,16 @@ def count_by_search(tiling: Tiling, searches: Sequence[Search], sets: DataFrame
 
 
 def count_marked(triples: DataFrame, marks: Mapping[str, Search], sets: DataFrame) -> DataFrame:
-    """What :func:`count_by_search` gives, from the marks of triples that were already found."""
+    """What :func:`count_by_search` gives, from the marks of triples that were already found.
+
+    Columns of ``sets`` that the triples lack are added up for each set, and stand beside its counts.
+    """
+    keys = [column for column in sets.columns if column in triples.columns]
+    totals = [F.sum(column).alias(column) for column in sets.columns if column not in keys]
     return labelled(
         triples.unionByName(sets, allowMissingColumns=True)
-        .groupBy(sets.columns)
-        .agg(F.array(*(F.count_if(name) for name in marks)).alias("counts"))
+        .groupBy(keys)
+        .agg(*totals, F.array(*(F.count_if(name) for name in marks)).alias("counts"))
         .select(*sets.columns, F.posexplode("counts").alias("line", "n_triples")),
         list(marks.values()),
     )

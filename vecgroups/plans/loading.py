@@ -1,12 +1,12 @@
 """Jobs that turn files, feeds and float tables into integer vectors, and vectors back into files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vecgroups import defaults
 from vecgroups.functions.text import format_line, is_writable_id
 from vecgroups.operators import parsing, validation
-from vecgroups.operators.increments import feed_vectors
+from vecgroups.operators.increments import Census, feed_vectors
 from vecgroups.operators.skew import related
 from vecgroups.operators.vectors import dense, quantised, whole
 from vecgroups.plans.inputs import checked_increments
@@ -33,8 +33,10 @@ def load_vector_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
         text_files.write_in_order(read_table(spark, data_dir, "vector_lines").dropna(subset="line"), files)
     with defaulting(spark, text_files.SMALL_FILE_SETTINGS), tidy_step(spark):
         lines = text_files.read_numbered_text(spark, files)
-        vectors = output.write("vectors", parsing.parse_csv_lines(lines), n_vectors=F.count("*"))
-        output.report(n_rejected=lines.count() - output.figures["n_vectors"])
+        tally = Observation()
+        counted = lines.observe(tally, F.count("*").alias("n_lines"))
+        vectors = output.write("vectors", parsing.parse_csv_lines(counted), n_vectors=F.count("*"))
+        output.report(n_rejected=tally.get["n_lines"] - output.figures["n_vectors"])
     return vectors.drop("line_no")
 
 
@@ -144,8 +146,9 @@ def vectors_from_increments(spark: SparkSession, data_dir: str, output_dir: str
     """
     output = Output(spark, "vectors_from_increments", output_dir)
     increments = checked_increments(spark, data_dir)
-    output.write("invalid", increments.where("fault IS NOT NULL").distinct())
-    vectors = dense(feed_vectors(increments))
+    census = Census(increments)
+    output.write("invalid", census.invalid)
+    vectors = dense(feed_vectors(increments, census))
     return output.write("vectors", vectors.select("set_id", "id", "vec", "n_increments"))
 
 
