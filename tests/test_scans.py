@@ -1,14 +1,16 @@
 """Jobs go over their inputs no more often than they must. All rows here, the broken ones too, are made up."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.datasets import START, write_tables
+from tests.datasets import START, as_table, write_tables
 from vecgroups.plans import exact, inputs, loading
 from vecgroups.sources import text_files
 from vecgroups.sources.tables import read_table
+from vecgroups.streaming import DailyTripleWatch
 
 CATALOGUE = [(1, "feed", None, None, 3, START), (2, "feed", None, None, None, START)]
 # An increment that comes twice, an id that comes again with another amount, and a vector that cancels out.
@@ -76,3 +78,33 @@ def test_loaded_sets_get_their_sizes_from_the_grouping_that_counts_their_triples
     counts.explain()
     assert capsys.readouterr().out.count("Exchange") == len(exact.LOADERS)
     assert_same_rows(counts.collect(), [("csv", 7, 0, 4, 1), ("summed", 7, 0, 4, 1)])
+
+
+@pytest.fixture
+def as_frame(spark):
+    return lambda name, rows: spark.createDataFrame(as_table(name, rows))
+
+
+def test_a_daily_batch_scans_the_entries_once_and_does_not_read_its_cells_back(spark, as_frame, tmp_path, meter):
+    entries = metered(as_frame("listed_triples", [(8, 1, "a", "b", "c")]), meter)
+    job = DailyTripleWatch(spark, str(tmp_path), as_frame("vector_sets", CATALOGUE), entries)
+    append, read_back = job.cells.append, spark.sparkContext.accumulator(0)
+    job.cells.append = lambda *change: metered(append(*change), read_back)
+    job.apply(as_frame("vector_increments", [(1, 1, "a", 0, 3, START, START)]), 1)
+    assert job.current().collect() == [(8, START.date(), 1, 2.0)]
+    assert (meter.value, read_back.value) == (1, 0)
+
+
+def test_daily_cells_hold_only_what_each_batch_adds_among_odd_rows(spark, as_frame, tmp_path):
+    entries = [(8, 1, "a", "b", ""), (9, 1, "a", None, "b"), (10, None, "a", "b", "c"), (11, 1, "x", "y", "z")]
+    catalogue = as_frame("vector_sets", CATALOGUE)
+    job = DailyTripleWatch(spark, str(tmp_path), catalogue, as_frame("listed_triples", entries))
+    later = START + timedelta(days=1)
+    first = [(*row, START, START) for row in [(11, 1, "a", 0, 3), (12, 1, "a", 0, 3), (13, 1, "", 1, 4)] * 2]
+    unusable = [*first, *((*row, START, START) for row in FAULTS)]
+    last = [(14, 1, "", 1, -4, START, later), (15, 1, "b", 0, 3, START, later), (16, 1, "b", 2, 0, later, later)]
+    for number, rows in enumerate([first, [], unusable, last], start=1):
+        job.apply(as_frame("vector_increments", rows), number)
+    assert_same_rows(job.current().collect(), [(8, START.date(), 5, 18.0), (8, later.date(), 1, 0.0)])
+    cells = [("a", 0, 6, 2), ("", 1, 4, 1), ("", 1, -4, 1), ("b", 0, 3, 1), ("b", 2, 0, 1)]
+    assert_same_rows(job.cells.log().select("id", "pos", "amount", "n_increments").collect(), cells)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecgroups.operators.skew import in_bounded_tasks, lookup, with_shards
@@ -43,10 +43,13 @@ class Census:
         self.invalid = counts.where("fault IS NOT NULL").drop("count")
 
 
-def summed_cells(increments: DataFrame, keys: Sequence[str] = VECTOR) -> DataFrame:
-    """The ``amount`` and ``n_increments`` at each position, from valid increments without repeats."""
+def summed_cells(increments: DataFrame, keys: Sequence[str] = VECTOR, *aggregates: Column) -> DataFrame:
+    """The ``amount`` and ``n_increments`` at each position, from valid increments without repeats.
+
+    Rows without an amount count only towards the further ``aggregates``.
+    """
     return increments.groupBy(*keys, "n", "pos").agg(
-        F.sum("amount").alias("amount"), F.count("*").alias("n_increments")
+        F.sum("amount").alias("amount"), F.count("amount").alias("n_increments"), *aggregates
     )
 
 

@@ -82,16 +82,22 @@ def related(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", identity: Sequence[str] = ()
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    identity: Sequence[str] = (),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that gives a hot key's rows many salts, and copies its table row to each.
 
-    The keys of ``rows`` are counted first, so costly rows should be settled. The salt comes from the
-    partition that a row is in, which spreads even exact copies, and from any ``identity`` columns.
-    The table is never broadcast: vectors compress so well that their size on disk is no bound.
+    Unless ``counts`` has each key's ``count``, the ``rows`` are counted first, so costly rows should be settled.
+    The salt comes from the partition that a row is in, which spreads even exact copies, and from any ``identity``
+    columns. The table is never broadcast: vectors compress so well that their size on disk is no bound.
     """
     salt, n_salts = unused_name(), unused_name()
-    hot = _hot_keys(rows.groupBy(*keys).count(), keys, ROWS_PER_SALT, n_salts)
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    hot = _hot_keys(counts, keys, ROWS_PER_SALT, n_salts)
     own_salt = F.pmod(F.hash(*keys, *identity).cast("bigint") + F.spark_partition_id(), F.col(n_salts)).cast("int")
     salted = _with_shard_count(rows, hot, keys).withColumn(salt, own_salt)
     copied = _with_shard_count(table, hot, keys).withColumn(salt, F.expr(f"explode(sequence(0, {n_salts} - 1))"))

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecgroups import defaults
@@ -20,7 +20,7 @@ from vecgroups.kernels.arrow import Columns
 from vecgroups.kernels.exact import dot_products
 from vecgroups.operators.batches import Key, map_parts
 from vecgroups.operators.increments import SHARD, VECTOR, checked, summed_cells, valid_by_shard
-from vecgroups.operators.listed import names_three_ids
+from vecgroups.operators.listed import MEMBERS, names_three_ids
 from vecgroups.operators.sketch_store import SketchStore
 from vecgroups.operators.sketches import counters_from_cells, merge_counters
 from vecgroups.operators.skew import in_bounded_tasks, lookup, related, salted_join, with_shards
@@ -35,6 +35,7 @@ POSITIONS_PER_STRETCH = 2048
 
 _CELL_SCHEMA = "set_id bigint, id string, n int, pos int, amount bigint, n_increments bigint"
 _ENTRY_DAY = ("entry_id", "event_day")
+_PAIR = (*VECTOR, "other")
 _FINISHED = f"n int, total bigint, sum_squares {EXACT}, variance double, batch bigint"
 
 
@@ -147,17 +148,20 @@ class DailyTripleWatch(FeedJob):
         judged = increments.withColumn("fault", F.expr(fault))
         self.set_aside.append(number, judged.where("fault IS NOT NULL").drop("n"))
         used = judged.where("fault IS NULL").withColumn("event_day", F.col("event_time").cast("date"))
-        added = self.cells.append(number, summed_cells(used, [*VECTOR, "event_day"]))
+        touched = settle(used.select("set_id", "event_day", "n", _stretch()).distinct())
+        old = related(self.cells.log(before=number), touched, ["set_id", "event_day"])
+        cells = settle(_with_old_plus_new(used, old, [*VECTOR, "event_day"]))
+        self.cells.append(number, cells.where("amount IS NOT NULL").drop("old_plus_new"))
 
         members = "explode(array(id_a, id_b, id_c))"
         entry_pairs = (
-            related(self.entries, added, ["set_id"])
+            settle(related(self.entries, touched, ["set_id"]).select("entry_id", "set_id", *MEMBERS))
             .selectExpr("*", f"{members} AS id")
             .selectExpr("entry_id", *VECTOR, f"{members} AS other")
         )
-        old = related(self.cells.log(before=number), added, ["set_id", "event_day"])
-        by_pair = _pair_growth(_with_old_plus_new(added, old), entry_pairs.drop("entry_id").distinct())
-        by_entry = salted_join(entry_pairs, by_pair, [*VECTOR, "other"], identity=["entry_id"]).drop(*VECTOR, "other")
+        pairs = settle(entry_pairs.groupBy(*_PAIR).count())
+        by_pair = _pair_growth(cells, pairs.drop("count"), touched)
+        by_entry = salted_join(entry_pairs, by_pair, _PAIR, identity=["entry_id"], counts=pairs).drop(*_PAIR)
         self.days.append(number, _grown(self.days, adding_up([*_ENTRY_DAY, "n"])(by_entry), _ENTRY_DAY, number))
 
     def current(self) -> DataFrame:
@@ -174,23 +178,25 @@ def _grown(table: LoggedTable, growth: DataFrame, keys: Sequence[str], number: i
     return sums.withColumn("variance", variance_of(F.col("total"), F.col("sum_squares"), F.col("n")))
 
 
-def _pair_growth(cells: DataFrame, pairs: DataFrame) -> DataFrame:
+def _pair_growth(cells: DataFrame, pairs: DataFrame, touched: DataFrame) -> DataFrame:
     """Each watched pair's share of the batch, by day. A vector's pair with itself carries its totals.
 
     A set's pairs are cut into shards, and a day's positions into stretches. A cell goes once to each
-    shard that names its vector, and not once for each partner.
+    shard that names its vector, and not once for each partner. A pair goes to its set's ``touched`` stretches.
     """
-    shard, place = ["set_id", "shard"], ["event_day", "n", "stretch"]
-    pairs = settle(with_shards(settle(pairs), ["set_id"], ["id", "other"], PAIRS_PER_SHARD).drop("shards"))
+    shard = ["set_id", "shard"]
+    pairs = settle(with_shards(pairs, ["set_id"], ["id", "other"], PAIRS_PER_SHARD).drop("shards"))
     named = pairs.select(*shard, F.explode(F.array("id", "other")).alias("id")).distinct()
-    cells = settle(cells.withColumn("stretch", F.expr(f"pos DIV {POSITIONS_PER_STRETCH}")))
-    touched = cells.where("amount IS NOT NULL").select("set_id", *place).distinct()
     asked = salted_join(pairs, touched, ["set_id"], identity=["shard"])
-    sent = lookup(cells, named, VECTOR).fillna(0, ["amount", "n_increments"])
+    sent = lookup(cells.select("*", _stretch()), named, VECTOR).fillna(0, ["amount", "n_increments"])
     rows = sent.unionByName(asked, allowMissingColumns=True)
     schema = f"id string, other string, n_increments bigint, total bigint, sum_squares {EXACT}"
     shares = map_parts(rows, ["set_id", "event_day", "n"], _multiply, schema, part=["shard", "stretch"], order=["pos"])
-    return adding_up([*VECTOR, "other", "event_day", "n"])(shares)
+    return adding_up([*_PAIR, "event_day", "n"])(shares)
+
+
+def _stretch() -> Column:
+    return F.expr(f"pos DIV {POSITIONS_PER_STRETCH} AS stretch")
 
 
 def _multiply(_: Key, rows: pa.RecordBatch) -> Iterator[Columns]:
@@ -211,13 +217,14 @@ def _multiply(_: Key, rows: pa.RecordBatch) -> Iterator[Columns]:
     }
 
 
-def _with_old_plus_new(added: DataFrame, old: DataFrame) -> DataFrame:
+def _with_old_plus_new(added: DataFrame, old: DataFrame, keys: Sequence[str] = VECTOR) -> DataFrame:
     """Each cell with the sum of its values before and after the batch, and the added ``amount``, if any.
 
     A square grows by the added amount times that sum: ``new^2 - old^2 = (new - old) (old + new)``.
+    The ``added`` rows may be single increments; ``n_increments`` counts them.
     """
-    cell = [column for column in added.columns if column not in ("amount", "n_increments")]
-    both = added.withColumn("old_plus_new", F.col("amount")).unionByName(
+    cell = [*keys, "n", "pos"]
+    both = added.selectExpr(*cell, "amount", "amount AS old_plus_new").unionByName(
         old.selectExpr(*cell, "2 * amount AS old_plus_new"), allowMissingColumns=True
     )
-    return adding_up(cell)(both)
+    return summed_cells(both, keys, F.sum("old_plus_new").alias("old_plus_new"))
