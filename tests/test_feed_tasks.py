@@ -1,7 +1,11 @@
 """Increments are added up in tasks whose size does not grow with the feed."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_same_rows
+from tests.datasets import as_table
+from tests.test_scans import CATALOGUE, INCREMENTS
 from vecgroups.operators import increments, skew
 
 
@@ -28,3 +32,47 @@ def test_repeats_are_dropped_in_bounded_tasks_even_from_a_hot_vector(spark, monk
     sizes = task_sizes(increments.valid_once(increments.checked(rows.union(rows), catalogue)))
     assert sum(sizes) == 6000
     assert max(sizes) < 700
+
+
+@pytest.fixture
+def gathering_plan(spark, monkeypatch, capsys):
+    """Gives the plan that first gathers cells into vectors, whether it is settled or returned."""
+    kind = type(spark.range(0))
+    checkpoint = kind.checkpoint
+
+    def explained(frame):
+        frame.explain()
+        return checkpoint(frame)
+
+    def plan(rows, catalogue):
+        increments.feed_vectors(increments.checked(rows, catalogue)).explain()
+        return next(text for text in capsys.readouterr().out.split("Physical Plan") if "collect_list" in text)
+
+    monkeypatch.setattr(kind, "checkpoint", explained)
+    return lambda rows, catalogue: plan(rows.localCheckpoint(), catalogue)
+
+
+@pytest.mark.parametrize("per_shard", [50, 25_000])
+def test_shards_are_added_up_after_one_shuffle_and_one_sort(spark, monkeypatch, gathering_plan, per_shard):
+    monkeypatch.setattr(increments, "INCREMENTS_PER_SHARD", per_shard)
+    plan = gathering_plan(*feed(spark, 1000))
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Sort ["), plan.count("HashAggregate")) == (1, 1, 0)
+
+
+def test_more_copies_of_an_increment_than_a_task_should_hold_are_not_sorted(spark, gathering_plan):
+    rows, catalogue = feed(spark, 1000)
+    copies = rows.where("increment_id = 0").crossJoin(spark.range(skew.ROWS_PER_TASK + 1000).select())
+    assert "Sort" not in gathering_plan(rows.union(copies), catalogue)
+    with_copies, without = (increments.checked(given, catalogue) for given in (rows.union(copies), rows))
+    assert_same_rows(increments.feed_vectors(with_copies).collect(), increments.feed_vectors(without).collect())
+
+
+@pytest.mark.parametrize("per_shard", [1, 3, 25_000])
+def test_odd_increments_give_the_same_vectors_however_they_are_sharded(spark, monkeypatch, per_shard):
+    monkeypatch.setattr(increments, "INCREMENTS_PER_SHARD", per_shard)
+    unnumbered = [(None, *INCREMENTS[0][1:])] * 2
+    rows = spark.createDataFrame(as_table("vector_increments", INCREMENTS + unnumbered))
+    given = increments.checked(rows, spark.createDataFrame(as_table("vector_sets", CATALOGUE * 2)))
+    expected = [(1, "a", 3, 4, [0, 2], [10, 4]), (1, "", 3, 2, [1], [0])]
+    assert_same_rows(increments.feed_vectors(given).collect(), expected)
+    assert increments.feed_vectors(given.where("fault IS NOT NULL")).collect() == []

increment_threshold_counts: add a vector up after one shuffle

Symptom: Increments were shuffled by vector to drop repeats, again by position to sum them, and a third time to gather the vectors.
Evidence: On 0.06 GB it wrote and read 175 MB of shuffle, 79 MB of it in the second and third of these steps.
Fix: One sort after the first shuffle now serves all three steps, and only busy vectors that were split are shuffled again. A feed with masses of copies of one increment keeps the hashed steps, which hold only one of them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 463 -> 370 s, shuffle 1.76 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.52 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 201 -> 68 MB; at 6 GB of input CPU 2200 -> 1565 s, shuffle 16.63 -> 11.34 GB, spill 0.04 -> 0.00 GB, read 3.18 -> 3.39 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -2,16 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vecgroups.operators.skew import in_bounded_tasks, lookup, with_shards
+from vecgroups.operators.skew import ROWS_PER_TASK, in_bounded_tasks, lookup, with_shards
 from vecgroups.operators.vectors import sparse_from_cells
-from vecgroups.sources.workspace import settle_and_measure
+from vecgroups.sources.workspace import defaulting, settle, settle_and_measure
 
 VECTOR = ("set_id", "id")
 SHARD = (*VECTOR, "shard")
 INCREMENTS_PER_SHARD = 25_000
+# By default every grouping fills hash tables of its own, even if its rows already come in order.
+SORTED_GROUPING = {
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
+    "spark.sql.execution.useObjectHashAggregateExec": "false",
+}
 
 
 def checked(increments: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -29,18 +34,26 @@ def checked(increments: DataFrame, catalogue: DataFrame) -> DataFrame:
 class Census:
     """All that is needed of :func:`checked` increments before they are added up, from a single scan.
 
-    ``n_rows`` counts them all, ``by_vector`` has each vector's ``count`` of valid ones, repeats included,
-    and ``invalid`` has the others, each once.
+    ``n_rows`` counts them all, ``by_vector`` has each vector's ``count`` of valid ones, repeats included, and
+    ``most_copies`` estimates how often the most repeated of those comes. A ``detailed`` census also has the
+    ``invalid`` ones, each once.
     """
 
-    def __init__(self, increments: DataFrame):
-        # Without their details, the valid increments of a vector collapse into one row before the shuffle.
-        details = [column for column in increments.columns if column not in (*VECTOR, "fault")]
-        brief = increments.withColumns({column: F.when(F.isnotnull("fault"), F.col(column)) for column in details})
-        counts, figures = settle_and_measure(brief.groupBy(*brief.columns).count(), n_rows=F.sum("count"))
-        self.n_rows = figures["n_rows"]
+    def __init__(self, increments: DataFrame, *, detailed: bool = False):
+        groups = brief = [*VECTOR, "fault"]
+        if detailed:
+            # Without their details, the valid increments of a vector collapse into one row before the shuffle.
+            groups = [
+                column if column in brief else F.when(F.isnotnull("fault"), F.col(column)).alias(column)
+                for column in increments.columns
+            ]
+        # Each id counts as 1 or -1 by its hash, so different ids cancel out and copies of one pile up.
+        copies = F.expr("abs(sum(if(hash(increment_id) < 0, -1, 1)) FILTER (WHERE fault IS NULL)) AS copies")
+        counts = increments.groupBy(*groups).agg(F.count("*").alias("count"), copies)
+        counts, figures = settle_and_measure(counts, n_rows=F.sum("count"), most_copies=F.max("copies"))
+        self.n_rows, self.most_copies = figures["n_rows"], figures["most_copies"]
         self.by_vector = counts.where("fault IS NULL").select(*VECTOR, "count")
-        self.invalid = counts.where("fault IS NOT NULL").drop("count")
+        self.invalid = counts.where("fault IS NOT NULL").select(*increments.columns) if detailed else None
 
 
 def summed_cells(increments: DataFrame, keys: Sequence[str] = VECTOR, *aggregates: Column) -> DataFrame:
@@ -56,21 +69,49 @@ def summed_cells(increments: DataFrame, keys: Sequence[str] = VECTOR, *aggregate
 def valid_by_shard(increments: DataFrame, census: Census | None = None) -> DataFrame:
     """The valid ones among :func:`checked` increments, in tasks of bounded size that each hold whole shards.
 
-    A ``shard`` is all the increments of a vector, or a part of them if they are many. Grouping by ``SHARD``
-    needs no further shuffle. The increments' ``census`` is taken here unless it is given.
+    ``shard`` 0 is all the increments of a vector; if they are many, they form several shards numbered from 1.
+    Grouping by ``SHARD`` needs no further shuffle. The increments' ``census`` is taken here unless it is given.
     """
-    census = census or Census(increments.select(*VECTOR, "fault"))
+    census = census or Census(increments)
     valid = increments.where("fault IS NULL").select("increment_id", *VECTOR, "n", "pos", "amount")
-    sharded = with_shards(valid, VECTOR, ["increment_id"], INCREMENTS_PER_SHARD, census.by_vector).drop("shards")
-    return in_bounded_tasks(sharded, SHARD, census.n_rows)
+    sharded = with_shards(valid, VECTOR, ["increment_id"], INCREMENTS_PER_SHARD, census.by_vector)
+    numbered = sharded.withColumn("shard", F.expr("shard + int(shards > 1)")).drop("shards")
+    return in_bounded_tasks(numbered, SHARD, census.n_rows)
 
 
-def valid_once(increments: DataFrame, census: Census | None = None) -> DataFrame:
-    """:func:`valid_by_shard` without repeated deliveries."""
-    return valid_by_shard(increments, census).distinct()
+def valid_once(increments: DataFrame, census: Census | None = None, *, in_order: bool = False) -> DataFrame:
+    """:func:`valid_by_shard` without repeated deliveries; if ``in_order``, sorted by shard and position."""
+    valid = valid_by_shard(increments, census)
+    if not in_order:
+        return valid.distinct()
+    order = Window.partitionBy(*SHARD, "n").orderBy("pos", "increment_id", "amount")
+    copy_no = F.row_number().over(order) - F.rank().over(order)
+    return valid.withColumn("copy_no", copy_no).where("copy_no = 0").drop("copy_no")
 
 
 def feed_vectors(increments: DataFrame, census: Census | None = None) -> DataFrame:
-    """Sparse vectors with their ``n_increments`` from checked increments, each counted once."""
-    cells = summed_cells(valid_once(increments, census))
-    return sparse_from_cells(cells, VECTOR, F.sum("n_increments").alias("n_increments"))
+    """Sparse vectors with their ``n_increments`` from checked increments, each counted once.
+
+    One sort serves to drop a shard's repeats, sum its cells and gather them, all in one task.
+    Only the vectors of several shards are shuffled again.
+    """
+    census = census or Census(increments)
+    n_increments = F.sum("n_increments").alias("n_increments")
+    if census.most_copies > ROWS_PER_TASK:
+        # The copies of an increment meet in one task. A sort would hold them all; a hash table holds one.
+        return sparse_from_cells(summed_cells(valid_once(increments, census)), VECTOR, n_increments)
+    cells = summed_cells(valid_once(increments, census, in_order=True), SHARD)
+    with defaulting(increments.sparkSession, SORTED_GROUPING):
+        shards = settle(sparse_from_cells(cells, SHARD, n_increments))
+    merged = sparse_from_cells(_merged_cells(shards.where("shard > 0")), VECTOR, n_increments)
+    return shards.where("shard = 0").drop("shard").unionByName(merged)
+
+
+def _merged_cells(shards: DataFrame) -> DataFrame:
+    """Each vector's cells, summed over its sparse ``shards``. A shard's first cell carries its ``n_increments``."""
+    each_cell = F.posexplode(F.arrays_zip(F.col("positions").alias("pos"), F.col("vec").alias("amount")))
+    return (
+        shards.select(*VECTOR, "n", "n_increments", each_cell.alias("place", "cell"))
+        .groupBy(*VECTOR, "n", "cell.pos")
+        .agg(F.sum("cell.amount").alias("amount"), F.expr("sum(if(place = 0, n_increments, 0)) AS n_increments"))
+    )

@@ -146,7 +146,7 @@ def vectors_from_increments(spark: SparkSession, data_dir: str, output_dir: str
     """
     output = Output(spark, "vectors_from_increments", output_dir)
     increments = checked_increments(spark, data_dir)
-    census = Census(increments)
+    census = Census(increments, detailed=True)
     output.write("invalid", census.invalid)
     vectors = dense(feed_vectors(increments, census))
     return output.write("vectors", vectors.select("set_id", "id", "vec", "n_increments"))
